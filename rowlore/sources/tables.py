@@ -1,0 +1,66 @@
+"""The input tables, read with declared schemas, in batch or as streams.
+
+A table ``name`` is the Parquet file or folder ``name.parquet`` in the data folder.
+"""
+
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from rowlore import settings, shop
+
+_IMAGE = shop.struct_type(shop.image_fields())
+
+SCHEMAS = {f"shop_{table.name}": table.ddl for table in shop.EXPORTED} | {
+    "change_log": (
+        f"lsn bigint, commit_ts timestamp, source_table string, op string, before_row {_IMAGE}, after_row {_IMAGE}"
+    ),
+    "topic_messages": (
+        "topic string, partition_id int, msg_offset bigint, msg_ts timestamp, msg_key string, msg_value binary"
+    ),
+    "writer_schemas": "schema_id bigint, subject string, version_no int, schema_json string",
+    "store_calls": (
+        "call_id bigint, called_at timestamp, collection_name string, call_type string, record_id string, "
+        "entity string, sentence string, top_k int, embedding array<float>"
+    ),
+    "shop_questions": "question_id bigint, question string, collection_name string, embedding array<float>",
+    "timing_lines": "file_path string, line_no bigint, line_text string",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_export(spark: SparkSession, data_dir: str, table: shop.ShopTable) -> DataFrame:
+    return read_table(spark, data_dir, f"shop_{table.name}")
+
+
+def read_exports(
+    spark: SparkSession, data_dir: str, tables: Sequence[shop.ShopTable] = shop.TABLES
+) -> dict[shop.ShopTable, DataFrame]:
+    """The rows of those of the tables that were exported."""
+    return {table: read_export(spark, data_dir, table) for table in tables if table.exported}
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream: the files that it has now, and then those that are added."""
+    return stream_files(spark, [f"{data_dir}/{name}.parquet"], SCHEMAS[name])
+
+
+def stream_files(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
+    """Parquet files or folders that lie side by side, as one stream of bounded micro-batches."""
+    parents, _, names = zip(*(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path).rpartition("/") for path in paths))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", settings.BATCH_BYTES.of(spark))
+    return reader.options(**options).parquet(f"{parents[0]}/{{{','.join(names)}}}")
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows held in the query plan itself, so that reading them needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
