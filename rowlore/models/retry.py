@@ -1,0 +1,17 @@
+"""Trying a call to an outside system again."""
+
+import time
+from collections.abc import Callable
+from typing import TypeVar
+
+Result = TypeVar("Result")
+
+
+def with_retries(call: Callable[[], Result], attempts: int, pause_seconds: float) -> Result:
+    """Call up to ``attempts`` times, pausing twice as long each time. The last failure is raised."""
+    for attempt in range(attempts - 1):
+        try:
+            return call()
+        except Exception:
+            time.sleep(pause_seconds * 2**attempt)
+    return call()

@@ -1,0 +1,233 @@
+"""Named collections of vector records, and the store that lists them.
+
+A record is ``record_id``, a payload (``entity`` and ``sentence``), a ``vector`` and its ``norm``.
+Any further columns that a loader gives are kept.
+"""
+
+import hashlib
+import re
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowlore.functions import vectors
+from rowlore.functions.text import literal, literals
+from rowlore.models.base import Embedder
+from rowlore.operators.documents import differences
+from rowlore.operators.embedding import embed
+from rowlore.operators.nearest import METRICS, nearest
+from rowlore.operators.ranking import best_per_key
+from rowlore.operators.versions import KeyedTable
+from rowlore.sources.files import Folder
+from rowlore.sources.output import OutputTable
+from rowlore.sources.tables import literal_rows
+
+PAYLOAD = ("entity", "sentence")
+
+_REQUEST_SCHEMA = "collection_name string, dim int, metric string, model string, created_by bigint"
+_RECORD_SCHEMA = (
+    "record_id string, entity string, sentence string, op string, position bigint, tiebreak int, "
+    "vector binary, norm double"
+)
+
+
+class CollectionError(Exception):
+    """A request that a collection or the store refuses. Nothing has been changed."""
+
+
+class Settings(NamedTuple):
+    """What is fixed when a collection is created. ``model`` is None if callers bring their own vectors."""
+
+    name: str
+    dim: int
+    metric: str = "cosine"
+    model: str | None = None
+
+
+class Dropped(NamedTuple):
+    """Whether the collection existed, and which of its folders date from earlier runs and so remain."""
+
+    existed: bool
+    left_on_disk: list[str]
+
+
+class Collection(KeyedTable):
+    """Records are written with an ``embedding``, or with only their text if there is an embedder."""
+
+    def __init__(self, folder: Folder, settings: Settings, embedder: Embedder | None = None):
+        if embedder and (embedder.name, embedder.dim) != (settings.model, settings.dim):
+            raise CollectionError(f"{settings.name} holds vectors of model {settings.model}, not {embedder.name}.")
+        super().__init__(folder, ["record_id"])
+        self.settings = settings
+        self._embedder = embedder
+
+    def latest(self, *columns: str) -> DataFrame:
+        if self.table.writes:
+            return super().latest(*columns)
+        empty = literal_rows(self.spark, [], _RECORD_SCHEMA)
+        return empty.selectExpr("*", *(f"NULL AS {column}" for column in columns if column not in empty.columns))
+
+    def records(self) -> DataFrame:
+        """The current records with their vectors as ``embedding``."""
+        return vectors.unpack(self.rows())
+
+    def refresh(self, documents: DataFrame) -> DataFrame:
+        """Make the collection hold exactly these documents, embedding only new and altered sentences.
+
+        Returns what was applied: ``record_id``, ``change_type`` (insert, update or delete), and the
+        new ``sentence`` and ``norm``.
+        """
+        stored = self.latest(*PAYLOAD)
+        (position,) = stored.selectExpr("coalesce(max(position), 0) + 1").first()
+        changed = differences(stored.where("op <> 'delete'"), documents, "record_id").selectExpr(
+            "record_id",
+            "entity",
+            "right_sentence AS sentence",
+            "CASE WHEN right_sentence IS NULL THEN 'delete' WHEN left_sentence IS NULL THEN 'insert' ELSE 'update' END"
+            " AS change_type",
+            "right_sentence IS NULL AS deleted",
+            f"{position} AS position",
+        )
+        self.put(changed)
+        return self.table.read_writes(list(self.table.writes)[-1:]).select("record_id", "change_type", "sentence", "norm")
+
+    def embed_questions(self, questions: DataFrame) -> DataFrame:
+        """Embed the ``question`` texts exactly as this collection's documents were."""
+        return embed(questions, self._own_embedder(), "question", "question_id")
+
+    def search(self, questions: DataFrame, k: int, columns: Sequence[str] = PAYLOAD) -> DataFrame:
+        """The ``k`` records nearest to each question's vector, by the collection's metric."""
+        return nearest(questions, self.rows("vector", *columns), k, metric=self.settings.metric)
+
+    def search_text(self, questions: DataFrame, k: int, columns: Sequence[str] = PAYLOAD) -> DataFrame:
+        """The ``k`` records nearest to each question's text."""
+        return self.search(self.embed_questions(questions.select("question_id", "question")), k, columns)
+
+    def _own_embedder(self) -> Embedder:
+        if self._embedder is None:
+            raise CollectionError(f"Open {self.settings.name} with its embedder to work with texts.")
+        return self._embedder
+
+    def _completed(self, versions: DataFrame) -> DataFrame:
+        versions = versions.withColumn("sentence", F.expr("IF(op = 'delete', NULL, sentence)"))
+        if "embedding" not in versions.columns:
+            return embed(versions, self._own_embedder(), key="record_id")
+        name, dim = self.settings.name, self.settings.dim
+        checked = f"""CASE
+            WHEN op = 'delete' THEN NULL
+            WHEN size(embedding) = {dim} AND {vectors.all_finite("embedding")} THEN embedding
+            ELSE raise_error(concat({literal(f"{name} needs {dim} finite values for record ")}, record_id))
+        END"""
+        return vectors.pack(versions.withColumn("embedding", F.expr(checked)))
+
+
+class VectorStore:
+    """A folder of collections. Their settings are rows of a catalog table, so any name is allowed."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._catalog = OutputTable(folder / "catalog")
+
+    def catalog(self) -> DataFrame:
+        if self._catalog.version:
+            return self._catalog.read()
+        return literal_rows(self._folder.spark, [], f"{_REQUEST_SCHEMA}, generation int")
+
+    def create(self, *wanted: Settings) -> list[Collection]:
+        """Create empty collections. If one of the names is taken, none is created."""
+        if taken := self._entries([settings.name for settings in wanted]):
+            raise CollectionError(f"Already there: {', '.join(taken)}.")
+        return self._create(wanted)
+
+    def open(self, name: str, embedder: Embedder | None = None) -> Collection:
+        entry = self._entries([name]).get(name)
+        if entry is None:
+            raise CollectionError(f"There is no collection {name!r}.")
+        return self._collection(*entry, embedder)
+
+    def names(self, among: Sequence[str]) -> set[str]:
+        """Which of these collections exist."""
+        return set(self._entries(among))
+
+    def open_or_create(self, *wanted: Settings) -> list[Collection]:
+        """Open collections, creating the absent ones. Settings that differ from the stored ones are refused."""
+        entries = self._entries([settings.name for settings in wanted])
+        opened = {name: self._collection(*entry) for name, entry in entries.items()}
+        for settings in wanted:
+            if settings.name in opened and opened[settings.name].settings != settings:
+                raise CollectionError(f"Asked for {settings}, but found {opened[settings.name].settings}.")
+        created = self._create([settings for settings in wanted if settings.name not in opened])
+        opened |= {collection.settings.name: collection for collection in created}
+        return [opened[settings.name] for settings in wanted]
+
+    def for_texts(self, embedders: Mapping[str, Embedder]) -> list[Collection]:
+        """Open or create the named cosine collections, each of which embeds texts with its model."""
+        opened = self.open_or_create(*(Settings(name, model.dim, model=model.name) for name, model in embedders.items()))
+        return [Collection(plain.table.folder, plain.settings, embedders[plain.settings.name]) for plain in opened]
+
+    def open_requested(self, requests: DataFrame) -> DataFrame:
+        """Serve a table of open requests (``request_id, collection_name, dim, metric``) in id order.
+
+        The first request for an absent name creates the collection. The result has each requested
+        collection's stored settings, and how many requests fit them and how many were refused.
+        """
+        asks = requests.groupBy("collection_name", "dim", "metric").agg(
+            F.expr("min(request_id) AS created_by"), F.expr("count(*) AS requests")
+        )
+        firsts = best_per_key(asks, ["collection_name"], "~created_by")
+        absent = firsts.join(self.catalog(), "collection_name", "left_anti")
+        self._register(absent.selectExpr("collection_name", "dim", "metric", "string(NULL) AS model", "created_by"))
+        asks = asks.selectExpr("collection_name", "struct(dim, metric) AS asked", "requests")
+        return (
+            asks.join(self.catalog(), "collection_name")
+            .groupBy("collection_name", "dim", "metric", "created_by")
+            .agg(
+                F.expr("sum(IF(asked = struct(dim, metric), requests, 0)) AS opens"),
+                F.expr("sum(IF(asked = struct(dim, metric), 0, requests)) AS conflicts"),
+            )
+        )
+
+    def drop(self, name: str) -> Dropped:
+        """Remove a collection's settings and records. A new one of that name starts in a new folder."""
+        entry = self._entries([name]).get(name)
+        if entry is None:
+            return Dropped(existed=False, left_on_disk=[])
+        self._catalog.replace(self.catalog().where(f"collection_name <> {literal(name)}"))
+        table = self._collection(*entry).table
+        if table.writes:
+            table.commit({}, None)
+        return Dropped(existed=True, left_on_disk=table.purge())
+
+    def _entries(self, names: Sequence[str]) -> dict[str, tuple[Settings, int]]:
+        if not self._catalog.version:
+            return {}
+        found = self.catalog().where(f"collection_name IN ({literals(names)})").collect()
+        return {r.collection_name: (Settings(r.collection_name, r.dim, r.metric, r.model), r.generation) for r in found}
+
+    def _create(self, wanted: Sequence[Settings]) -> list[Collection]:
+        if not wanted:
+            return []
+        if len({settings.name for settings in wanted}) < len(wanted):
+            raise CollectionError("A name is given twice.")
+        for settings in wanted:
+            if settings.dim < 1 or settings.metric not in METRICS:
+                raise CollectionError(f"{settings} needs a positive size and a metric out of {list(METRICS)}.")
+        rows = literal_rows(self._folder.spark, [(*settings, None) for settings in wanted], _REQUEST_SCHEMA)
+        generation = self._register(rows)
+        return [self._collection(settings, generation) for settings in wanted]
+
+    def _register(self, entries: DataFrame) -> int:
+        generation = self._catalog.version + 1
+        self._catalog.append(entries.withColumn("generation", F.lit(generation)))
+        return generation
+
+    def _collection(self, settings: Settings, generation: int, embedder: Embedder | None = None) -> Collection:
+        return Collection(self._folder / _folder_name(settings.name, generation), settings, embedder)
+
+
+def _folder_name(name: str, generation: int) -> str:
+    """Readable, safe on any file system, and different for names that differ only in case or spaces."""
+    readable = re.sub(r"[^A-Za-z0-9_]", "_", name)[:60]
+    return f"{generation}-{readable}-{hashlib.sha256(name.encode()).hexdigest()[:12]}"
