@@ -173,9 +173,8 @@ class VectorStore:
         The first request for an absent name creates the collection. The result has each requested
         collection's stored settings, and how many requests fit them and how many were refused.
         """
-        asks = requests.groupBy("collection_name", "dim", "metric").agg(
-            F.expr("min(request_id) AS created_by"), F.expr("count(*) AS requests")
-        )
+        asks = requests.distinct().groupBy("collection_name", "dim", "metric")
+        asks = asks.agg(F.expr("min(request_id) AS created_by"), F.expr("count(*) AS requests"))
         firsts = best_per_key(asks, ["collection_name"], "~created_by")
         absent = firsts.join(self.catalog(), "collection_name", "left_anti")
         self._register(absent.selectExpr("collection_name", "dim", "metric", "string(NULL) AS model", "created_by"))
