@@ -149,7 +149,8 @@ def _score_tiles(
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
         tile = [*scoring.within, "_row", "_column"]
-        return side.repartition(tasks, *tile).groupBy(*tile)
+        # Naming the columns anew tells the sides apart even where they stem from one DataFrame.
+        return side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile)
 
     def score_tile(tile_queries: pa.Table, tile_records: pa.Table) -> pa.Table:
         tile_queries = _with_vectors(tile_queries)
