@@ -4,3 +4,22 @@ A job that writes takes ``out``, the folder for its tables and checkpoints. Runn
 the same ``out`` resumes or repeats it safely. Without ``out`` it works in a fresh folder under
 ``spark.checkpoint.dir``. The ``*_sql`` modules restate results in DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+AREAS = ("capture", "topics", "corpus", "loads", "store", "search", "answers", "catalog", "timings")
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
