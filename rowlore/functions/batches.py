@@ -1,13 +1,16 @@
-"""Cutting Arrow batches into the pieces that NumPy kernels work on."""
+"""Cutting Arrow batches into the pieces that NumPy works on, and putting the results back together."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch, pa.Table)
 
-def chunks(rows, size: int) -> Iterator:
-    """Consecutive slices of an Arrow array, batch or table."""
+
+def chunks(rows: Rows, size: int) -> Iterator[Rows]:
+    """Consecutive slices of at most ``size`` rows."""
     return (rows.slice(start, size) for start in range(0, len(rows), size))
 
 
@@ -29,11 +32,17 @@ def groups(rows: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, p
         yield key, rows if len(places) == len(rows) else rows.take(places)
 
 
-def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+def in_row_order(parts: Iterable[tuple[np.ndarray, pa.Array]], count: int, kind: pa.DataType) -> pa.Array:
+    """One column of ``count`` rows from values that were computed for sets of places. The rest is null."""
+    sources, values, taken = np.full(count, -1), [pa.array([], kind)], 0
+    for places, part in parts:
+        sources[places] = np.arange(taken, taken + len(part))
+        values.append(part.cast(kind))
+        taken += len(part)
+    return pa.concat_arrays(values).take(pa.array(sources, mask=sources < 0))
 
 
-def byte_strings(data, ends: np.ndarray) -> pa.Array:
+def byte_strings(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Bytes cut into one binary value per entry of ``ends``, without copying them."""
     offsets = np.concatenate([[0], ends]).astype(np.int64)
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -4,26 +4,33 @@
 draws are hashes of a seed, a purpose and the row's ids, so every run and every engine agrees.
 """
 
-from rowlore.functions.text import literal
+from dataclasses import dataclass
 
-DEFAULT_SEED = 42
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+DEFAULT_SEED = 42
 
-def _hex_digits(count: int, seed: int, purpose: str, ids: tuple[str, ...]) -> str:
-    text = f"concat_ws(':', {literal(f'{seed}:{purpose}')}, {', '.join(f'CAST({i} AS string)' for i in ids)})"
-    return f"CAST(conv(substring(md5({text}), 1, {count}), 16, 10) AS bigint)"
 
+@dataclass(frozen=True)
+class Draws:
+    """The draws of one seed. Equal purposes and ids give equal values; others are independent."""
 
-def uniform(seed: int, purpose: str, *ids: str) -> str:
-    """A double in [0, 1): the first 32 bits of the MD5 of ``seed:purpose:id``, divided by 2^32."""
-    return f"({_hex_digits(8, seed, purpose, ids)} / 4294967296D)"
+    seed: int = DEFAULT_SEED
 
+    def uniform(self, purpose: str, *ids: str | Column) -> Column:
+        """A double in [0, 1): the first 32 bits of the MD5 of ``seed:purpose:id``, divided by 2^32."""
+        return self._bits(32, purpose, ids) / float(2**32)
 
-def scaled(count: str, seed: int, purpose: str, *ids: str) -> str:
-    """``floor(count * uniform)``, in whole numbers so that it is exact for any count."""
-    return f"(CAST({count} AS decimal(19,0)) * {_hex_digits(8, seed, purpose, ids)} DIV 4294967296)"
+    def scaled(self, count: int, purpose: str, *ids: str | Column) -> Column:
+        """``floor(count * uniform)``, worked out in whole numbers so that it is exact for any count."""
+        product = F.lit(count).cast("decimal(19,0)") * self._bits(32, purpose, ids).cast("decimal(10,0)")
+        return F.call_function("div", product, F.lit(2**32))
 
+    def below(self, count: Column, purpose: str, *ids: str | Column) -> Column:
+        """A whole number from 0 to ``count - 1``. It takes 60 bits, so even huge pools are reached evenly."""
+        return F.pmod(self._bits(60, purpose, ids), count)
 
-def below(count: str, seed: int, purpose: str, *ids: str) -> str:
-    """A whole number from 0 to ``count - 1``, from 60 bits, so that huge pools are reached evenly."""
-    return f"pmod({_hex_digits(15, seed, purpose, ids)}, {count})"
+    def _bits(self, count: int, purpose: str, ids: tuple[str | Column, ...]) -> Column:
+        digest = F.md5(F.concat_ws(":", F.lit(f"{self.seed}:{purpose}"), *ids))
+        return F.conv(F.substring(digest, 1, count // 4), 16, 10).cast("bigint")

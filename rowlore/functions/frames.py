@@ -1,14 +1,38 @@
-"""The wire frame of a message value: a zero byte, a four-byte schema id, then the Avro body."""
+"""The wire frame of a message value: a zero byte, a four-byte schema id, then the Avro body.
 
-HEADER_BYTES = 5
+Each part is null for a value that is too short to hold the header.
+"""
 
-IS_FRAMED = f"length(msg_value) >= {HEADER_BYTES}"
-HAS_MAGIC = "substring(msg_value, 1, 1) = X'00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-MAGIC = f"IF({IS_FRAMED}, CAST(conv(hex(substring(msg_value, 1, 1)), 16, 10) AS int), NULL)"
-SCHEMA_ID = f"IF({IS_FRAMED}, CAST(conv(hex(substring(msg_value, 2, 4)), 16, 10) AS bigint), NULL)"
-BODY = f"IF({IS_FRAMED}, substring(msg_value, {HEADER_BYTES + 1}), NULL)"
+MAGIC = b"\x00"
+HEADER_BYTES = 5
 
 
 def header(schema_id: int) -> bytes:
-    return b"\0" + schema_id.to_bytes(4, "big")
+    return MAGIC + schema_id.to_bytes(4, "big")
+
+
+def has_header(value: str = "msg_value") -> Column:
+    return F.length(value) >= HEADER_BYTES
+
+
+def has_magic(value: str = "msg_value") -> Column:
+    return F.substring(value, 1, 1) == F.lit(MAGIC)
+
+
+def first_byte(value: str = "msg_value") -> Column:
+    return _unsigned(value, 1, 1).cast("int")
+
+
+def schema_id(value: str = "msg_value") -> Column:
+    return _unsigned(value, 2, 4).cast("bigint")
+
+
+def body(value: str = "msg_value") -> Column:
+    return F.when(has_header(value), F.substr(value, F.lit(HEADER_BYTES + 1)))
+
+
+def _unsigned(value: str, start: int, length: int) -> Column:
+    return F.when(has_header(value), F.conv(F.hex(F.substring(value, start, length)), 16, 10))

@@ -1,33 +1,12 @@
-"""SQL expressions that build text. They compile to plain ``concat`` and ``to_json`` calls."""
+"""Columns that build text. They are plain ``concat`` and ``to_json`` calls, so they stay in the JVM."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from string import Formatter
 
-NULL_TEXT = "None"
-
-
-def literal(text: str) -> str:
-    """The SQL literal for exactly this text. A dollar sign is escaped so that ``${x}`` stays as is."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
-def value_literal(value: str | int) -> str:
-    return literal(value) if isinstance(value, str) else str(value)
-
-
-def literals(values: Iterable[str | int]) -> str:
-    """The items of an ``IN`` list or an array. An empty list becomes one that matches nothing."""
-    return ", ".join(map(value_literal, values)) or "NULL"
-
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
-
-
-def choose(subject: str, results: Mapping[str, object]) -> str:
-    """The SQL expression listed under the subject's text, or null for any other text."""
-    branches = " ".join(f"WHEN {literal(text)} THEN {result}" for text, result in results.items())
-    return f"CASE {subject} {branches} END" if results else "NULL"
+NULL_TEXT = "None"
 
 
 def placeholders(template: str) -> list[str]:
@@ -35,7 +14,7 @@ def placeholders(template: str) -> list[str]:
     return list(dict.fromkeys(name for _, name, _, _ in Formatter().parse(template) if name))
 
 
-def fill(template: str, value_of: Callable[[str], str] = quoted, null_text: str | None = NULL_TEXT) -> str:
+def fill(template: str, value_of: Callable[[str], Column] = F.col, null_text: str | None = None) -> Column:
     """The template with each ``{name}`` replaced by a value, which goes in once and unescaped.
 
     A null value prints as ``null_text``. Without one it makes the whole result null.
@@ -43,20 +22,28 @@ def fill(template: str, value_of: Callable[[str], str] = quoted, null_text: str
     pieces = []
     for text, name, _, _ in Formatter().parse(template):
         if text:
-            pieces.append(literal(text))
+            pieces.append(F.lit(text))
         if name:
-            value = f"CAST({value_of(name)} AS string)"
-            pieces.append(value if null_text is None else f"coalesce({value}, {literal(null_text)})")
-    return f"concat({', '.join(pieces)})"
+            value = value_of(name).cast("string")
+            pieces.append(value if null_text is None else F.coalesce(value, F.lit(null_text)))
+    return F.concat(*pieces)
 
 
-def payload_json(entity: str = "entity", sentence: str = "sentence") -> str:
+def payload_json(entity: str = "entity", sentence: str = "sentence") -> Column:
     """The one-member JSON object ``{"entity":"sentence"}`` that is kept beside a vector."""
-    return f"to_json(map(coalesce({entity}, {literal(NULL_TEXT)}), {sentence}))"
+    return F.to_json(F.create_map(F.coalesce(entity, F.lit(NULL_TEXT)), sentence))
+
 
+def json_string(column: str) -> Column:
+    """Text as a JSON string, in quotes and with its escapes."""
+    return F.btrim(F.to_json(F.array(column)), F.lit("[]"))
 
-def row_json(columns: Mapping[str, str], value_of: Callable[[str], str] = quoted) -> str:
+
+def row_json(types: Mapping[str, str], value_of: Callable[[str], Column] = F.col) -> Column:
     """A row as compact JSON without its nulls. Dates are days and times microseconds since 1970."""
-    as_number = {"date": "unix_date({})", "timestamp": "unix_micros({})"}
-    members = [f"{literal(name)}, {as_number.get(kind, '{}').format(value_of(name))}" for name, kind in columns.items()]
-    return f"to_json(named_struct({', '.join(members)}), map('ignoreNullFields', 'true'))"
+
+    def member(name: str) -> Column:
+        as_number = {"date": F.unix_date, "timestamp": F.unix_micros}.get(types[name])
+        return (as_number(value_of(name)) if as_number else value_of(name)).alias(name)
+
+    return F.to_json(F.struct(*map(member, types)), {"ignoreNullFields": "true"})

@@ -1,94 +1,41 @@
-"""Vectors in their two forms, and the arithmetic on them.
+"""Vectors in their two forms.
 
 Callers give and get ``embedding``, an ``array<float>``. In between, a vector travels and is stored
-as ``vector``: the same 32-bit floats as little-endian bytes. Parquet, shuffles and Arrow then move
-one value per record instead of hundreds, which makes writing about four times faster.
+as ``vector``, one binary value: a byte that gives the width of each number, then the numbers. They
+are little-endian 32-bit floats, or single signed bytes where that loses nothing, as with counts and
+quantised models. Parquet, shuffles and Arrow then move one value per record instead of hundreds.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowlore.functions.batches import byte_strings, bytes_and_offsets, contiguous
+from rowlore.functions.batches import byte_strings, bytes_and_offsets, in_row_order
 from rowlore.session import ship_package
 
 PACKED_TYPE = "struct<vector: binary, norm: double>"
 
-
-def all_finite(embedding: str) -> str:
-    """SQL: no element is null, NaN or infinite.
-
-    Spark sorts NaN above infinity, and ``array_contains`` answers null on meeting a null. Unlike a
-    lambda over the elements, both calls are compiled.
-    """
-    return (
-        f"coalesce(array_max({embedding}) < float('Infinity') "
-        f"AND NOT array_contains({embedding}, float('-Infinity')), false)"
-    )
-
-
-def all_zero(embedding: str) -> str:
-    return f"(array_max({embedding}) = 0 AND array_min({embedding}) = 0)"
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Non-null vectors of one length, in either form, as the rows of a float32 matrix."""
-    vectors = contiguous(vectors)
-    if pa.types.is_list(vectors.type):
-        lengths = np.diff(vectors.offsets.to_numpy())
-        values = vectors.flatten().to_numpy(zero_copy_only=False).astype("<f4", copy=False)
-    else:
-        data, bounds = bytes_and_offsets(vectors)
-        lengths = np.diff(bounds) // 4
-        values = data[bounds[0] : bounds[-1]].view("<f4")
-    dim = int(lengths.max(initial=0))
-    if (lengths != dim).any():
-        raise ValueError(f"Vectors of {lengths.min()} and {dim} values can't be compared.")
-    return values.reshape(len(vectors), dim)
-
-
-def squared_lengths(matrix: np.ndarray) -> np.ndarray:
-    matrix = matrix.astype(np.float64, copy=False)
-    return np.vecdot(matrix, matrix)
+_NUMBER_TYPES = {1: np.dtype("i1"), 4: np.dtype("<f4")}
 
 
-def as_bytes(matrix: np.ndarray) -> pa.Array:
-    matrix = np.ascontiguousarray(matrix)
-    row_bytes = matrix.shape[1] * matrix.itemsize
-    return byte_strings(matrix.ravel(), np.arange(1, len(matrix) + 1) * row_bytes).cast(pa.binary())
+def all_finite(embedding: str = "embedding") -> Column:
+    """Whether no element is null, NaN or infinite."""
+    return F.coalesce(F.forall(embedding, lambda value: F.abs(value) < float("inf")), F.lit(False))
 
 
-def packed(matrix: np.ndarray, present: pa.Array) -> pa.Array:
-    """One ``(vector, norm)`` per entry of ``present``: the matrix's rows in turn, or null."""
-    pairs = pa.StructArray.from_arrays([as_bytes(matrix), np.sqrt(squared_lengths(matrix))], ["vector", "norm"])
-    if len(pairs) == len(present):
-        return pairs
-    present = present.to_numpy(zero_copy_only=False)
-    return pairs.take(pa.array(present.cumsum() - 1, mask=~present))
-
-
-def _pack(embeddings: pa.Array) -> pa.Array:
-    values = embeddings.flatten().to_numpy(zero_copy_only=False).astype("<f4", copy=False)
-    lengths = embeddings.value_lengths().fill_null(0).to_numpy()
-    ends = lengths.cumsum()
-    norms = np.zeros(len(embeddings))
-    norms[lengths > 0] = np.sqrt(np.add.reduceat(np.square(values, dtype=np.float64), (ends - lengths)[lengths > 0]))
-    pair = [byte_strings(values, 4 * ends).cast(pa.binary()), norms]
-    return pa.StructArray.from_arrays(pair, ["vector", "norm"], mask=embeddings.is_null())
-
-
-def _unpack(vectors: pa.Array) -> pa.Array:
-    data, bounds = bytes_and_offsets(vectors)
-    values = pa.array(data[bounds[0] : bounds[-1]].view("<f4"))
-    return pa.ListArray.from_arrays(((bounds - bounds[0]) // 4).astype(np.int32), values, mask=vectors.is_null())
+def all_zero(embedding: str = "embedding") -> Column:
+    return F.forall(embedding, lambda value: value == 0)
 
 
 def pack(rows: DataFrame) -> DataFrame:
     """Replace ``embedding`` by ``vector`` and its Euclidean ``norm``."""
     ship_package(rows.sparkSession)
     rows = rows.withColumn("_packed", F.arrow_udf(_pack, PACKED_TYPE)("embedding"))
-    return rows.selectExpr("* EXCEPT (embedding, _packed)", "_packed.*")
+    return rows.select("*", "_packed.*").drop("embedding", "_packed")
 
 
 def unpack(rows: DataFrame) -> DataFrame:
@@ -97,26 +44,63 @@ def unpack(rows: DataFrame) -> DataFrame:
     return rows.withColumn("embedding", F.arrow_udf(_unpack, "array<float>")("vector")).drop("vector")
 
 
-def cosines(queries: np.ndarray, records: np.ndarray) -> np.ndarray:
-    """The cosine of every query with every record; NaN where either is all zero.
+def _pack(embeddings: pa.Array) -> pa.Array:
+    return packed(matrices(embeddings), len(embeddings))
+
 
-    Taking one root of the product keeps results such as 1/128 exact, so that they round correctly.
-    """
-    with np.errstate(invalid="ignore"):
-        return (queries @ records.T) / np.sqrt(np.outer(squared_lengths(queries), squared_lengths(records)))
+def _unpack(vectors: pa.Array) -> pa.Array:
+    lists = (
+        (places, pa.FixedSizeListArray.from_arrays(matrix.astype(np.float32).ravel(), matrix.shape[1]))
+        for places, matrix in matrices(vectors)
+    )
+    return in_row_order(lists, len(vectors), pa.list_(pa.float32()))
 
 
-def squared_distances(queries: np.ndarray, records: np.ndarray) -> np.ndarray:
-    """The squared Euclidean distance from every query to every record."""
-    scale = np.add.outer(squared_lengths(queries), squared_lengths(records))
-    distances = np.maximum(scale - 2 * (queries @ records.T), 0)
-    # Between long vectors that lie close together the subtraction above cancels most digits.
-    inexact = (scale > 1e4) & (distances < scale / 16)
-    for row in np.flatnonzero(inexact.any(axis=1)):
-        distances[row, inexact[row]] = squared_lengths(records[inexact[row]] - queries[row])
-    return distances
+def matrices(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A column's vectors, in either form, in sets of one size and number type: their places and their matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    places = np.flatnonzero(vectors.is_valid())
+    if pa.types.is_list(vectors.type):
+        data = vectors.values.to_numpy(zero_copy_only=False).astype("<f4", copy=False).view(np.uint8)
+        bounds = 4 * vectors.offsets.to_numpy().astype(np.int64)
+        starts, widths = bounds[places], np.full(len(places), 4)
+    else:
+        data, bounds = bytes_and_offsets(vectors)
+        starts, widths = bounds[places] + 1, data[bounds[places]]
+    sizes = bounds[places + 1] - starts
+    for size, width in set(zip(sizes.tolist(), widths.tolist())):
+        alike = (sizes == size) & (widths == width)
+        yield places[alike], sliding_window_view(data, size)[starts[alike]].view(_NUMBER_TYPES[width])
 
 
-def six_decimals(values: np.ndarray) -> np.ndarray:
-    """Round to six decimals, halves away from zero, never to a negative zero."""
-    return np.trunc(values * 1e6 + np.copysign(0.5, values)) / 1e6 + 0.0
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one size, in either form, as the rows of a float64 matrix. A null becomes zeros."""
+    parts = list(matrices(vectors))
+    sizes = sorted({part.shape[1] for _, part in parts})
+    if len(sizes) > 1:
+        raise ValueError(f"Vectors of {sizes} values can't be compared.")
+    matrix = np.zeros((len(vectors), sizes[0] if sizes else 0))
+    for places, part in parts:
+        matrix[places] = part
+    return matrix
+
+
+def packed(parts: Iterable[tuple[np.ndarray, np.ndarray]], count: int) -> pa.Array:
+    """A ``(vector, norm)`` column from float32 matrices and the places of their rows. The rest is null."""
+    vectors, norms = [], []
+    for places, matrix in parts:
+        with np.errstate(invalid="ignore"):
+            narrow = matrix.astype(np.int8)
+        # Comparing bits rather than values keeps even the sign of a zero.
+        lossless = (narrow.astype(np.float32).view(np.int32) == matrix.view(np.int32)).all(axis=1)
+        for rows, numbers in ((lossless, narrow[lossless]), (~lossless, matrix[~lossless])):
+            vectors.append((places[rows], _as_bytes(numbers)))
+            norms.append((places[rows], pa.array(np.sqrt(np.einsum("ij,ij->i", numbers, numbers, dtype=np.float64)))))
+    columns = [in_row_order(vectors, count, pa.binary()), in_row_order(norms, count, pa.float64())]
+    return pa.StructArray.from_arrays(columns, ["vector", "norm"])
+
+
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    rows = np.hstack([np.full((len(matrix), 1), matrix.itemsize, np.uint8), matrix.view(np.uint8)])
+    return byte_strings(rows.ravel(), np.arange(1, len(rows) + 1) * rows.shape[1])

@@ -1,32 +1,37 @@
-"""What a model must offer. A model object is only a recipe; workers load the real thing once."""
+"""What a model must offer. A model object is only a recipe; each worker loads the real thing once."""
 
-import importlib
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import Any
 
-from numpy.typing import ArrayLike
+import numpy as np
 
-_MODELS_KEPT_PER_WORKER = 2
-_loaded: dict[str, Callable] = {}
+from rowlore.retry import Retry
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class _Recipe:
     name: str
     load: Callable[[], Callable]
+    retry: Retry = Retry()
+    # Every task gets its own copy of a recipe. The token tells a worker that it has met this one before.
     _token: str = field(default_factory=lambda: uuid.uuid4().hex, init=False, repr=False)
 
-    def _model(self) -> Callable:
-        if self._token not in _loaded:
-            if len(_loaded) >= _MODELS_KEPT_PER_WORKER:
-                del _loaded[next(iter(_loaded))]
-            _loaded[self._token] = self.load()
-        return _loaded[self._token]
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, _Recipe) and self._token == other._token
 
+    def __hash__(self) -> int:
+        return hash(self._token)
 
-@dataclass(frozen=True, kw_only=True)
+
+@lru_cache(maxsize=2)
+def _loaded(recipe: _Recipe) -> Callable:
+    return recipe.load()
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
 class Embedder(_Recipe):
     """An embedding model: ``load()`` returns a function from a list of texts to one vector each.
 
@@ -35,14 +40,18 @@ class Embedder(_Recipe):
 
     dim: int
     batch_size: int = 1024
-    attempts: int = 3
-    pause_seconds: float = 1.0
 
-    def __call__(self, texts: list[str]) -> ArrayLike:
-        return self._model()(texts)
+    def embed(self, texts: list[str]) -> np.ndarray:
+        """One float32 row per text. Raises if the model keeps failing or returns anything else."""
+        matrix = np.ascontiguousarray(self.retry.call(_loaded(self), texts), np.float32)
+        if matrix.shape != (len(texts), self.dim):
+            raise ValueError(f"{self.name} returned shape {matrix.shape}, not {(len(texts), self.dim)}.")
+        if not np.isfinite(matrix).all():
+            raise ValueError(f"{self.name} returned a value that is not finite.")
+        return matrix
 
 
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True, kw_only=True, eq=False)
 class LanguageModel(_Recipe):
     """A language model: ``load()`` returns a function from a prompt and sampling settings to text.
 
@@ -51,15 +60,14 @@ class LanguageModel(_Recipe):
 
     sampling: Mapping[str, Any] = field(default_factory=dict)
     concurrency: int = 1
-    attempts: int = 3
-    pause_seconds: float = 1.0
 
     def ready(self) -> Callable[[str], str]:
-        model = self._model()
-        return lambda prompt: model(prompt, **self.sampling)
+        """Load the model, and return a function that answers one prompt or raises after its last attempt."""
+        model = _loaded(self)
 
+        def attempt(prompt: str) -> str:
+            if not isinstance(text := model(prompt, **self.sampling), str):
+                raise TypeError(f"{self.name} returned {type(text).__name__} instead of text.")
+            return text
 
-def from_factory(spec: str) -> Any:
-    """Build a model from text of the form ``package.module:factory`` or ``package.module:factory:argument``."""
-    module, factory, *arguments = spec.split(":", 2)
-    return getattr(importlib.import_module(module), factory)(*arguments)
+        return lambda prompt: self.retry.call(attempt, prompt)

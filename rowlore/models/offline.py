@@ -3,20 +3,20 @@
 import hashlib
 import json
 import re
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from rowlore.models.base import Embedder, LanguageModel
+from rowlore.retry import Retry
 
 _WORD = re.compile(r"[^\W_]+")
 _LOWER_OR_SPACE = bytes(ord(chr(byte).lower()) if byte < 128 and chr(byte).isalnum() else 32 for byte in range(256))
 _CONTEXT_START = re.compile(r'\[\{"|\[\]')
 
 
-@cache
 def hashing_embedder(dim: int | str) -> Embedder:
     """Feature hashing (Weinberger et al., 2009) over the lower-cased runs of letters and numbers.
 
@@ -27,30 +27,34 @@ def hashing_embedder(dim: int | str) -> Embedder:
 
 
 def hashed_words(texts: list[str], dim: int) -> np.ndarray:
-    spaced = [
-        text.encode().translate(_LOWER_OR_SPACE) if text.isascii() else " ".join(_WORD.findall(text.lower())).encode()
-        for text in texts
-    ]
-    words = pc.ascii_split_whitespace(pa.array(spaced, pa.large_binary()).view(pa.large_string()))
+    """The vectors of ``hashing_embedder``. Each distinct word of the batch is hashed once."""
+    words = _words(texts)
     coded = words.flatten().dictionary_encode()
     vocabulary = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
     digests = b"".join([hashlib.md5(word, usedforsecurity=False).digest() for word in vocabulary])
     numbers = np.frombuffer(digests, ">u4").reshape(-1, 4).astype(np.int64)
-    signs = (1 - 2 * (numbers & 1)).astype(np.float32)
+    positions, signs = (numbers >> 1) % dim, (1 - 2 * (numbers & 1)).astype(np.float32)
     signs[vocabulary == b""] = 0
 
-    word_numbers = coded.indices.to_numpy()
-    cells = ((numbers >> 1) % dim).take(word_numbers, axis=0)
-    cells += pc.list_parent_indices(words).to_numpy()[:, None] * dim
+    occurrences, text_numbers = coded.indices.to_numpy(), pc.list_parent_indices(words).to_numpy()
+    cells = positions.take(occurrences, axis=0) + text_numbers[:, None] * dim
     sums = np.zeros(len(texts) * dim, np.float32)
-    np.add.at(sums, cells.ravel(), signs.take(word_numbers, axis=0).ravel())
+    np.add.at(sums, cells.ravel(), signs.take(occurrences, axis=0).ravel())
     return sums.reshape(len(texts), dim)
 
 
-@cache
+def _words(texts: list[str]) -> pa.ListArray:
+    """Each text's lower-cased words, possibly with an empty one at either end. ASCII takes a shortcut."""
+    spaced = [
+        text.encode().translate(_LOWER_OR_SPACE) if text.isascii() else " ".join(_WORD.findall(text.lower())).encode()
+        for text in texts
+    ]
+    return pc.ascii_split_whitespace(pa.array(spaced, pa.large_binary()).view(pa.large_string()))
+
+
 def extractive_model() -> LanguageModel:
     """Answers with the first sentence of the prompt's context, and fails if there is none."""
-    return LanguageModel(name="extractive", load=lambda: first_context_sentence, pause_seconds=0)
+    return LanguageModel(name="extractive", load=lambda: first_context_sentence, retry=Retry(pause_seconds=0))
 
 
 def first_context_sentence(prompt: str, **sampling) -> str:

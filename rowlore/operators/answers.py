@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from rowlore.functions.text import fill, payload_json, placeholders
 from rowlore.models.base import LanguageModel
-from rowlore.models.retry import with_retries
 from rowlore.operators.versions import VERSION_COLUMNS, KeyedTable
 from rowlore.session import ship_package
 from rowlore.sources.files import Folder
 
 # The wording of the prompt that the shop's assistant has always used.
 PROMPT_TEMPLATE = (
-    "You are an assistant who answers simple questions. "
-    "Use the following context to answer the question concisely.\n"
+    "You are an assistant who answers simple questions. Use the following context to answer the question concisely.\n"
     "\n"
     "Context: {context}\n"
     "Question: {question}\n"
@@ -32,26 +30,23 @@ def with_contexts(questions: DataFrame, hits: DataFrame, record_key: str = "reco
     The context is a JSON array of the hits' payloads in rank order, never shortened. A question
     has at most ``k`` hits, which bounds the list.
     """
-    ranked_payloads = f"sort_array(collect_list(struct(hit_rank, {payload_json()} AS payload))).payload"
+    payloads = F.sort_array(F.collect_list(F.struct("hit_rank", payload_json().alias("payload"))))["payload"]
     folded = hits.groupBy("question_id").agg(
-        F.expr("int(count(*)) AS hits"),
-        F.expr(f"min_by({record_key}, hit_rank) AS top_id"),
-        F.expr("min_by(score, hit_rank) AS top_score"),
-        F.expr(f"concat('[', array_join({ranked_payloads}, ','), ']') AS context"),
-    )
-    return (
-        questions.select("question_id", "question")
-        .join(folded.hint("merge"), "question_id", "left")
-        .fillna({"hits": 0, "context": "[]"})
+        F.count("*").cast("int").alias("hits"),
+        F.min_by(record_key, "hit_rank").alias("top_id"),
+        F.min_by("score", "hit_rank").alias("top_score"),
+        F.concat(F.lit("["), F.array_join(payloads, ","), F.lit("]")).alias("context"),
     )
+    # Contexts are far larger than Spark estimates, so they must not be broadcast.
+    contexts = questions.select("question_id", "question").join(folded.hint("merge"), "question_id", "left")
+    return contexts.fillna({"hits": 0, "context": "[]"})
 
 
 def with_prompts(contexts: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Replace ``context`` by the ``prompt``, which is null for a null question."""
     if unknown := set(placeholders(template)) - {"context", "question"}:
         raise ValueError(f"A prompt template can only hold {{context}} and {{question}}, not {sorted(unknown)}.")
-    prompt = f"IF(question IS NULL, NULL, {fill(template, null_text=None)})"
-    return contexts.selectExpr("* EXCEPT (context)", f"{prompt} AS prompt")
+    return contexts.withColumn("prompt", F.when(F.isnotnull("question"), fill(template))).drop("context")
 
 
 def generate(prompts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -61,30 +56,26 @@ def generate(prompts: DataFrame, model: LanguageModel) -> DataFrame:
     has failed. A model that can't even be loaded fails the job instead.
     """
     ship_package(prompts.sparkSession)
+    reply_type = ", ".join(f"{name} string" for name in _REPLY_FIELDS)
+    # Sampling makes replies differ between calls, so Spark must not evaluate the call twice.
+    reply = F.arrow_udf(lambda texts: _replies(model, texts), reply_type).asNondeterministic()
+    return prompts.withColumn("_reply", reply("prompt")).select("*", "_reply.*").drop("_reply")
 
-    def replies(texts: pa.Array) -> pa.Array:
-        ask = model.ready()
-
-        def answer(prompt: str) -> str:
-            if not isinstance(text := ask(prompt), str):
-                raise TypeError(f"The model returned {type(text).__name__} instead of text.")
-            return text
 
-        def reply(prompt: str | None) -> dict[str, str]:
-            if prompt is None:
-                return {"error": "no_prompt"}
-            try:
-                return {"answer": with_retries(lambda: answer(prompt), model.attempts, model.pause_seconds)}
-            except Exception as failure:
-                return {"error": "model_failed", "error_detail": repr(failure)}
+def _replies(model: LanguageModel, prompts: pa.Array) -> pa.Array:
+    ask = model.ready()
 
-        with ThreadPoolExecutor(model.concurrency) as pool:
-            results = list(pool.map(reply, texts.to_pylist()))
-        return pa.array(results, pa.struct({name: pa.string() for name in _REPLY_FIELDS}))
+    def reply(prompt: str | None) -> dict[str, str]:
+        if prompt is None:
+            return {"error": "no_prompt"}
+        try:
+            return {"answer": ask(prompt)}
+        except Exception as failure:
+            return {"error": "model_failed", "error_detail": repr(failure)}
 
-    # Sampling makes replies differ between calls, so Spark must not evaluate the call twice.
-    call = F.arrow_udf(replies, ", ".join(f"{name} string" for name in _REPLY_FIELDS)).asNondeterministic()
-    return prompts.withColumn("_reply", call("prompt")).selectExpr("* EXCEPT (_reply)", "_reply.*")
+    with ThreadPoolExecutor(model.concurrency) as pool:
+        replies = list(pool.map(reply, prompts.to_pylist()))
+    return pa.array(replies, pa.struct({name: pa.string() for name in _REPLY_FIELDS}))
 
 
 def answer_into(folder: Folder, prompts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -94,14 +85,10 @@ def answer_into(folder: Folder, prompts: DataFrame, model: LanguageModel) -> Dat
     changed one is.
     """
     answers = KeyedTable(folder, ["question_id"])
-    runs = answers.table.version
-    prompts = prompts.withColumn("model", F.lit(model.name))
-    if not runs:
+    prompts = prompts.withColumns({"model": F.lit(model.name), "prompt_digest": F.sha2("prompt", 256)})
+    if not answers.table.exists:
         answers.load(generate(prompts, model))
         return answers.rows().drop(*VERSION_COLUMNS)
-    request = ["question_id", "model", "_digest"]
-    digest = "sha2(prompt, 256) AS _digest"
-    answered = answers.rows("model", "prompt", "answer").where("answer IS NOT NULL").selectExpr(*request[:2], digest)
-    pending = prompts.selectExpr("*", digest).join(answered, request, "left_anti").drop("_digest")
-    answers.put(generate(pending.withColumn("position", F.lit(runs)), model))
+    answered = answers.rows("model", "prompt_digest", "error").where(F.isnull("error"))
+    answers.put(generate(prompts.join(answered, ["question_id", "model", "prompt_digest"], "left_anti"), model))
     return answers.rows().drop(*VERSION_COLUMNS).join(prompts.select("question_id"), "question_id", "left_semi")

@@ -1,23 +1,24 @@
-"""Products, their articles and their prices."""
+"""What the shop offers: products, their articles, sizes and variants."""
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlore import shop
-from rowlore.functions import draws
-from rowlore.functions.text import fill, literals
-from rowlore.operators.skew import salted_join
-from rowlore.shop import MONEY
-
-PAID_PRICE = "coalesce(reducedprice, originalprice)"
-
-# The shop's fixed terms and its standard description.
-TAX_RATE = "19.0"
-SHIPPING_COST = "3.90"
+from rowlore.functions.columns import hash_bucket
+from rowlore.functions.draws import Draws
+from rowlore.functions.text import fill
+from rowlore.operators.pricing import paid_price
+from rowlore.operators.sizing import spread
+from rowlore.operators.skew import measured_join, salted_join
+from rowlore.sources.files import materialized
+from rowlore.sources.literals import literal_rows
+
+# The shop's standard description of a product.
 DESCRIPTION = "The stylish {display_name}is just what you need right now!"
 
-_BOUND = "(-?[0-9]{1,9})"
-_RANGE = rf"r'^(?:\[{_BOUND}|\(),{_BOUND}?\)\z'"
+_RANGE = r"^(?:\[(-?[0-9]{1,9})|\(),(-?[0-9]{1,9})?\)\z"
 _COLORS_PER_BLOCK = 1024
 
 
@@ -26,13 +27,13 @@ def with_products(articles: DataFrame, products: DataFrame) -> DataFrame:
     articles = articles.selectExpr("id AS article_id", "productid AS product_id", "originalprice", "reducedprice")
     products = products.selectExpr("id AS product_id", "name AS product_name", "labelid", "category", "gender")
     joined = salted_join(articles, products, ["product_id"], spread_by=["article_id"])
-    return joined.selectExpr("article_id", *products.columns, "originalprice", "reducedprice")
+    return joined.select("article_id", *products.columns, "originalprice", "reducedprice")
 
 
 def articles_by_gender(articles: DataFrame, products: DataFrame) -> DataFrame:
     """``gender, article_id, price``: what a customer of each gender is offered, at the price paid."""
-    offered = with_products(articles, products).where("gender IS NOT NULL")
-    return offered.selectExpr("gender", "article_id", f"{PAID_PRICE} AS price")
+    offered = with_products(articles, products).where(F.isnotnull("gender"))
+    return offered.select("gender", "article_id", paid_price().alias("price"))
 
 
 def range_per_customer(customers: DataFrame, offered: DataFrame) -> DataFrame:
@@ -41,11 +42,11 @@ def range_per_customer(customers: DataFrame, offered: DataFrame) -> DataFrame:
     Articles are summed up per gender before they meet the customers, so no pairs are formed.
     """
     ranges = offered.groupBy("gender").agg(
-        F.expr("count(*) AS articles"),
-        F.expr("min(IF(price IS NULL, NULL, struct(price, article_id))) AS cheapest"),
-        F.expr("max(price) AS highest_price"),
+        F.count("*").alias("articles"),
+        F.min(F.when(F.isnotnull("price"), F.struct("price", "article_id"))).alias("cheapest"),
+        F.max("price").alias("highest_price"),
     )
-    return salted_join(customers.select("id", "gender"), ranges, ["gender"], "left", spread_by=["id"]).selectExpr(
+    return measured_join(customers.select("id", "gender"), ranges, ["gender"], "left", spread_by=["id"]).selectExpr(
         "id AS customer_id",
         "gender",
         "coalesce(articles, 0) AS articles",
@@ -58,140 +59,76 @@ def range_per_customer(customers: DataFrame, offered: DataFrame) -> DataFrame:
 def with_sizes(products: DataFrame, sizes: DataFrame) -> DataFrame:
     """Repeat each row that has ``product_id`` and ``gender`` for every size of that gender."""
     sizes = sizes.selectExpr("gender", "id AS size_id", "size AS size_name")
-    return salted_join(products, sizes, ["gender"], spread_by=["product_id"])
-
-
-def with_paid_prices(positions: DataFrame, articles: DataFrame) -> DataFrame:
-    """Order positions with their article's ``paid_price``, null if the article is unknown or has none."""
-    prices = articles.selectExpr("id AS articleid", f"{PAID_PRICE} AS paid_price")
-    return salted_join(positions.select("id", "orderid", "articleid"), prices, ["articleid"], "left", spread_by=["id"])
-
-
-def order_totals(orders: DataFrame, positions: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each order's positions and the sum of their articles' paid prices. Shipping comes on top."""
-    priced = with_paid_prices(positions, articles).groupBy(F.expr("orderid AS order_id"))
-    sums = priced.agg(
-        F.expr("count(*) AS positions"),
-        F.expr("count(paid_price) AS priced_positions"),
-        F.expr("sum(paid_price) AS total"),
-    )
-    return (
-        orders.selectExpr("id AS order_id")
-        .join(sums, "order_id", "left")
-        .fillna(0, ["positions", "priced_positions"])
-        .selectExpr("*", f"CAST({SHIPPING_COST} AS {MONEY}) AS shippingcost")
-    )
-
-
-def discounted(articles: DataFrame) -> DataFrame:
-    """Reduced and paid prices from the percentage, in exact decimals. Only 0 to 100 is a discount."""
-    return (
-        articles.selectExpr(
-            "id", "originalprice", "IF(discountinpercent BETWEEN 0 AND 100, discountinpercent, NULL) AS percent"
-        )
-        .selectExpr("*", f"CAST(round(originalprice * (100 - percent) * 0.01, 2) AS {MONEY}) AS reduced_price")
-        .selectExpr(
-            "id AS article_id",
-            "percent AS discount_percent",
-            "reduced_price",
-            "coalesce(reduced_price, originalprice) AS paid_price",
-            f"CAST({TAX_RATE} AS decimal(4,1)) AS tax_rate",
-        )
-    )
-
-
-def drawn_price_terms(articles: DataFrame, seed: int) -> DataFrame:
-    """Price terms per product and a code per article. Hashing the product id needs no join."""
-
-    def per_product(purpose: str) -> str:
-        return draws.uniform(seed, purpose, "productid")
-
-    return articles.where("productid IS NOT NULL").selectExpr(
-        "id AS article_id",
-        "productid",
-        f"{per_product('reduced')} > 0.5 AS reduced",
-        f"int(least(ceil(50 * {per_product('percentage')}), 40)) AS percentage",
-        f"CAST(ceil(101 * {per_product('price')} + 50) AS {MONEY}) AS price",
-        f"string(ceil(100000000 * {draws.uniform(seed, 'ean', 'id')})) AS ean",
-    )
+    return measured_join(products, sizes, ["gender"], spread_by=["product_id"])
 
 
 def product_texts(products: DataFrame) -> DataFrame:
-    named = products.selectExpr("id AS product_id", "concat(category, ' ', name) AS display_name")
-    return named.selectExpr("*", f"{fill(DESCRIPTION, null_text=None)} AS description")
+    """Each product's ``display_name`` and ``description``; both are null without a category or a name."""
+    named = products.select(F.col("id").alias("product_id"), fill("{category} {name}").alias("display_name"))
+    return named.withColumn("description", fill(DESCRIPTION))
 
 
 def parsed_size_ranges(sizes: DataFrame) -> DataFrame:
     """Each size's US, UK and EU range as half-open bounds, with a ``status`` for what the text held."""
-    texts = sizes.selectExpr(
-        "id AS size_id", "stack(3, 'us', size_us, 'uk', size_uk, 'eu', size_eu) AS (size_system, text)"
-    )
-    bounds = texts.selectExpr(
-        "*",
-        f"try_cast(regexp_extract(text, {_RANGE}, 1) AS int) AS lower",
-        f"try_cast(regexp_extract(text, {_RANGE}, 2) AS int) AS upper",
-    )
-    status = f"""CASE
-        WHEN text IS NULL THEN 'missing'
-        WHEN text = 'empty' THEN 'empty'
-        WHEN text RLIKE {_RANGE} AND (lower < upper) IS NOT FALSE THEN 'range'
-        ELSE 'invalid'
-    END"""
-    return bounds.selectExpr("*", f"{status} AS status").selectExpr(
+    systems = [F.col(f"size_{system}").alias(system) for system in ("us", "uk", "eu")]
+    lower, upper = (F.regexp_extract("text", _RANGE, group).try_cast("int") for group in (1, 2))
+    is_range = F.col("text").rlike(_RANGE) & F.coalesce(lower < upper, F.lit(True))
+    status = F.when(F.isnull("text"), "missing").when(F.col("text") == "empty", "empty").when(is_range, "range")
+    return sizes.unpivot(F.col("id").alias("size_id"), systems, "size_system", "text").select(
         "size_id",
         "size_system",
-        "status",
-        "IF(status = 'range', lower, NULL) AS lower_bound",
-        "IF(status = 'range', upper, NULL) AS upper_bound",
+        status.otherwise("invalid").alias("status"),
+        F.when(is_range, lower).alias("lower_bound"),
+        F.when(is_range, upper).alias("upper_bound"),
     )
 
 
 def products_per_combination(products: DataFrame) -> DataFrame:
     """The number of products for every category and gender of the two enum types, unused ones included."""
-    combinations = (
-        products.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"posexplode(array({literals(shop.CATEGORIES)})) AS (category_place, category)")
-        .selectExpr("*", f"posexplode(array({literals(shop.GENDERS)})) AS (gender_place, gender)")
-    )
-    listed = products.where(f"category IN ({literals(shop.CATEGORIES)}) AND gender IN ({literals(shop.GENDERS)})")
-    return combinations.join(listed.groupBy("category", "gender").count(), ["category", "gender"], "left").selectExpr(
-        "category",
-        "gender",
-        "category_place + 1 AS category_no",
-        "gender_place + 1 AS gender_no",
-        "coalesce(count, 0) AS products",
+    numbered = product(enumerate(shop.CATEGORIES, 1), enumerate(shop.GENDERS, 1))
+    combinations = literal_rows(
+        products.sparkSession,
+        [(category, gender, category_no, gender_no) for (category_no, category), (gender_no, gender) in numbered],
+        "category string, gender string, category_no int, gender_no int",
     )
+    listed = products.where(F.col("category").isin(*shop.CATEGORIES) & F.col("gender").isin(*shop.GENDERS))
+    counts = listed.groupBy("category", "gender").agg(F.count("*").alias("products"))
+    return combinations.join(counts, ["category", "gender"], "left").fillna({"products": 0})
 
 
 def variants(
-    products: DataFrame, colors: DataFrame, sizes: DataFrame, seed: int, colors_per_block: int = _COLORS_PER_BLOCK
+    products: DataFrame, colors: DataFrame, sizes: DataFrame, draws: Draws, colors_per_block: int = _COLORS_PER_BLOCK
 ) -> DataFrame:
     """Each product in one to six drawn colours and in all sizes of its gender.
 
     A product takes the colours with its lowest draws. It ranks them inside its own row, a bounded
     block of colours at a time, so no row is made for a colour that it doesn't shortlist.
     """
-    blocks = max(1, -(-colors.count() // colors_per_block))
-    palettes = colors.groupBy(F.expr(f"pmod(xxhash64(id), {blocks}) AS block"))
-    palettes = palettes.agg(F.expr("collect_list(struct(id, name)) AS palette"))
-    choosers = products.where("gender IS NOT NULL").selectExpr(
-        "id AS product_id",
-        "name AS product_name",
+
+    def with_draw(color: Column) -> Column:
+        draw = draws.uniform("color", "product_id", color["id"])
+        return F.struct(draw.alias("draw"), color["id"].alias("color_id"), color["name"].alias("color_name"))
+
+    def lowest(drawn_colors: Column) -> Column:
+        return F.slice(F.sort_array(drawn_colors), 1, F.col("wanted")).alias("picks")
+
+    colors = materialized(colors.select("id", "name"))
+    blocks = 1 + colors.count() // colors_per_block
+    palettes = colors.groupBy(hash_bucket(blocks, "id").alias("block"))
+    palettes = palettes.agg(F.collect_list(F.struct("id", "name")).alias("palette"))
+    chooser = ["product_id", "product_name", "gender", "wanted"]
+    choosers = spread(products.where(F.isnotnull("gender")), "id", bytes_per_task=8 * 2**10).select(
+        F.col("id").alias("product_id"),
+        F.col("name").alias("product_name"),
         "gender",
-        f"int(floor(5 * {draws.uniform(seed, 'colors', 'id')} + 1.5)) AS wanted",
-        f"explode(sequence(0L, {blocks - 1}L)) AS block",
+        F.floor(5 * draws.uniform("colors", "id") + 1.5).cast("int").alias("wanted"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint"))).alias("block"),
     )
-    draw = draws.uniform(seed, "color", "product_id", "color.id")
-    ranked = f"sort_array(transform(palette, color -> struct({draw} AS draw, color.id AS id, color.name AS name)))"
+    shortlist = lowest(F.transform("palette", with_draw))
     if blocks == 1:
-        chosen = choosers.join(F.broadcast(palettes), "block").selectExpr("*", f"slice({ranked}, 1, wanted) AS picks")
+        chosen = choosers.join(F.broadcast(palettes), "block").select(*chooser, shortlist)
     else:
-        chosen = (
-            salted_join(choosers, palettes, ["block"], spread_by=["product_id"])
-            .groupBy("product_id", "product_name", "gender", "wanted")
-            .agg(F.expr(f"slice(sort_array(flatten(collect_list(slice({ranked}, 1, wanted)))), 1, wanted) AS picks"))
-        )
-    colored = chosen.selectExpr("product_id", "product_name", "gender", "inline(picks) AS (draw, color_id, color_name)")
-    return with_sizes(colored, sizes).select(
-        "product_id", "color_id", "size_id", "product_name", "color_name", "size_name"
-    )
+        shortlists = salted_join(choosers, palettes, ["block"], spread_by=["product_id"]).select(*chooser, shortlist)
+        chosen = shortlists.groupBy(chooser).agg(lowest(F.flatten(F.collect_list("picks"))))
+    sized = with_sizes(chosen.select(*chooser, F.inline("picks")), sizes)
+    return sized.select("product_id", "color_id", "size_id", "product_name", "color_name", "size_name")

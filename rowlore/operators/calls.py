@@ -1,12 +1,16 @@
-"""A vector store's request log: which calls are valid, and which records they leave."""
+"""A vector store's request log: which calls are valid, and which records they leave.
+
+``dims`` maps the name of each known collection to the size of its vectors.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowlore.functions import vectors
-from rowlore.functions.text import choose, literal, literals
-from rowlore.operators import versions
+from rowlore.functions.columns import lookup
+from rowlore.operators.versions import ADD, DELETE, OPS, UPSERT, VERSION_COLUMNS, deciding, not_before
 
 RECORD_KEY = ["collection_name", "record_id"]
 
@@ -14,66 +18,69 @@ RECORD_KEY = ["collection_name", "record_id"]
 SHOP_COLLECTIONS = {"shop_384": 384, "shop_768": 768}
 
 
-def _vector_fault(dims: Mapping[str, int]) -> str:
-    return f"""CASE
-        WHEN embedding IS NULL THEN 'no_vector'
-        WHEN size(embedding) <> {choose("collection_name", dims)} THEN 'wrong_size'
-        WHEN NOT {vectors.all_finite("embedding")} THEN 'bad_number'
-    END"""
-
-
-def _is_known(dims: Mapping[str, int]) -> str:
-    return f"(collection_name IN ({literals(dims)}))"
+def _collection_fault(dims: Mapping[str, int]) -> Column:
+    return F.when(lookup("collection_name", dims).isNull(), "unknown_collection")
 
 
-def refused(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = versions.OPS) -> DataFrame:
-    """Each write call of these kinds that no collection can take, once and with the first reason."""
-    reason = f"""CASE
-        WHEN {_is_known(dims)} IS NOT TRUE THEN 'unknown_collection'
-        WHEN coalesce(record_id, '') = '' THEN 'no_id'
-        WHEN call_type <> 'delete' THEN {_vector_fault(dims)}
-    END"""
+def _vector_fault(dims: Mapping[str, int]) -> Column:
     return (
-        calls.where(f"call_type IN ({literals(ops)})")
-        .selectExpr("call_id", "collection_name", "call_type", "record_id", f"{reason} AS reason")
-        .where("reason IS NOT NULL")
-        .distinct()
+        F.when(F.isnull("embedding"), "no_vector")
+        .when(F.size("embedding") != lookup("collection_name", dims), "wrong_size")
+        .when(~vectors.all_finite(), "bad_number")
     )
 
 
-def valid_writes(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = versions.OPS) -> DataFrame:
+def _with_faults(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str]) -> DataFrame:
+    """The write calls of these kinds, each with the first ``reason`` to refuse it, or null."""
+    faults = [_collection_fault(dims), F.when(F.coalesce("record_id", F.lit("")) == "", "no_id")]
+    if set(ops) != {DELETE}:
+        faults.append(F.when(F.col("call_type") != DELETE, _vector_fault(dims)))
+    return calls.where(F.col("call_type").isin(list(ops))).withColumn("reason", F.coalesce(*faults))
+
+
+def refused(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = OPS) -> DataFrame:
+    """Each write call of these kinds that no collection can take, once and with its reason."""
+    invalid = _with_faults(calls, dims, ops).where(F.isnotnull("reason"))
+    return invalid.select("call_id", "collection_name", "call_type", "record_id", "reason").distinct()
+
+
+def valid_writes(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = OPS) -> DataFrame:
     """The other write calls of these kinds, as record versions whose position is the call's id."""
-    valid = calls.where(
-        f"call_type IN ({literals(ops)}) AND {_is_known(dims)} AND record_id <> '' "
-        f"AND (call_type = 'delete' OR {_vector_fault(dims)} IS NULL)"
-    )
-    return valid.selectExpr(
-        *RECORD_KEY,
-        "entity",
-        "sentence",
-        "IF(call_type = 'delete', NULL, embedding) AS embedding",
-        "call_type AS op",
-        "call_id AS position",
-        "0 AS tiebreak",
+    addressed = calls.where(F.col("collection_name").isin(list(dims)))
+    return (
+        _with_faults(addressed, dims, ops)
+        .where(F.isnull("reason"))
+        .selectExpr(
+            *RECORD_KEY,
+            "entity",
+            "sentence",
+            "IF(call_type = 'delete', NULL, embedding) AS embedding",
+            "call_type AS op",
+            "call_id AS position",
+            "0 AS tiebreak",
+        )
     )
 
 
 def addressed_to(writes: DataFrame, collection_name: str) -> DataFrame:
-    return writes.where(f"collection_name = {literal(collection_name)}").drop("collection_name")
+    return writes.where(F.col("collection_name") == collection_name).drop("collection_name")
 
 
 def replayed(calls: DataFrame, dims: Mapping[str, int], *columns: str) -> DataFrame:
-    """The records that the valid calls leave, with the named columns, computed without storing them."""
-    writes = valid_writes(calls, dims).selectExpr(*dict.fromkeys([*RECORD_KEY, *versions.VERSION_COLUMNS, *columns]))
-    return versions.deciding(writes, RECORD_KEY).where("op <> 'delete'").selectExpr(*RECORD_KEY, *columns)
-
-
-def check_queries(queries: DataFrame, dims: Mapping[str, int], metric: str = "cosine", k: str = "1") -> DataFrame:
-    """Add the ``reason`` why a query vector can't be searched with, null if it can."""
-    reason = f"""CASE
-        WHEN {_is_known(dims)} IS NOT TRUE THEN 'unknown_collection'
-        WHEN {_vector_fault(dims)} IS NOT NULL THEN {_vector_fault(dims)}
-        WHEN {vectors.all_zero("embedding") if metric == "cosine" else "false"} THEN 'zero_vector'
-        WHEN coalesce({k}, 0) < 1 THEN 'no_hits_wanted'
-    END"""
-    return queries.selectExpr("*", f"{reason} AS reason")
+    """The records that the valid calls leave, with the named columns, computed without storing them.
+
+    Deletes are read on their own, without any vector, so the vectors are read and shuffled only once.
+    """
+    stores = valid_writes(calls, dims, [ADD, UPSERT]).select(*dict.fromkeys([*RECORD_KEY, *VERSION_COLUMNS, *columns]))
+    surviving = not_before(stores, valid_writes(calls, dims, [DELETE]), RECORD_KEY)
+    return deciding(surviving, RECORD_KEY, [ADD, UPSERT]).select(*RECORD_KEY, *columns)
+
+
+def check_queries(queries: DataFrame, dims: Mapping[str, int], metric: str = "cosine") -> DataFrame:
+    """Add the ``reason`` why a query can't be searched with, null if it can. A ``top_k`` must be positive."""
+    faults = [_collection_fault(dims), _vector_fault(dims)]
+    if metric == "cosine":
+        faults.append(F.when(vectors.all_zero(), "zero_vector"))
+    if "top_k" in queries.columns:
+        faults.append(F.when(F.coalesce("top_k", F.lit(0)) < 1, "no_hits_wanted"))
+    return queries.withColumn("reason", F.coalesce(*faults))

@@ -2,242 +2,143 @@
 
 All collections are learned in the same passes. Seeds are chosen by hash and sums are kept in whole
 numbers, so the cells depend on the vectors alone, not on row order, partitioning or retries.
+MLlib's k-means can't promise that, and it compares a vector with one centre at a time.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rowlore import settings
-from rowlore.functions import draws, vectors
-from rowlore.functions.batches import chunks, group_places, groups
-from rowlore.functions.text import choose
-from rowlore.operators.nearest import nearest
+from rowlore.functions import scoring, vectors
+from rowlore.functions.batches import group_places
+from rowlore.functions.columns import lookup
+from rowlore.functions.draws import Draws
+from rowlore.operators.calls import RECORD_KEY
+from rowlore.operators.centres import CELL_KEY, CENTRE_SCHEMA, Centres
 from rowlore.operators.ranking import top_k
-from rowlore.operators.sizing import fetch_if_at_most
-from rowlore.operators.skew import salted_join
-from rowlore.session import cached, ship_package
-from rowlore.sources.files import checkpointed
+from rowlore.operators.skew import measured_join
+from rowlore.sources.files import materialized
 
-CELL_KEY = ["collection_name", "cell"]
-
-_CENTRE_SCHEMA = "collection_name string, cell int, members bigint, vector binary"
 _FIXED_POINT = 2**24
-_SCORES_AT_ONCE = 2**21
-_SAMPLE_PER_CELL = 128
-_SETTLED_SHARE = 0.88
+_EXAMPLES_PER_CELL = 256
+_WARM_UP_PASSES = 3
+_SETTLED_SHARE = 0.87
 _MOST_PASSES = 50
 
+_ID = ["record_id"]
+
+
+class Cells(NamedTuple):
+    """The points with their ``cell``, and the mean direction of each cell's members."""
+
+    members: DataFrame
+    centres: Centres
 
-class Centres:
-    """Each cell's ``collection_name, cell, members`` and its centre as ``vector``."""
-
-    def __init__(self, frame: DataFrame):
-        spark = frame.sparkSession
-        ship_package(spark)
-        fetched = fetch_if_at_most(frame, settings.BLOCK_VECTORS.of(spark))
-        if fetched is None:
-            self.frame, self._shared = checkpointed(frame), None
-        else:
-            fetched = fetched.sort_by("cell")
-            self.frame = spark.createDataFrame(fetched, frame.schema)
-            by_collection = {name: fetched.take(places) for name, places in group_places(fetched, ["collection_name"])}
-            self._shared = spark.sparkContext.broadcast(by_collection)
-
-    def route(self, rows: DataFrame, key: list[str], probes: str = "1", covering: str = "0") -> DataFrame:
-        """Repeat each row for the cells nearest to its ``vector``, with ``cell`` and ``cell_rank``.
-
-        It gets ``probes`` cells, and more until they hold ``covering`` records; both are SQL. The
-        lower cell wins a tie. A collection without centres has the single cell 0.
-        """
-        rows = rows.selectExpr("*", f"CAST({probes} AS int) AS _probes", f"CAST({covering} AS int) AS _covering")
-        routed = self._route_by_tiles(rows, key) if self._shared is None else self._route_in_place(rows)
-        return routed.drop("_probes", "_covering")
-
-    def assign(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Add the ``cell`` whose centre is nearest."""
-        return self.route(rows, key).drop("cell_rank")
-
-    def similarity(self, members: DataFrame) -> DataFrame:
-        """Add each member's cosine to the centre of its own cell, 0 if that centre is zero."""
-        centres = self.frame.selectExpr(*CELL_KEY, "vector AS _centre")
-        if self._shared is None:
-            paired = salted_join(members, centres, CELL_KEY, spread_by=["record_id"])
-        else:
-            paired = members.join(F.broadcast(centres), CELL_KEY)
-        cosine = F.arrow_udf(_paired_cosines, "double")
-        return paired.withColumn("similarity", cosine("vector", "_centre")).drop("_centre")
-
-    def _route_in_place(self, rows: DataFrame) -> DataFrame:
-        shared = self._shared
-
-        def route_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for collection, alike in groups(batch, ["collection_name"]):
-                    yield from _routed(alike, shared.value.get(collection))
-
-        schema = StructType([*rows.schema]).add("cell", "integer").add("cell_rank", "integer")
-        return rows.mapInArrow(route_partition, schema)
-
-    def _route_by_tiles(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        address = ["_collection", *key]
-        rows = rows.selectExpr("*", "collection_name AS _collection")
-        ranked = nearest(
-            rows,
-            self.frame,
-            "greatest(_probes, _covering)",
-            query_key=address,
-            record_key="cell",
-            within=["collection_name"],
-        ).selectExpr(
-            *address,
-            "cell",
-            "hit_rank AS cell_rank",
-            f"sum(members) OVER (PARTITION BY {', '.join(address)} ORDER BY hit_rank) - members AS _covered",
-        )
-        routed = rows.join(ranked, address, "left").fillna({"cell": 0, "cell_rank": 1})
-        return routed.where("cell_rank <= _probes OR _covered < _covering").drop("_collection", "_covered")
-
-
-def _routed(rows: pa.RecordBatch, centres: pa.Table | None) -> Iterator[pa.RecordBatch]:
-    def with_cells(batch: pa.RecordBatch, cell: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
-        return batch.append_column("cell", cell.astype(np.int32)).append_column("cell_rank", rank.astype(np.int32))
-
-    if centres is None:
-        yield with_cells(rows, np.zeros(len(rows)), np.ones(len(rows)))
-        return
-    matrix = vectors.as_matrix(centres["vector"]).astype(np.float64)
-    cells, sizes = centres["cell"].to_numpy(), centres["members"].to_numpy()
-    for chunk in chunks(rows, min(4096, max(256, _SCORES_AT_ONCE // len(cells)))):
-        scores = vectors.cosines(vectors.as_matrix(chunk["vector"]).astype(np.float64), matrix)
-        costs = -vectors.six_decimals(np.nan_to_num(scores, nan=-2))
-        probes, covering = chunk["_probes"].to_numpy()[:, None], chunk["_covering"].to_numpy()[:, None]
-        if probes.max() == 1 and covering.max() == 0:
-            yield with_cells(chunk, cells[costs.argmin(axis=1)], np.ones(len(chunk)))
-            continue
-        order = costs.argsort(axis=1, kind="stable")
-        covered = sizes[order].cumsum(axis=1) - sizes[order]
-        row, rank = np.nonzero((np.arange(len(cells)) < probes) | (covered < covering))
-        for row_part, rank_part in zip(*(np.array_split(side, 1 + len(row) // 8192) for side in (row, rank))):
-            yield with_cells(chunk.take(row_part), cells[order[row_part, rank_part]], rank_part + 1)
-
-
-@contextmanager
-def learned_cells(points: DataFrame) -> Iterator[tuple[DataFrame, Centres]]:
+
+def learn_cells(points: DataFrame) -> Cells:
     """Learn ``ceil(sqrt(n))`` cells for each collection of ``n`` non-zero vectors.
 
-    Gives the points with their ``cell``, cached while the block runs, and those cells' centres.
-    Passes go on until nearly all points lie nearest to their own centre. A large collection
-    settles on a sample first, which leaves few passes over all of its points.
+    A few passes over examples bring the centres close. Passes over all points follow until nearly
+    every point lies nearest to its own cell's centre, which usually takes just one.
     """
-    ship_package(points.sparkSession)
-    with cached(points):
-        sizes = dict(points.groupBy("collection_name").count().collect())
-        cell_counts = {name: math.isqrt(size - 1) + 1 for name, size in sizes.items()}
-        centres = _seeds(points, cell_counts)
-        shares = {name: _SAMPLE_PER_CELL * cell_counts[name] / size for name, size in sizes.items()}
-        if min(shares.values(), default=1) < 0.25:
-            drawn = f"{draws.uniform(draws.DEFAULT_SEED, 'cells', 'record_id')} < {choose('collection_name', shares)}"
-            with _settled(points.where(drawn), centres) as (_, warm_start):
-                centres = warm_start
-        with _settled(points, centres) as result:
-            yield result
-
-
-def _seeds(points: DataFrame, cell_counts: dict[str, int]) -> Centres:
+    points = materialized(points)
+    # This is one row per collection.
+    sizes = dict(points.groupBy("collection_name").count().collect())
+    cell_counts = {name: math.isqrt(size - 1) + 1 for name, size in sizes.items()}
+    shares = {name: _EXAMPLES_PER_CELL * cell_counts[name] / size for name, size in sizes.items()}
+    examples, witnesses = _drawn(points, shares, "examples"), _drawn(points, shares, "witnesses")
+
+    guides = _seeds(points, cell_counts)
+    for _ in range(_WARM_UP_PASSES):
+        guides = _centres_of(guides.assign(examples, _ID))
+    for _ in range(_MOST_PASSES):
+        members = guides.assign(points, _ID)
+        centres = _centres_of(members)
+        if _have_settled(witnesses, guides, centres):
+            break
+        guides = centres
+    return Cells(members, centres)
+
+
+def _drawn(points: DataFrame, shares: Mapping[str, float], purpose: str) -> DataFrame:
+    """A repeatable share of each collection's points, or all of them if that would save little."""
+    if min(shares.values(), default=1) > 0.25:
+        return points
+    return materialized(points.where(Draws().uniform(purpose, "record_id") < lookup("collection_name", shares)))
+
+
+def _seeds(points: DataFrame, cell_counts: Mapping[str, int]) -> Centres:
     """One vector for each of the distinct directions with the lowest hashes."""
     directions = (
-        points.select("collection_name", "record_id", F.arrow_udf(_direction_hashes, "bigint")("vector").alias("hash"))
-        .groupBy("collection_name", "hash")
-        .agg(F.expr("min(record_id) AS record_id"))
+        points.withColumn("direction", F.arrow_udf(_direction_hashes, "bigint")("vector"))
+        .groupBy("collection_name", "direction")
+        .agg(F.min("record_id").alias("record_id"))
     )
-    wanted = choose("collection_name", cell_counts)
-    chosen = top_k(directions, ["collection_name"], "hash", wanted, rank="rank", spread_by="hash")
-    if sum(cell_counts.values()) <= settings.BROADCAST_ROWS.of(points.sparkSession):
-        chosen = F.broadcast(chosen)
-    seeds = points.join(chosen, ["collection_name", "record_id"])
+    most = max(cell_counts.values(), default=1)
+    ranked = top_k(directions, ["collection_name"], ["direction"], most, rank="rank", spread_by="direction")
+    chosen = ranked.where(F.col("rank") <= lookup("collection_name", cell_counts))
+    seeds = measured_join(points, chosen, RECORD_KEY, spread_by=_ID)
     return Centres(seeds.selectExpr("collection_name", "rank - 1 AS cell", "1L AS members", "vector"))
 
 
-@contextmanager
-def _settled(points: DataFrame, centres: Centres) -> Iterator[tuple[DataFrame, Centres]]:
-    members = centres.assign(points, ["record_id"]).persist()
-    try:
-        centres = _centres_of(members)
-        for _ in range(_MOST_PASSES):
-            moved = centres.assign(members.drop("_was").withColumnRenamed("cell", "_was"), ["record_id"]).persist()
-            staying = moved.groupBy("collection_name").agg(F.expr("avg(int(cell = _was))")).collect()
-            if all(share >= _SETTLED_SHARE for _, share in staying):
-                moved.unpersist()
-                break
-            members.unpersist()
-            members, centres = moved, _centres_of(moved)
-        yield members.drop("_was"), centres
-    finally:
-        members.unpersist()
+def _have_settled(points: DataFrame, guides: Centres, centres: Centres) -> bool:
+    """Whether, in every collection, the centres keep nearly all points in the cells that the guides gave them."""
+    both = centres.assign(guides.assign(points, _ID, "before"), _ID, "after")
+    staying = both.groupBy("collection_name").agg(F.avg(F.expr("int(before = after)")).alias("share"))
+    return staying.where(F.col("share") < _SETTLED_SHARE).isEmpty()
 
 
 def _centres_of(members: DataFrame) -> Centres:
     """The mean of each cell's unit vectors. Tasks sum their own rows first, so a huge cell is no burden."""
-    partial = members.select(*CELL_KEY, "vector").mapInArrow(_partial_sums, _CENTRE_SCHEMA)
-    return Centres(partial.repartition(*CELL_KEY).mapInArrow(_means, _CENTRE_SCHEMA))
+    partial_sums = members.select(*CELL_KEY, "vector").mapInArrow(_sum_members, CENTRE_SCHEMA)
+    return Centres(partial_sums.repartition(*CELL_KEY).mapInArrow(_average_sums, CENTRE_SCHEMA))
 
 
-def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[tuple, tuple[int, np.ndarray]] = {}
-    for batch in batches:
-        for cell, members in groups(batch, CELL_KEY):
-            count, total = totals.get(cell, (0, 0))
-            totals[cell] = count + len(members), total + _fixed_point_units(members["vector"]).sum(axis=0)
-    yield from _cell_rows(totals)
+def _sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums() -> Iterator[tuple[tuple, int, np.ndarray]]:
+        for batch in batches:
+            for places, matrix in vectors.matrices(batch["vector"]):
+                for cell, members in group_places(batch.select(CELL_KEY).take(places), CELL_KEY):
+                    yield cell, len(members), _fixed_point_units(matrix[members]).sum(axis=0)
 
+    yield from _as_batches(_added_up(sums()))
 
-def _means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[tuple, tuple[int, np.ndarray]] = {}
-    for batch in batches:
-        for *cell, members, partial in zip(*batch.to_pydict().values()):
-            count, total = totals.get(tuple(cell), (0, 0))
-            totals[tuple(cell)] = count + members, total + np.frombuffer(partial, np.int64)
-    yield from _cell_rows({cell: (n, (total / n / _FIXED_POINT).astype("<f4")) for cell, (n, total) in totals.items()})
 
+def _average_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    totals = _added_up(((name, cell), count, np.frombuffer(total, np.int64)) for name, cell, count, total in rows)
+    for batch in _as_batches(totals):
+        counts, sums = batch["members"].to_pylist(), batch["vector"].to_pylist()
+        means = [np.frombuffer(total, np.int64) / (count * _FIXED_POINT) for count, total in zip(counts, sums)]
+        packed = vectors.packed(vectors.matrices(pa.array(means)), len(batch))
+        yield batch.set_column(batch.schema.get_field_index("vector"), "vector", packed.field("vector"))
 
-def _cell_rows(cells: dict[tuple, tuple[int, np.ndarray]]) -> list[pa.RecordBatch]:
-    layout = pa.schema({"collection_name": pa.string(), "cell": pa.int32(), "members": pa.int64(), "vector": pa.binary()})
-    rows = [dict(zip(layout.names, (*cell, count, values.tobytes()))) for cell, (count, values) in cells.items()]
-    return pa.Table.from_pylist(rows, layout).to_batches(max_chunksize=4096)
 
+def _added_up(sums: Iterable[tuple[tuple, int, np.ndarray]]) -> dict[tuple, tuple[int, np.ndarray]]:
+    totals = {}
+    for cell, count, total in sums:
+        count_so_far, total_so_far = totals.get(cell, (0, 0))
+        totals[cell] = count_so_far + count, total_so_far + total
+    return totals
 
-def _units(column: pa.Array) -> np.ndarray:
-    matrix = vectors.as_matrix(column).astype(np.float64)
-    lengths = np.sqrt(vectors.squared_lengths(matrix))
-    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
+def _as_batches(totals: dict[tuple, tuple[int, np.ndarray]]) -> list[pa.RecordBatch]:
+    layout = pa.schema({"collection_name": "string", "cell": "int32", "members": "int64", "vector": "binary"})
+    rows = [dict(zip(layout.names, (*cell, count, total.tobytes()))) for cell, (count, total) in totals.items()]
+    return pa.Table.from_pylist(rows, layout).to_batches(max_chunksize=4096) if rows else []
 
-def _fixed_point_units(column: pa.Array) -> np.ndarray:
-    return np.rint(_units(column) * _FIXED_POINT).astype(np.int64)
 
-
-def _by_length(column: pa.Array) -> Iterator[np.ndarray]:
-    return (places for _, places in group_places(pa.table({"length": pc.binary_length(column)}), ["length"]))
+def _fixed_point_units(matrix: np.ndarray) -> np.ndarray:
+    return np.rint(scoring.unit_length(matrix) * _FIXED_POINT).astype(np.int64)
 
 
 def _direction_hashes(column: pa.Array) -> pa.Array:
     hashes = np.zeros(len(column), np.int64)
-    for places in _by_length(column):
-        units = _fixed_point_units(column.take(places))
-        hashes[places] = units @ np.random.PCG64(0).random_raw(units.shape[1]).view(np.int64)
+    for places, matrix in vectors.matrices(column):
+        hashes[places] = _fixed_point_units(matrix) @ np.random.PCG64(0).random_raw(matrix.shape[1]).view(np.int64)
     return pa.array(hashes)
-
-
-def _paired_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
-    cosines = np.zeros(len(left))
-    for places in _by_length(left):
-        cosines[places] = np.vecdot(_units(left.take(places)), _units(right.take(places)))
-    return pa.array(cosines)

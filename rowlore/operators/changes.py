@@ -5,14 +5,15 @@ listed tables side by side, null where they belong to another table. One pass ov
 serves every table, and Spark still reads only the columns that a job uses.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowlore import shop
-from rowlore.functions.text import choose, literal, literals, quoted, row_json
-from rowlore.operators.ranking import best_per_key
+from rowlore.functions.columns import lookup
+from rowlore.functions.text import row_json
+from rowlore.operators.ranking import last_per_key
 from rowlore.shop import ShopTable
 
 SNAPSHOT_LSN = 0
@@ -21,14 +22,21 @@ _IS_ROW_CHANGE = "op IN ('r', 'c', 'u', 'd')"
 _HAS_IMAGE = "IF(op = 'd', before_row.id, after_row.id) IS NOT NULL"
 
 
-def of_tables(log: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
-    return log.where(f"source_table IN ({literals(table.source for table in tables)})")
+def of_tables(rows: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
+    """The rows whose ``source_table`` is exactly one of these tables."""
+    return rows.where(F.col("source_table").isin([table.source for table in tables]))
 
 
-def unwrap(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataFrame:
-    """The listed tables' changes, flat. A delete keeps the old row; copies in the log stay."""
-    image = [f"IF(op = 'd', before_row.{f}, after_row.{f}) AS {f}" for f in map(quoted, shop.image_fields(tables))]
-    usable = of_tables(log, tables).where(f"{_IS_ROW_CHANGE} AND {_HAS_IMAGE}")
+def unwrap(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES, old_rows: bool = True) -> DataFrame:
+    """The listed tables' changes, flat. Copies in the log stay.
+
+    A delete keeps its old row. Without ``old_rows`` only its id counts, which halves what is read.
+    """
+    image = [
+        f"IF(op = 'd', before_row.{name}, after_row.{name}) AS {name}" if old_rows or name == "id" else f"after_row.{name}"
+        for name in shop.image_fields(tables)
+    ]
+    usable = of_tables(log, tables).where(_IS_ROW_CHANGE).where(_HAS_IMAGE)
     return usable.selectExpr("lsn", "source_table", "op", "op = 'd' AS deleted", *image)
 
 
@@ -44,43 +52,43 @@ def unusable(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataF
     ).distinct()
 
 
-def snapshot(exports: Mapping[ShopTable, DataFrame]) -> DataFrame:
-    """Every row of the exported tables as a flat change that ranks below all logged ones."""
-    fields = shop.image_fields(exports)
+def snapshot(rows: DataFrame, table: ShopTable) -> DataFrame:
+    """Every row of a table as a flat change that ranks below all logged ones."""
+    return rows.select(
+        F.lit(SNAPSHOT_LSN).cast("bigint").alias("lsn"),
+        F.lit(table.source).alias("source_table"),
+        F.lit("r").alias("op"),
+        F.lit(False).alias("deleted"),
+        *table.columns,
+    ).withColumnsRenamed(table.renamed)
 
-    def as_changes(table: ShopTable) -> DataFrame:
-        own = {table.image_field(column): quoted(column) for column in table.columns}
-        return exports[table].selectExpr(
-            f"{SNAPSHOT_LSN}L AS lsn",
-            f"{literal(table.source)} AS source_table",
-            "'r' AS op",
-            "false AS deleted",
-            *(f"CAST({own.get(field, 'NULL')} AS {kind}) AS {quoted(field)}" for field, kind in fields.items()),
-        )
 
-    return reduce(DataFrame.union, map(as_changes, exports))
+def image_value(table: ShopTable, column: str) -> Column:
+    """Where a row image holds one of the table's columns."""
+    return F.col(table.image_field(column))
 
 
-def own_columns(table: ShopTable) -> list[str]:
-    """SQL that picks one table's columns out of a row image."""
-    return [f"{quoted(table.image_field(column))} AS {quoted(column)}" for column in table.columns]
+def own_columns(table: ShopTable) -> list[Column]:
+    """One table's columns, picked out of a row image."""
+    return [image_value(table, column).alias(column) for column in table.columns]
 
 
-def image_json(tables: Sequence[ShopTable]) -> str:
-    """SQL for a row image as JSON, with its own table's columns only."""
+def image_json(tables: Sequence[ShopTable]) -> Column:
+    """A row image as JSON, with its own table's columns only."""
 
-    def as_json(table: ShopTable) -> str:
-        return row_json(table.columns, lambda column: quoted(table.image_field(column)))
+    def as_json(table: ShopTable) -> Column:
+        return row_json(table.columns, lambda column: image_value(table, column))
 
-    return choose("source_table", {table.source: as_json(table) for table in tables})
+    return lookup("source_table", {table.source: as_json(table) for table in tables})
 
 
-def snapshot_reads(log: DataFrame, tables: Sequence[ShopTable]) -> DataFrame:
-    """The row images that the log's initial snapshot holds. An id may have been read twice."""
-    reads = of_tables(log, tables).where("op = 'r' AND after_row.id IS NOT NULL")
-    return reads.selectExpr("lsn", "source_table", "after_row.*")
+def logged_images(log: DataFrame, tables: Sequence[ShopTable], op: str) -> DataFrame:
+    """The new row images of one kind of change, such as ``r`` for the log's initial snapshot."""
+    logged = of_tables(log, tables).where((F.col("op") == op) & F.col("after_row.id").isNotNull())
+    return logged.select("lsn", "source_table", "after_row.*")
 
 
 def logged_table(log: DataFrame, table: ShopTable) -> DataFrame:
     """A table whose snapshot is in the log, with the last read of each row."""
-    return best_per_key(snapshot_reads(log, [table]).selectExpr(*own_columns(table), "lsn"), ["id"], "lsn").drop("lsn")
+    reads = logged_images(log, [table], "r").select(*own_columns(table), "lsn")
+    return last_per_key(reads, ["id"], "lsn").drop("lsn")

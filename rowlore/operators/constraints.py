@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from rowlore.functions.text import literal, literals, quoted
-from rowlore.operators.skew import salted_join
+from rowlore.operators.skew import measured_join
 
 
 @dataclass(frozen=True)
@@ -22,19 +22,20 @@ class Rules:
 
 def check(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``violations``: every ``(column_name, rule)`` that the row breaks, empty for a clean row."""
-    tests = [(column, "not_null", f"{quoted(column)} IS NULL") for column in dict.fromkeys([rules.key, *rules.not_null])]
-    tests += [(column, "max_length", f"length({quoted(column)}) > {n}") for column, n in rules.max_length.items()]
-    tests += [(column, "enum", f"{quoted(column)} NOT IN ({literals(values)})") for column, values in rules.enum.items()]
-
-    marked = rows
-    for number, column in enumerate(dict.fromkeys([rules.key, *rules.unique])):
-        counts = rows.where(f"{quoted(column)} IS NOT NULL").groupBy(column).count()
-        shared = counts.toDF(column, "_rows").where("_rows > 1").selectExpr(quoted(column), f"true AS _shared_{number}")
-        marked = salted_join(marked, shared, [column], "left", spread_by=[quoted(name) for name in rows.columns])
-        tests.append((column, "unique", f"_shared_{number}"))
-
     found = [
-        f"IF({broken}, named_struct('column_name', {literal(column)}, 'rule', '{rule}'), NULL)"
-        for column, rule, broken in tests
+        *(_violation(name, "not_null", F.isnull(name)) for name in dict.fromkeys([rules.key, *rules.not_null])),
+        *(_violation(name, "max_length", F.length(name) > most) for name, most in rules.max_length.items()),
+        *(_violation(name, "enum", ~F.col(name).isin(list(values))) for name, values in rules.enum.items()),
     ]
-    return marked.selectExpr(*map(quoted, rows.columns), f"array_compact(array({', '.join(found)})) AS violations")
+    marked = rows
+    for name in dict.fromkeys([rules.key, *rules.unique]):
+        # Counting first keeps a value that a third of all rows share from gathering in one task.
+        counts = rows.where(F.isnotnull(name)).groupBy(name).agg(F.count("*").alias("_rows"))
+        shared = counts.where("_rows > 1").select(name, F.lit(True).alias(f"_shared_{name}"))
+        marked = measured_join(marked, shared, [name], "left", spread_by=rows.columns)
+        found.append(_violation(name, "unique", F.col(f"_shared_{name}")))
+    return marked.select(*rows.columns, F.array_compact(F.array(*found)).alias("violations"))
+
+
+def _violation(column: str, rule: str, is_broken: Column) -> Column:
+    return F.when(is_broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -13,25 +12,23 @@ from pyspark.sql.types import StructType
 from rowlore import settings, shop
 from rowlore.functions import avro, frames
 from rowlore.functions.batches import groups
-from rowlore.functions.text import choose, literal, quoted
+from rowlore.functions.columns import lookup
+from rowlore.operators.ranking import top_k
 from rowlore.operators.sizing import fetch_if_at_most, spread
 from rowlore.operators.skew import salted_join
 from rowlore.session import ship_package
 from rowlore.shop import ShopTable
+from rowlore.sources.files import materialized
 
-MESSAGE_KEY = ["topic", "partition_id", "msg_offset"]
+PARTITION_KEY = ["topic", "partition_id"]
+MESSAGE_KEY = [*PARTITION_KEY, "msg_offset"]
+MESSAGE_ORDER = ["msg_offset", "partition_id"]
 DELETED_FIELD = "__deleted"
 
-_FRAME_FAULT = f"""CASE
-    WHEN source_table IS NULL THEN 'unknown_topic'
-    WHEN msg_value IS NULL THEN 'no_value'
-    WHEN NOT {frames.IS_FRAMED} THEN 'short_frame'
-    WHEN NOT {frames.HAS_MAGIC} THEN 'bad_magic'
-END"""
-_OUTCOME_COLUMNS = (
-    "topic string, partition_id int, msg_offset bigint, source_table string, schema_id bigint, "
-    "reason string, msg_value binary, deleted boolean"
-)
+
+def bare(messages: DataFrame) -> DataFrame:
+    """Only what decoding needs of each message, dealt out to all cores."""
+    return spread(messages.select(*MESSAGE_KEY, "msg_value"), *MESSAGE_KEY, bytes_per_task=256 * 2**10)
 
 
 def decode(
@@ -41,86 +38,115 @@ def decode(
     fields: Iterable[str] | None = None,
     topic_prefix: str = shop.TOPIC_PREFIX,
 ) -> DataFrame:
-    """Decode all topics and schema versions in one pass. Every message gives one row.
+    """Decode all topics and schema versions in one pass. Every message keeps its row and its columns.
 
-    An accepted message has a null ``reason``, its ``deleted`` flag and its row image, cut down to
-    ``fields`` if those are given. A rejected one keeps its ``msg_value`` and has the first reason
-    that applies: unknown_topic, no_value, short_frame, bad_magic, unknown_schema, bad_body, or
-    missing_field when its schema lacks something that the table's sentence prints.
+    An accepted message gains ``source_table, schema_id``, a null ``reason``, its ``deleted`` flag
+    and its row image, cut down to ``fields`` if those are given. A rejected one has the first
+    ``reason`` that applies: unknown_topic, no_value, short_frame, bad_magic, unknown_schema,
+    bad_body, or missing_field when its schema lacks something that the table's sentence prints.
     """
     spark = messages.sparkSession
     ship_package(spark)
+    framed = _with_frames(messages, tables, topic_prefix)
     types = shop.image_fields(tables)
-    image = [f"{quoted(field)} {types[field]}" for field in (types if fields is None else fields)]
-    schema = StructType.fromDDL(", ".join([_OUTCOME_COLUMNS, *image]))
-    arrow_schema = to_arrow_schema(schema)
+    image = [f"{field} {types[field]}" for field in (types if fields is None else fields)]
+    schema = StructType([*framed.schema, *StructType.fromDDL(", ".join(["deleted boolean", *image]))])
+    layout = to_arrow_schema(schema)
     by_source = {table.source: table for table in tables}
 
-    source_of_topic = choose("topic", {table.topic(topic_prefix): literal(table.source) for table in tables})
-    framed = (
-        spread(messages.select(*MESSAGE_KEY, "msg_value"), *MESSAGE_KEY, bytes_per_task=256 * 2**10)
-        .selectExpr("*", f"{source_of_topic} AS source_table", f"{frames.SCHEMA_ID} AS schema_id")
-        .selectExpr("*", f"{_FRAME_FAULT} AS reason")
-    )
     registry = registry.select("schema_id", "schema_json")
     fetched = fetch_if_at_most(registry, settings.BROADCAST_SCHEMAS.of(spark))
     if fetched is None:
-        known = None
-        framed = salted_join(framed, registry, ["schema_id"], "left", spread_by=MESSAGE_KEY)
+        framed, known = salted_join(framed, registry, ["schema_id"], "left", spread_by=MESSAGE_KEY), None
     else:
-        known = spark.sparkContext.broadcast(dict(zip(*fetched.to_pydict().values())))
+        known = spark.sparkContext.broadcast({row["schema_id"]: row["schema_json"] for row in fetched.to_pylist()})
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (source, schema_id, fault), alike in groups(batch, ["source_table", "schema_id", "reason"]):
                 schema_json = known.value.get(schema_id) if known else alike["schema_json"][0].as_py()
-                columns = dict(zip(alike.schema.names, alike.columns))
                 if fault or schema_json is None:
-                    columns["reason"] = pa.repeat(fault or "unknown_schema", len(alike))
+                    outcome = {"reason": pa.repeat(fault or "unknown_schema", len(alike))}
                 else:
-                    columns |= _read_bodies(alike["msg_value"], schema_json, by_source[source])
-                yield _conformed(columns, arrow_schema, len(alike))
+                    outcome = _read_bodies(alike["msg_value"], schema_json, by_source[source])
+                yield _laid_out(dict(zip(alike.column_names, alike.columns)) | outcome, layout, len(alike))
+
+    return framed.mapInArrow(decode_partition, schema)
 
-    return framed.mapInArrow(decode_batches, schema)
+
+def _with_frames(messages: DataFrame, tables: Sequence[ShopTable], topic_prefix: str) -> DataFrame:
+    """Add what can be told without a schema: the table, the schema id, and any fault in the frame."""
+    source_table = lookup("topic", {table.topic(topic_prefix): table.source for table in tables})
+    fault = (
+        F.when(F.isnull("source_table"), "unknown_topic")
+        .when(F.isnull("msg_value"), "no_value")
+        .when(~frames.has_header(), "short_frame")
+        .when(~frames.has_magic(), "bad_magic")
+    )
+    identified = messages.withColumns({"source_table": source_table, "schema_id": frames.schema_id()})
+    return identified.withColumn("reason", fault)
 
 
 def _read_bodies(values: pa.Array, schema_json: str, table: ShopTable) -> dict[str, pa.Array]:
-    fields, intact = avro.decode(values, schema_json, {*table.columns, DELETED_FIELD}, frames.HEADER_BYTES)
+    try:
+        fields, intact = avro.decode(values, schema_json, {*table.columns, DELETED_FIELD}, frames.HEADER_BYTES)
+    except avro.UnsupportedSchema:
+        return {"reason": pa.repeat("bad_body", len(values))}
     if not fields.keys() >= set(table.printed):
         return {"reason": pc.if_else(intact, "missing_field", "bad_body")}
-    flags = fields.pop(DELETED_FIELD, pa.nulls(len(values), pa.string()))
-    return {table.image_field(name): column for name, column in fields.items()} | {
-        "reason": pc.if_else(intact, None, "bad_body"),
-        "msg_value": values.take(pa.array(np.arange(len(values)), mask=intact)),
-        "deleted": pc.equal(flags, "true").fill_null(False),
-    }
+    flags = fields.pop(DELETED_FIELD, pa.nulls(len(values))).cast(pa.string())
+    image = {table.image_field(name): column for name, column in fields.items()}
+    return image | {"reason": pc.if_else(intact, None, "bad_body"), "deleted": pc.equal(flags, "true").fill_null(False)}
 
 
-def _conformed(columns: dict[str, pa.Array], schema: pa.Schema, count: int) -> pa.RecordBatch:
-    arrays = [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(count, f.type) for f in schema]
-    return pa.record_batch(arrays, schema=schema)
+def _laid_out(columns: dict[str, pa.Array], layout: pa.Schema, count: int) -> pa.RecordBatch:
+    """A batch in this layout, with nulls for the columns that aren't given."""
+    arrays = [columns.get(field.name, pa.nulls(count)).cast(field.type) for field in layout]
+    return pa.record_batch(arrays, schema=layout)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    return decoded.where("reason IS NULL").drop("reason", "msg_value")
+    return decoded.where(F.isnull("reason")).drop("reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Each rejected message once, with its reason and its value."""
-    return decoded.where("reason IS NOT NULL").selectExpr(*MESSAGE_KEY, "reason", "msg_value").distinct()
+    return decoded.where(F.isnotnull("reason")).select(*MESSAGE_KEY, "reason", "msg_value").distinct()
+
+
+def first_accepted(messages: DataFrame, registry: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataFrame:
+    """Each topic's first ``load_limit`` accepted messages, with their row's ``id`` and a ``record_no`` from 1.
+
+    Like a consumer that stops once it has enough, this decodes each topic from its start and reads
+    further for as long as gaps and rejects leave it short.
+    """
+    limits = {table.topic(): table.load_limit for table in tables}
+    messages = messages.where(F.col("topic").isin(list(limits))).select(*MESSAGE_KEY, "msg_value")
+    spans = messages.groupBy("topic").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+    reach = 2
+    while True:
+        ends = {topic: min(last, first + reach * limits[topic]) for topic, first, last in spans}
+        beginnings = messages.where(F.col("msg_offset") <= lookup("topic", ends)).distinct()
+        found = materialized(accepted(decode(beginnings, registry, tables, ["id"])).select(*MESSAGE_KEY, "id"))
+        counts = dict(found.groupBy("topic").count().collect())
+        if all(counts.get(topic, 0) >= limits[topic] or ends[topic] == last for topic, _, last in spans):
+            break
+        reach *= 8
+    numbered = top_k(found, ["topic"], MESSAGE_ORDER, max(limits.values()), rank="record_no", spread_by="msg_offset")
+    return numbered.where(F.col("record_no") <= lookup("topic", limits))
 
 
 def split_frames(messages: DataFrame) -> DataFrame:
-    """Each message once, cut into its magic byte, schema id and body."""
+    """Each message once, cut into its first byte, schema id and body."""
     return (
         messages.select(*MESSAGE_KEY, "msg_value")
         .distinct()
-        .selectExpr(
+        .select(
             *MESSAGE_KEY,
-            "length(msg_value) AS value_bytes",
-            f"{frames.MAGIC} AS magic",
-            f"{frames.SCHEMA_ID} AS schema_id",
-            f"{frames.BODY} AS body",
+            F.length("msg_value").alias("value_bytes"),
+            frames.first_byte().alias("magic"),
+            frames.schema_id().alias("schema_id"),
+            frames.body().alias("body"),
         )
     )
 
@@ -128,18 +154,14 @@ def split_frames(messages: DataFrame) -> DataFrame:
 def schema_usage(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """How often and when each topic used each schema id, and what the registry knows about it."""
     usage = (
-        messages.where(f"{frames.IS_FRAMED} AND {frames.HAS_MAGIC}")
-        .selectExpr(*MESSAGE_KEY, "msg_ts", f"{frames.SCHEMA_ID} AS schema_id")
+        messages.where(frames.has_header() & frames.has_magic())
+        .select(*MESSAGE_KEY, "msg_ts", frames.schema_id().alias("schema_id"))
         .distinct()
         .groupBy("topic", "schema_id")
-        .agg(F.expr("count(*) AS messages"), F.expr("min(msg_ts) AS first_ts"), F.expr("max(msg_ts) AS last_ts"))
-    )
-    described = registry.selectExpr(
-        "schema_id",
-        "subject",
-        "version_no",
-        "array_join(from_json(schema_json, 'fields array<struct<name: string>>').fields.name, ',') AS field_names",
+        .agg(F.count("*").alias("messages"), F.min("msg_ts").alias("first_ts"), F.max("msg_ts").alias("last_ts"))
     )
-    return usage.join(described, "schema_id", "left").selectExpr(
-        *usage.columns, "subject IS NOT NULL AS known", "subject", "version_no", "field_names"
+    field_names = F.array_join(F.from_json("schema_json", "fields array<struct<name: string>>")["fields"]["name"], ",")
+    described = registry.select("schema_id", "subject", "version_no", field_names.alias("field_names"))
+    return usage.join(described, "schema_id", "left").select(
+        *usage.columns, F.isnotnull("subject").alias("known"), "subject", "version_no", "field_names"
     )

@@ -1,17 +1,20 @@
 """Rows become documents: one sentence each, under an id that is unique across tables.
 
-Templates compile to ``concat``, so rendering never leaves the JVM.
+Besides ``doc_id, entity, sentence`` a caller may ask for ``source_table``, ``row_id`` and ``links``,
+the row's foreign keys. Templates become ``concat`` calls, so rendering never leaves the JVM.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rowlore import shop
-from rowlore.functions.text import NULL_TEXT, choose, fill, literal, quoted
+from rowlore.functions.columns import lookup
+from rowlore.functions.text import NULL_TEXT, fill
 from rowlore.operators import changes
-from rowlore.operators.ranking import best_per_key
+from rowlore.operators.ranking import last_per_key
 from rowlore.shop import ShopTable
 
 DOCUMENT_COLUMNS = ("doc_id", "entity", "sentence")
@@ -19,25 +22,32 @@ DOCUMENT_COLUMNS = ("doc_id", "entity", "sentence")
 _LINK_TYPE = "struct<ref_column: string, linked_id: bigint, linked_doc_id: string>"
 
 
-def doc_id(table: ShopTable, row_id: str = "id") -> str:
-    """SQL for the document id of a table's row, such as ``order_id: 417``."""
-    return f"concat({literal(table.id_prefix + ': ')}, CAST({row_id} AS string))"
-
-
-def _parts(table: ShopTable, value_of: Callable[[str], str], null_text: str = NULL_TEXT) -> dict[str, str]:
-    """SQL for every column that a document can have."""
-    links = [
-        f"CAST(({literal(key)}, {value_of(key)}, {doc_id(shop.BY_NAME[target], value_of(key))}) AS {_LINK_TYPE})"
-        for key, target in table.foreign_keys.items()
-    ]
-    return {
-        "doc_id": doc_id(table),
-        "entity": literal(table.entity),
-        "sentence": fill(table.sentence, value_of, null_text),
-        "source_table": literal(table.source),
-        "row_id": "id",
-        "links": f"CAST(array({', '.join(links)}) AS array<{_LINK_TYPE}>)",
-    }
+def doc_id(table: ShopTable, row_id: str | Column = "id") -> Column:
+    """The document id of a table's row, such as ``order_id: 417``."""
+    return F.concat(F.lit(f"{table.id_prefix}: "), row_id)
+
+
+def _document_column(
+    name: str, table: ShopTable, value_of: Callable[[str], Column], null_text: str = NULL_TEXT
+) -> Column:
+    match name:
+        case "doc_id":
+            return doc_id(table)
+        case "entity":
+            return F.lit(table.entity)
+        case "sentence":
+            return fill(table.sentence, value_of, null_text)
+        case "source_table":
+            return F.lit(table.source)
+        case "row_id":
+            return F.col("id")
+        case "links":
+            links = [
+                F.struct(F.lit(key), value_of(key), doc_id(shop.BY_NAME[target], value_of(key))).cast(_LINK_TYPE)
+                for key, target in table.foreign_keys.items()
+            ]
+            return F.array(*links).cast(f"array<{_LINK_TYPE}>")
+    raise ValueError(f"Documents have no column {name!r}.")
 
 
 def render(
@@ -50,25 +60,23 @@ def render(
 ) -> DataFrame:
     """One document per row of a table.
 
-    ``columns`` may also name ``source_table``, ``row_id`` and ``links``, the row's foreign keys.
     With ``dates_as_days`` a date prints as it travels in a topic: as its days since 1970.
     """
 
-    def value_of(column: str) -> str:
-        return f"unix_date({quoted(column)})" if dates_as_days and table.columns[column] == "date" else quoted(column)
+    def value_of(column: str) -> Column:
+        return F.unix_date(column) if dates_as_days and table.columns[column] == "date" else F.col(column)
 
-    parts = _parts(table, value_of, null_text)
-    return rows.selectExpr(*(f"{parts[column]} AS {column}" for column in columns))
+    return rows.select(*(_document_column(name, table, value_of, null_text).alias(name) for name in columns))
 
 
-def from_image(tables: Sequence[ShopTable], columns: Sequence[str] = DOCUMENT_COLUMNS) -> list[str]:
-    """SQL for the document of a row image, whichever of the tables ``source_table`` names."""
+def from_image(tables: Sequence[ShopTable], columns: Sequence[str] = DOCUMENT_COLUMNS) -> list[Column]:
+    """The document of a row image, whichever of the tables its ``source_table`` names."""
 
-    def parts_of(table: ShopTable) -> dict[str, str]:
-        return _parts(table, lambda column: quoted(table.image_field(column)))
+    def of_any_table(name: str) -> Column:
+        by_source = {table.source: _document_column(name, table, partial(changes.image_value, table)) for table in tables}
+        return lookup("source_table", by_source).alias(name)
 
-    parts = {table.source: parts_of(table) for table in tables}
-    return [f"{choose('source_table', {s: part[c] for s, part in parts.items()})} AS {c}" for c in columns]
+    return [of_any_table(name) for name in columns]
 
 
 def printed_fields(tables: Sequence[ShopTable]) -> list[str]:
@@ -83,20 +91,28 @@ def corpus(
     parts = [render(rows, table, columns) for table, rows in exports.items()]
     if log is not None:
         logged = [table for table in shop.TABLES if not table.exported]
-        reads = changes.snapshot_reads(log, logged).selectExpr(*from_image(logged, columns), "lsn")
-        parts.append(best_per_key(reads, ["doc_id"], "lsn").selectExpr(*columns))
+        reads = changes.logged_images(log, logged, "r").select(*from_image(logged, columns), "lsn")
+        parts.append(last_per_key(reads, ["doc_id"], "lsn").select(*columns))
     return reduce(DataFrame.union, parts)
 
 
-def differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The documents on which two sets disagree: the key, ``entity, left_sentence, right_sentence``.
+def drift(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The documents on which a source and a store disagree, with both sentences.
 
-    A side that lacks the document has a null sentence. Each side holds a key at most once.
+    ``status`` is missing for one that only the source has, orphan for one that is only stored, and
+    stale otherwise. Each side holds a ``doc_id`` at most once.
     """
-    left = left.selectExpr(key, "entity AS left_entity", "sentence AS left_sentence")
-    right = right.selectExpr(key, "entity AS right_entity", "sentence AS right_sentence")
+    source = source.selectExpr("doc_id", "entity AS source_entity", "sentence AS source_sentence")
+    stored = stored.selectExpr("doc_id", "entity AS stored_entity", "sentence AS stored_sentence", "true AS is_stored")
+    status = F.when(F.isnull("is_stored"), "missing").when(F.isnull("source_sentence"), "orphan").otherwise("stale")
     return (
-        left.join(right, key, "full")
-        .where("left_sentence IS DISTINCT FROM right_sentence")
-        .selectExpr(key, "coalesce(right_entity, left_entity) AS entity", "left_sentence", "right_sentence")
+        source.join(stored, "doc_id", "full")
+        .where("(source_sentence = stored_sentence) IS NOT TRUE")
+        .select(
+            "doc_id",
+            F.coalesce("source_entity", "stored_entity").alias("entity"),
+            status.alias("status"),
+            "source_sentence",
+            "stored_sentence",
+        )
     )

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore.functions import vectors
-from rowlore.functions.batches import chunks
 from rowlore.models.base import Embedder
-from rowlore.models.retry import with_retries
 from rowlore.operators.sizing import spread
 from rowlore.session import ship_package
 
 
-def embed(rows: DataFrame, embedder: Embedder, text: str = "sentence", key: str = "doc_id") -> DataFrame:
+def embed(rows: DataFrame, embedder: Embedder, text: str = "sentence") -> DataFrame:
     """Add the ``vector`` and ``norm`` of each whole text; both are null for a null text.
 
     Only the text crosses to Python. A failing model call is tried again and then fails the task,
@@ -22,21 +20,14 @@ def embed(rows: DataFrame, embedder: Embedder, text: str = "sentence", key: str
     ship_package(rows.sparkSession)
 
     def embed_texts(texts: pa.Array) -> pa.Array:
-        pieces = chunks(texts, embedder.batch_size)
-        return pa.concat_arrays([vectors.packed(_matrix(embedder, piece), piece.is_valid()) for piece in pieces])
+        places, as_objects = np.flatnonzero(texts.is_valid()), texts.to_numpy(zero_copy_only=False)
+        batches = (places[start : start + embedder.batch_size] for start in range(0, len(places), embedder.batch_size))
+        return vectors.packed(((batch, embedder.embed(as_objects[batch].tolist())) for batch in batches), len(texts))
 
-    rows = spread(rows, key, bytes_per_task=32 * 2**10)
     embedded = rows.withColumn("_packed", F.arrow_udf(embed_texts, vectors.PACKED_TYPE)(text))
-    return embedded.selectExpr("* EXCEPT (_packed)", "_packed.*")
-
-
-def _matrix(embedder: Embedder, piece: pa.Array) -> np.ndarray:
-    texts = piece.drop_null().to_numpy(zero_copy_only=False).tolist()
-    if not texts:
-        return np.zeros((0, embedder.dim), "<f4")
-    matrix = np.asarray(with_retries(lambda: embedder(texts), embedder.attempts, embedder.pause_seconds), "<f4")
-    if matrix.shape != (len(texts), embedder.dim):
-        raise ValueError(f"{embedder.name} returned shape {matrix.shape}, not {(len(texts), embedder.dim)}.")
-    if not np.isfinite(matrix).all():
-        raise ValueError(f"{embedder.name} returned a value that is not finite.")
-    return matrix
+    return embedded.select("*", "_packed.*").drop("_packed")
+
+
+def dealt_out(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Documents in even shares for the model. Tables that are small on disk can hold a great deal of text."""
+    return spread(documents, key, bytes_per_task=64 * 2**10, unless_per_core=32 * 2**20)

@@ -6,56 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore import shop
-from rowlore.functions.text import literal, literals
 from rowlore.operators.documents import doc_id
 from rowlore.operators.skew import look_up, salted_join
 
-_LEAD_IN = "of customer "
-
 
 def customer_names(customers: DataFrame) -> DataFrame:
     """``doc_id`` and the lower-cased full ``name`` of each customer who has both names."""
-    named = customers.where("firstname IS NOT NULL AND lastname IS NOT NULL")
-    return named.selectExpr(f"{doc_id(shop.CUSTOMER)} AS doc_id", "lower(concat(firstname, ' ', lastname)) AS name")
+    name = F.lower(F.concat("firstname", F.lit(" "), "lastname"))
+    named = customers.dropna(subset=["firstname", "lastname"])
+    return named.select(doc_id(shop.CUSTOMER).alias("doc_id"), name.alias("name"))
 
 
 def names_asked_for(questions: DataFrame, names: DataFrame) -> DataFrame:
     """``question_id, name`` for each known name that a question holds as "of customer NAME?".
 
-    Every stretch between such a lead-in and a later question mark is looked up by equality, so
-    questions are never compared with all customers.
+    Every stretch from such a lead-in to a question mark is looked up by equality, unless it is longer
+    than any name. So questions are never compared with all customers.
     """
-    lead_in = literal(_LEAD_IN)
-    stretches = (
-        questions.selectExpr("question_id", f"split(lower(question), {lead_in}) AS parts")
-        .where("size(parts) > 1")
-        .selectExpr(
-            "question_id",
-            f"explode(transform(sequence(2, size(parts)), i -> array_join(slice(parts, i, size(parts)), {lead_in})))"
-            " AS rest",
-        )
-        .selectExpr("question_id", "split(rest, '[?]') AS pieces")
-        .where("size(pieces) > 1")
-        .selectExpr(
-            "question_id",
-            "explode(transform(sequence(1, size(pieces) - 1), n -> array_join(slice(pieces, 1, n), '?'))) AS name",
-        )
-    )
+    (longest,) = names.agg(F.coalesce(F.max(F.length("name")), F.lit(0))).first()
+    after_lead_in = F.lit(rf"(?s)of customer (?=(.{{0,{longest}}})\?)")
+    pieces = F.split("stretch", r"\?")
+    up_to_each_mark = F.transform(pieces, lambda _, place: F.array_join(F.slice(pieces, 1, place + 1), "?"))
+    candidates = questions.select(
+        "question_id", F.explode(F.regexp_extract_all(F.lower("question"), after_lead_in)).alias("stretch")
+    ).select("question_id", F.explode(up_to_each_mark).alias("name"))
     known = names.select("name").distinct()
-    return salted_join(stretches, known, ["name"], "left_semi", spread_by=["question_id"]).distinct()
+    return salted_join(candidates, known, ["name"], "left_semi", spread_by=["question_id"]).distinct()
 
 
 def best_expected_ranks(hits: DataFrame, asked: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per ``by`` and question, the ``rank`` of its first hit that is a customer whom it names."""
     named_hits = look_up(hits, names, ["doc_id"], spread_by=["question_id"]).join(asked, ["question_id", "name"])
-    return named_hits.groupBy(*by, "question_id").agg(F.expr("min(hit_rank) AS rank"))
+    return named_hits.groupBy(*by, "question_id").agg(F.min("hit_rank").alias("rank"))
 
 
 def rank_metrics(ranks: DataFrame, by: Sequence[str], depths: Sequence[int]) -> DataFrame:
     """Hit rate and mean reciprocal rank at each depth ``k``. A null ``rank`` is a question that missed."""
-    at_depths = ranks.selectExpr(*by, "rank", f"explode(array({literals(depths)})) AS k")
+    at_depths = ranks.select(*by, "rank", F.explode(F.lit(list(depths))).alias("k"))
+    is_found = F.col("rank") <= F.col("k")
     return at_depths.groupBy(*by, "k").agg(
-        F.expr("count(*) AS questions"),
-        F.expr("avg(IF(rank <= k, 1, 0)) AS hit_rate"),
-        F.expr("avg(IF(rank <= k, 1 / rank, 0)) AS mrr"),
+        F.count("*").alias("questions"),
+        F.avg(F.when(is_found, 1).otherwise(0)).alias("hit_rate"),
+        F.avg(F.when(is_found, 1 / F.col("rank")).otherwise(0)).alias("mrr"),
     )

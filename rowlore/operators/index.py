@@ -5,29 +5,30 @@ centres are nearest to it. The number of those cells, ``probes``, trades recall
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowlore.functions import vectors
-from rowlore.functions.text import choose, literals
+from rowlore.functions.columns import lookup
 from rowlore.operators.calls import RECORD_KEY
-from rowlore.operators.cells import CELL_KEY, Centres, learned_cells
+from rowlore.operators.cells import learn_cells
+from rowlore.operators.centres import CELL_KEY, Centres
 from rowlore.operators.nearest import nearest
 from rowlore.operators.ranking import top_k
 from rowlore.operators.skew import salted_join
 from rowlore.operators.versions import KeyedTable
-from rowlore.session import cached
-from rowlore.sources.files import Folder
+from rowlore.sources.files import Folder, materialized, scratch_scope
 from rowlore.sources.output import OutputTable
 
 _ALL_CELLS = 2**31 - 1
-_TUNING_QUERIES = 48
-_TUNING_DEPTHS = (20, 200)
+_TRIAL_QUERIES = 48
+_LEAST_TRIAL_DEPTH = 20
 
 
 class VectorIndex(KeyedTable):
-    """The centres and the cell-tagged records of any number of collections, in one folder.
+    """The centres and the cell-tagged records of a few collections, in one folder.
 
     Records and queries come with ``collection_name`` and ``embedding``. Once centres are stored
     they stay fixed, and the writes of a keyed table add, move and remove records.
@@ -36,36 +37,34 @@ class VectorIndex(KeyedTable):
     def __init__(self, folder: Folder):
         super().__init__(folder / "records", RECORD_KEY)
         self._centre_table = OutputTable(folder / "centres")
-        self._centres: Centres | None = None
 
     @property
     def is_learned(self) -> bool:
-        return self._centre_table.version > 0
+        return self._centre_table.exists
 
-    @property
+    @cached_property
     def centres(self) -> Centres:
-        if self._centres is None:
-            self._centres = Centres(self._centre_table.read())
-        return self._centres
+        return Centres(self._centre_table.read())
 
     def learn(self, records: DataFrame, keep_records: bool = True) -> None:
         """Learn and store the centres, and index the records unless they only serve as examples."""
-        points = vectors.pack(records.where(f"NOT {vectors.all_zero('embedding')}"))
-        with learned_cells(points) as (members, centres):
+        if self.is_learned:
+            raise FileExistsError(f"{self._centre_table.folder} already holds centres, and those stay fixed.")
+        with scratch_scope():
+            members, centres = learn_cells(vectors.pack(records.where(~vectors.all_zero())))
             if keep_records:
                 self.load(members)
-            self._centre_table.replace(centres.frame.coalesce(1))
-            self._centres = centres
+            self._centre_table.replace(centres.frame, facts={"counted_at": self.table.version if keep_records else None})
 
     def members(self, *columns: str) -> DataFrame:
         """The indexed records with their ``cell``. A zero vector has no direction and so no cell."""
-        return self.rows("cell", *columns).where("cell IS NOT NULL")
+        return self.rows("cell", *columns).where(F.isnotnull("cell"))
 
     def search(
         self,
         queries: DataFrame,
-        k: int | str,
-        probes: int | str | Mapping[str, int],
+        k: int | Column,
+        probes: int | Column | Mapping[str, int],
         query_key: Sequence[str] = ("question_id",),
         fill_up: bool = True,
     ) -> DataFrame:
@@ -74,60 +73,62 @@ class VectorIndex(KeyedTable):
         ``probes`` is a number, a column of the queries, or a number per collection. With ``fill_up``
         further cells are searched where those hold fewer than ``k`` records.
         """
-        width = choose("collection_name", probes) if isinstance(probes, Mapping) else probes
+        if isinstance(probes, Mapping):
+            probes = F.coalesce(lookup("collection_name", probes), F.lit(1))
         centres = self._with_current_sizes() if fill_up else self.centres
-        routed = centres.route(vectors.pack(queries), list(query_key), f"coalesce({width}, 1)", k if fill_up else "0")
-        return nearest(routed, self.members("vector"), k, query_key=query_key, within=CELL_KEY)
+        routes = centres.route(vectors.pack(queries), query_key, probes, k if fill_up else 0)
+        return nearest(queries, self.members("vector"), k, query_key=query_key, within=CELL_KEY, routes=routes)
 
-    def exact_search(self, queries: DataFrame, k: int | str, query_key: Sequence[str] = ("question_id",)) -> DataFrame:
+    def exact_search(
+        self, queries: DataFrame, k: int | Column, query_key: Sequence[str] = ("question_id",)
+    ) -> DataFrame:
         """The true best ``k`` records of each query's collection, with their cells."""
         return nearest(queries, self.members("vector"), k, query_key=query_key, within=["collection_name"])
 
-    def tune(self, queries: DataFrame, k: int | str, recall: float, query_id: str = "question_id") -> dict[str, int]:
+    def tune(self, queries: DataFrame, k: int | Column, recall: float, query_id: str = "question_id") -> dict[str, int]:
         """Per collection, the fewest probes that reach ``recall`` on a few dozen of these queries.
 
         How wide a search must be depends on how well the vectors cluster, so it is measured: the
         trial queries are searched exactly, and each true hit tells how far out its cell lay.
         """
-        key, depth = [query_id], f"least(greatest({k}, {_TUNING_DEPTHS[0]}), {_TUNING_DEPTHS[1]})"
-        order = f"xxhash64({query_id}), {query_id}"
-        trial = top_k(queries, ["collection_name"], order, _TUNING_QUERIES, rank="_draw", spread_by=query_id)
-        with cached(vectors.pack(trial)) as trial:
-            ranks = self.centres.route(trial, key, str(_ALL_CELLS)).select(query_id, *CELL_KEY, "cell_rank")
-            true_hits = self.exact_search(trial, depth, key).selectExpr(
-                query_id, "cell", f"CAST(1 / count(*) OVER (PARTITION BY {query_id}) AS decimal(18,12)) AS weight"
-            )
-            found = true_hits.join(ranks, [query_id, "cell"]).groupBy("collection_name", "cell_rank").sum("weight")
-            reached = found.toDF("collection_name", "cell_rank", "weight").selectExpr(
-                "collection_name",
-                "cell_rank",
-                "sum(weight) OVER (PARTITION BY collection_name ORDER BY cell_rank) "
-                "/ sum(weight) OVER (PARTITION BY collection_name) AS recall",
-            )
-            return dict(reached.where(f"recall >= {recall}").groupBy("collection_name").min("cell_rank").collect())
+        by_lot = [F.xxhash64(query_id), query_id]
+        trial = top_k(queries, ["collection_name"], by_lot, _TRIAL_QUERIES, rank="_lot", spread_by=query_id)
+        trial = materialized(vectors.pack(trial))
+        true_hits = self.exact_search(trial, F.greatest(F.lit(k), F.lit(_LEAST_TRIAL_DEPTH)), [query_id])
+        # Every query counts the same, however many hits it has.
+        weight = F.ceil(1_000_000 / F.count("*").over(Window.partitionBy(query_id)))
+        ranks = true_hits.withColumn("weight", weight).join(
+            self.centres.route(trial, [query_id], _ALL_CELLS), [query_id, "cell"]
+        )
+        needed = F.ceil(F.percentile("cell_rank", recall, F.col("weight")))
+        return dict(ranks.groupBy("collection_name").agg(needed).collect())
 
     def recall_curve(self, questions: DataFrame, widths: Sequence[int], k: int) -> DataFrame:
-        """Per collection and width: mean recall at ``k`` and mean share of records scanned.
+        """Per collection and width: mean recall at ``k`` and mean share of the records scanned.
 
         Width 0 stands for all cells. A hit is correct if it scores at least as well as the last
         hit of exact search.
         """
         key = ["question_id", "probes"]
         questions = questions.select("question_id", "collection_name", "embedding")
-        trials = questions.selectExpr("*", f"explode(array({literals(dict.fromkeys(widths))})) AS probes")
+        trials = questions.withColumn("probes", F.explode(F.lit(sorted(set(widths)))))
         narrow_trials = trials.where("probes > 0")
 
-        sizes = self.members().groupBy(*CELL_KEY).count()
-        shares = sizes.selectExpr(*CELL_KEY, "count", "sum(count) OVER (PARTITION BY collection_name) AS total")
-        probed = self.centres.route(vectors.pack(narrow_trials), key, "probes").select(*key, *CELL_KEY)
-        scanned = salted_join(probed, shares, CELL_KEY, spread_by=key).groupBy(*key)
-        scanned = scanned.agg(F.expr("sum(count) AS scanned"), F.expr("max(total) AS total"))
-
         exact = self.exact_search(questions, k).groupBy("question_id")
-        exact = exact.agg(F.expr("min(score) AS bar"), F.expr("count(*) AS exact_hits"))
-        found = self.search(narrow_trials, k, "probes", key, fill_up=False).groupBy(*key)
-        found = found.agg(F.expr("collect_list(score) AS scores"))
-        correct = "coalesce(size(filter(scores, score -> score >= bar)), 0)"
+        exact = exact.agg(F.min("score").alias("bar"), F.count("*").alias("exact_hits"))
+        found = self.search(narrow_trials, k, F.col("probes"), key, fill_up=False).groupBy(key)
+        found = found.agg(F.collect_list("score").alias("scores"))
+
+        sizes = self.members().groupBy(CELL_KEY).agg(F.count("*").alias("size"))
+        sizes = sizes.withColumn("total", F.sum("size").over(Window.partitionBy("collection_name")))
+        probed = self.centres.route(vectors.pack(narrow_trials), key, F.col("probes"))
+        scanned = salted_join(probed, sizes, CELL_KEY, spread_by=key).groupBy(key)
+        scanned = scanned.agg(F.sum("size").alias("scanned"), F.max("total").alias("total"))
+
+        def unless_all_cells(share: Column) -> Column:
+            return F.when(F.col("probes") == 0, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
+
+        correct = F.array_size(F.filter("scores", lambda score: score >= F.col("bar")))
         return (
             trials.drop("embedding")
             .join(exact, "question_id")
@@ -135,28 +136,26 @@ class VectorIndex(KeyedTable):
             .join(scanned, key, "left")
             .groupBy("collection_name", "probes")
             .agg(
-                F.expr("count(*) AS questions"),
-                F.expr(f"IF(probes = 0, 1, sum({correct}) / sum(exact_hits)) AS recall"),
-                F.expr("IF(probes = 0, 1, coalesce(sum(scanned) / (count(*) * max(total)), 0)) AS scanned_share"),
+                F.count("*").alias("questions"),
+                unless_all_cells(F.sum(correct) / F.sum("exact_hits")).alias("recall"),
+                unless_all_cells(F.sum("scanned") / (F.count("*") * F.max("total"))).alias("scanned_share"),
             )
         )
 
     def _with_current_sizes(self) -> Centres:
         """The centres with their member counts brought up to date, if records have changed since learning."""
-        if self.is_as_loaded:
+        (facts,) = self._centre_table.writes.values()
+        if facts["counted_at"] == self.table.version:
             return self.centres
-        sizes = self.members().groupBy(*CELL_KEY).agg(F.expr("count(*) AS members"))
-        return Centres(self.centres.frame.drop("members").join(sizes, CELL_KEY))
+        sizes = self.members().groupBy(CELL_KEY).agg(F.count("*").alias("members"))
+        return Centres(self._centre_table.read().drop("members").join(sizes, CELL_KEY))
 
     def _completed(self, versions: DataFrame) -> DataFrame:
         if "cell" in versions.columns:
             return versions
-        has_direction = f"op <> 'delete' AND NOT {vectors.all_zero('embedding')}"
-        placed = self.centres.assign(vectors.pack(versions.where(has_direction)), ["record_id", "position", "tiebreak"])
-        unplaced = versions.where(f"({has_direction}) IS NOT TRUE").drop("embedding")
-        return placed.unionByName(unplaced, allowMissingColumns=True)
+        return self.centres.assign(vectors.pack(versions), ["record_id", "position", "tiebreak"])
 
     def _arranged(self, versions: DataFrame) -> DataFrame:
         # Rebalancing keeps a cell in one file but splits an oversized one. File statistics then let
         # a search skip the cells that it doesn't probe.
-        return versions.hint("rebalance", *CELL_KEY).sortWithinPartitions(*CELL_KEY)
+        return versions.hint("rebalance", *CELL_KEY).sortWithinPartitions(CELL_KEY)

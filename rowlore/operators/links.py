@@ -1,78 +1,105 @@
 """Foreign keys as links between documents. A sentence only names a number; a link names the document."""
 
-from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowlore import shop
-from rowlore.functions.text import literals
+from rowlore.operators.ranking import first_per_key
 from rowlore.operators.skew import look_up, salted_join
 from rowlore.shop import ShopTable
-from rowlore.sources.files import checkpointed
+from rowlore.sources.files import materialized
 
 
 def outgoing(documents: DataFrame) -> DataFrame:
     """One row per filled foreign key in the documents' ``links``."""
-    return documents.selectExpr("* EXCEPT (links)", "inline(links)").where("linked_id IS NOT NULL")
+    return documents.select("*", F.inline("links")).drop("links").where(F.isnotnull("linked_id"))
 
 
 def resolve(documents: DataFrame) -> DataFrame:
     """Every link of the documents, with whether its target is among them."""
-    targets = documents.selectExpr("doc_id AS linked_doc_id", "true AS _found")
+    linkable = {shop.BY_NAME[name].entity for table in shop.TABLES for name in table.foreign_keys.values()}
+    targets = documents.where(F.col("entity").isin(linkable)).selectExpr("doc_id AS linked_doc_id", "true AS resolved")
     checked = salted_join(outgoing(documents), targets, ["linked_doc_id"], "left", spread_by=["doc_id"])
-    return checked.selectExpr("* EXCEPT (_found)", "_found IS NOT NULL AS resolved")
+    return checked.fillna({"resolved": False})
 
 
 def follow(hits: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row per link of a hit, with the linked document's sentence, or null if there is none."""
-    sentences = documents.selectExpr("doc_id AS linked_doc_id", "sentence AS linked_sentence")
-    return look_up(outgoing(hits), sentences, ["linked_doc_id"], spread_by=["question_id", "hit_rank"])
+    """One row per link of a hit, with the ``linked_entity`` and ``linked_sentence``, or nulls if it leads nowhere."""
+    linked = documents.selectExpr("doc_id AS linked_doc_id", "entity AS linked_entity", "sentence AS linked_sentence")
+    return look_up(outgoing(hits), linked, ["linked_doc_id"], spread_by=["question_id", "hit_rank"])
 
 
-def closure(links: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataFrame:
-    """Every other document that a chain of links reaches, with the length of the shortest chain.
+def interleave(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    """The hits, each followed by the documents that it links to, ranked anew. A document keeps its first place."""
+    hits = materialized(hits)
+    linked = follow(hits.select("question_id", "hit_rank", "links"), documents).where(F.isnotnull("linked_sentence"))
+    linked = linked.withColumnsRenamed({f"linked_{name}": name for name in ("doc_id", "entity", "sentence")})
+    # A hit has no ``ref_column``, and so sorts before its links.
+    order = ["hit_rank", "ref_column"]
+    both = hits.drop("links").unionByName(linked.drop("linked_id"), allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy("question_id").orderBy(order))
+    return first_per_key(both, ["question_id", "doc_id"], *order).withColumn("hit_rank", place)
+
+
+def closure(links: DataFrame) -> DataFrame:
+    """Every other document that a chain of links reaches, with the ``hops`` of the shortest chain.
 
     ``links`` has ``entity, doc_id, linked_doc_id``. Only the tables that refer to each other in a
-    circle, here customers and addresses, need a loop. Each table above them takes a single join:
-    its documents reach their targets and whatever those are already known to reach.
+    circle, here customers and addresses, need a loop. Every other table takes a single join: its
+    documents reach their targets and whatever those are already known to reach.
     """
-    links = checkpointed(links.where("doc_id <> linked_doc_id").select("entity", "doc_id", "linked_doc_id"))
-
-    def first_hops(layer: Sequence[ShopTable]) -> DataFrame:
-        entities = literals(table.entity for table in layer)
-        return links.where(f"entity IN ({entities})").selectExpr("doc_id", "linked_doc_id", "1 AS hops")
-
-    circular, layers = _layers(tables)
-    solved = [(circular, _by_doubling(first_hops(circular)))]
-    for layer in layers:
-        targets = {name for table in layer for name in table.foreign_keys.values()}
-        below = [paths for done, paths in solved if targets & {table.name for table in done}]
-        paths = first_hops(layer)
-        if below:
-            paths = paths.union(_continued(paths, reduce(DataFrame.union, below)))
-        solved.append((layer, _shortest(paths) if layer is layers[-1] else checkpointed(_shortest(paths))))
-    return reduce(DataFrame.union, (paths for _, paths in solved))
-
-
-def _layers(tables: Sequence[ShopTable]) -> tuple[list[ShopTable], list[list[ShopTable]]]:
-    """The tables that a circle of foreign keys reaches, and the others with targets before sources."""
-    remaining, layers = [table for table in tables if table.foreign_keys], []
-    while True:
-        targets = {name for table in remaining for name in table.foreign_keys.values()}
-        top = [table for table in remaining if table.name not in targets]
-        if not top:
-            return remaining, layers
-        remaining = [table for table in remaining if table not in top]
-        layers.insert(0, top)
+    links = materialized(links.where("doc_id <> linked_doc_id").select("entity", "doc_id", "linked_doc_id"))
+    circular = {reached for table in shop.TABLES if table in _reachable(table) for reached in _reachable(table)}
+    linked_to = {target for table in shop.TABLES for target in _targets(table)}
+
+    def first_hops(*tables: ShopTable) -> DataFrame:
+        of_tables = links.where(F.col("entity").isin([table.entity for table in tables]))
+        return of_tables.selectExpr("doc_id", "linked_doc_id", "1 AS hops")
+
+    around_circles = _by_doubling(first_hops(*circular))
+
+    def paths_from_any(tables: list[ShopTable]) -> list[DataFrame]:
+        own = [paths_from(table) for table in dict.fromkeys(tables) if table.foreign_keys and table not in circular]
+        return [*own, around_circles] if circular.intersection(tables) else own
+
+    @cache
+    def paths_from(table: ShopTable) -> DataFrame:
+        paths = first_hops(table)
+        if onward := paths_from_any(_targets(table)):
+            paths = paths.union(_continued(paths, reduce(DataFrame.union, onward)))
+        if _branches_meet(table):
+            paths = _shortest(paths)
+        return materialized(paths) if onward and table in linked_to else paths
+
+    return reduce(DataFrame.union, paths_from_any(list(shop.TABLES)))
+
+
+def _targets(table: ShopTable) -> list[ShopTable]:
+    return [shop.BY_NAME[name] for name in table.foreign_keys.values()]
+
+
+def _reachable(table: ShopTable) -> set[ShopTable]:
+    """The tables that one or more foreign keys lead to from this one."""
+    reached, frontier = set(), set(_targets(table))
+    while frontier:
+        reached |= frontier
+        frontier = {target for visited in frontier for target in _targets(visited)} - reached
+    return reached
+
+
+def _branches_meet(table: ShopTable) -> bool:
+    """Whether two of a table's foreign keys can lead to the same document."""
+    branches = [{target} | _reachable(target) for target in _targets(table)]
+    return len(set().union(*branches)) < sum(map(len, branches))
 
 
 def _by_doubling(first_hops: DataFrame) -> DataFrame:
     """All shortest chains. Each pass doubles the length covered, so long chains cost few passes."""
-    paths, covered = checkpointed(first_hops.distinct()), 1
-    while not (longest := paths.where(f"hops = {covered}")).isEmpty():
-        paths, covered = checkpointed(_shortest(paths.union(_continued(longest, paths)))), covered * 2
+    paths, covered = first_hops, 1
+    while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
+        paths, covered = materialized(_shortest(paths.union(_continued(longest, paths)))), covered * 2
     return paths
 
 
@@ -84,4 +111,4 @@ def _continued(heads: DataFrame, tails: DataFrame) -> DataFrame:
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("doc_id", "linked_doc_id").agg(F.expr("min(hops) AS hops"))
+    return paths.groupBy("doc_id", "linked_doc_id").agg(F.min("hops").alias("hops"))

@@ -2,121 +2,140 @@
 
 Each task multiplies its records by the query matrix and keeps a shortlist of the best ``k`` per
 query, so pairs are never emitted and only shortlists are shuffled. Queries that fit one block are
-broadcast and the records stay where they are. Beyond that, both sides are cut into bounded blocks
+broadcast, and the records stay where they are. Beyond that, both sides are cut into bounded blocks
 and each pair of blocks is scored as one tile.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowlore import settings
-from rowlore.functions import vectors
-from rowlore.functions.batches import chunks, group_places, groups
-from rowlore.functions.text import literals
+from rowlore.functions.batches import group_places, groups
+from rowlore.functions.columns import hash_bucket
+from rowlore.functions.scoring import METRICS, Metric, Shortlist
 from rowlore.operators.ranking import top_k
 from rowlore.operators.sizing import fetch_if_at_most
-from rowlore.operators.skew import look_up, salted_join
+from rowlore.operators.skew import look_up, measured_join
 from rowlore.session import ship_package
-from rowlore.sources.files import checkpointed
-
-
-class Metric(NamedTuple):
-    scores: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    sign: int
+from rowlore.sources.files import materialized
 
+# Up to this many hits in all, payloads ride along in the shortlists instead of being looked up afterwards.
+_MOST_HITS_WITH_PAYLOADS = 150_000
 
-# The sign turns a score into a cost, of which less is better.
-METRICS = {"cosine": Metric(vectors.cosines, -1), "l2": Metric(vectors.squared_distances, 1)}
 
-_SCORES_AT_ONCE = 2**21
-_RECORDS_AT_ONCE = 2048
-_MOST_HITS_WITH_PAYLOADS = 150_000
+class _Search(NamedTuple):
+    metric: Metric
+    query_key: list[str]
+    within: list[str]
+    record_columns: list[str]
 
 
 def nearest(
     queries: DataFrame,
     records: DataFrame,
-    k: int | str,
+    k: int | Column,
     *,
     metric: str = "cosine",
     query_key: Sequence[str] = ("question_id",),
     record_key: str = "record_id",
     within: Sequence[str] = (),
+    routes: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` best records per query: the query key, ``hit_rank``, the record's columns and ``score``.
 
-    Both sides have a ``vector`` or an ``embedding``. ``k`` is a number or a column of the queries.
-    A query meets only the records that equal it in the ``within`` columns, and may be listed once
-    for each such group that it is to search. Scores are rounded to six decimals before ranking and
-    ties go to the lower record key. Null vectors take no part, nor do zero vectors under cosine.
+    Scores are rounded to six decimals before ranking, and ties go to the lower record key. Null
+    vectors take no part, nor do zero vectors under cosine.
+
+    Args:
+        queries: one row per query key, with a ``vector`` or an ``embedding``.
+        records: the record key, a ``vector`` or an ``embedding``, and any payload columns.
+        k: a number, or a column of the queries.
+        within: a query meets only the records that equal it in these columns.
+        routes: for queries that search several groups, one row per query key and ``within`` values.
     """
     spark, query_key, within = records.sparkSession, list(query_key), list(within)
     ship_package(spark)
-    queries = queries.selectExpr(*query_key, *within, f"CAST({k} AS int) AS _k", _vector_of(queries)).where("_k > 0")
-    payload = [c for c in records.columns if c not in (record_key, *within, "vector", "embedding", "norm")]
-    block = settings.BLOCK_VECTORS.of(spark)
-    fetched = fetch_if_at_most(queries, block)
-
-    # Payloads ride along in short shortlists, which saves reading the records a second time.
-    carried = payload if fetched is not None and fetched["_k"].to_numpy().sum() <= _MOST_HITS_WITH_PAYLOADS else []
-    locators = within if carried != payload else []
-    scanned = records.selectExpr(record_key, *within, *carried, _vector_of(records))
-    scoring = _Scoring(METRICS[metric], query_key, [record_key, *locators, *carried], within)
-    fields = [*queries.select(*query_key, "_k").schema, *scanned.select(*scoring.record_columns).schema]
+    own_groups = within if routes is None else []
+    queries = queries.select(*query_key, F.lit(k).cast("int").alias("_k"), _vector_of(queries), *own_groups)
+    queries = queries.where("_k > 0")
+    payload = [name for name in records.columns if name not in (record_key, *within, "vector", "embedding", "norm")]
+
+    fetched = _fetch(queries, routes, query_key, within)
+    carries_payload = not payload or (fetched is not None and fetched.hits <= _MOST_HITS_WITH_PAYLOADS)
+    search = _Search(METRICS[metric], query_key, within, [record_key, *(payload if carries_payload else within)])
+    scanned = records.select(*dict.fromkeys([*search.record_columns, *within]), _vector_of(records))
+    fields = [*queries.select(*query_key, "_k").schema, *records.select(search.record_columns).schema]
     schema = StructType(fields).toNullable().add("score", "double")
-    if fetched is None:
-        shortlists = _score_tiles(checkpointed(queries), scanned, scoring, schema, block)
+    if fetched is not None:
+        shortlists = _score_in_place(fetched, scanned, search, schema)
     else:
-        shortlists = _score_in_place(_with_vectors(fetched), scanned, scoring, schema)
+        routed = queries if routes is None else queries.join(routes.select(*query_key, *within), query_key)
+        shortlists = _score_tiles(materialized(routed), scanned, search, schema)
 
-    order = f"score {'DESC' if scoring.metric.sign < 0 else 'ASC'}, {record_key}"
-    hits = top_k(shortlists, query_key, order, k if isinstance(k, int) else "_k", rank="hit_rank", spread_by=record_key)
-    if carried != payload:
+    best_first = [F.desc("score") if search.metric.sign < 0 else F.asc("score"), record_key]
+    depth = k if isinstance(k, int) else F.col("_k")
+    hits = top_k(shortlists, query_key, best_first, depth, rank="hit_rank", spread_by=record_key)
+    if not carries_payload:
         address = [*within, record_key]
         hits = look_up(hits, records.select(*address, *payload), address, spread_by=query_key)
-    return hits.selectExpr(*query_key, "hit_rank", record_key, *payload, "score")
+    return hits.select(*query_key, "hit_rank", record_key, *payload, "score")
 
 
-def _vector_of(rows: DataFrame) -> str:
-    return "vector" if "vector" in rows.columns else "embedding AS vector"
+def _vector_of(rows: DataFrame) -> Column:
+    return F.col("vector" if "vector" in rows.columns else "embedding").alias("vector")
 
 
-def _with_vectors(rows):
+def _having_vectors(rows):
     return rows.filter(rows["vector"].is_valid()) if rows["vector"].null_count else rows
 
 
-class _Scoring(NamedTuple):
-    metric: Metric
-    query_key: list[str]
-    record_columns: list[str]
-    within: list[str]
+class _FetchedQueries(NamedTuple):
+    """Queries that are few enough to broadcast, and the row numbers of those that search each group."""
+
+    table: pa.Table
+    slots_of_group: dict[tuple, np.ndarray]
+
+    @property
+    def hits(self) -> int:
+        return int(self.table["_k"].to_numpy().sum())
+
 
+def _fetch(queries: DataFrame, routes: DataFrame | None, key: list[str], within: list[str]) -> _FetchedQueries | None:
+    spark = queries.sparkSession
+    table = fetch_if_at_most(queries, settings.BLOCK_VECTORS.of(spark))
+    if table is None:
+        return None
+    table = _having_vectors(table)
+    addresses = table.drop_columns("vector").append_column("_slot", pa.array(np.arange(len(table))))
+    if routes is not None:
+        fetched_routes = fetch_if_at_most(routes.select(*key, *within), settings.BROADCAST_ROUTES.of(spark))
+        if fetched_routes is None:
+            return None
+        addresses = addresses.join(fetched_routes, key, join_type="inner")
+    slots = addresses["_slot"].to_numpy()
+    slots_of_group = {group: slots[places] for group, places in group_places(addresses, within)}
+    return _FetchedQueries(table.select([*key, "_k", "vector"]).combine_chunks(), slots_of_group)
 
-def _score_in_place(queries: pa.Table, records: DataFrame, scoring: _Scoring, schema: StructType) -> DataFrame:
-    """Send the fetched queries to the records, of which only the wanted groups are read."""
-    slots, firsts = np.zeros(len(queries), np.int64), []
-    for slot, (_, places) in enumerate(group_places(queries, scoring.query_key)):
-        slots[places] = slot
-        firsts.append(places[0])
-    asking = {group: slots[places] for group, places in group_places(queries, scoring.within)}
-    shared = records.sparkSession.sparkContext.broadcast((queries.take(np.array(firsts, np.int64)), asking))
-    if not firsts:
+
+def _score_in_place(queries: _FetchedQueries, records: DataFrame, search: _Search, schema: StructType) -> DataFrame:
+    """Send the queries to the records, of which only the wanted groups are read."""
+    shared = records.sparkSession.sparkContext.broadcast(queries)
+    if not queries.hits:
         records = records.limit(0)
-    for column in scoring.within:
-        records = records.where(f"{column} IN ({literals(queries[column].drop_null().unique().tolist())})")
+    for column, values in zip(search.within, zip(*queries.slots_of_group)):
+        records = records.where(F.col(column).isin(set(values)))
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct_queries, slots_of_group = shared.value
-        shortlist = _Shortlist(distinct_queries, scoring)
+        table, slots_of_group = shared.value
+        shortlist = Shortlist(table, search.metric, search.record_columns)
         for batch in batches:
-            for group, members in groups(_with_vectors(batch), scoring.within):
+            for group, members in groups(_having_vectors(batch), search.within):
                 if group in slots_of_group:
                     shortlist.offer(slots_of_group[group], members)
         yield from shortlist.hits()
@@ -124,113 +143,36 @@ def _score_in_place(queries: pa.Table, records: DataFrame, scoring: _Scoring, sc
     return records.mapInArrow(score_partition, schema)
 
 
-def _score_tiles(
-    queries: DataFrame, records: DataFrame, scoring: _Scoring, schema: StructType, block: int
-) -> DataFrame:
+def _score_tiles(queries: DataFrame, records: DataFrame, search: _Search, schema: StructType) -> DataFrame:
     """Cut each group's queries and records into blocks by hash, and bring every two blocks together."""
-    group = ["_all", *scoring.within]
+    spark, group = records.sparkSession, ["_all", *search.within]
     queries, records = queries.withColumn("_all", F.lit(0)), records.withColumn("_all", F.lit(0))
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*group).agg(F.expr(f"ceil(count(*) / {block}) AS {name}"))
-
-    grid = checkpointed(blocks(queries, "_rows").join(blocks(records, "_columns"), group))
-    group_count, tile_count = grid.selectExpr("count(*)", "coalesce(sum(_rows * _columns), 1)").first()
-    few_groups = group_count <= settings.BROADCAST_ROWS.of(records.sparkSession)
-    # A tile's cost lies in its arithmetic, not its bytes, so the number of tasks is set by hand.
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    tasks = min(tile_count, max(cores, min(tile_count - group_count, 16 * cores)))
-
-    def tiled(side: DataFrame, key: Sequence[str], own: str, other: str):
-        side = side.join(F.broadcast(grid), group) if few_groups else salted_join(side, grid, group, spread_by=key)
-        side = side.selectExpr(
-            "* EXCEPT (_rows, _columns)",
-            f"pmod(xxhash64({', '.join(key)}), {own}s) AS {own}",
-            f"explode(sequence(0L, {other}s - 1)) AS {other}",
-        )
-        tile = [*scoring.within, "_row", "_column"]
+    block_count = F.ceil(F.count("*") / settings.BLOCK_VECTORS.of(spark))
+    query_blocks = queries.groupBy(group).agg(block_count.alias("_query_blocks"))
+    grid = materialized(query_blocks.join(records.groupBy(group).agg(block_count.alias("_record_blocks")), group))
+    # A tile's cost lies in its arithmetic, not in its bytes, so the number of tasks is set by hand.
+    (tiles,) = grid.selectExpr("coalesce(sum(_query_blocks * _record_blocks), 1)").first()
+    tasks = min(tiles, max(4 * spark.sparkContext.defaultParallelism, tiles // 64))
+
+    def tiled(side: DataFrame, key: list[str], own: str, other: str) -> GroupedData:
+        blocks = {
+            f"{own}_block": hash_bucket(F.col(f"{own}_blocks"), *key),
+            f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
+        }
+        side = measured_join(side, grid, group, spread_by=key).withColumns(blocks)
+        tile = [*search.within, "_query_block", "_record_block"]
         # Naming the columns anew tells the sides apart even where they stem from one DataFrame.
-        return side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile)
+        return side.toDF(*side.columns).repartition(tasks, *tile).groupBy(tile)
 
     def score_tile(tile_queries: pa.Table, tile_records: pa.Table) -> pa.Table:
-        tile_queries = _with_vectors(tile_queries)
-        shortlist = _Shortlist(tile_queries, scoring)
-        for batch in _with_vectors(tile_records).to_batches():
-            shortlist.offer(np.arange(len(tile_queries)), batch)
-        fields = [
-            *tile_queries.select([*scoring.query_key, "_k"]).schema,
-            *tile_records.select(scoring.record_columns).schema,
-        ]
-        layout = pa.schema([(field.name, field.type) for field in fields] + [("score", pa.float64())])
+        asking = _having_vectors(tile_queries).select([*search.query_key, "_k", "vector"])
+        shortlist = Shortlist(asking, search.metric, search.record_columns)
+        for batch in _having_vectors(tile_records).to_batches():
+            shortlist.offer(np.arange(len(asking)), batch)
+        fields = [*asking.drop_columns("vector").schema, *tile_records.select(search.record_columns).schema]
+        layout = pa.schema([*((field.name, field.type) for field in fields), ("score", pa.float64())])
         return pa.Table.from_batches(shortlist.hits(), layout)
 
-    query_tiles = tiled(queries, scoring.query_key, "_row", "_column")
-    record_tiles = tiled(records, scoring.record_columns[:1], "_column", "_row")
+    query_tiles = tiled(queries, search.query_key, "_query", "_record")
+    record_tiles = tiled(records, search.record_columns[:1], "_record", "_query")
     return query_tiles.cogroup(record_tiles).applyInArrow(score_tile, schema)
-
-
-class _Shortlist:
-    """The best records so far for each query of one task. Its size never depends on the records."""
-
-    def __init__(self, queries: pa.Table, scoring: _Scoring):
-        self._queries = queries.combine_chunks()
-        self._scoring = scoring
-        self._k = queries["_k"].to_numpy().astype(np.int64)
-        self._worst_allowed = np.full(len(queries), np.inf)
-        self._pieces: list[pa.Table] = []
-        self._size = 0
-
-    def offer(self, slots: np.ndarray, records: pa.RecordBatch) -> None:
-        """Score records against the queries in ``slots``, and keep those that may make the list."""
-        if not slots.size:
-            return
-        metric, columns = self._scoring.metric, self._scoring.record_columns
-        asked = vectors.as_matrix(self._queries["vector"].take(slots)).astype(np.float64)
-        for chunk in chunks(records, int(np.clip(_SCORES_AT_ONCE // len(slots), 256, _RECORDS_AT_ONCE))):
-            scores = metric.scores(asked, vectors.as_matrix(chunk["vector"]).astype(np.float64))
-            costs = metric.sign * vectors.six_decimals(scores)
-            query, record = self._contenders(slots, costs, chunk[columns[0]])
-            piece = {name: chunk[name].take(record) for name in columns}
-            self._pieces.append(pa.table(piece | {"_slot": slots[query], "_cost": costs[query, record]}))
-            self._size += len(record)
-            if self._size > 2 * self._k.sum():
-                self._trim()
-
-    def hits(self) -> list[pa.RecordBatch]:
-        if not self._size:
-            return []
-        kept = self._trim()
-        askers = {name: self._queries[name].take(kept["_slot"]) for name in [*self._scoring.query_key, "_k"]}
-        found = {name: kept[name] for name in self._scoring.record_columns}
-        scores = self._scoring.metric.sign * kept["_cost"].to_numpy()
-        return pa.table(askers | found | {"score": scores}).to_batches(max_chunksize=2**15)
-
-    def _contenders(self, slots: np.ndarray, costs: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The (query, record) places in ``costs`` that may be among the best."""
-        k, worst = self._k[slots], self._worst_allowed[slots]
-        depth, room = k.max(), 2 * k.sum()
-        if costs.shape[1] > depth and np.count_nonzero(costs <= worst[:, None]) > room:
-            worst = self._worst_allowed[slots] = np.fmin(worst, np.partition(costs, depth - 1)[:, depth - 1])
-        query, record = np.nonzero(costs <= worst[:, None])
-        if len(query) > room:
-            # Masses of equal scores, as copies of one vector give, are settled by key right away.
-            order = np.lexsort((pc.rank(keys).to_numpy()[record], costs[query, record], query))
-            order = order[_places_in_runs(query[order]) < k[query[order]]]
-            query, record = query[order], record[order]
-        return query, record
-
-    def _trim(self) -> pa.Table:
-        found = pa.concat_tables(self._pieces).combine_chunks()
-        ranking = [(name, "ascending") for name in ("_slot", "_cost", self._scoring.record_columns[0])]
-        order = pc.sort_indices(found, ranking).to_numpy()
-        slots = found["_slot"].to_numpy()[order]
-        places_left = self._k[slots] - 1 - _places_in_runs(slots)
-        self._worst_allowed[slots[places_left == 0]] = found["_cost"].to_numpy()[order[places_left == 0]]
-        kept = found.take(order[places_left >= 0])
-        self._pieces, self._size = [kept], len(kept)
-        return kept
-
-
-def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
-    """Each value's place, from 0, among its equals."""
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

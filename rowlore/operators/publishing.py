@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -11,19 +10,24 @@ from pyspark.sql import functions as F
 
 from rowlore import shop
 from rowlore.functions import avro, frames
-from rowlore.functions.batches import group_places
-from rowlore.functions.text import choose, literal, literals, quoted
-from rowlore.operators.decoding import DELETED_FIELD
-from rowlore.operators.ranking import best_per_key, number_rows
+from rowlore.functions.batches import group_places, in_row_order
+from rowlore.functions.columns import hash_bucket, lookup
+from rowlore.functions.text import fill
+from rowlore.operators.changes import SNAPSHOT_LSN, of_tables
+from rowlore.operators.decoding import DELETED_FIELD, PARTITION_KEY
+from rowlore.operators.ranking import last_per_key, number_rows
 from rowlore.operators.skew import salted_join
 from rowlore.session import ship_package
 from rowlore.shop import ShopTable
+from rowlore.sources.files import Folder
 from rowlore.sources.output import OutputTable, Step
 
 DEFAULT_PARTITIONS = 3
 
-_CHANGE_KEY = ["topic", "msg_key", "lsn"]
-_PARTITION_KEY = ["topic", "partition_id"]
+# The text of a message's key.
+_KEY_TEMPLATE = "Struct{{id={id}}}"
+
+_ROW_KEY = ["topic", "msg_key"]
 
 
 class Route(NamedTuple):
@@ -35,74 +39,58 @@ class Route(NamedTuple):
     schema_json: str | None = None
 
 
-def routes(registry: DataFrame, tables: Sequence[ShopTable], topic_prefix: str = shop.TOPIC_PREFIX) -> list[Route]:
+def find_routes(registry: DataFrame, tables: Sequence[ShopTable], topic_prefix: str = shop.TOPIC_PREFIX) -> list[Route]:
     """Each table's topic with its newest registered schema. At most one row per table is fetched."""
     subjects = {f"{table.topic(topic_prefix)}-value": table for table in tables}
-    candidates = registry.where(f"subject IN ({literals(subjects)})")
-    newest = best_per_key(candidates, ["subject"], "struct(version_no, schema_id)").collect()
+    candidates = registry.where(F.col("subject").isin(list(subjects)))
+    newest = last_per_key(candidates, ["subject"], "version_no", "schema_id").collect()
     schemas = {row.subject: (row.schema_id, row.schema_json) for row in newest}
     return [Route(table, table.topic(topic_prefix), *schemas.get(subject, ())) for subject, table in subjects.items()]
 
 
-def _schema_id(all_routes: Sequence[Route]) -> str:
-    ids = {route.table.source: route.schema_id for route in all_routes if route.schema_json}
-    return f"CAST({choose('source_table', ids)} AS bigint)"
-
-
-def unroutable(changes: DataFrame, all_routes: Sequence[Route]) -> DataFrame:
+def unroutable(changes: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """The changes that can't be published because their topic has no schema, once each."""
-    stranded = changes.where(f"{_schema_id(all_routes)} IS NULL")
-    if all(route.schema_json for route in all_routes):
-        stranded = stranded.limit(0)
-    return stranded.selectExpr("lsn", "source_table", "id", "'no_schema' AS reason").distinct()
+    stranded = of_tables(changes, [route.table for route in routes if route.schema_json is None])
+    return stranded.select("lsn", "source_table", "id", F.lit("no_schema").alias("reason")).distinct()
 
 
-def encode(changes: DataFrame, all_routes: Sequence[Route]) -> DataFrame:
-    """Replace each routable change's row image by ``topic, msg_key, schema_id, msg_value``."""
+def encode(changes: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Replace each routable change's row image by ``id, topic, msg_key, schema_id, msg_value``."""
     ship_package(changes.sparkSession)
-    by_source = {route.table.source: route for route in all_routes}
+    by_source = {route.table.source: route for route in routes if route.schema_json}
 
     def framed_values(images: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_struct_array(images)
-        values, order = [], []
+        batch, parts = pa.RecordBatch.from_struct_array(images), []
         for (source,), places in group_places(batch, ["source_table"]):
             table, _, schema_id, schema_json = by_source[source]
             fields = {column: batch[table.image_field(column)].take(places) for column in table.columns}
             fields[DELETED_FIELD] = pc.if_else(batch["deleted"].take(places), "true", "false")
-            values.append(avro.encode(fields, schema_json, frames.header(schema_id)))
-            order.append(places)
-        return pa.concat_arrays(values).take(np.argsort(np.concatenate(order)))
-
-    image = F.expr(f"struct({', '.join(quoted(column) for column in changes.columns if column not in ('lsn', 'op'))})")
-    return (
-        changes.where(f"{_schema_id(all_routes)} IS NOT NULL")
-        .withColumn("msg_value", F.arrow_udf(framed_values, "binary")(image))
-        .selectExpr(
-            "lsn",
-            "source_table",
-            "id",
-            "deleted",
-            f"{choose('source_table', {source: literal(route.topic) for source, route in by_source.items()})} AS topic",
-            "concat('Struct{id=', CAST(id AS string), '}') AS msg_key",
-            f"{_schema_id(all_routes)} AS schema_id",
-            "msg_value",
-        )
+            parts.append((places, avro.encode(fields, schema_json, frames.header(schema_id))))
+        return in_row_order(parts, len(batch), pa.binary())
+
+    image = F.struct(*(column for column in changes.columns if column not in ("lsn", "op")))
+    topics = {source: route.topic for source, route in by_source.items()}
+    schema_ids = {source: route.schema_id for source, route in by_source.items()}
+    return of_tables(changes, [route.table for route in by_source.values()]).select(
+        "lsn",
+        "source_table",
+        "id",
+        "deleted",
+        lookup("source_table", topics).cast("string").alias("topic"),
+        fill(_KEY_TEMPLATE).alias("msg_key"),
+        lookup("source_table", schema_ids).cast("bigint").alias("schema_id"),
+        F.arrow_udf(framed_values, "binary")(image).alias("msg_value"),
     )
 
 
-def once_each(messages: DataFrame) -> DataFrame:
-    """Drop the messages that stem from copies in the log."""
-    return messages.dropDuplicates(_CHANGE_KEY)
-
-
 class Topics:
     """A folder of topics. A key always goes to the same partition, whose offsets have no gaps."""
 
     _SNAPSHOT = Step("snapshot")
     _LOG = Step("log")
 
-    def __init__(self, table: OutputTable, partitions: int = DEFAULT_PARTITIONS):
-        self.table = table
+    def __init__(self, folder: Folder, partitions: int = DEFAULT_PARTITIONS):
+        self.table = OutputTable(folder, ["topic"])
         self._partitions = partitions
 
     def publish_snapshot(self, messages: DataFrame) -> None:
@@ -111,35 +99,35 @@ class Topics:
             self._append(messages, "id", self._SNAPSHOT)
 
     def publish_changes(self, messages: DataFrame) -> None:
-        """Publish, in log order, the changes that are newer than anything published for their key."""
-        self._append(self._compared_with_published(messages).where("_is_news").drop("_is_news"), "lsn", self._LOG)
+        """Publish, in log order, those of the distinct changes that are newer than any published for their key."""
+        self._append(self._with_published_lsn(messages).where("lsn > published_lsn"), "lsn", self._LOG)
 
     def overtaken(self, messages: DataFrame) -> DataFrame:
-        """Changes that reached the log only after a later change of their row was published.
+        """The changes that reached the log only after a later change of their row was published.
 
         Consumers go by offset, so publishing these now would turn the row back.
         """
-        old = self._compared_with_published(messages).where("NOT _is_news")
+        old = self._with_published_lsn(messages).where("lsn <= published_lsn")
         if self.table.has_done(self._LOG):
-            old = old.join(self.table.read(), _CHANGE_KEY, "left_anti")
-        return old.selectExpr("lsn", "source_table", "id", "'overtaken' AS reason")
+            old = old.join(self.table.read(), [*_ROW_KEY, "lsn"], "left_anti")
+        return old.select("lsn", "source_table", "id", F.lit("overtaken").alias("reason"))
 
-    def _compared_with_published(self, messages: DataFrame) -> DataFrame:
+    def _with_published_lsn(self, messages: DataFrame) -> DataFrame:
         if not self.table.has_done(self._LOG):
-            return messages.withColumn("_is_news", F.lit(True))
-        published = self.table.read().where("lsn > 0").groupBy("topic", "msg_key").agg(F.expr("max(lsn) AS _last"))
-        compared = salted_join(messages, published, ["topic", "msg_key"], "left", spread_by=["lsn"])
-        return compared.selectExpr("* EXCEPT (_last)", "lsn > coalesce(_last, 0) AS _is_news")
+            return messages.withColumn("published_lsn", F.lit(SNAPSHOT_LSN))
+        changes = self.table.read().where(F.col("lsn") > SNAPSHOT_LSN)
+        published = changes.groupBy(_ROW_KEY).agg(F.max("lsn").alias("published_lsn"))
+        compared = salted_join(messages, published, _ROW_KEY, "left", spread_by=["lsn"])
+        return compared.fillna({"published_lsn": SNAPSHOT_LSN})
 
     def _append(self, messages: DataFrame, order: str, step: Step) -> None:
-        placed = messages.selectExpr("*", f"pmod(hash(msg_key), {self._partitions}) AS partition_id")
-        placed = number_rows(placed, _PARTITION_KEY, [order], "_place")
-        if self.table.version:
-            # One row per captured table and partition.
-            ends = self.table.read().groupBy(*_PARTITION_KEY).agg(F.expr("max(msg_offset) AS _end"))
-            placed = placed.join(F.broadcast(ends), _PARTITION_KEY, "left")
-        else:
-            placed = placed.withColumn("_end", F.lit(-1))
+        placed = messages.withColumn("partition_id", hash_bucket(self._partitions, "msg_key").cast("int"))
+        placed = number_rows(placed, PARTITION_KEY, [order], "place")
+        offset = F.col("place") - 1
+        if self.table.exists:
+            # This is one row per captured table and partition.
+            ends = self.table.read().groupBy(PARTITION_KEY).agg(F.count("*").alias("end_offset"))
+            placed = placed.join(F.broadcast(ends), PARTITION_KEY, "left")
+            offset += F.coalesce("end_offset", F.lit(0))
         columns = ["topic", "msg_key", "lsn", "deleted", "schema_id", "msg_value", "partition_id"]
-        numbered = placed.selectExpr(*columns, "coalesce(_end, -1) + _place AS msg_offset")
-        self.table.append(numbered, step._replace(number=self.table.version))
+        self.table.append(placed.select(*columns, offset.alias("msg_offset")), Step(step.writer, self.table.version))

@@ -1,64 +1,81 @@
 """Picking, ranking and numbering rows within groups without gathering any group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowlore.functions.text import quoted
-from rowlore.operators.sizing import looks_small
+from rowlore import settings
+from rowlore.functions.columns import hash_bucket
+from rowlore.operators.sizing import input_bytes
+from rowlore.sources.files import materialized
 
-_HEATS = 1024
+_MOST_HEATS = 16_000
+_HEATS_PER_FINAL = 128
 _LEAF_BITS = 16
 _BLOCK_BITS = 24
 
 
-def best_per_key(rows: DataFrame, keys: Sequence[str], merit: str) -> DataFrame:
-    """Each key's row with the highest ``merit``. Every task reduces its own rows before the shuffle."""
-    others = ", ".join(quoted(column) for column in rows.columns if column not in keys)
-    best = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), {merit}) AS _best"))
-    return best.selectExpr(*map(quoted, keys), "_best.*")
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
+    """Each key's last row in ``order``. Every task reduces its own rows before the shuffle."""
+    return _one_per_key(rows, keys, F.max_by, order)
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int | str, *, rank: str, spread_by: str) -> DataFrame:
-    """Each key's first ``k`` rows in ``order``, ranked from 1. ``k`` is a number or an expression.
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
+    """Each key's first row in ``order``. Every task reduces its own rows before the shuffle."""
+    return _one_per_key(rows, keys, F.min_by, order)
 
-    A large input first runs heats: a key's rows are dealt out by the hash of ``spread_by``, and
-    only each heat's first ``k`` meet in the final.
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable, order: Sequence[str | Column]) -> DataFrame:
+    others = F.struct(*(column for column in rows.columns if column not in keys))
+    return rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_picked")).select(*keys, "_picked.*")
+
+
+def top_k(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int | Column, *, rank: str, spread_by: str
+) -> DataFrame:
+    """Each key's first ``k`` rows in ``order``, with their ``rank`` from 1.
+
+    For a constant ``k`` Spark lets every task pass on only its own first ``k``. Where a large input
+    makes even those too many for one task, heats come first: a key's rows are dealt out by the
+    hash of ``spread_by``, and only each heat's leaders go on.
     """
 
-    def leaders(candidates: DataFrame, partition: Sequence[str]) -> DataFrame:
-        place = f"row_number() OVER (PARTITION BY {', '.join(partition)} ORDER BY {order})"
-        return candidates.withColumn(rank, F.expr(place)).where(f"{rank} <= {k}")
+    def leaders(candidates: DataFrame, *heat: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys, *heat).orderBy(*order))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= k)
 
-    if not looks_small(rows):
-        rows = leaders(rows, [*keys, f"pmod(xxhash64({spread_by}), {_HEATS})"])
-    return leaders(rows, keys)
+    heats = min(1 + input_bytes(rows) // settings.RANK_BYTES.of(rows.sparkSession), _MOST_HEATS)
+    while heats > 1:
+        rows = leaders(rows, hash_bucket(heats, spread_by))
+        heats = 1 + heats // _HEATS_PER_FINAL
+    return leaders(rows)
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
     """Number each group's rows 1, 2, 3, ... in ``order``, however large the group is.
 
     The first order column must be a whole number that few rows of a group share, and neither it nor
-    the groups may be null. Its high bits sort rows into leaves of 2^16 values and leaves into
+    the groups may be null. Its high bits sort rows into leaves of 2^16 values, and leaves into
     blocks. A row's number is its place in its leaf plus the sizes of all earlier leaves, so every
     window is bounded, and nothing depends on sampling or on how the input happens to be split.
     """
 
-    def over(partition: Sequence[str], ordered_by: str) -> str:
-        return f"OVER ({'PARTITION BY ' + ', '.join(partition) if partition else ''} ORDER BY {ordered_by})"
+    def earlier_size(partition: Sequence[str], part: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*partition).orderBy(part)) - F.col("size")
 
     leaf_key, block_key = [*groups, "_leaf"], [*groups, "_block"]
-    rows = rows.selectExpr("*", f"shiftright(CAST({order[0]} AS bigint), {_LEAF_BITS}) AS _leaf")
-    leaves = rows.groupBy(*leaf_key).count().selectExpr("*", f"shiftright(_leaf, {_BLOCK_BITS}) AS _block")
-    blocks = leaves.groupBy(*block_key).agg(F.expr("sum(count) AS size"))
-    blocks = blocks.selectExpr(*block_key, f"sum(size) {over(groups, '_block')} - size AS _before_block")
-    starts = leaves.join(blocks, block_key).selectExpr(
-        *leaf_key, f"_before_block + sum(count) {over(block_key, '_leaf')} - count AS _before"
-    )
-    return rows.join(starts, leaf_key, "left").selectExpr(
-        "* EXCEPT (_leaf, _before)", f"_before + row_number() {over(leaf_key, ', '.join(order))} AS {number}"
+    rows = rows.withColumn("_leaf", F.shiftright(F.col(order[0]).cast("bigint"), _LEAF_BITS))
+    leaves = materialized(rows.groupBy(leaf_key).agg(F.count("*").alias("size")))
+    leaves = leaves.withColumn("_block", F.shiftright("_leaf", _BLOCK_BITS))
+    blocks = leaves.groupBy(block_key).agg(F.sum("size").alias("size"))
+    blocks = blocks.select(*block_key, earlier_size(groups, "_block").alias("_before_block"))
+    starts = leaves.join(blocks, block_key).select(
+        *leaf_key, (F.col("_before_block") + earlier_size(block_key, "_leaf")).alias("_before_leaf")
     )
+    place = F.row_number().over(Window.partitionBy(leaf_key).orderBy(*order))
+    return rows.join(starts, leaf_key).withColumn(number, F.col("_before_leaf") + place).drop("_leaf", "_before_leaf")
 
 
 def slices(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
@@ -68,8 +85,8 @@ def slices(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
     """
     if count == 1:
         return [rows]
-    lowest, highest = rows.selectExpr(f"min({position})", f"max({position})").first()
+    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
     if lowest is None:
         return [rows]
     cuts = sorted({lowest + (highest + 1 - lowest) * step // count for step in range(count + 1)})
-    return [rows.where(f"{position} BETWEEN {start} AND {end - 1}") for start, end in zip(cuts, cuts[1:])]
+    return [rows.where(F.col(position).between(start, end - 1)) for start, end in pairwise(cuts)]

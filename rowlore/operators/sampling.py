@@ -4,44 +4,55 @@ Candidates are numbered once. A pick is then a drawn number and an equi-join, so
 candidates are never paired up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowlore.functions import draws
+from rowlore.functions.draws import Draws
 from rowlore.operators.ranking import number_rows
-from rowlore.operators.skew import salted_join
+from rowlore.operators.skew import measured_join, salted_join
+from rowlore.sources.files import materialized
 
 
 def pick_one(
-    choosers: DataFrame, chooser_id: str, candidates: DataFrame, candidate_id: str, seed: int, purpose: str
+    choosers: DataFrame, chooser_id: str, candidates: DataFrame, candidate_id: str, draws: Draws, purpose: str
 ) -> DataFrame:
     """Give every chooser the columns of one candidate, with replacement; nulls if there is none."""
-    numbered = number_rows(candidates, [], [candidate_id], "_place")
-    drawn = choosers.selectExpr("*", f"1 + {draws.scaled(str(candidates.count()), seed, purpose, chooser_id)} AS _place")
-    return salted_join(drawn, numbered, ["_place"], "left", spread_by=[chooser_id]).drop("_place")
+    numbered = number_rows(candidates.withColumn("_pool", F.lit(purpose)), ["_pool"], [candidate_id], "_place")
+    drawn = choosers.withColumn("_place", 1 + draws.scaled(candidates.count(), purpose, chooser_id))
+    return salted_join(drawn, numbered, ["_place"], "left", spread_by=[chooser_id]).drop("_pool", "_place")
 
 
 def pick_distinct(
-    choosers: DataFrame, chooser_id: str, wanted: str, candidates: DataFrame, candidate_id: str, pool: str, seed: int
+    choosers: DataFrame,
+    chooser_id: str,
+    wanted: Column,
+    candidates: DataFrame,
+    candidate_id: str,
+    pool: str,
+    draws: Draws,
 ) -> DataFrame:
     """Give every chooser ``wanted`` different candidates of its ``pool``, or all if there are fewer.
 
     There is one row per pick, with ``pick_no`` from 1. Each pick draws among the places that are
     still free and then steps over the taken ones, which is exactly uniform and never has to redraw.
     """
-    numbered = number_rows(candidates, [pool], [candidate_id], "_place")
-    sizes = candidates.groupBy(pool).agg(F.expr("count(*) AS _size"))
-    free_place = f"1 + {draws.below('_size - size(taken)', seed, 'pick', chooser_id, 'turn')}"
-    places = f"""aggregate(
-        sequence(1, int(least({wanted}, _size))),
-        CAST(array() AS array<bigint>),
-        (taken, turn) -> array_append(
-            taken, aggregate(sort_array(taken), {free_place}, (place, used) -> IF(place >= used, place + 1, place))
-        )
-    )"""
+
+    def step_over(place: Column, taken_place: Column) -> Column:
+        return F.when(place >= taken_place, place + 1).otherwise(place)
+
+    def with_next_pick(taken: Column, turn: Column) -> Column:
+        among_free = 1 + draws.below(F.col("_size") - F.size(taken), "pick", chooser_id, turn)
+        return F.array_append(taken, F.aggregate(F.sort_array(taken), among_free, step_over))
+
+    turns = F.sequence(F.lit(1), F.least(wanted, "_size").cast("int"))
+    places = F.aggregate(turns, F.array().cast("array<bigint>"), with_next_pick)
+
+    candidates = materialized(candidates)
+    sizes = candidates.groupBy(pool).agg(F.count("*").alias("_size"))
     picks = (
-        salted_join(choosers, sizes, [pool], spread_by=[chooser_id])
-        .selectExpr("*", f"posexplode({places}) AS (_turn, _place)")
-        .selectExpr("* EXCEPT (_size, _turn)", "_turn + 1 AS pick_no")
+        measured_join(choosers.where(wanted > 0), sizes, [pool], spread_by=[chooser_id])
+        .select("*", F.posexplode(places).alias("_turn", "_place"))
+        .withColumn("pick_no", F.col("_turn") + 1)
     )
-    return salted_join(picks, numbered, [pool, "_place"], spread_by=[chooser_id]).drop("_place")
+    numbered = number_rows(candidates, [pool], [candidate_id], "_place")
+    return salted_join(picks, numbered, [pool, "_place"], spread_by=[chooser_id]).drop("_size", "_turn", "_place")

@@ -1,30 +1,33 @@
-"""Asking how large a DataFrame is before choosing how to process it."""
+"""Asking how large a DataFrame is before choosing how to process it.
+
+Estimates cost no job and only ever pick between equally safe plans. Whatever is broadcast or
+fetched is measured first.
+"""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore import settings
-from rowlore.sources.files import checkpointed
-
-_BYTES_PER_CORE_THAT_SPLIT_WELL = 32 * 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from file sizes and costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 
 
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows of its own accord."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Compute narrow rows once and count them. Few are marked for broadcast; many are left to shuffle."""
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= settings.BROADCAST_ROWS.of(keys.sparkSession) else keys.hint("merge")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether flat rows, measured by a job, weigh no more than the broadcast limit."""
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(lengths, F.lit(8 + 8 * len(rows.columns)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def fetch_if_at_most(rows: DataFrame, limit: int) -> pa.Table | None:
@@ -33,12 +36,12 @@ def fetch_if_at_most(rows: DataFrame, limit: int) -> pa.Table | None:
     return fetched if len(fetched) <= limit else None
 
 
-def spread(rows: DataFrame, *keys: str, bytes_per_task: int) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, bytes_per_task: int, unless_per_core: int = 4 * 2**20) -> DataFrame:
     """Deal a modest input out to all cores ahead of costly per-row work.
 
-    Spark sizes tasks by bytes read, so a few compact files would keep most cores idle. A large
-    input has enough tasks already and is not shuffled.
+    Spark sizes tasks by bytes read, so a few compact files would keep most cores idle. An input of
+    more than ``unless_per_core`` bytes for every core has enough tasks already and is not shuffled.
     """
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _BYTES_PER_CORE_THAT_SPLIT_WELL else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * unless_per_core else rows

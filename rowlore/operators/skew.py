@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+All of them are inner, left, semi or anti joins of ``facts``, the side that may have hot keys, to a
+``lookup`` with few rows per key. ``spread_by`` names columns that differ among a key's facts.
+"""
 
 from collections.abc import Sequence
 
@@ -6,50 +10,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore import settings
-from rowlore.operators.sizing import broadcast_if_few, looks_small
-from rowlore.sources.files import checkpointed
-from rowlore.sources.tables import literal_rows
+from rowlore.functions.columns import hash_bucket
+from rowlore.operators.sizing import fits_broadcast, looks_small
+from rowlore.sources.files import materialized
+from rowlore.sources.literals import literal_rows
 
-# Any key beyond this many heaviest ones holds under a ten-thousandth of the rows.
+# Any key beyond this many heaviest ones holds under a ten-thousandth of the rows, and joins as usual.
 _MOST_SALTED_KEYS = 10_000
 
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """``facts.join(lookup, keys, how)`` for an inner, left, semi or anti join, with hot keys split.
+    """``facts.join(lookup, keys, how)`` with hot keys split. The keys must have the same types on both sides.
 
     Adaptive execution splits a skewed partition only if neither side ends in an aggregate and no
     later step relies on the join's partitioning, so it is done here. A hot key's facts are dealt
-    out by the hash of ``spread_by``, and only that key's lookup rows are repeated for each share.
-    The keys must have the same types on both sides.
+    out in shares, and only that key's lookup rows are repeated for each share.
     """
     keys = list(keys)
     hot = [] if looks_small(lookup) or looks_small(facts) else _hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    shares = F.broadcast(literal_rows(facts.sparkSession, hot, "_key_hash bigint, _shares bigint"))
+    hot_keys = F.broadcast(literal_rows(facts.sparkSession, hot, "_key_hash bigint, _shares bigint"))
+    shares = F.coalesce("_shares", F.lit(1))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        side = side.withColumn("_key_hash", F.xxhash64(*keys)).join(shares, "_key_hash", "left")
-        return side.selectExpr("* EXCEPT (_key_hash, _shares)", f"{salt} AS _salt")
+    def with_shares(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left").drop("_key_hash")
 
-    dealt = salted(facts, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_shares, 1))")
-    repeated = salted(lookup, "explode(sequence(0L, coalesce(_shares, 1) - 1))")
+    dealt = with_shares(facts).withColumn("_salt", hash_bucket(shares, *spread_by)).drop("_shares")
+    repeated = with_shares(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop("_shares")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def look_up(wanted: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
-    """Left-join rows such as search hits to a far larger table, which is filtered rather than shuffled."""
-    if not looks_small(table):
-        wanted = checkpointed(wanted)
-        table = table.join(broadcast_if_few(wanted.select(*keys).distinct()), list(keys), "left_semi")
-    return salted_join(wanted, table, keys, "left", spread_by=spread_by)
-
-
 def _hot_keys(facts: DataFrame, keys: list[str]) -> list:
     """The hash of each hot key, with the number of shares that it needs."""
     limit = settings.HOT_KEY_ROWS.of(facts.sparkSession)
-    counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(f"count > {limit}")
+    counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(F.col("count") > limit)
     heaviest = counts.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS)
-    return heaviest.selectExpr("_key_hash", f"ceil(count / {limit})").collect()
+    return heaviest.select("_key_hash", F.ceil(F.col("count") / limit)).collect()
+
+
+def measured_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Like ``salted_join``, for a narrow lookup that is often far smaller than Spark can foresee.
+
+    The lookup is computed and measured first. If it fits it is broadcast, and the facts aren't shuffled.
+    """
+    if not looks_small(lookup):
+        lookup = materialized(lookup)
+        if fits_broadcast(lookup):
+            return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how, spread_by=spread_by)
+
+
+def look_up(wanted: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join rows such as search hits to a far larger table, which is filtered rather than shuffled."""
+    if not looks_small(table):
+        wanted = materialized(wanted)
+        wanted_keys = wanted.select(*keys).distinct()
+        if fits_broadcast(wanted_keys):
+            table = table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+    return salted_join(wanted, table, keys, "left", spread_by=spread_by)

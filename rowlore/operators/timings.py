@@ -5,22 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowlore.functions.text import literals
-
 LOG_KEY = ["kind", "store", "dim"]
 
-_FILE_NAME = r"r'(?:^|/)([a-z]+)(-query-time)?-(384|768)\.csv\z'"
-_MEASUREMENT = r"""r'^ *("?)([0-9]{1,9})\1 *, *("?)([0-9]{1,9}(?:\.[0-9]{1,2})?)\3 *\r?\z'"""
-_HEADER_OR_BLANK = r"""r'^\x{FEFF}?(?: *"?[A-Za-z_]+"? *, *"?[A-Za-z_]+"?)?\s*\z'"""
+_FILE_NAME = r"^([a-z]+)(-query-time)?-(384|768)\.csv\z"
+_MEASUREMENT = r'^ *("?)([0-9]{1,9})\1 *, *("?)([0-9]{1,9}(?:\.[0-9]{1,2})?)\3 *\r?\z'
+_HEADER_OR_BLANK = r'^\x{FEFF}?(?: *"?[A-Za-z_]+"? *, *"?[A-Za-z_]+"?)?\s*\z'
 
 
 def _of_timing_files(lines: DataFrame) -> DataFrame:
-    return lines.where(f"file_path RLIKE {_FILE_NAME}").selectExpr(
+    name = F.substring_index("file_path", "/", -1)
+    return lines.where(name.rlike(_FILE_NAME)).select(
         "file_path",
         "line_no",
-        f"IF(regexp_extract(file_path, {_FILE_NAME}, 2) = '', 'ingest', 'query') AS kind",
-        f"regexp_extract(file_path, {_FILE_NAME}, 1) AS store",
-        f"try_cast(regexp_extract(file_path, {_FILE_NAME}, 3) AS int) AS dim",
+        F.when(name.contains("-query-time-"), "query").otherwise("ingest").alias("kind"),
+        F.substring_index(name, "-", 1).alias("store"),
+        F.regexp_extract(name, _FILE_NAME, 3).try_cast("int").alias("dim"),
         "line_text",
     )
 
@@ -30,40 +29,35 @@ def measurements(lines: DataFrame) -> DataFrame:
 
     A field may be padded with spaces and stand in double quotes.
     """
-    return (
-        _of_timing_files(lines)
-        .where(f"line_text RLIKE {_MEASUREMENT}")
-        .selectExpr(
-            "* EXCEPT (line_text)",
-            f"try_cast(regexp_extract(line_text, {_MEASUREMENT}, 2) AS int) AS quantity",
-            f"try_cast(regexp_extract(line_text, {_MEASUREMENT}, 4) AS decimal(12,2)) AS time_in_sec",
-        )
-    )
+    fields = {
+        "quantity": F.regexp_extract("line_text", _MEASUREMENT, 2).try_cast("int"),
+        "time_in_sec": F.regexp_extract("line_text", _MEASUREMENT, 4).try_cast("decimal(12,2)"),
+    }
+    return _of_timing_files(lines).where(F.col("line_text").rlike(_MEASUREMENT)).withColumns(fields).drop("line_text")
 
 
 def malformed(lines: DataFrame) -> DataFrame:
     """The lines of timing files that are neither a measurement, nor a header, nor blank."""
-    return _of_timing_files(lines).where(f"NOT (line_text RLIKE {_MEASUREMENT} OR line_text RLIKE {_HEADER_OR_BLANK})")
+    text = F.col("line_text")
+    return _of_timing_files(lines.where(~text.rlike(_MEASUREMENT) & ~text.rlike(_HEADER_OR_BLANK)))
 
 
 def means(measured: DataFrame) -> DataFrame:
     """``measurements`` and ``mean_sec`` per log and quantity.
 
-    The mean is rounded to cents once, halves to even, from a whole-number quotient and remainder.
+    The mean is rounded to hundredths once, halves to even, from a whole-number quotient and remainder.
     ``avg`` would round to six decimals first, which moves near-halves in very large groups.
     """
-    sums = measured.groupBy(*LOG_KEY, "quantity").agg(
-        F.expr("count(*) AS measurements"), F.expr("sum(CAST(time_in_sec * 100 AS decimal(18,0))) AS cents")
-    )
-    parts = sums.selectExpr("*", "cents DIV measurements AS whole", "2 * mod(cents, measurements) AS twice_rest")
-    round_up = "twice_rest > measurements OR (twice_rest = measurements AND (whole & 1) = 1)"
-    return parts.selectExpr(
-        *LOG_KEY, "quantity", "measurements", f"CAST((whole + int({round_up})) * 0.01 AS decimal(12,2)) AS mean_sec"
-    )
+    hundredths = (F.col("time_in_sec") * 100).cast("decimal(18,0)")
+    sums = measured.groupBy(*LOG_KEY, "quantity").agg(F.count("*").alias("n"), F.sum(hundredths).alias("total"))
+    divided = sums.selectExpr("*", "total DIV n AS quotient", "2 * mod(total, n) AS twice_rest")
+    rounds_up = "twice_rest > n OR (twice_rest = n AND (quotient & 1) = 1)"
+    mean = f"CAST((quotient + int({rounds_up})) * 0.01 AS decimal(12,2))"
+    return divided.selectExpr(*LOG_KEY, "quantity", "n AS measurements", f"{mean} AS mean_sec")
 
 
 def compared(measured: DataFrame, stores: Sequence[str]) -> DataFrame:
     """One column ``STORE_sec`` per store, null where that store never measured the point."""
-    table = means(measured.where(f"store IN ({literals(stores)})"))
+    table = means(measured.where(F.col("store").isin(list(stores))))
     wide = table.groupBy("kind", "dim", "quantity").pivot("store", list(stores)).agg(F.max("mean_sec"))
     return wide.toDF("kind", "dim", "quantity", *(f"{store}_sec" for store in stores))

@@ -13,26 +13,30 @@ own size, and late or repeated batches are harmless.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlore import settings
-from rowlore.operators.ranking import best_per_key
-from rowlore.operators.sizing import broadcast_if_few, looks_small
-from rowlore.operators.skew import salted_join
-from rowlore.sources.files import Folder
+from rowlore.operators.ranking import first_per_key, last_per_key
+from rowlore.operators.sizing import input_bytes, looks_small
+from rowlore.operators.skew import measured_join
+from rowlore.sources.files import Folder, materialized
 from rowlore.sources.output import WRITE_COLUMN, OutputTable, Step
 
 ADD, UPSERT, DELETE = OPS = ("add", "upsert", "delete")
 VERSION_COLUMNS = ["op", "position", "tiebreak"]
 
-_ONE_PER_KEY = "one_per_key"
-_LOADED = "loaded"
-_ORDER = "struct(position, tiebreak, op = 'delete')"
-# Among a key's versions since its last delete: the last upsert, else the first add, else the marker.
-_PRECEDENCE = (
-    "struct(op = 'upsert', op = 'add', IF(op = 'add', ~position, position), IF(op = 'add', ~tiebreak, tiebreak))"
-)
+# Later writes are patched over the first one while they are at most this share of its size.
+_PATCH_SHARE = 0.1
+
+
+def _is(op: str) -> Column:
+    return F.col("op") == op
+
+
+def _order() -> Column:
+    """A version's place in time. A marker comes right after the version whose position it shares."""
+    return F.struct("position", "tiebreak", _is(DELETE).alias("is_marker"))
 
 
 def deciding(versions: DataFrame, keys: Sequence[str], ops: Collection[str] = OPS) -> DataFrame:
@@ -41,52 +45,54 @@ def deciding(versions: DataFrame, keys: Sequence[str], ops: Collection[str] = OP
     ``ops`` are the kinds of version that may occur. Only a mix of adds and deletes needs a join.
     """
     if ADD not in ops:
-        return best_per_key(versions, keys, _ORDER)
+        return last_per_key(versions, keys, _order())
+    if set(ops) == {ADD}:
+        return first_per_key(versions, keys, "position", "tiebreak")
     if DELETE in ops:
-        versions = _since_last(versions, keys, "op = 'delete'")
-    return best_per_key(versions, keys, _PRECEDENCE)
+        versions = not_before(versions, versions.where(_is(DELETE)), keys)
+    # Since the last delete, the last upsert decides, else the first add, else the marker itself.
+    earliest_add_last = [F.when(_is(ADD), F.bitwise_not(name)).otherwise(F.col(name)) for name in ("position", "tiebreak")]
+    return last_per_key(versions, keys, _is(UPSERT), _is(ADD), *earliest_add_last)
 
 
-def _since_last(versions: DataFrame, keys: Sequence[str], condition: str) -> DataFrame:
-    """Each key's versions from the last one that meets the condition on, or all if none does."""
-    last = versions.where(condition).groupBy(*keys).agg(F.expr(f"max({_ORDER}) AS _last"))
-    compared = salted_join(versions, last, keys, "left", spread_by=["position"])
-    return compared.where(f"_last IS NULL OR {_ORDER} >= _last").drop("_last")
+def not_before(versions: DataFrame, barriers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions that no barrier of their key, such as a delete, comes after."""
+    last = barriers.groupBy(*keys).agg(F.max(_order()).alias("_barrier"))
+    compared = measured_join(versions, last, keys, "left", spread_by=["position"])
+    return compared.where(F.isnull("_barrier") | (_order() >= F.col("_barrier"))).drop("_barrier")
 
 
 class KeyedTable:
-    """Rows are given with their ``position`` and ``tiebreak``. Where one is absent it counts as 0."""
+    """An output table of versions.
+
+    Rows may leave out ``position`` and ``tiebreak``. Those without a position take effect in the
+    order of their writes, and before all rows that have one.
+    """
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
         self.table = OutputTable(folder)
         self.keys = list(keys)
         self.spark = folder.spark
 
-    @property
-    def is_as_loaded(self) -> bool:
-        """Whether nothing has been written since ``load``."""
-        writes = self.table.writes
-        return len(writes) == 1 and _LOADED in _tags(writes)
-
     def load(self, rows: DataFrame, step: Step | None = None) -> None:
         """Replace the content by rows whose keys are known to be distinct, without a shuffle."""
         if not self.table.has_done(step):
-            versions = self._arranged(self._completed(self._as_versions(rows, "'upsert'")))
-            self.table.replace(versions, step, [UPSERT, _ONE_PER_KEY, _LOADED])
+            versions = self._arranged(self._completed(self._as_versions(rows, F.lit(UPSERT))))
+            self.table.replace(versions, step, _facts([UPSERT], distinct=True, level=None))
 
     def insert(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows. A key that exists keeps its first value."""
-        self._append(deciding(self._as_versions(rows, "'add'"), self.keys, [ADD]), step, [ADD, _ONE_PER_KEY])
+        self._append(deciding(self._as_versions(rows, F.lit(ADD)), self.keys, [ADD]), step, [ADD])
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert or overwrite rows, and remove those flagged ``deleted``. The last change wins."""
         versions, ops = self._as_changes(rows)
-        self._append(deciding(versions, self.keys, ops), step, [*ops, _ONE_PER_KEY])
+        self._append(deciding(versions, self.keys, ops), step, ops)
 
     def put(self, rows: DataFrame, step: Step | None = None) -> None:
         """Like ``merge`` for rows whose keys are known to be distinct, without a shuffle."""
         versions, ops = self._as_changes(rows)
-        self._append(versions, step, [*ops, _ONE_PER_KEY])
+        self._append(versions, step, ops)
 
     def apply(self, calls: DataFrame, step: Step | None = None, ops: Sequence[str] = OPS) -> None:
         """Apply a mix of the kinds of write in ``ops``, told apart by the column ``op``.
@@ -94,27 +100,27 @@ class KeyedTable:
         Of a key's upserts and deletes only the last can matter. Its adds are all kept, because a
         delete that arrives late may fall between any two of them.
         """
-        versions = self._as_versions(calls, "op").selectExpr("*", f"IF(op = 'add', {_ORDER}, NULL) AS _add")
-        self._append(best_per_key(versions, [*self.keys, "_add"], _ORDER).drop("_add"), step, ops)
+        versions = self._as_versions(calls, F.col("op")).withColumn("_add", F.when(_is(ADD), _order()))
+        self._append(last_per_key(versions, [*self.keys, "_add"], _order()).drop("_add"), step, ops, distinct=False)
 
     def delete(self, doomed: DataFrame) -> None:
         """Remove the rows with these keys, whatever their positions. Absent keys are no error."""
-        if not self.table.writes:
+        if not self.table.exists:
             return
-        stored, doomed = self.table.read(), doomed.select(*self.keys).distinct()
-        versions = stored.selectExpr(*self.keys, *VERSION_COLUMNS)
-        listed = salted_join(versions, doomed, self.keys, "left_semi", spread_by=["position"])
-        markers = best_per_key(listed, self.keys, _ORDER).where("op <> 'delete'").withColumn("op", F.lit(DELETE))
-        self.table.append(stored.limit(0).unionByName(markers, allowMissingColumns=True), tags=[DELETE, _ONE_PER_KEY])
+        stored, doomed = self.table.read(), doomed.select(self.keys).distinct()
+        versions = stored.select(*self.keys, *VERSION_COLUMNS)
+        listed = measured_join(versions, doomed, self.keys, "left_semi", spread_by=["position"])
+        markers = last_per_key(listed, self.keys, _order()).where(~_is(DELETE)).withColumn("op", F.lit(DELETE))
+        self.table.append(stored.limit(0).unionByName(markers, allowMissingColumns=True), facts=_facts([DELETE]))
 
     def rows(self, *columns: str) -> DataFrame:
         """The current rows: their keys and the named columns, or all columns if none is named."""
-        current = self.latest(*columns).where("op <> 'delete'")
+        current = self.latest(*columns).where(~_is(DELETE))
         return current.select(*dict.fromkeys([*self.keys, *columns])) if columns else current
 
     def latest(self, *columns: str) -> DataFrame:
         """Like ``rows``, but with the delete markers and the version columns."""
-        return self._resolved(self.table.writes, columns)
+        return self._resolved(list(self.table.writes), columns)
 
     def compact(self) -> None:
         """Rewrite the table with only what readers and later replays need.
@@ -122,12 +128,18 @@ class KeyedTable:
         Markers stay, so that an old write that is replayed can't revive a row. Readers keep seeing
         the old writes until the new one is committed.
         """
-        self._fold(skip=0)
+        writes = self.table.writes
+        if len(writes) > 1 or not all(facts["distinct"] for facts in writes.values()):
+            self._fold(list(writes), level=None)
 
     def tidy(self) -> None:
-        """Fold the writes after the first, large one together once they have become many."""
-        if len(self.table.writes) > settings.OPEN_WRITES.of(self.spark):
-            self._fold(skip=1)
+        """Keep a stream's writes few: whenever many of one level have piled up, fold them into one of the next."""
+        level = 0
+        while True:
+            peers = [name for name, facts in self.table.writes.items() if facts["level"] == level]
+            if len(peers) < settings.OPEN_WRITES.of(self.spark):
+                return
+            self._fold(peers, level := level + 1)
 
     def _completed(self, versions: DataFrame) -> DataFrame:
         """For subclasses: add costly columns to the versions that survived their batch."""
@@ -137,57 +149,68 @@ class KeyedTable:
         """For subclasses: lay versions out for writing."""
         return versions
 
-    def _as_versions(self, rows: DataFrame, op: str) -> DataFrame:
-        position, tiebreak = (column if column in rows.columns else "0" for column in ("position", "tiebreak"))
-        content = [f"`{column}`" for column in rows.columns if column not in (*VERSION_COLUMNS, "deleted")]
-        return rows.selectExpr(
-            *content, f"{op} AS op", f"bigint({position}) AS position", f"int({tiebreak}) AS tiebreak"
-        )
+    def _as_versions(self, rows: DataFrame, op: Column) -> DataFrame:
+        if "position" in rows.columns:
+            position, tiebreak = F.col("position"), F.col("tiebreak") if "tiebreak" in rows.columns else F.lit(0)
+        else:
+            position, tiebreak = F.lit(0), F.lit(self.table.version - 2**31)
+        version = {"op": op, "position": position.cast("bigint"), "tiebreak": tiebreak.cast("int")}
+        return rows.withColumns(version).drop("deleted")
 
     def _as_changes(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         if "deleted" in rows.columns:
-            return self._as_versions(rows, "IF(deleted, 'delete', 'upsert')"), [UPSERT, DELETE]
-        return self._as_versions(rows, "'upsert'"), [UPSERT]
+            return self._as_versions(rows, F.when(F.col("deleted"), DELETE).otherwise(UPSERT)), [UPSERT, DELETE]
+        return self._as_versions(rows, F.lit(UPSERT)), [UPSERT]
+
+    def _append(self, versions: DataFrame, step: Step | None, ops: Sequence[str], distinct: bool = True) -> None:
+        if not self.table.has_done(step):
+            self.table.append(self._arranged(self._completed(versions)), step, _facts(ops, distinct))
 
-    def _append(self, versions: DataFrame, step: Step | None, tags: Sequence[str]) -> None:
-        self.table.append(self._arranged(self._completed(versions)), step, tags)
+    def _ops(self) -> list[str]:
+        return [op for op in OPS if any(op in facts["ops"] for facts in self.table.writes.values())]
 
-    def _resolved(self, writes: dict[str, list[str]], columns: Sequence[str] = ()) -> DataFrame:
-        names, identity = list(writes), [*self.keys, *VERSION_COLUMNS, WRITE_COLUMN]
+    def _resolved(self, names: list[str], columns: Sequence[str] = ()) -> DataFrame:
+        identity = [*self.keys, *VERSION_COLUMNS, WRITE_COLUMN]
         versions = self.table.read_writes(names)
         if columns:
-            versions = versions.selectExpr(*(f"`{column}`" for column in dict.fromkeys([*identity, *columns])))
-        recent = names[1:] if _ONE_PER_KEY in writes[names[0]] else names
-        if not recent:
+            versions = versions.select(*dict.fromkeys([*identity, *columns]))
+        first_is_distinct = self.table.writes[names[0]]["distinct"]
+        if first_is_distinct and len(names) == 1:
             return versions.drop(WRITE_COLUMN)
-        if looks_small(versions):
-            return deciding(versions.drop(WRITE_COLUMN), self.keys, _tags(writes))
-        # Settle the recently written keys on their narrow columns, then filter the losers out. While
-        # those are few, neither the wide rows nor the keys of the first write are shuffled.
-        touched = broadcast_if_few(self.table.read_writes(recent).select(*self.keys).distinct())
-        contenders = versions.selectExpr(*identity).join(touched, self.keys, "left_semi")
-        losers = contenders.join(deciding(contenders, self.keys, _tags(writes)), identity, "left_anti")
-        return versions.join(broadcast_if_few(losers), identity, "left_anti").drop(WRITE_COLUMN)
-
-    def _fold(self, skip: int) -> None:
-        entries = list(self.table.writes.items())
-        kept, folded = dict(entries[:skip]), dict(entries[skip:])
-        if not folded or (len(folded) == 1 and _ONE_PER_KEY in _tags(folded)):
-            return
-        ops = [op for op in OPS if op in _tags(folded)]
-        standing = self._resolved(folded)
+        if first_is_distinct and not looks_small(versions):
+            patches = self.table.read_writes(names[1:])
+            if input_bytes(patches) <= _PATCH_SHARE * input_bytes(versions):
+                return self._patched(versions, patches, identity).drop(WRITE_COLUMN)
+        return deciding(versions.drop(WRITE_COLUMN), self.keys, self._ops())
+
+    def _patched(self, versions: DataFrame, patches: DataFrame, identity: list[str]) -> DataFrame:
+        """Settle the patched keys on their narrow columns and filter the losers out, so that no wide row moves."""
+        touched = patches.select(self.keys).distinct()
+        contested = measured_join(versions.select(identity), touched, self.keys, "left_semi", spread_by=["position"])
+        contested = materialized(contested)
+        losers = contested.join(deciding(contested, self.keys, self._ops()), identity, "left_anti")
+        return measured_join(versions, losers, identity, "left_anti", spread_by=["position"])
+
+    def _fold(self, names: list[str], level: int | None) -> None:
+        ops, standing = self._ops(), self._resolved(names)
+        writes = {name: facts for name, facts in self.table.writes.items() if name not in names}
         main = self.table.stage(self._arranged(standing))
-        kept[main] = [*ops, _ONE_PER_KEY]
+        writes[main] = _facts(ops, distinct=True, level=level)
         if ADD in ops and DELETE in ops:
             # A late delete can still bring out an add that was ignored, so those wait in a side write.
             identity = [*self.keys, *VERSION_COLUMNS]
-            open_ended = _since_last(self.table.read_writes(list(folded)).drop(WRITE_COLUMN), self.keys, "op <> 'add'")
+            versions = self.table.read_writes(names).drop(WRITE_COLUMN)
+            open_ended = not_before(versions, versions.where(~_is(ADD)), self.keys)
             waiting = open_ended.join(self.table.read_writes([main]), identity, "left_anti").dropDuplicates(identity)
             side = self.table.stage(waiting)
             if not self.table.read_writes([side]).isEmpty():
-                kept[side] = ops
-        self.table.commit(kept, standing.schema)
+                writes[side] = _facts(ops, distinct=False, level=0)
+        self.table.commit(writes)
+
 
+def _facts(ops: Sequence[str], distinct: bool = True, level: int | None = 0) -> dict:
+    """What is noted about a write: its kinds of version, whether it has one per key, and how often it was folded.
 
-def _tags(writes: dict[str, list[str]]) -> set[str]:
-    return {tag for tags in writes.values() for tag in tags}
+    A whole table has no level, so that ``tidy`` never rewrites it.
+    """
+    return {"ops": list(ops), "distinct": distinct, "level": level}

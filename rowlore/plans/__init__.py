@@ -1,25 +1,14 @@
-"""Whole jobs, each a function of a session and the folder that holds the input tables.
+"""Whole jobs, each a function of a session and of ``data``, the folder that holds the input tables.
 
 A job that writes takes ``out``, the folder for its tables and checkpoints. Running it again with
 the same ``out`` resumes or repeats it safely. Without ``out`` it works in a fresh folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules restate results in DuckDB SQL, for the tests.
-"""
-
-import inspect
-from collections.abc import Callable
-from importlib import import_module
+``spark.checkpoint.dir``. A streaming job stops at the end of its input, unless ``every`` gives an
+interval such as ``"10 seconds"``.
 
-from pyspark.sql import DataFrame
-
-AREAS = ("capture", "topics", "corpus", "loads", "store", "search", "answers", "catalog", "timings")
+``JOBS`` has them all by name. The ``*_sql`` modules restate their results in DuckDB SQL.
+"""
 
+from rowlore.plans import answers, capture, catalog, corpus, loads, search, store, timings, topics
+from rowlore.plans.registry import JOBS
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
-    modules = [import_module(f"{__name__}.{area}") for area in AREAS]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+__all__ = ["JOBS", "answers", "capture", "catalog", "corpus", "loads", "search", "store", "timings", "topics"]

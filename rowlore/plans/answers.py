@@ -2,29 +2,33 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowlore import shop
-from rowlore.functions.text import fill, literal, literals
+from rowlore.functions.text import fill
 from rowlore.models.base import Embedder, LanguageModel
 from rowlore.models.configured import configured_language_model
 from rowlore.models.offline import extractive_model, hashing_embedder
 from rowlore.operators import answers, documents, evaluation, links
 from rowlore.operators.answers import PROMPT_TEMPLATE
-from rowlore.operators.collections import Collection
+from rowlore.operators.collection import PAYLOAD, Collection
 from rowlore.operators.documents import DOCUMENT_COLUMNS
 from rowlore.operators.nearest import nearest
-from rowlore.operators.ranking import best_per_key
-from rowlore.plans.capture import capture_into
-from rowlore.plans.corpus import shop_documents, stored_corpus, text_collection
-from rowlore.plans.loads import load_topics
-from rowlore.plans.search import DEFAULT_K, WIDE_K, search_documents, stored_hits, usable
+from rowlore.operators.ranking import first_per_key
+from rowlore.operators.skew import look_up
+from rowlore.plans.capture import captured_topics
+from rowlore.plans.corpus import shop_documents, shop_rows, stored_corpus, text_collection
+from rowlore.plans.loads import feed_folder, topic_load
+from rowlore.plans.registry import job
+from rowlore.plans.search import DEFAULT_K, WIDE_K, replayed_hits, search_documents, usable
 from rowlore.plans.store import across, filled_collections
-from rowlore.sources.files import Folder, checkpointed
+from rowlore.sources.files import Folder, materialized
+from rowlore.sources.inputs import Data, read_table, stream_files, stream_table
+from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable, Step
-from rowlore.sources.tables import literal_rows, read_export, read_table, stream_files, stream_table
 from rowlore.streaming import loaders
 from rowlore.streaming.runner import consume
 
@@ -35,24 +39,30 @@ ADDRESS_QUESTION = "Give the details of address with id {address_id}."
 _BRIEF_ANSWER = ["question_id", "hits", "top_id AS top_doc_id", "top_score", "answer"]
 
 
-def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "shop_questions")
-
-
 def prompts_for(questions: DataFrame, collection: Collection, k: int, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Search a collection for each question's text and build its prompt."""
     return answers.with_prompts(answers.with_contexts(questions, collection.search_text(questions, k)), template)
 
 
+def _questions(spark: SparkSession, data: Data) -> DataFrame:
+    return read_table(spark, data, "shop_questions")
+
+
+def _replayed_contexts(spark: SparkSession, data: Data, k: int = DEFAULT_K) -> DataFrame:
+    return answers.with_contexts(_questions(spark, data), replayed_hits(spark, data, k))
+
+
+@job
 def rag_answer(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     questions: str | None = None,
     collection: str | None = None,
     k: int = DEFAULT_K,
     embedder: Embedder | None = None,
     model: LanguageModel | None = None,
+    template: str = PROMPT_TEMPLATE,
 ) -> DataFrame:
     """Answer questions from the shop's rows: render, embed, store, retrieve ``k``, prompt, generate.
 
@@ -60,31 +70,29 @@ def rag_answer(
     collection that is already filled, such as one that a stream keeps current, is searched as it is.
     """
     folder = Folder.for_job(spark, out)
-    corpus = stored_corpus(folder, data_dir, embedder or hashing_embedder(768), collection)
-    if questions:
-        asked = spark.read.schema("question_id bigint, question string").parquet(questions)
-    else:
-        asked = _questions(spark, data_dir)
-    answered = answers.answer_into(folder / "answers", prompts_for(asked, corpus, k), model or extractive_model())
+    corpus = stored_corpus(folder, data, embedder or hashing_embedder(768), collection)
+    prompts = prompts_for(spark.read.parquet(questions) if questions else _questions(spark, data), corpus, k, template)
+    answered = answers.answer_into(folder / "answers", prompts, model or extractive_model())
     return answered.selectExpr("question_id", "hits", "top_id AS top_doc_id", "top_score", "prompt", "answer")
 
 
+@job
 def rag_answer_stored(
-    spark: SparkSession, data_dir: str, out: str | None = None, k: int = WIDE_K, model: LanguageModel | None = None
+    spark: SparkSession, data: Data, out: str | None = None, k: int = WIDE_K, model: LanguageModel | None = None
 ) -> DataFrame:
     """Answer questions that bring their own vectors from the store's collections, with a wide context."""
-    folder = Folder.for_job(spark, out)
-    questions = _questions(spark, data_dir)
-    records = across(filled_collections(folder, data_dir), lambda stored: stored.rows("entity", "sentence", "vector"))
+    folder, questions = Folder.for_job(spark, out), _questions(spark, data)
+    records = across(filled_collections(folder, data), lambda collection: collection.rows(*PAYLOAD, "vector"))
     hits = nearest(usable(questions, folder / "unusable_questions"), records, k, within=["collection_name"])
     prompts = answers.with_prompts(answers.with_contexts(questions, hits))
-    answered = answers.answer_into(folder / "answers", prompts, model or extractive_model())
+    answered = answers.answer_into(folder / "stored_answers", prompts, model or extractive_model())
     return answered.selectExpr("question_id", "hits", "top_id AS top_record_id", "top_score", "prompt", "answer")
 
 
+@job
 def capture_to_answer(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     k: int = DEFAULT_K,
     embedder: Embedder | None = None,
@@ -92,94 +100,119 @@ def capture_to_answer(
 ) -> DataFrame:
     """Run the whole chain: capture the database to topics, stream those into a collection, and answer.
 
-    Every stage keeps its progress, so a run that was stopped goes on where it was.
+    Every stage keeps its progress, so a run that was stopped goes on where it was, and a later run
+    handles only the changes since.
     """
-    folder = Folder.for_job(spark, out)
-    topics = capture_into(folder, data_dir)
-    collection = text_collection(folder, embedder or hashing_embedder(768))
-    schema = topics.read_writes(list(topics.writes)).schema
-    messages = stream_files(spark, topics.paths(topics.writes), schema, basePath=str(topics.folder))
-    load_topics(folder, data_dir, loaders.upserting(collection), messages=messages)
-    prompts = prompts_for(_questions(spark, data_dir), collection, k)
+    folder, embedder = Folder.for_job(spark, out), embedder or hashing_embedder(768)
+    topics = captured_topics(folder, data)
+    collection = text_collection(folder, embedder, f"captured_{embedder.dim}")
+    schema = topics.read_writes(topics.writes).schema
+    messages = stream_files(spark, topics.paths(topics.writes), schema, basePath=topics.folder.path)
+    topic_load(feed_folder(collection, "capture"), data).run(messages, partial(loaders.upsert_messages, collection))
+    prompts = prompts_for(_questions(spark, data), collection, k)
     return answers.answer_into(folder / "answers", prompts, model or extractive_model()).selectExpr(*_BRIEF_ANSWER)
 
 
+@job
 def stream_questions(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
+    collection: str | None = None,
     k: int = DEFAULT_K,
     embedder: Embedder | None = None,
     model: LanguageModel | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Answer questions as they arrive from a collection that is written once, each exactly one time."""
-    folder = Folder.for_job(spark, out)
-    collection = stored_corpus(folder, data_dir, embedder or hashing_embedder(384))
-    answered = OutputTable(folder / "streamed_answers")
+    """Answer questions as they arrive, each exactly once, from a collection that is written only once."""
+    folder, model = Folder.for_job(spark, out), model or extractive_model()
+    corpus = stored_corpus(folder, data, embedder or hashing_embedder(384), collection)
+    state = folder / "streamed_questions"
+    answered = OutputTable(state / "answers")
 
     def answer_batch(batch: DataFrame, step: Step) -> None:
         if not answered.has_done(step):
-            answered.append(answers.generate(prompts_for(batch, collection, k), model or extractive_model()), step)
+            answered.append(answers.generate(prompts_for(batch, corpus, k), model), step)
 
-    arriving = stream_table(spark, data_dir, "shop_questions").select("question_id", "question")
-    consume(arriving, folder / "checkpoint", answer_batch, every)
+    arriving = stream_table(spark, data, "shop_questions").select("question_id", "question")
+    consume(arriving, state / "checkpoint", answer_batch, every)
     return answered.read().selectExpr(*_BRIEF_ANSWER)
 
 
-def _stored_contexts(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    return answers.with_contexts(_questions(spark, data_dir), stored_hits(spark, data_dir, k))
-
-
-def context_assemble(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+@job
+def context_assemble(spark: SparkSession, data: Data, k: int = DEFAULT_K) -> DataFrame:
     """Fold the payloads of each question's hits, in rank order, into one JSON context."""
-    return _stored_contexts(spark, data_dir, k).select("question_id", "hits", "context")
+    return _replayed_contexts(spark, data, k).select("question_id", "hits", "context")
 
 
-def prompt_format(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, template: str = PROMPT_TEMPLATE) -> DataFrame:
+@job
+def prompt_format(spark: SparkSession, data: Data, k: int = DEFAULT_K, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """Build each question's prompt from a template with ``{context}`` and ``{question}``."""
-    return answers.with_prompts(_stored_contexts(spark, data_dir, k), template).select("question_id", "prompt")
+    return answers.with_prompts(_replayed_contexts(spark, data, k), template).select("question_id", "prompt")
 
 
+@job
 def generate_answers(
-    spark: SparkSession, data_dir: str, out: str | None = None, model: LanguageModel | None = None
+    spark: SparkSession, data: Data, out: str | None = None, model: LanguageModel | None = None
 ) -> DataFrame:
     """Send the prompts to a language model and keep failures as rows. A rerun sends only what is open."""
-    prompts = prompt_format(spark, data_dir)
-    answered = answers.answer_into(Folder.for_job(spark, out) / "answers", prompts, model or extractive_model())
-    return answered.select("question_id", "answer", "error")
+    table, prompts = Folder.for_job(spark, out) / "generated_answers", prompt_format(spark, data)
+    return answers.answer_into(table, prompts, model or extractive_model()).select("question_id", "answer", "error")
 
 
+@job
 def generate_with_model(
-    spark: SparkSession, data_dir: str, out: str | None = None, model: LanguageModel | None = None
+    spark: SparkSession, data: Data, out: str | None = None, model: LanguageModel | None = None
 ) -> DataFrame:
     """Answer every question in free text, sampling at temperature 0.8 unless the model says otherwise.
 
     The model is ``model``, else the one named in the session, else the offline one. The result names it.
     """
     model = model or configured_language_model(spark)
-    prompts = answers.with_prompts(_stored_contexts(spark, data_dir, DEFAULT_K))
-    sampling = replace(model, sampling=SAMPLING | dict(model.sampling))
-    answered = answers.answer_into(Folder.for_job(spark, out) / "answers", prompts, sampling)
+    table, prompts = Folder.for_job(spark, out) / "sampled_answers", answers.with_prompts(_replayed_contexts(spark, data))
+    answered = answers.answer_into(table, prompts, replace(model, sampling={**SAMPLING, **model.sampling}))
     return answered.select("question_id", "question", "model", "answer", "error")
 
 
+@job
 def follow_reference(
-    spark: SparkSession, data_dir: str, k: int = DEFAULT_K, embedder: Embedder | None = None
+    spark: SparkSession, data: Data, k: int = DEFAULT_K, embedder: Embedder | None = None
 ) -> DataFrame:
     """Extend each question's hits with the documents that their foreign keys name.
 
     A customer's sentence gives only the number of their address. This fetches the address itself.
     """
-    corpus = shop_documents(spark, data_dir, [*DOCUMENT_COLUMNS, "links"])
-    hits = search_documents(_questions(spark, data_dir), corpus, k, embedder or hashing_embedder(768))
+    corpus = shop_documents(spark, data, [*DOCUMENT_COLUMNS, "links"])
+    hits = search_documents(_questions(spark, data), corpus, k, embedder or hashing_embedder(768))
     followed = links.follow(hits.select("question_id", "hit_rank", "doc_id", "links"), corpus)
     return followed.select("question_id", "hit_rank", "ref_column", "doc_id", "linked_doc_id", "linked_sentence")
 
 
+@job
+def linked_answer(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    k: int = 20,
+    embedder: Embedder | None = None,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Answer from a context in which every hit is followed by the documents that it links to.
+
+    An address's sentence holds no name, so no search for a person finds it. Here it comes with its
+    customer, and one model call can say where they live. ``documents`` is the size of the context.
+    """
+    questions, corpus = _questions(spark, data), shop_documents(spark, data, [*DOCUMENT_COLUMNS, "links"])
+    hits = search_documents(questions, corpus, k, embedder or hashing_embedder(768))
+    prompts = answers.with_prompts(answers.with_contexts(questions, links.interleave(hits, corpus), "doc_id"))
+    answered = answers.answer_into(Folder.for_job(spark, out) / "linked_answers", prompts, model or extractive_model())
+    return answered.selectExpr("question_id", "hits AS documents", "prompt", "answer")
+
+
+@job
 def chained_question(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     k: int = DEFAULT_K,
     embedder: Embedder | None = None,
@@ -189,41 +222,48 @@ def chained_question(
 
     ``address_rank`` tells where the second search put the very address that was asked for.
     """
-    folder, embedder = Folder.for_job(spark, out), embedder or hashing_embedder(768)
-    corpus = stored_corpus(folder, data_dir, embedder, f"linked_{embedder.dim}", [*DOCUMENT_COLUMNS, "links"])
-
-    hits = corpus.search_text(_questions(spark, data_dir), k, ["entity", "links"])
-    customers = best_per_key(hits.where(f"entity = {literal(shop.CUSTOMER.entity)}"), ["question_id"], "-hit_rank")
-    homes = links.outgoing(customers).where("ref_column = 'currentaddressid'")
-    follow_ups = homes.selectExpr("question_id", "record_id AS customer_doc_id", "linked_id AS address_id")
-    follow_ups = checkpointed(follow_ups.selectExpr("*", f"{fill(ADDRESS_QUESTION)} AS question"))
+    folder = Folder.for_job(spark, out)
+    corpus = stored_corpus(folder, data, embedder or hashing_embedder(768))
+    follow_ups = materialized(_address_questions(corpus.search_text(_questions(spark, data), k, ["entity"]), data))
 
-    hits = checkpointed(corpus.search_text(follow_ups, k))
+    hits = materialized(corpus.search_text(follow_ups, k))
     prompts = answers.with_prompts(answers.with_contexts(follow_ups, hits))
-    answered = answers.answer_into(folder / "answers", prompts, model or extractive_model())
+    answered = answers.answer_into(folder / "chained_answers", prompts, model or extractive_model())
     return (
-        follow_ups.selectExpr("* EXCEPT (question)", f"{documents.doc_id(shop.ADDRESS, 'address_id')} AS record_id")
-        .join(hits.select("question_id", "record_id", "hit_rank"), ["question_id", "record_id"], "left")
+        follow_ups.withColumn("record_id", documents.doc_id(shop.ADDRESS, "address_id"))
+        .join(hits.selectExpr("question_id", "record_id", "hit_rank AS address_rank"), ["question_id", "record_id"], "left")
         .join(answered.selectExpr("question_id", "top_id AS answer_doc_id", "answer"), "question_id")
-        .selectExpr("question_id", "customer_doc_id", "address_id", "answer_doc_id", "answer", "hit_rank AS address_rank")
+        .select("question_id", "customer_doc_id", "address_id", "answer_doc_id", "answer", "address_rank")
+    )
+
+
+def _address_questions(hits: DataFrame, data: Data) -> DataFrame:
+    """Per question, the follow-up about the current address of its best customer hit, if there is one."""
+    customer_hits = first_per_key(hits.where(F.col("entity") == shop.CUSTOMER.entity), ["question_id"], "hit_rank")
+    homes = shop_rows(hits.sparkSession, data, shop.CUSTOMER).select(
+        documents.doc_id(shop.CUSTOMER).alias("customer_doc_id"), F.col("currentaddressid").alias("address_id")
     )
+    found = customer_hits.selectExpr("question_id", "record_id AS customer_doc_id")
+    housed = look_up(found, homes, ["customer_doc_id"], spread_by=["question_id"]).where(F.isnotnull("address_id"))
+    return housed.withColumn("question", fill(ADDRESS_QUESTION))
 
 
+@job
 def retrieval_eval(
-    spark: SparkSession, data_dir: str, dims: Sequence[int] = (384, 768), depths: Sequence[int] = (1, 10, 200)
+    spark: SparkSession, data: Data, dims: Sequence[int] = (384, 768), depths: Sequence[int] = (1, 10, 200)
 ) -> DataFrame:
     """Score retrieval on the questions that name a customer: hit rate and mean reciprocal rank per size."""
-    questions, corpus = _questions(spark, data_dir), shop_documents(spark, data_dir, ["doc_id", "sentence"])
-    names = evaluation.customer_names(read_export(spark, data_dir, shop.CUSTOMER))
-    asked = checkpointed(evaluation.names_asked_for(questions, names))
-    questions = questions.join(asked, "question_id", "left_semi")
+    corpus = shop_documents(spark, data, ["doc_id", "sentence"])
+    names = evaluation.customer_names(shop_rows(spark, data, shop.CUSTOMER))
+    asked = materialized(evaluation.names_asked_for(_questions(spark, data), names))
+    questions = _questions(spark, data).join(asked, "question_id", "left_semi")
 
     def hits_at(dim: int) -> DataFrame:
         hits = search_documents(questions, corpus, max(depths), hashing_embedder(dim))
-        return hits.selectExpr(f"{dim} AS dim", "question_id", "hit_rank", "doc_id")
+        return hits.select(F.lit(dim).alias("dim"), "question_id", "hit_rank", "doc_id")
 
     ranks = evaluation.best_expected_ranks(reduce(DataFrame.union, map(hits_at, dims)), asked, names, ["dim"])
-    trials = questions.selectExpr("question_id", f"explode(array({literals(dims)})) AS dim")
+    trials = questions.select("question_id", F.explode(F.lit(list(dims))).alias("dim"))
     scores = evaluation.rank_metrics(trials.join(ranks, ["dim", "question_id"], "left"), ["dim"], depths)
     grid = literal_rows(spark, [(dim, k) for dim in dims for k in depths], "dim int, k int")
-    return grid.join(scores, ["dim", "k"], "left").fillna(0, ["questions"])
+    return grid.join(scores, ["dim", "k"], "left").fillna({"questions": 0})

@@ -53,6 +53,22 @@ FROM ({TEXT_HITS}) AS hit JOIN ({DOCUMENT_LINKS}) USING (doc_id)
 LEFT JOIN ({DOCUMENTS}) AS target ON target.doc_id = linked_doc_id
 """
 
+_INTERLEAVED_HITS = f"""
+WITH found AS MATERIALIZED ({text_hits(QUESTION_TEXTS, DOCUMENTS, 768, 20)}), offered AS (
+    SELECT question_id, hit_rank AS place, '' AS ref_column, doc_id FROM found
+    UNION ALL
+    SELECT question_id, hit_rank, ref_column, linked_doc_id FROM found JOIN ({DOCUMENT_LINKS}) USING (doc_id)
+)
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY place, ref_column) AS hit_rank,
+    doc_id, entity, sentence, NULL::DOUBLE AS score
+FROM (SELECT DISTINCT ON (question_id, doc_id) * FROM offered ORDER BY place, ref_column)
+JOIN ({DOCUMENTS}) USING (doc_id)
+"""
+
+LINKED_ANSWERS = f"""
+SELECT question_id, hits AS documents, prompt, answer FROM ({_answered(_INTERLEAVED_HITS, "doc_id")})
+"""
+
 _FOLLOW_UPS = "SELECT question_id, 'Give the details of address with id ' || address_id || '.' AS question FROM homes"
 
 CHAINED_ANSWERS = f"""

@@ -1,62 +1,74 @@
 """Capturing the shop database: snapshots, the change log, and the topics that they are published to."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowlore import shop
 from rowlore.operators import changes, documents, publishing
+from rowlore.operators.publishing import DEFAULT_PARTITIONS, Topics
 from rowlore.operators.ranking import slices
 from rowlore.operators.versions import KeyedTable
-from rowlore.session import side_by_side
+from rowlore.plans.registry import job
+from rowlore.session import concurrently
 from rowlore.shop import ShopTable
-from rowlore.sources.files import Folder
+from rowlore.sources.brokers import Brokers
+from rowlore.sources.files import Folder, materialized, scratch_scope
+from rowlore.sources.inputs import Data, read_exports, read_table
 from rowlore.sources.output import OutputTable, Step
-from rowlore.sources.tables import read_export, read_exports, read_table
 
 
-def cdc_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def cdc_snapshot(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Emit every row of the exported tables as a snapshot change that precedes all live changes.
 
     The changes are written by source table, each with its row as JSON. A rerun replaces them.
     """
-    rows = changes.snapshot(read_exports(spark, data_dir)).selectExpr(
-        "source_table", "id AS row_id", "op", "lsn", f"{changes.image_json(shop.EXPORTED)} AS row_json"
-    )
-    return OutputTable(Folder.for_job(spark, out) / "snapshot", ["source_table"]).replace(rows).read()
-
-
-def table_filter(spark: SparkSession, data_dir: str, tables: str = shop.ALL_TABLES) -> DataFrame:
+    parts = [
+        changes.snapshot(rows, table).select(
+            "source_table", F.col("id").alias("row_id"), "op", "lsn", changes.image_json([table]).alias("row_json")
+        )
+        for table, rows in read_exports(spark, data).items()
+    ]
+    snapshot = OutputTable(Folder.for_job(spark, out) / "snapshot", ["source_table"])
+    return snapshot.replace(reduce(DataFrame.union, parts)).read()
+
+
+@job
+def table_filter(spark: SparkSession, data: Data, tables: str = shop.ALL_TABLES) -> DataFrame:
     """List the log entries that belong to the captured tables, once each. Names must match exactly."""
-    log = changes.of_tables(read_table(spark, data_dir, "change_log"), shop.listed_tables(tables))
+    log = changes.of_tables(read_table(spark, data, "change_log"), shop.listed_tables(tables))
     return log.select("lsn", "commit_ts", "source_table", "op").distinct()
 
 
-def cdc_unwrap(spark: SparkSession, data_dir: str, out: str | None = None, tables: str = shop.ALL_TABLES) -> DataFrame:
+@job
+def cdc_unwrap(spark: SparkSession, data: Data, out: str | None = None, tables: str = shop.ALL_TABLES) -> DataFrame:
     """Flatten the captured tables' change envelopes to one JSON row each, deletes flagged.
 
     Envelopes without a usable row image go to a quarantine table.
     """
-    log, listed = read_table(spark, data_dir, "change_log"), shop.listed_tables(tables)
-    OutputTable(Folder.for_job(spark, out) / "quarantine").replace(changes.unusable(log, listed))
-    flat = changes.unwrap(log, listed)
-    return flat.selectExpr(
-        "lsn", "source_table", "id AS row_id", "deleted", f"{changes.image_json(listed)} AS row_json"
-    ).distinct()
+    log, listed = read_table(spark, data, "change_log"), shop.listed_tables(tables)
+    OutputTable(Folder.for_job(spark, out) / "unusable_changes").replace(changes.unusable(log, listed))
+    row_json = changes.image_json(listed).alias("row_json")
+    flat = changes.unwrap(log, listed).select("lsn", "source_table", F.col("id").alias("row_id"), "deleted", row_json)
+    return flat.distinct()
 
 
-def cdc_delete_rewrite(spark: SparkSession, data_dir: str, tables: str = shop.ALL_TABLES) -> DataFrame:
+@job
+def cdc_delete_rewrite(spark: SparkSession, data: Data, tables: str = shop.ALL_TABLES) -> DataFrame:
     """List every delete as its old row, with the id of the document that it must remove."""
     listed = shop.listed_tables(tables)
-    deletes = changes.unwrap(read_table(spark, data_dir, "change_log"), listed).where("deleted")
-    return deletes.selectExpr(
-        "lsn", "source_table", *documents.from_image(listed, ["doc_id"]), f"{changes.image_json(listed)} AS row_json"
-    ).distinct()
+    deletes = changes.unwrap(read_table(spark, data, "change_log"), listed).where("deleted")
+    row_json = changes.image_json(listed).alias("row_json")
+    return deletes.select("lsn", "source_table", *documents.from_image(listed, ["doc_id"]), row_json).distinct()
 
 
+@job
 def topic_publish(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     tables: str = shop.ALL_TABLES,
     topic_prefix: str = shop.TOPIC_PREFIX,
@@ -66,74 +78,89 @@ def topic_publish(
     Messages are written by topic. Changes whose topic has no schema go to a quarantine table.
     """
     folder, listed = Folder.for_job(spark, out), shop.listed_tables(tables)
-    routes = publishing.routes(read_table(spark, data_dir, "writer_schemas"), listed, topic_prefix)
-    logged = changes.unwrap(read_table(spark, data_dir, "change_log"), listed)
-    encoded = publishing.once_each(publishing.encode(logged, routes))
-    messages = OutputTable(folder / "messages", ["topic"])
-    side_by_side(
+    routes = publishing.find_routes(read_table(spark, data, "writer_schemas"), listed, topic_prefix)
+    logged = changes.unwrap(read_table(spark, data, "change_log"), listed)
+    messages = publishing.encode(logged, routes).select("lsn", "topic", "msg_key", "schema_id", "msg_value")
+    published, _ = concurrently(
         spark,
-        lambda: messages.replace(encoded.select("lsn", "topic", "msg_key", "schema_id", "msg_value")),
-        lambda: OutputTable(folder / "quarantine").replace(publishing.unroutable(logged, routes)),
+        lambda: OutputTable(folder / "published", ["topic"]).replace(messages.distinct()),
+        lambda: OutputTable(folder / "unroutable_changes").replace(publishing.unroutable(logged, routes)),
     )
-    return messages.read()
+    return published.read()
 
 
+@job
 def cdc_capture(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     tables: str = shop.ALL_TABLES,
     topic_prefix: str = shop.TOPIC_PREFIX,
-    partitions: int = publishing.DEFAULT_PARTITIONS,
+    partitions: int = DEFAULT_PARTITIONS,
+    send_to: Brokers | None = None,
 ) -> DataFrame:
     """Capture the database into one partitioned topic per table: its snapshot first, then its changes.
 
-    Offsets have no gaps and follow the log. A rerun publishes only what the log has gained.
+    Offsets have no gaps and follow the log. A rerun publishes only what the log has gained. With
+    ``send_to`` the messages that haven't been sent yet also go to those brokers.
     """
-    listed = shop.listed_tables(tables)
-    return capture_into(Folder.for_job(spark, out), data_dir, listed, topic_prefix, partitions).read()
-
-
-def capture_into(
+    folder = Folder.for_job(spark, out)
+    topics = captured_topics(folder, data, shop.listed_tables(tables), topic_prefix, partitions)
+    if send_to:
+        receipts = folder / "sent"
+        for write in topics.writes:
+            if not receipts.holds(write):
+                send_to.send(topics.read_writes([write]))
+                receipts.publish(write, b"")
+    return topics.read()
+
+
+def captured_topics(
     folder: Folder,
-    data_dir: str,
+    data: Data,
     tables: Sequence[ShopTable] = shop.TABLES,
     topic_prefix: str = shop.TOPIC_PREFIX,
-    partitions: int = publishing.DEFAULT_PARTITIONS,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> OutputTable:
-    spark = folder.spark
-    topics = publishing.Topics(OutputTable(folder / "topics", ["topic"]), partitions)
-    routes = publishing.routes(read_table(spark, data_dir, "writer_schemas"), tables, topic_prefix)
-    log = read_table(spark, data_dir, "change_log")
-    logged, exports = changes.unwrap(log, tables), read_exports(spark, data_dir, tables)
-    snapshots = [changes.snapshot(exports)] if exports else []
-    messages = publishing.once_each(publishing.encode(logged, routes))
-
-    set_aside = changes.unusable(log, tables)
-    for more in [topics.overtaken(messages), *(publishing.unroutable(flat, routes) for flat in [*snapshots, logged])]:
-        set_aside = set_aside.unionByName(more, allowMissingColumns=True)
-
-    def publish() -> None:
-        for snapshot in snapshots:
-            topics.publish_snapshot(publishing.encode(snapshot, routes))
+    """Bring the folder's topics up to date. What can't be published is listed in ``unpublished``."""
+    spark, topics = folder.spark, Topics(folder / "topics", partitions)
+    routes = publishing.find_routes(read_table(spark, data, "writer_schemas"), tables, topic_prefix)
+    log = read_table(spark, data, "change_log")
+    logged = changes.unwrap(log, tables)
+    exports = read_exports(spark, data, tables)
+    snapshots = [(changes.snapshot(exports[route.table], route.table), [route]) for route in routes if route.table.exported]
+
+    def publish_snapshot() -> None:
+        if snapshots:
+            topics.publish_snapshot(reduce(DataFrame.union, (publishing.encode(*snapshot) for snapshot in snapshots)))
+
+    with scratch_scope():
+        messages, unusable, _ = concurrently(
+            spark,
+            lambda: materialized(publishing.encode(logged, routes).distinct()),
+            lambda: materialized(changes.unusable(log, tables)),
+            publish_snapshot,
+        )
+        unroutable = [publishing.unroutable(*flat) for flat in [*snapshots, (logged, routes)]]
+        held_back = reduce(DataFrame.union, unroutable, topics.overtaken(messages))
+        OutputTable(folder / "unpublished").replace(unusable.unionByName(held_back, allowMissingColumns=True))
         topics.publish_changes(messages)
-
-    side_by_side(spark, publish, lambda: OutputTable(folder / "unpublished").replace(set_aside))
     return topics.table
 
 
+@job
 def cdc_merge(
-    spark: SparkSession, data_dir: str, out: str | None = None, table: str = "articles", batches: int = 2
+    spark: SparkSession, data: Data, out: str | None = None, table: str = shop.ARTICLES.source, batches: int = 2
 ) -> DataFrame:
     """Bring a copy of a captured table up to date by merging the log into it, batch by batch.
 
     Returns the current rows, each with the ``lsn`` of the change that decided it, or 0.
     """
-    source = shop.BY_NAME[table]
-    merged = KeyedTable(Folder.for_job(spark, out) / source.name, ["id"])
+    (source,) = shop.listed_tables(table)
+    merged = KeyedTable(Folder.for_job(spark, out) / "merged" / source.name, ["id"])
     if source.exported:
-        merged.load(read_export(spark, data_dir, source), Step("snapshot"))
-    logged = changes.unwrap(read_table(spark, data_dir, "change_log"), [source])
+        merged.load(read_table(spark, data, source.export_name), Step("snapshot"))
+    logged = changes.unwrap(read_table(spark, data, "change_log"), [source])
     for batch in slices(logged, "lsn", batches):
-        merged.merge(batch.selectExpr(*changes.own_columns(source), "lsn AS position", "deleted"))
+        merged.merge(batch.select(*changes.own_columns(source), F.col("lsn").alias("position"), "deleted"))
     return merged.rows(*source.columns, "position").withColumnRenamed("position", "lsn")

@@ -1,4 +1,4 @@
-"""The relational work behind the shop: its range, prices, keys, constraints and drawn test orders."""
+"""The relational work behind the shop: its range, prices, keys, constraints and drawn orders."""
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlore import shop
-from rowlore.functions import draws
-from rowlore.functions.draws import DEFAULT_SEED
-from rowlore.functions.text import literal
-from rowlore.operators import assortment, changes, constraints, keys, sampling
+from rowlore.functions.draws import DEFAULT_SEED, Draws
+from rowlore.operators import assortment, changes, constraints, keys, pricing, sampling
 from rowlore.operators.constraints import Rules
-from rowlore.operators.ranking import number_rows
 from rowlore.operators.skew import salted_join
 from rowlore.plans.corpus import shop_rows
-from rowlore.session import cached, side_by_side
-from rowlore.sources.files import Folder
+from rowlore.plans.registry import job
+from rowlore.session import concurrently
+from rowlore.shop import ShopTable
+from rowlore.sources.files import Folder, materialized
+from rowlore.sources.inputs import Data, read_exports, read_table
 from rowlore.sources.output import OutputTable
-from rowlore.sources.tables import literal_rows, read_exports, read_table
 
 SNAPSHOT_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -40,119 +39,136 @@ SHOP_RULES = {
 _TWO_YEARS_IN_SECONDS = 730 * 24 * 60 * 60
 
 
-def _tables(spark: SparkSession, data_dir: str, *tables: shop.ShopTable) -> list[DataFrame]:
-    return [shop_rows(spark, data_dir, table) for table in tables]
+def _tables(spark: SparkSession, data: Data, *tables: ShopTable) -> list[DataFrame]:
+    return [shop_rows(spark, data, table) for table in tables]
 
 
-def article_products(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def article_products(spark: SparkSession, data: Data) -> DataFrame:
     """Attach its product's name, label, category and gender to every article that has a product."""
-    return assortment.with_products(*_tables(spark, data_dir, shop.ARTICLES, shop.PRODUCTS))
+    return assortment.with_products(*_tables(spark, data, shop.ARTICLES, shop.PRODUCTS))
 
 
-def eligible_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def eligible_articles(spark: SparkSession, data: Data) -> DataFrame:
     """For every customer, how many articles their gender is offered and what those cost at least and at most."""
-    customers, articles, products = _tables(spark, data_dir, shop.CUSTOMER, shop.ARTICLES, shop.PRODUCTS)
+    customers, articles, products = _tables(spark, data, shop.CUSTOMER, shop.ARTICLES, shop.PRODUCTS)
     return assortment.range_per_customer(customers, assortment.articles_by_gender(articles, products))
 
 
-def product_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def product_sizes(spark: SparkSession, data: Data) -> DataFrame:
     """List the sizes in which each product can be offered: those of exactly its gender."""
-    products, sizes = _tables(spark, data_dir, shop.PRODUCTS, shop.SIZES)
+    products, sizes = _tables(spark, data, shop.PRODUCTS, shop.SIZES)
     offered = assortment.with_sizes(products.selectExpr("id AS product_id", "gender"), sizes)
     return offered.select("product_id", "size_id", "gender", "size_name")
 
 
-def paid_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every order position as one piece of its article: at the reduced price, else the original."""
-    priced = assortment.with_paid_prices(*_tables(spark, data_dir, shop.ORDER_POSITIONS, shop.ARTICLES))
-    return priced.selectExpr("id AS position_id", "orderid", "articleid", "1 AS amount", "paid_price")
+@job
+def product_text(spark: SparkSession, data: Data) -> DataFrame:
+    """Compose each product's display name and standard description."""
+    return assortment.product_texts(shop_rows(spark, data, shop.PRODUCTS))
 
 
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each order from its articles' paid prices. The flat shipping cost isn't part of the total."""
-    return assortment.order_totals(*_tables(spark, data_dir, shop.ORDER, shop.ORDER_POSITIONS, shop.ARTICLES))
+@job
+def size_ranges(spark: SparkSession, data: Data) -> DataFrame:
+    """Read the US, UK and EU size ranges from text such as ``[3,6)`` into integer bounds."""
+    return assortment.parsed_size_ranges(shop_rows(spark, data, shop.SIZES))
 
 
-def discount_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each article's reduced and paid price from its original price and discount percentage."""
-    return assortment.discounted(shop_rows(spark, data_dir, shop.ARTICLES))
+@job
+def enum_expand(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the products in every combination of category and gender, to show the gaps in the range."""
+    return assortment.products_per_combination(shop_rows(spark, data, shop.PRODUCTS))
 
 
-def price_terms(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw price terms once per product, shared by its articles, and a code per article."""
-    return assortment.drawn_price_terms(shop_rows(spark, data_dir, shop.ARTICLES), seed)
+@job
+def variant_expand(spark: SparkSession, data: Data, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write every product's variants: one to six drawn colours times all sizes of its gender."""
+    variants = assortment.variants(*_tables(spark, data, shop.PRODUCTS, shop.COLORS, shop.SIZES), Draws(seed))
+    return OutputTable(Folder.for_job(spark, out) / "variants").replace(variants).read()
 
 
-def product_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compose each product's display name and standard description."""
-    return assortment.product_texts(shop_rows(spark, data_dir, shop.PRODUCTS))
+@job
+def paid_price(spark: SparkSession, data: Data) -> DataFrame:
+    """Price every order position as one piece of its article: at the reduced price, else the original."""
+    priced = pricing.with_paid_prices(*_tables(spark, data, shop.ORDER_POSITIONS, shop.ARTICLES))
+    return priced.selectExpr("id AS position_id", "orderid", "articleid", "1 AS amount", "paid_price")
 
 
-def size_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the US, UK and EU size ranges from text such as ``[3,6)`` into integer bounds."""
-    return assortment.parsed_size_ranges(shop_rows(spark, data_dir, shop.SIZES))
+@job
+def order_totals(spark: SparkSession, data: Data) -> DataFrame:
+    """Total each order from its articles' paid prices. The flat shipping cost isn't part of the total."""
+    return pricing.order_totals(*_tables(spark, data, shop.ORDER, shop.ORDER_POSITIONS, shop.ARTICLES))
 
 
-def enum_expand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the products in every combination of category and gender, to show the gaps in the range."""
-    return assortment.products_per_combination(shop_rows(spark, data_dir, shop.PRODUCTS))
+@job
+def discount_price(spark: SparkSession, data: Data) -> DataFrame:
+    """Derive each article's reduced and paid price from its original price and discount percentage."""
+    return pricing.discounted(shop_rows(spark, data, shop.ARTICLES))
 
 
-def variant_expand(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Write every product's variants: one to six drawn colours times all sizes of its gender."""
-    variants = assortment.variants(*_tables(spark, data_dir, shop.PRODUCTS, shop.COLORS, shop.SIZES), seed)
-    return OutputTable(Folder.for_job(spark, out) / "variants").replace(variants).read()
+@job
+def price_terms(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw price terms once per product, shared by its articles, and a code per article."""
+    return pricing.drawn_price_terms(shop_rows(spark, data, shop.ARTICLES), Draws(seed))
 
 
-def stock_levels(spark: SparkSession, data_dir: str, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+@job
+def stock_levels(spark: SparkSession, data: Data, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write a stock table with one keyed row per article and a drawn opening count from 0 to 9."""
-    articles = shop_rows(spark, data_dir, shop.ARTICLES).selectExpr("id AS articleid")
-    stock = number_rows(articles, [], ["articleid"], "stock_id").selectExpr(
-        "*", f"int({draws.scaled('10', seed, 'stock', 'articleid')}) AS stock_count"
+    entries = shop_rows(spark, data, shop.ARTICLES).select(
+        F.lit(shop.STOCK.source).alias("source_table"), F.col("id").alias("articleid")
+    )
+    stock = keys.after_marks(entries, {shop.STOCK.source: 0}, ["articleid"], "stock_id").select(
+        "articleid", "stock_id", Draws(seed).scaled(10, "stock", "articleid").cast("int").alias("stock_count")
     )
     return OutputTable(Folder.for_job(spark, out) / "stock").replace(stock).read()
 
 
+@job
 def order_timestamps(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, seed: int = DEFAULT_SEED
+    spark: SparkSession, data: Data, as_of: datetime = SNAPSHOT_TIME, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Date orders against ``as_of``: fill in missing timestamps, and draw one from the two years before."""
-    age = draws.scaled(str(_TWO_YEARS_IN_SECONDS), seed, "ordertime", "id")
-    return (
-        shop_rows(spark, data_dir, shop.ORDER)
-        .withColumn("as_of", F.lit(as_of))
-        .selectExpr(
-            "id AS order_id",
-            "coalesce(ordertimestamp, as_of) AS filled_ts",
-            f"timestamp_micros(unix_micros(as_of) - {age} * 1000000) AS drawn_ts",
-        )
+    age_in_seconds = Draws(seed).scaled(_TWO_YEARS_IN_SECONDS, "ordertime", "id")
+    return shop_rows(spark, data, shop.ORDER).select(
+        F.col("id").alias("order_id"),
+        F.coalesce("ordertimestamp", F.lit(as_of)).alias("filled_ts"),
+        F.timestamp_micros(F.unix_micros(F.lit(as_of)) - age_in_seconds * 1_000_000).alias("drawn_ts"),
     )
 
 
-def sample_one(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+@job
+def sample_one(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pick a uniformly random customer, with their current address, for every order."""
-    orders, customers = _tables(spark, data_dir, shop.ORDER, shop.CUSTOMER)
-    candidates = customers.selectExpr("id AS customer_id", "currentaddressid AS shippingaddressid")
-    return sampling.pick_one(orders.selectExpr("id AS order_id"), "order_id", candidates, "customer_id", seed, "customer")
+    orders = shop_rows(spark, data, shop.ORDER).selectExpr("id AS order_id")
+    customers = shop_rows(spark, data, shop.CUSTOMER).selectExpr(
+        "id AS customer_id", "currentaddressid AS shippingaddressid"
+    )
+    return sampling.pick_one(orders, "order_id", customers, "customer_id", Draws(seed), "customer")
 
 
-def sample_many(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+@job
+def sample_many(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a basket of one to five different articles of their own gender for every customer."""
-    customers, articles, products = _tables(spark, data_dir, shop.CUSTOMER, shop.ARTICLES, shop.PRODUCTS)
+    customers, articles, products = _tables(spark, data, shop.CUSTOMER, shop.ARTICLES, shop.PRODUCTS)
+    draws = Draws(seed)
     picks = sampling.pick_distinct(
         choosers=customers.selectExpr("id AS customer_id", "gender"),
         chooser_id="customer_id",
-        wanted=f"1 + {draws.scaled('5', seed, 'basket', 'customer_id')}",
+        wanted=1 + draws.scaled(5, "basket", "customer_id"),
         candidates=assortment.articles_by_gender(articles, products),
         candidate_id="article_id",
         pool="gender",
-        seed=seed,
+        draws=draws,
     )
     return picks.selectExpr("customer_id", "pick_no", "article_id", "1 AS amount", "price")
 
 
+@job
 def constraint_check(
-    spark: SparkSession, data_dir: str, out: str | None = None, rules: Mapping[str, Rules] = SHOP_RULES
+    spark: SparkSession, data: Data, out: str | None = None, rules: Mapping[str, Rules] = SHOP_RULES
 ) -> DataFrame:
     """Check tables against key, not-null, unique, length and enum rules, and list every violation.
 
@@ -161,61 +177,63 @@ def constraint_check(
     folder = Folder.for_job(spark, out)
 
     def sort_out(name: str) -> DataFrame:
-        quarantine = OutputTable(folder / "quarantine" / name)
-        with cached(constraints.check(read_table(spark, data_dir, name), rules[name])) as checked:
-            quarantine.replace(checked.where("size(violations) > 0"))
-            OutputTable(folder / "clean" / name).replace(checked.where("size(violations) = 0").drop("violations"))
-        return quarantine.read().selectExpr(
-            f"{literal(name)} AS table_name", f"{rules[name].key} AS row_id", "inline(violations)"
-        )
+        checked = constraints.check(read_table(spark, data, name), rules[name])
+        OutputTable(folder / "clean" / name).replace(checked.where("size(violations) = 0").drop("violations"))
+        violating = OutputTable(folder / "violating" / name).replace(checked.where("size(violations) > 0")).read()
+        row_id = F.col(rules[name].key).alias("row_id")
+        return violating.select(F.lit(name).alias("table_name"), row_id, F.inline("violations"))
 
-    return reduce(DataFrame.union, side_by_side(spark, *(partial(sort_out, name) for name in rules)))
+    return reduce(DataFrame.union, concurrently(spark, *(partial(sort_out, name) for name in rules)))
 
 
-def sequence_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def sequence_keys(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Give the log's inserted rows consecutive keys after each table's highest key, in log order.
 
     Keys once given are kept. Each table's new highest key is written, and a later run goes on from it.
     """
-    folder = Folder.for_job(spark, out)
+    folder = Folder.for_job(spark, out) / "sequences"
     keyed, marks = OutputTable(folder / "keys"), OutputTable(folder / "marks")
-    log = changes.of_tables(read_table(spark, data_dir, "change_log"), shop.EXPORTED)
-    new_rows = log.where("op = 'c' AND after_row IS NOT NULL")
-    new_rows = new_rows.selectExpr("lsn", "source_table", "after_row.id AS source_id").distinct()
-
-    def highest(*key_sets: DataFrame) -> DataFrame:
-        return reduce(DataFrame.union, key_sets).groupBy("source_table").agg(F.expr("max(mark) AS mark"))
-
-    in_use = [
-        rows.selectExpr(f"{literal(table.source)} AS source_table", "coalesce(max(id), 0) AS mark")
-        for table, rows in read_exports(spark, data_dir).items()
-    ]
-    if keyed.version:
-        new_rows = new_rows.join(keyed.read(), "lsn", "left_anti")
-        in_use.append(keyed.read().select("source_table", "new_id"))
-    if marks.version:
-        in_use.append(marks.read())
-    start = highest(*in_use).collect()
-    keyed.append(keys.after_marks(new_rows, dict(start), ["lsn"], "new_id"))
-    start_marks = literal_rows(spark, start, "source_table string, mark bigint")
-    marks.replace(highest(start_marks, keyed.read().select("source_table", "new_id")))
+    log = changes.of_tables(read_table(spark, data, "change_log"), shop.EXPORTED)
+    inserts = log.where("op = 'c' AND after_row IS NOT NULL")
+    inserts = inserts.selectExpr("lsn", "source_table", "after_row.id AS source_id").distinct()
+    if keyed.exists:
+        inserts = inserts.join(keyed.read(), "lsn", "left_anti")
+
+    def highest_keys() -> DataFrame:
+        in_use = [
+            rows.select(F.lit(table.source).alias("source_table"), F.col("id").alias("mark"))
+            for table, rows in read_exports(spark, data).items()
+        ]
+        if keyed.exists:
+            in_use.append(keyed.read().select("source_table", "new_id"))
+        if marks.exists:
+            in_use.append(marks.read())
+        return reduce(DataFrame.union, in_use).groupBy("source_table").agg(F.max("mark").alias("mark"))
+
+    start = {table.source: 0 for table in shop.EXPORTED} | dict(highest_keys().collect())
+    keyed.append(keys.after_marks(materialized(inserts), start, ["lsn"], "new_id"))
+    marks.replace(highest_keys())
     return keyed.read().select("lsn", "source_table", "source_id", "new_id")
 
 
-def parent_child_keys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def parent_child_keys(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Insert the log's new orders and their positions, giving each position its order's new key.
 
     Orders are committed first, so no stop leaves a position without its order. A rerun inserts
     only what is new.
     """
-    folder, log = Folder.for_job(spark, out), read_table(spark, data_dir, "change_log")
-    old_orders, old_positions = _tables(spark, data_dir, shop.ORDER, shop.ORDER_POSITIONS)
-    orders = keys.insert_with_keys(OutputTable(folder / "orders"), keys.first_inserts(log, shop.ORDER), old_orders)
+    folder, log = Folder.for_job(spark, out) / "inserted", read_table(spark, data, "change_log")
+
+    def insert(table: ShopTable, rows: DataFrame) -> DataFrame:
+        return keys.insert_with_keys(OutputTable(folder / table.name), rows, table, shop_rows(spark, data, table))
 
+    orders = insert(shop.ORDER, keys.first_inserts(log, shop.ORDER))
     parents = orders.selectExpr("source_id AS source_order_id", "id AS orderid")
     children = keys.first_inserts(log, shop.ORDER_POSITIONS).withColumnRenamed("orderid", "source_order_id")
-    children = salted_join(children, parents, ["source_order_id"], spread_by=["source_id"])
-    return keys.insert_with_keys(OutputTable(folder / "positions"), children, old_positions).selectExpr(
+    positions = insert(shop.ORDER_POSITIONS, salted_join(children, parents, ["source_order_id"], spread_by=["lsn"]))
+    return positions.selectExpr(
         "id AS position_id",
         "orderid AS order_id",
         "source_id AS source_position_id",

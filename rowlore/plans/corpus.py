@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowlore import shop
 from rowlore.functions import vectors
@@ -12,128 +13,154 @@ from rowlore.models.base import Embedder
 from rowlore.models.configured import configured_embedder
 from rowlore.models.offline import hashing_embedder
 from rowlore.operators import changes, documents, links
-from rowlore.operators.collections import Collection, VectorStore
+from rowlore.operators.collection import Collection
 from rowlore.operators.documents import DOCUMENT_COLUMNS
+from rowlore.operators.embedding import dealt_out
+from rowlore.operators.vector_store import VectorStore
+from rowlore.plans.registry import job
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
+from rowlore.sources.inputs import Data, read_exports, read_table, stream_files
 from rowlore.sources.output import OutputTable, Step
-from rowlore.sources.tables import read_export, read_exports, read_table, stream_files
 from rowlore.streaming.runner import consume
 
 
-def shop_rows(spark: SparkSession, data_dir: str, table: ShopTable) -> DataFrame:
+def shop_rows(spark: SparkSession, data: Data, table: ShopTable) -> DataFrame:
     """A table at the snapshot, from its export or else from the log."""
     if table.exported:
-        return read_export(spark, data_dir, table)
-    return changes.logged_table(read_table(spark, data_dir, "change_log"), table)
+        return read_table(spark, data, table.export_name)
+    return changes.logged_table(read_table(spark, data, "change_log"), table)
 
 
-def shop_documents(spark: SparkSession, data_dir: str, columns: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
+def shop_documents(spark: SparkSession, data: Data, columns: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
     """The documents of all ten tables at the snapshot."""
-    return documents.corpus(read_exports(spark, data_dir), read_table(spark, data_dir, "change_log"), columns)
+    return documents.corpus(read_exports(spark, data), read_table(spark, data, "change_log"), columns)
+
+
+def as_records(corpus: DataFrame) -> DataFrame:
+    """Documents, ready to be embedded into a collection."""
+    return dealt_out(corpus).withColumnRenamed("doc_id", "record_id")
+
+
+def store_in(folder: Folder) -> VectorStore:
+    """The collections of an output folder. All jobs that are given that folder share them."""
+    return VectorStore(folder / "store")
 
 
 def text_collection(folder: Folder, embedder: Embedder, name: str | None = None) -> Collection:
-    """A job's collection for this model, created if it is absent."""
-    (collection,) = VectorStore(folder / "store").for_texts({name or f"webshop_{embedder.dim}": embedder})
+    """An output folder's collection for this model, created if it is absent."""
+    (collection,) = store_in(folder).for_texts({name or f"webshop_{embedder.dim}": embedder})
     return collection
 
 
 def stored_corpus(
-    folder: Folder,
-    data_dir: str,
-    embedder: Embedder,
-    name: str | None = None,
-    columns: Sequence[str] = DOCUMENT_COLUMNS,
+    folder: Folder, data: Data, embedder: Embedder, name: str | None = None, columns: Sequence[str] = DOCUMENT_COLUMNS
 ) -> Collection:
     """A collection that holds the corpus. One that has been filled before is used as it is."""
     collection = text_collection(folder, embedder, name)
-    if not collection.table.writes:
-        collection.load(shop_documents(folder.spark, data_dir, columns).withColumnRenamed("doc_id", "record_id"))
+    if not collection.table.exists:
+        collection.load(as_records(shop_documents(folder.spark, data, columns)))
     return collection
 
 
-def _rendered(spark: SparkSession, data_dir: str, table: ShopTable) -> DataFrame:
-    return documents.render(shop_rows(spark, data_dir, table), table)
+def _rendered(spark: SparkSession, data: Data, table: ShopTable) -> DataFrame:
+    return documents.render(shop_rows(spark, data, table), table)
 
 
-def render_address(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_address(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per address: whose it is, its street and its city."""
-    return _rendered(spark, data_dir, shop.ADDRESS)
+    return _rendered(spark, data, shop.ADDRESS)
 
 
-def render_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_articles(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per article: its product, colour, size, description and prices."""
-    return _rendered(spark, data_dir, shop.ARTICLES)
+    return _rendered(spark, data, shop.ARTICLES)
 
 
-def render_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_colors(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per colour: its name and RGB code."""
-    return _rendered(spark, data_dir, shop.COLORS)
+    return _rendered(spark, data, shop.COLORS)
 
 
-def render_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_customer(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per customer: name, birthday, gender, email and current address."""
-    return _rendered(spark, data_dir, shop.CUSTOMER)
+    return _rendered(spark, data, shop.CUSTOMER)
 
 
-def render_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_labels(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per label: its name and slug."""
-    return _rendered(spark, data_dir, shop.LABELS)
+    return _rendered(spark, data, shop.LABELS)
 
 
-def render_order(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_order(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per order: its customer, shipping address and amounts."""
-    return _rendered(spark, data_dir, shop.ORDER)
+    return _rendered(spark, data, shop.ORDER)
 
 
-def render_order_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_order_positions(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per order position: its order, article, quantity and price."""
-    return _rendered(spark, data_dir, shop.ORDER_POSITIONS)
+    return _rendered(spark, data, shop.ORDER_POSITIONS)
 
 
-def render_products(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_products(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per product: its name, label, category and gender."""
-    return _rendered(spark, data_dir, shop.PRODUCTS)
+    return _rendered(spark, data, shop.PRODUCTS)
 
 
-def render_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_sizes(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per size: its gender, category and US, UK and EU ranges."""
-    return _rendered(spark, data_dir, shop.SIZES)
+    return _rendered(spark, data, shop.SIZES)
 
 
-def render_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def render_stock(spark: SparkSession, data: Data) -> DataFrame:
     """One sentence per stock entry: its article and count."""
-    return _rendered(spark, data_dir, shop.STOCK)
+    return _rendered(spark, data, shop.STOCK)
 
 
-def corpus_union(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def corpus_union(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Write all ten tables as one corpus, separated by entity, each document with its JSON payload."""
-    corpus = shop_documents(spark, data_dir).selectExpr("*", f"{payload_json()} AS payload")
+    corpus = shop_documents(spark, data).withColumn("payload", payload_json())
     return OutputTable(Folder.for_job(spark, out) / "corpus", ["entity"]).replace(corpus).read()
 
 
-def document_id(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def document_id(spark: SparkSession, data: Data) -> DataFrame:
     """Map every document id to its source table and row, so that a hit can be traced to the database."""
-    return shop_documents(spark, data_dir, ["doc_id", "source_table", "row_id"])
+    return shop_documents(spark, data, ["doc_id", "source_table", "row_id"])
 
 
-def document_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's payload and its size in bytes, to check against an outside store's limit."""
-    payloads = shop_documents(spark, data_dir).selectExpr("doc_id", f"{payload_json()} AS payload")
-    return payloads.selectExpr("*", "octet_length(payload) AS payload_bytes")
+@job
+def document_payload(spark: SparkSession, data: Data) -> DataFrame:
+    """Give each document's payload and its size in bytes, to check against an outside store's limit."""
+    payloads = shop_documents(spark, data).select("doc_id", payload_json().alias("payload"))
+    return payloads.withColumn("payload_bytes", F.octet_length("payload"))
 
 
-def document_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _resolved_links(spark: SparkSession, data: Data) -> DataFrame:
+    return links.resolve(shop_documents(spark, data, ["doc_id", "entity", "links"]))
+
+
+@job
+def document_refs(spark: SparkSession, data: Data) -> DataFrame:
     """List the foreign keys as links between documents, and flag those that lead nowhere."""
-    resolved = links.resolve(shop_documents(spark, data_dir, ["doc_id", "links"]))
-    return resolved.select("doc_id", "ref_column", "linked_doc_id", "resolved")
+    return _resolved_links(spark, data).select("doc_id", "ref_column", "linked_doc_id", "resolved")
 
 
-def reference_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def reference_closure(spark: SparkSession, data: Data) -> DataFrame:
     """Find all documents that each one reaches through foreign keys, and in how few hops."""
-    resolved = links.resolve(shop_documents(spark, data_dir, ["doc_id", "entity", "links"]))
-    return links.closure(resolved.where("resolved"))
+    return links.closure(_resolved_links(spark, data).where("resolved"))
 
 
 def _document_vectors(collection: Collection) -> DataFrame:
@@ -146,25 +173,25 @@ def _of_size(dim: int, embedder: Embedder | None) -> Embedder:
     return embedder or hashing_embedder(dim)
 
 
-def embed_384(
-    spark: SparkSession, data_dir: str, out: str | None = None, embedder: Embedder | None = None
-) -> DataFrame:
+@job
+def embed_384(spark: SparkSession, data: Data, out: str | None = None, embedder: Embedder | None = None) -> DataFrame:
     """Embed the corpus in 384 dimensions and store it with the model's name."""
-    return _document_vectors(stored_corpus(Folder.for_job(spark, out), data_dir, _of_size(384, embedder)))
+    return _document_vectors(stored_corpus(Folder.for_job(spark, out), data, _of_size(384, embedder)))
 
 
-def embed_768(
-    spark: SparkSession, data_dir: str, out: str | None = None, embedder: Embedder | None = None
-) -> DataFrame:
+@job
+def embed_768(spark: SparkSession, data: Data, out: str | None = None, embedder: Embedder | None = None) -> DataFrame:
     """Embed the corpus in 768 dimensions and store it with the model's name."""
-    return _document_vectors(stored_corpus(Folder.for_job(spark, out), data_dir, _of_size(768, embedder)))
+    return _document_vectors(stored_corpus(Folder.for_job(spark, out), data, _of_size(768, embedder)))
 
 
+@job
 def embed_with_model(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     embedder: Embedder | None = None,
+    collection: str | None = None,
     batch_bytes: int = 2**30,
 ) -> DataFrame:
     """Embed the corpus with a slow, pretrained model, in batches that are kept if the run stops.
@@ -173,16 +200,17 @@ def embed_with_model(
     a time. The model is ``embedder``, else the one named in the session, else the offline one.
     """
     folder = Folder.for_job(spark, out)
-    collection = text_collection(folder, embedder or configured_embedder(spark))
-    records = shop_documents(spark, data_dir).withColumnRenamed("doc_id", "record_id")
-    corpus = OutputTable(folder / "corpus").replace(records, Step("corpus"))
-    files = stream_files(spark, corpus.paths(corpus.writes), records.schema, maxBytesPerTrigger=str(batch_bytes))
-    consume(files, folder / "checkpoint", collection.put)
-    return _document_vectors(collection)
+    target = text_collection(folder, embedder or configured_embedder(spark), collection)
+    state, corpus = target.table.folder / "_feeds" / "corpus", shop_documents(spark, data)
+    written = OutputTable(state / "documents").replace(corpus, Step("corpus"))
+    files = stream_files(spark, written.paths(written.writes), corpus.schema, maxBytesPerTrigger=str(batch_bytes))
+    consume(files, state / "checkpoint", lambda batch, step: target.put(as_records(batch), step))
+    return _document_vectors(target)
 
 
+@job
 def embed_questions(
-    spark: SparkSession, data_dir: str, out: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession, data: Data, out: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
     """Embed the questions with the model of each collection that they will search.
 
@@ -190,10 +218,7 @@ def embed_questions(
     the one that an existing collection was filled with is refused.
     """
     embedders = [embedder] if embedder else [hashing_embedder(384), hashing_embedder(768)]
-    store = VectorStore(Folder.for_job(spark, out) / "store")
-    questions = read_table(spark, data_dir, "shop_questions").select("question_id", "question")
-    embedded = [
-        collection.embed_questions(questions).selectExpr("*", f"{collection.settings.dim} AS dim")
-        for collection in store.for_texts({f"webshop_{model.dim}": model for model in embedders})
-    ]
+    collections = store_in(Folder.for_job(spark, out)).for_texts({f"webshop_{model.dim}": model for model in embedders})
+    questions = read_table(spark, data, "shop_questions").select("question_id", "question")
+    embedded = [target.embed_questions(questions).withColumn("dim", F.lit(target.settings.dim)) for target in collections]
     return vectors.unpack(reduce(DataFrame.union, embedded)).select("question_id", "dim", "embedding", "norm")

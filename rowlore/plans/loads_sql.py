@@ -74,3 +74,12 @@ SELECT doc_id, coalesce(given.entity, kept.entity) AS entity,
 FROM ({DOCUMENTS}) AS given FULL JOIN ({_last_versions(ACCEPTED_MESSAGES)}) AS kept USING (doc_id)
 WHERE given.sentence IS DISTINCT FROM kept.sentence
 """
+
+CORRECTIONS = with_norms(
+    f"""
+    SELECT doc_id, CASE status WHEN 'missing' THEN 'insert' WHEN 'orphan' THEN 'delete' ELSE 'update' END
+        AS change_type, source_sentence AS sentence
+    FROM ({DRIFTED_RECORDS})
+    """,
+    768,
+)

@@ -3,24 +3,28 @@
 import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowlore.functions.text import literals, payload_json
+from rowlore.functions.text import payload_json
 from rowlore.models.base import Embedder
 from rowlore.models.offline import hashing_embedder
-from rowlore.operators import calls, timings
+from rowlore.operators import calls
 from rowlore.operators.calls import RECORD_KEY, SHOP_COLLECTIONS
-from rowlore.operators.embedding import embed
+from rowlore.operators.collection import PAYLOAD
+from rowlore.operators.embedding import dealt_out, embed
 from rowlore.operators.index import VectorIndex
 from rowlore.operators.nearest import nearest
 from rowlore.plans.corpus import shop_documents, stored_corpus
+from rowlore.plans.registry import job
 from rowlore.plans.store import replayed_records
-from rowlore.session import cached, side_by_side
-from rowlore.sources.files import Folder
+from rowlore.session import concurrently
+from rowlore.sources.files import Folder, materialized, scratch_scope
+from rowlore.sources.inputs import Data, read_table, stream_table
+from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable
-from rowlore.sources.tables import literal_rows, read_table, stream_table
 from rowlore.sources.timing_files import TimingLogs
 from rowlore.streaming import loaders
 from rowlore.streaming.runner import consume
@@ -37,73 +41,79 @@ TRIAL_DEPTHS = (1, 10, 100, 1000, 5000, 10000, 20000, 30000, 35000, 40000, 45000
 LEARNING_CUTOFF = datetime(2025, 3, 16, tzinfo=UTC)
 
 
+def one_question(spark: SparkSession, question: str) -> DataFrame:
+    return literal_rows(spark, [(0, question)], "question_id bigint, question string")
+
+
 def search_documents(questions: DataFrame, documents: DataFrame, k: int, embedder: Embedder) -> DataFrame:
-    """The ``k`` documents nearest to each question's text. Vectors are scored as they are made."""
-    asked = embed(questions.select("question_id", "question"), embedder, "question", "question_id")
-    return nearest(asked, embed(documents, embedder), k, record_key="doc_id")
+    """The ``k`` documents nearest to each question's text. Vectors are scored as they are made, never stored."""
+    asked = embed(questions.select("question_id", "question"), embedder, "question")
+    return nearest(asked, embed(dealt_out(documents), embedder), k, record_key="doc_id")
 
 
-def usable(queries: DataFrame, report: Folder | None = None, metric: str = "cosine", k: str = "1") -> DataFrame:
+def usable(queries: DataFrame, report: Folder | None = None, metric: str = "cosine") -> DataFrame:
     """The queries whose vectors fit a shop collection. The others go to ``report`` with their reason."""
-    checked = calls.check_queries(queries, SHOP_COLLECTIONS, metric, k)
+    checked = calls.check_queries(queries, SHOP_COLLECTIONS, metric)
     if report:
-        OutputTable(report).replace(checked.where("reason IS NOT NULL").drop("embedding").distinct())
-    return checked.where("reason IS NULL").drop("reason")
+        OutputTable(report).replace(checked.where(F.isnotnull("reason")).drop("embedding").distinct())
+    return checked.where(F.isnull("reason")).drop("reason")
 
 
-def _usable_questions(spark: SparkSession, data_dir: str, folder: Folder | None, metric: str = "cosine") -> DataFrame:
-    questions = read_table(spark, data_dir, "shop_questions").drop("question")
-    return usable(questions, folder and folder / "unusable_questions", metric)
+def replayed_hits(spark: SparkSession, data: Data, k: int) -> DataFrame:
+    """The ``k`` records nearest to each question's own vector, with their payloads."""
+    questions = usable(read_table(spark, data, "shop_questions"))
+    return nearest(questions, replayed_records(spark, data, *PAYLOAD, "embedding"), k, within=["collection_name"])
 
 
-def text_search(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, embedder: Embedder | None = None) -> DataFrame:
+@job
+def text_search(spark: SparkSession, data: Data, k: int = DEFAULT_K, embedder: Embedder | None = None) -> DataFrame:
     """Find the ``k`` sentences nearest to each question's text, exactly, across all ten tables."""
-    questions = read_table(spark, data_dir, "shop_questions")
-    return search_documents(questions, shop_documents(spark, data_dir), k, embedder or hashing_embedder(768))
+    questions = read_table(spark, data, "shop_questions")
+    return search_documents(questions, shop_documents(spark, data), k, embedder or hashing_embedder(768))
 
 
-def knn_join(spark: SparkSession, data_dir: str, out: str | None = None, k: int = DEFAULT_K) -> DataFrame:
-    """Find the ``k`` records nearest by cosine to each question's vector, exactly, in its own collection."""
-    questions = _usable_questions(spark, data_dir, Folder.for_job(spark, out))
-    return nearest(questions, replayed_records(spark, data_dir, "embedding"), k, within=["collection_name"])
+@job
+def knn_join(spark: SparkSession, data: Data, out: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Find the ``k`` records nearest by cosine to each question's vector, exactly, in its own collection.
 
+    Questions whose vector can't be searched with are listed in a table, with the reason.
+    """
+    questions = usable(read_table(spark, data, "shop_questions"), Folder.for_job(spark, out) / "unusable_questions")
+    return nearest(questions, replayed_records(spark, data, "embedding"), k, within=["collection_name"])
 
-def knn_l2(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+
+@job
+def knn_l2(spark: SparkSession, data: Data, k: int = DEFAULT_K) -> DataFrame:
     """Find the ``k`` records nearest by squared Euclidean distance to each question's vector, exactly."""
-    questions = _usable_questions(spark, data_dir, None, "l2")
-    records = replayed_records(spark, data_dir, "embedding")
-    return nearest(questions, records, k, metric="l2", within=["collection_name"]).withColumnRenamed("score", "distance")
+    questions = usable(read_table(spark, data, "shop_questions"), metric="l2")
+    hits = nearest(questions, replayed_records(spark, data, "embedding"), k, metric="l2", within=["collection_name"])
+    return hits.withColumnRenamed("score", "distance")
 
 
-def knn_cosine(spark: SparkSession, data_dir: str, k: int = WIDE_K, question_id: int | None = None) -> DataFrame:
+@job
+def knn_cosine(spark: SparkSession, data: Data, k: int = WIDE_K, question_id: int | None = None) -> DataFrame:
     """Find the ``k`` records nearest to one question's vector, with their payloads.
 
     The question is ``question_id``, or else the first one with a usable vector.
     """
-    questions = _usable_questions(spark, data_dir, None)
+    questions = usable(read_table(spark, data, "shop_questions"))
     if question_id is not None:
         questions = questions.where(F.col("question_id") == question_id)
-    records = replayed_records(spark, data_dir, "entity", "sentence", "embedding")
-    return nearest(questions.orderBy("question_id").limit(1), records, k, within=["collection_name"]).drop("question_id")
-
-
-def stored_hits(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    records = replayed_records(spark, data_dir, "entity", "sentence", "embedding")
-    return nearest(_usable_questions(spark, data_dir, None), records, k, within=["collection_name"])
+    records = replayed_records(spark, data, *PAYLOAD, "embedding")
+    hits = nearest(questions.orderBy("question_id").limit(1), records, k, within=["collection_name"])
+    return hits.drop("question_id")
 
 
-def hit_payloads(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+@job
+def hit_payloads(spark: SparkSession, data: Data, k: int = DEFAULT_K) -> DataFrame:
     """Give just the payload of each question's hits, in rank order: all that a prompt needs of a search."""
-    return stored_hits(spark, data_dir, k).selectExpr("question_id", "hit_rank", f"{payload_json()} AS payload")
-
-
-def _one_question(spark: SparkSession, question: str) -> DataFrame:
-    return literal_rows(spark, [(0, question)], "question_id bigint, question string")
+    return replayed_hits(spark, data, k).select("question_id", "hit_rank", payload_json().alias("payload"))
 
 
+@job
 def knn_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     question: str = TRIAL_QUESTION,
     counts: Sequence[int] = TRIAL_DEPTHS,
@@ -113,65 +123,62 @@ def knn_sweep(
 
     The corpus is ranked once, to the greatest depth. One line per count is appended to a CSV log.
     """
-    folder, counts = Folder.for_job(spark, out), sorted(set(counts))
-    documents = shop_documents(spark, data_dir, ["doc_id", "sentence"])
-    hits = search_documents(_one_question(spark, question), documents, counts[-1], embedder or hashing_embedder(384))
-    deepest = (
-        hits.selectExpr("*", f"explode(filter(array({literals(counts)}), depth -> depth >= hit_rank)) AS neighbors")
-        .groupBy("neighbors")
-        .agg(F.expr("max(struct(hit_rank, doc_id, score)) AS last"))
-    )
-    report = (
-        literal_rows(spark, [(count,) for count in counts], "neighbors int")
-        .join(deepest, "neighbors", "left")
-        .selectExpr(
-            "neighbors", "coalesce(last.hit_rank, 0) AS hits", "last.doc_id AS last_doc_id", "last.score AS lowest_score"
-        )
-    )
-    report = OutputTable(folder / "sweep").replace(report.repartition(1).sortWithinPartitions("neighbors")).read()
-    report.write.mode("append").csv(str(folder / "sweep_log"), header=True)
+    counts, documents = sorted(set(counts)), shop_documents(spark, data, ["doc_id", "sentence"])
+    hits = search_documents(one_question(spark, question), documents, counts[-1], embedder or hashing_embedder(384))
+    last_hits = hits.agg(
+        *(F.max(F.when(F.col("hit_rank") <= count, F.struct("hit_rank", "doc_id", "score"))) for count in counts)
+    ).first()
+    lines = [(count, *(last or (0, None, None))) for count, last in zip(counts, last_hits)]
+    report = literal_rows(spark, lines, "neighbors int, hits int, last_doc_id string, lowest_score double")
+    report.write.mode("append").csv((Folder.for_job(spark, out) / "sweep_log").path, header=True)
     return report
 
 
+@job
 def search_timing(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     question: str = TRIAL_QUESTION,
     counts: Sequence[int] = TRIAL_DEPTHS,
     embedder: Embedder | None = None,
+    collection: str | None = None,
 ) -> DataFrame:
-    """Time one search of the stored corpus per neighbour count, log the seconds, and return the log's means."""
-    folder = Folder.for_job(spark, out)
-    collection = stored_corpus(folder, data_dir, embedder or hashing_embedder(384))
+    """Time one whole search of the stored corpus per neighbour count, and append the seconds to a log.
 
-    def seconds_for(count: int) -> float:
+    ``query_time_mean`` reads that log. Returns how many hits and payload bytes each search fetched.
+    """
+    folder = Folder.for_job(spark, out)
+    corpus = stored_corpus(folder, data, embedder or hashing_embedder(384), collection)
+    fetched, seconds = [], []
+    for count in counts:
         started = time.monotonic()
-        collection.search_text(_one_question(spark, question), count).write.format("noop").mode("append").save()
-        return time.monotonic() - started
-
-    logs = TimingLogs(folder / "timings")
-    logs.record("query", "spark", collection.settings.dim, {count: seconds_for(count) for count in counts})
-    return timings.means(logs.measurements().where("kind = 'query'"))
+        hits = corpus.search_text(one_question(spark, question), count)
+        fetched.append((count, *hits.agg(F.count("*"), F.sum(F.octet_length(payload_json()))).first()))
+        seconds.append((count, time.monotonic() - started))
+    TimingLogs(folder / "timings").record("query", "spark", corpus.settings.dim, seconds)
+    return literal_rows(spark, fetched, "neighbors int, hits int, payload_bytes bigint").fillna(0)
 
 
-def _built_index(folder: Folder, data_dir: str) -> VectorIndex:
+def _learned_index(folder: Folder, data: Data) -> VectorIndex:
     """The index in the folder, which is learned from the request log's records unless it is there."""
     index = VectorIndex(folder / "index")
     if not index.is_learned:
-        index.learn(replayed_records(folder.spark, data_dir, "embedding", "position"))
+        index.learn(replayed_records(folder.spark, data, "embedding", "position"))
     return index
 
 
-def ann_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def ann_index(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Learn and write the search index, and return each record's cell and its cosine to that cell's centre."""
-    index = _built_index(Folder.for_job(spark, out), data_dir)
+    index = _learned_index(Folder.for_job(spark, out), data)
     return index.centres.similarity(index.members("vector")).select(*RECORD_KEY, "cell", "similarity")
 
 
+@job
 def ann_search(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     k: int = DEFAULT_K,
     recall: float = DEFAULT_RECALL,
@@ -182,52 +189,55 @@ def ann_search(
     ``probes`` cells are searched. Without it the width is tuned to reach ``recall``.
     """
     folder = Folder.for_job(spark, out)
-    index, questions = side_by_side(
-        spark, lambda: _built_index(folder, data_dir), lambda: _usable_questions(spark, data_dir, folder)
+    index, questions = concurrently(
+        spark,
+        lambda: _learned_index(folder, data),
+        lambda: usable(read_table(spark, data, "shop_questions"), folder / "unusable_questions"),
     )
     return index.search(questions, k, probes or index.tune(questions, k, recall))
 
 
+@job
 def ann_search_bulk(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    recall: float = DEFAULT_RECALL,
-    probes: int | None = None,
+    spark: SparkSession, data: Data, out: str | None = None, recall: float = DEFAULT_RECALL, probes: int | None = None
 ) -> DataFrame:
     """Serve all logged search requests through the index, each with its own k, and write their hits."""
-    folder = Folder.for_job(spark, out)
-    logged = read_table(spark, data_dir, "store_calls").where("call_type = 'query'")
+    folder, k = Folder.for_job(spark, out), F.col("top_k")
+    logged = read_table(spark, data, "store_calls").where("call_type = 'query'")
     logged = logged.select("call_id", "collection_name", "top_k", "embedding")
-    index, requests = side_by_side(
-        spark, lambda: _built_index(folder, data_dir), lambda: usable(logged, folder / "unusable_requests", k="top_k")
-    )
-    with cached(requests.dropDuplicates(["call_id"])) as requests:
-        widths = probes or index.tune(requests, "top_k", recall, "call_id")
-        return OutputTable(folder / "hits").replace(index.search(requests, "top_k", widths, ["call_id"])).read()
+    with scratch_scope():
+        index, requests = concurrently(
+            spark,
+            lambda: _learned_index(folder, data),
+            lambda: materialized(usable(logged, folder / "unusable_requests").dropDuplicates(["call_id"])),
+        )
+        widths = probes or index.tune(requests, k, recall, "call_id")
+        return OutputTable(folder / "hits").replace(index.search(requests, k, widths, ["call_id"])).read()
 
 
+@job
 def ann_recall(
-    spark: SparkSession, data_dir: str, out: str | None = None, widths: Sequence[int] = (1, 4, 8, 0), k: int = 10
+    spark: SparkSession, data: Data, out: str | None = None, widths: Sequence[int] = (1, 4, 8, 0), k: int = 10
 ) -> DataFrame:
     """Measure recall against the share of records scanned for several search widths; 0 means all cells."""
-    index = _built_index(Folder.for_job(spark, out), data_dir)
-    return index.recall_curve(_usable_questions(spark, data_dir, None), widths, k)
+    index = _learned_index(Folder.for_job(spark, out), data)
+    return index.recall_curve(usable(read_table(spark, data, "shop_questions")), widths, k)
 
 
+@job
 def stream_ann_index(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     learn_before: datetime = LEARNING_CUTOFF,
     every: str | None = None,
 ) -> DataFrame:
     """Keep the index current under a stream of write calls, with centres that are learned only once."""
-    folder = Folder.for_job(spark, out)
-    index = VectorIndex(folder / "index")
+    folder = Folder.for_job(spark, out) / "index"
+    index = VectorIndex(folder)
     if not index.is_learned:
-        early = read_table(spark, data_dir, "store_calls").where(F.col("called_at") < F.lit(learn_before))
+        early = read_table(spark, data, "store_calls").where(F.col("called_at") < learn_before)
         index.learn(calls.replayed(early, SHOP_COLLECTIONS, "embedding"), keep_records=False)
-    writes = calls.valid_writes(stream_table(spark, data_dir, "store_calls"), SHOP_COLLECTIONS)
-    consume(writes.drop("entity", "sentence"), folder / "checkpoint", loaders.indexing(index), every)
+    writes = calls.valid_writes(stream_table(spark, data, "store_calls"), SHOP_COLLECTIONS).drop(*PAYLOAD)
+    consume(writes, folder / "checkpoint", partial(loaders.apply_writes, index), every)
     return index.members("position").selectExpr(*RECORD_KEY, "position AS call_id", "cell")

@@ -72,11 +72,18 @@ FROM (
 """
 
 _TRIAL_QUESTION = "SELECT 0 AS question_id, 'What is the email of customer John Doe?' AS question"
+_TRIAL_DEPTHS = "SELECT unnest([1, 10, 100, 1000, 5000, 10000, 20000, 30000, 35000, 40000, 45000]) AS neighbors"
+_TRIAL_HITS = text_hits(_TRIAL_QUESTION, DOCUMENTS, 384, 45000)
 
 HITS_PER_DEPTH = f"""
-WITH found AS MATERIALIZED ({text_hits(_TRIAL_QUESTION, DOCUMENTS, 384, 45000)}), depths AS (
-    SELECT neighbors, least(neighbors, (SELECT count(*) FROM found))::INTEGER AS hits
-    FROM (SELECT unnest([1, 10, 100, 1000, 5000, 10000, 20000, 30000, 35000, 40000, 45000]) AS neighbors)
+WITH found AS MATERIALIZED ({_TRIAL_HITS}), depths AS (
+    SELECT neighbors, least(neighbors, (SELECT count(*) FROM found))::INTEGER AS hits FROM ({_TRIAL_DEPTHS})
 )
 SELECT neighbors, hits, doc_id AS last_doc_id, score AS lowest_score FROM depths LEFT JOIN found ON hit_rank = hits
 """
+
+FETCHED_PER_DEPTH = f"""
+SELECT neighbors, count(hit_rank)::INTEGER AS hits, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes
+FROM ({_TRIAL_DEPTHS}) LEFT JOIN (SELECT hit_rank, {PAYLOAD} AS payload FROM ({_TRIAL_HITS})) ON hit_rank <= neighbors
+GROUP BY neighbors
+"""

@@ -7,186 +7,201 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlore.functions import vectors
-from rowlore.functions.text import NULL_TEXT, literal
+from rowlore.functions.text import NULL_TEXT
 from rowlore.operators import calls, export
 from rowlore.operators.calls import RECORD_KEY, SHOP_COLLECTIONS
-from rowlore.operators.collections import Collection, Settings, VectorStore
+from rowlore.operators.collection import PAYLOAD, Collection, Settings
 from rowlore.operators.ranking import slices
 from rowlore.operators.versions import ADD, DELETE, UPSERT
-from rowlore.session import cached, side_by_side
+from rowlore.plans.corpus import store_in
+from rowlore.plans.registry import job
+from rowlore.session import concurrently
 from rowlore.sources.files import Folder
+from rowlore.sources.inputs import Data, read_table, stream_table
+from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable
-from rowlore.sources.tables import literal_rows, read_table, stream_table
 from rowlore.streaming import loaders
 from rowlore.streaming.runner import consume
 
 _SHOP_SETTINGS = [Settings(name, dim) for name, dim in SHOP_COLLECTIONS.items()]
 
 
-def replayed_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def replayed_records(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     """The records that the request log leaves in the shop's collections."""
-    return calls.replayed(read_table(spark, data_dir, "store_calls"), SHOP_COLLECTIONS, *columns)
+    return calls.replayed(read_table(spark, data, "store_calls"), SHOP_COLLECTIONS, *columns)
 
 
 def shop_collections(folder: Folder) -> list[Collection]:
-    return VectorStore(folder / "store").open_or_create(*_SHOP_SETTINGS)
+    return store_in(folder).open_or_create(*_SHOP_SETTINGS)
 
 
-def filled_collections(folder: Folder, data_dir: str) -> list[Collection]:
+def filled_collections(folder: Folder, data: Data) -> list[Collection]:
     """The shop's collections as they are stored. Those never written to get what the request log leaves."""
-    collections = shop_collections(folder)
-    if empty := [collection for collection in collections if not collection.table.writes]:
-        with cached(replayed_records(folder.spark, data_dir, "entity", "sentence", "embedding", "position")) as records:
-            _write_each(empty, Collection.load, [records])
-    return collections
+    log = read_table(folder.spark, data, "store_calls")
+
+    def filled(collection: Collection) -> Collection:
+        if not collection.table.exists:
+            dims = {collection.settings.name: collection.settings.dim}
+            collection.load(calls.replayed(log, dims, *PAYLOAD, "embedding", "position").drop("collection_name"))
+        return collection
+
+    return _for_each(shop_collections(folder), filled)
 
 
 def across(collections: Sequence[Collection], read: Callable[[Collection], DataFrame]) -> DataFrame:
     """What ``read`` gives for each collection, together, with its ``collection_name``."""
-    parts = side_by_side(collections[0].spark, *(partial(read, collection) for collection in collections))
-    named = (
-        part.selectExpr(f"{literal(collection.settings.name)} AS collection_name", "*")
-        for collection, part in zip(collections, parts)
-    )
-    return reduce(DataFrame.union, named)
+
+    def named(collection: Collection) -> DataFrame:
+        return read(collection).select(F.lit(collection.settings.name).alias("collection_name"), "*")
+
+    return reduce(DataFrame.union, _for_each(collections, named))
+
+
+def _for_each(collections: Sequence[Collection], action: Callable[[Collection], object]) -> list:
+    return concurrently(collections[0].spark, *(partial(action, collection) for collection in collections))
 
 
-def _write_each(
+def _write_batches(
     collections: Sequence[Collection], write: Callable[[Collection, DataFrame], None], batches: Sequence[DataFrame]
 ) -> None:
-    def write_batches(collection: Collection) -> None:
+    def write_own(collection: Collection) -> None:
         for batch in batches:
             write(collection, calls.addressed_to(batch, collection.settings.name))
 
-    side_by_side(collections[0].spark, *(partial(write_batches, collection) for collection in collections))
+    _for_each(collections, write_own)
 
 
-def _apply_calls(folder: Folder, data_dir: str, collections: Sequence[Collection], op: str, batches: int) -> None:
+def _apply_calls(folder: Folder, data: Data, collections: Sequence[Collection], op: str, batches: int = 1) -> None:
     """Apply the log's calls of one kind, and quarantine the invalid ones."""
-    log = read_table(folder.spark, data_dir, "store_calls")
+    log = read_table(folder.spark, data, "store_calls")
     write = {ADD: Collection.insert, UPSERT: Collection.merge, DELETE: Collection.delete}[op]
     valid = [calls.valid_writes(batch, SHOP_COLLECTIONS, [op]) for batch in slices(log, "call_id", batches)]
-    side_by_side(
+    concurrently(
         folder.spark,
-        lambda: _write_each(collections, write, valid),
-        lambda: OutputTable(folder / "quarantine" / op).replace(calls.refused(log, SHOP_COLLECTIONS, [op])),
+        lambda: _write_batches(collections, write, valid),
+        lambda: OutputTable(folder / f"refused_{op}s").replace(calls.refused(log, SHOP_COLLECTIONS, [op])),
     )
 
 
 def _stored_records(collections: Sequence[Collection]) -> DataFrame:
-    records = across(collections, lambda collection: collection.rows("position", "entity", "sentence", "vector"))
+    records = across(collections, lambda collection: collection.rows("position", *PAYLOAD, "vector"))
     return vectors.unpack(records).withColumnRenamed("position", "call_id")
 
 
-def collection_create(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def collection_create(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Create the shop's two empty cosine collections, and list the write calls that they must refuse."""
     folder = Folder.for_job(spark, out)
-    collections = VectorStore(folder / "store").create(*_SHOP_SETTINGS)
-    dims = {collection.settings.name: collection.settings.dim for collection in collections}
-    refused = calls.refused(read_table(spark, data_dir, "store_calls"), dims)
+    dims = {created.settings.name: created.settings.dim for created in store_in(folder).create(*_SHOP_SETTINGS)}
+    refused = calls.refused(read_table(spark, data, "store_calls"), dims)
     return OutputTable(folder / "refused_calls").replace(refused).read()
 
 
-def collection_open(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def collection_open(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Open the collection of every logged write, creating it on first use, and count the size conflicts."""
-    writes = read_table(spark, data_dir, "store_calls").where("call_type IN ('add', 'upsert') AND size(embedding) > 0")
-    requests = writes.selectExpr(
-        "call_id AS request_id", "collection_name", "size(embedding) AS dim", "'cosine' AS metric"
-    )
-    return VectorStore(Folder.for_job(spark, out) / "store").open_requested(requests)
+    writes = read_table(spark, data, "store_calls").where("call_type IN ('add', 'upsert') AND size(embedding) > 0")
+    requests = writes.selectExpr("call_id AS request_id", "collection_name", "size(embedding) AS dim")
+    return store_in(Folder.for_job(spark, out)).open_requested(requests.withColumn("metric", F.lit("cosine")))
 
 
-def collection_drop(spark: SparkSession, data_dir: str, out: str | None = None, name: str = "shop_768") -> DataFrame:
+@job
+def collection_drop(spark: SparkSession, data: Data, out: str | None = None, name: str = "shop_768") -> DataFrame:
     """Reset one of the shop's collections by dropping and reopening it, and report both before and after."""
-    folder = Folder.for_job(spark, out)
-    store = VectorStore(folder / "store")
 
-    def sizes(collections: Sequence[Collection]) -> list[int]:
-        return [collection.rows("record_id").count() for collection in collections]
+    def size(collection: Collection) -> int:
+        return collection.rows("record_id").count()
 
-    before = sizes(filled_collections(folder, data_dir))
-    store.drop(name)
-    remaining = store.names(among=list(SHOP_COLLECTIONS))
+    folder = Folder.for_job(spark, out)
+    before = _for_each(filled_collections(folder, data), size)
+    store_in(folder).drop(name)
+    remaining = store_in(folder).existing(list(SHOP_COLLECTIONS))
     recreated = [other not in remaining for other in SHOP_COLLECTIONS]
-    report = zip(SHOP_COLLECTIONS, before, recreated, sizes(shop_collections(folder)))
-    return literal_rows(
-        spark, list(report), "collection_name string, records_before bigint, recreated boolean, records_after bigint"
-    )
+    after = _for_each(shop_collections(folder), size)
+    schema = "collection_name string, records_before bigint, recreated boolean, records_after bigint"
+    return literal_rows(spark, zip(SHOP_COLLECTIONS, before, recreated, after), schema)
 
 
-def vector_insert(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 2) -> DataFrame:
+@job
+def vector_insert(spark: SparkSession, data: Data, out: str | None = None, batches: int = 2) -> DataFrame:
     """Add the logged records in bulk. An id that exists keeps its first value."""
     folder = Folder.for_job(spark, out)
     collections = shop_collections(folder)
-    _apply_calls(folder, data_dir, collections, ADD, batches)
+    _apply_calls(folder, data, collections, ADD, batches)
     return _stored_records(collections)
 
 
-def vector_upsert(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 2) -> DataFrame:
+@job
+def vector_upsert(spark: SparkSession, data: Data, out: str | None = None, batches: int = 2) -> DataFrame:
     """Fill the collections from the logged adds, then merge the upserts in. The last write wins."""
     folder = Folder.for_job(spark, out)
     collections = shop_collections(folder)
-    _apply_calls(folder, data_dir, collections, ADD, 1)
-    _apply_calls(folder, data_dir, collections, UPSERT, batches)
+    _apply_calls(folder, data, collections, ADD)
+    _apply_calls(folder, data, collections, UPSERT, batches)
     return _stored_records(collections)
 
 
-def vector_delete(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def vector_delete(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Fill the collections from the logged adds and upserts, then remove every id that a delete names."""
     folder = Folder.for_job(spark, out)
     collections = shop_collections(folder)
-    writes = calls.valid_writes(read_table(spark, data_dir, "store_calls"), SHOP_COLLECTIONS, [ADD, UPSERT])
-    _write_each(collections, partial(Collection.apply, ops=[ADD, UPSERT]), [writes])
-    _apply_calls(folder, data_dir, collections, DELETE, 1)
-    remaining = across(collections, lambda collection: collection.rows("position", "entity", "sentence"))
+    writes = calls.valid_writes(read_table(spark, data, "store_calls"), SHOP_COLLECTIONS, [ADD, UPSERT])
+    _write_batches(collections, partial(Collection.apply, ops=[ADD, UPSERT]), [writes])
+    _apply_calls(folder, data, collections, DELETE)
+    remaining = across(collections, lambda collection: collection.rows("position", *PAYLOAD))
     return remaining.withColumnRenamed("position", "call_id")
 
 
-def collection_replay(
-    spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None
-) -> DataFrame:
+@job
+def collection_replay(spark: SparkSession, data: Data, out: str | None = None, every: str | None = None) -> DataFrame:
     """Rebuild the collections from the stream of mixed calls, in call order however they arrive."""
     folder = Folder.for_job(spark, out)
     collections = shop_collections(folder)
-    writes = stream_table(spark, data_dir, "store_calls").drop("called_at", "top_k")
-    consume(writes, folder / "checkpoint", loaders.replaying(collections, folder / "refused_calls"), every)
+    # If a collection is dropped and made anew, its folder changes, and so the stream starts afresh.
+    state = folder / "replayed_calls" / "+".join(collection.table.folder.name for collection in collections)
+    logged = stream_table(spark, data, "store_calls").drop("called_at", "top_k")
+    replay = partial(loaders.replay_calls, collections, OutputTable(state / "quarantine"))
+    consume(logged, state / "checkpoint", replay, every)
     return _stored_records(collections)
 
 
-def collection_compact(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 2) -> DataFrame:
+@job
+def collection_compact(spark: SparkSession, data: Data, out: str | None = None, batches: int = 2) -> DataFrame:
     """Load the log into overwriting collections batch by batch, then compact them to one version per id.
 
     Delete markers stay, so that an old write that is replayed can't revive its record. Returns the
     kept versions, each with the number of writes that it superseded.
     """
-    collections = shop_collections(Folder.for_job(spark, out))
-    log = read_table(spark, data_dir, "store_calls")
 
     def as_changes(batch: DataFrame) -> DataFrame:
-        return calls.valid_writes(batch, SHOP_COLLECTIONS).selectExpr("*", "op = 'delete' AS deleted")
-
-    def compacted(collection: Collection) -> DataFrame:
-        collection.compact()
-        return collection.latest("sentence")
-
-    _write_each(collections, Collection.merge, [as_changes(batch) for batch in slices(log, "call_id", batches)])
-    superseded = as_changes(log).groupBy(*RECORD_KEY).agg(F.expr("count(DISTINCT position) - 1 AS versions_dropped"))
-    kept = across(collections, compacted).join(superseded, RECORD_KEY)
-    return kept.selectExpr(*RECORD_KEY, "position AS call_id", "op = 'delete' AS deleted", "sentence", "versions_dropped")
+        return calls.valid_writes(batch, SHOP_COLLECTIONS).withColumn("deleted", F.col("op") == DELETE)
+
+    collections, log = shop_collections(Folder.for_job(spark, out)), read_table(spark, data, "store_calls")
+    _write_batches(collections, Collection.merge, [as_changes(batch) for batch in slices(log, "call_id", batches)])
+    _for_each(collections, Collection.compact)
+    superseded = as_changes(log).groupBy(RECORD_KEY).agg((F.countDistinct("position") - 1).alias("versions_dropped"))
+    return (
+        across(collections, lambda collection: collection.latest("sentence"))
+        .join(superseded, RECORD_KEY)
+        .selectExpr(*RECORD_KEY, "position AS call_id", "op = 'delete' AS deleted", "sentence", "versions_dropped")
+    )
 
 
-def vector_export(spark: SparkSession, data_dir: str, out: str | None = None, batch_size: int = 500) -> DataFrame:
+@job
+def vector_export(spark: SparkSession, data: Data, out: str | None = None, batch_size: int = 500) -> DataFrame:
     """Push the records in three request shapes to the offline writer, and return what it received.
 
     To reach a real store, call ``rowlore.operators.export.export`` with a writer of your own.
     """
     target = Folder.for_job(spark, out).fresh("export-")
-    records = replayed_records(spark, data_dir, "entity", "sentence", "embedding")
+    records = replayed_records(spark, data, *PAYLOAD, "embedding")
     export.export(records, export.JsonLinesWriter(target.uri), batch_size=batch_size)
     return export.read_exported(target)
 
 
-def entity_count(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def entity_count(spark: SparkSession, data: Data) -> DataFrame:
     """Count each collection's records per entity: the exact answer to "how many", which hits can't give."""
-    records = replayed_records(spark, data_dir, "entity").fillna(NULL_TEXT, ["entity"])
-    return records.groupBy("collection_name", "entity").agg(F.expr("count(*) AS records"))
+    records = replayed_records(spark, data, "entity").fillna({"entity": NULL_TEXT})
+    return records.groupBy("collection_name", "entity").agg(F.count("*").alias("records"))

@@ -1,6 +1,7 @@
 """Reports on the timing files that load and search trials leave.
 
-Each job reads the table ``timing_lines``, or with ``files`` a folder of the CSV files themselves.
+Each job reads the table ``timing_lines``, or with ``files`` a folder of the CSV files themselves,
+such as the ``timings`` folder that ``backfill_all_collections`` and ``search_timing`` write.
 """
 
 from collections.abc import Sequence
@@ -10,17 +11,18 @@ from pyspark.sql import functions as F
 
 from rowlore.operators import timings
 from rowlore.operators.ranking import slices
-from rowlore.session import side_by_side
+from rowlore.plans.registry import job
+from rowlore.session import concurrently
 from rowlore.sources.files import Folder
+from rowlore.sources.inputs import Data, read_table
 from rowlore.sources.output import OutputTable
-from rowlore.sources.tables import read_table
 from rowlore.sources.timing_files import TimingLogs, read_lines
 
 COMPARED_STORES = ("alder", "birch", "cedar")
 
 
-def _lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    return read_lines(spark, files) if files else read_table(spark, data_dir, "timing_lines")
+def _lines(spark: SparkSession, data: Data, files: str | None) -> DataFrame:
+    return read_lines(spark, files) if files else read_table(spark, data, "timing_lines")
 
 
 def _quarantine(folder: Folder, lines: DataFrame) -> None:
@@ -31,48 +33,53 @@ def _mean_report(folder: Folder, lines: DataFrame, kind: str, quantity: str) ->
     means = timings.means(timings.measurements(lines).where(F.col("kind") == kind))
     means = means.drop("kind").withColumnRenamed("quantity", quantity).orderBy("store", "dim", quantity)
     report = OutputTable(folder / f"{kind}_means", file_format="csv")
-    side_by_side(folder.spark, lambda: report.replace(means), lambda: _quarantine(folder, lines))
+    concurrently(folder.spark, lambda: report.replace(means), lambda: _quarantine(folder, lines))
     return report.read()
 
 
-def csv_scan(spark: SparkSession, data_dir: str, out: str | None = None, files: str | None = None) -> DataFrame:
+@job
+def csv_scan(spark: SparkSession, data: Data, out: str | None = None, files: str | None = None) -> DataFrame:
     """Read all timing files into one typed table, with store and dimension from each file's name.
 
     Headers and blank lines are skipped. Malformed lines go to a quarantine with file and line number.
     """
-    lines = _lines(spark, data_dir, files)
+    lines = _lines(spark, data, files)
     _quarantine(Folder.for_job(spark, out), lines)
     return timings.measurements(lines)
 
 
+@job
 def csv_append(
-    spark: SparkSession, data_dir: str, out: str | None = None, files: str | None = None, batches: int = 2
+    spark: SparkSession, data: Data, out: str | None = None, files: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Append the measurements to one tidy CSV log per kind, store and dimension, and count the logs' lines."""
     logs = TimingLogs(Folder.for_job(spark, out) / "timings")
-    for batch in slices(_lines(spark, data_dir, files), "line_no", batches):
+    for batch in slices(_lines(spark, data, files), "line_no", batches):
         logs.append(timings.measurements(batch))
-    return logs.lines().groupBy(*timings.LOG_KEY, "line_text").agg(F.expr("count(*) AS copies"))
+    return logs.lines().groupBy(*timings.LOG_KEY, "line_text").agg(F.count("*").alias("copies"))
 
 
-def ingest_time_mean(spark: SparkSession, data_dir: str, out: str | None = None, files: str | None = None) -> DataFrame:
+@job
+def ingest_time_mean(spark: SparkSession, data: Data, out: str | None = None, files: str | None = None) -> DataFrame:
     """Write a sorted CSV report of the mean load time per store, dimension and record count."""
-    return _mean_report(Folder.for_job(spark, out), _lines(spark, data_dir, files), "ingest", "records")
+    return _mean_report(Folder.for_job(spark, out), _lines(spark, data, files), "ingest", "records")
 
 
-def query_time_mean(spark: SparkSession, data_dir: str, out: str | None = None, files: str | None = None) -> DataFrame:
+@job
+def query_time_mean(spark: SparkSession, data: Data, out: str | None = None, files: str | None = None) -> DataFrame:
     """Write a sorted CSV report of the mean search time per store, dimension and neighbour count."""
-    return _mean_report(Folder.for_job(spark, out), _lines(spark, data_dir, files), "query", "neighbors")
+    return _mean_report(Folder.for_job(spark, out), _lines(spark, data, files), "query", "neighbors")
 
 
+@job
 def timing_compare(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     out: str | None = None,
     files: str | None = None,
     stores: Sequence[str] = COMPARED_STORES,
 ) -> DataFrame:
     """Line up the stores' mean times side by side, and write one table per kind and dimension."""
-    compared = timings.compared(timings.measurements(_lines(spark, data_dir, files)), stores)
+    compared = timings.compared(timings.measurements(_lines(spark, data, files)), stores)
     tables = OutputTable(Folder.for_job(spark, out) / "comparison", ["kind", "dim"], "csv")
     return tables.replace(compared.sortWithinPartitions("kind", "dim", "quantity")).read()

@@ -6,15 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rowlore import shop
-from rowlore.functions.text import choose
 from rowlore.operators import changes, decoding, keys
 from rowlore.operators.decoding import MESSAGE_KEY
-from rowlore.operators.ranking import top_k
-from rowlore.session import cached, side_by_side
+from rowlore.plans.registry import job
+from rowlore.session import cached, concurrently
 from rowlore.shop import ShopTable
-from rowlore.sources.files import Folder, checkpointed
+from rowlore.sources.files import Folder
+from rowlore.sources.inputs import Data, read_table, stream_table
 from rowlore.sources.output import OutputTable
-from rowlore.sources.tables import read_table, stream_table
 from rowlore.streaming.runner import consume
 from rowlore.streaming.topics import Archive, RunningCounts, StartPositions
 
@@ -22,111 +21,120 @@ from rowlore.streaming.topics import Archive, RunningCounts, StartPositions
 START_UP = datetime(2025, 3, 10, tzinfo=UTC)
 
 
-def decoded_topics(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
-    messages, registry = read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "writer_schemas")
-    return decoding.decode(messages, registry, fields=fields)
+def _messages_and_registry(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data, "topic_messages"), read_table(spark, data, "writer_schemas")
 
 
-def frame_split(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def frame_split(spark: SparkSession, data: Data) -> DataFrame:
     """Cut every message into its magic byte, schema id and body, for a look at what is on the wire."""
-    return decoding.split_frames(read_table(spark, data_dir, "topic_messages"))
+    return decoding.split_frames(read_table(spark, data, "topic_messages"))
 
 
-def schema_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def schema_resolve(spark: SparkSession, data: Data) -> DataFrame:
     """Show which writer schemas each topic uses and when, including ids that the registry lacks."""
-    messages, registry = read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "writer_schemas")
-    return decoding.schema_usage(messages, registry)
+    return decoding.schema_usage(*_messages_and_registry(spark, data))
 
 
-def topic_decode(spark: SparkSession, data_dir: str, out: str | None = None, table: str = "articles") -> DataFrame:
+@job
+def topic_decode(
+    spark: SparkSession, data: Data, out: str | None = None, table: str = shop.ARTICLES.source
+) -> DataFrame:
     """Decode every topic into a typed table, whatever schema versions it mixes, and return one of them.
 
     All versions of a row stay, deletes too. Rejected messages go to a quarantine table.
     """
+    (returned,) = shop.listed_tables(table)
     folder = Folder.for_job(spark, out)
-    typed = {source.name: OutputTable(folder / source.name) for source in shop.TABLES}
-    with cached(decoded_topics(spark, data_dir)) as decoded:
+    typed = {source: OutputTable(folder / "decoded" / source.name) for source in shop.TABLES}
+    messages, registry = _messages_and_registry(spark, data)
+    # Sorted by topic, the cached batches hold one table each, and every write skips those of the others.
+    messages = messages.select(*MESSAGE_KEY, "msg_value").distinct().sortWithinPartitions("topic")
+    with cached(decoding.decode(messages, registry)) as decoded:
 
         def write_typed(source: ShopTable) -> None:
             rows = changes.of_tables(decoding.accepted(decoded), [source])
-            rows = rows.selectExpr("partition_id", "msg_offset", "schema_id", *changes.own_columns(source), "deleted")
-            typed[source.name].replace(rows.distinct())
+            typed[source].replace(
+                rows.select("partition_id", "msg_offset", "schema_id", *changes.own_columns(source), "deleted")
+            )
 
-        side_by_side(
+        concurrently(
             spark,
             *(partial(write_typed, source) for source in shop.TABLES),
-            lambda: OutputTable(folder / "quarantine").replace(decoding.rejected(decoded)),
+            lambda: OutputTable(folder / "rejected_messages").replace(decoding.rejected(decoded)),
         )
-    return typed[table].read()
+    return typed[returned].read()
 
 
-def dead_letter(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@job
+def dead_letter(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Set aside every message that can't become a sentence, with the reason, and return those.
 
-    Each other message goes to a table of accepted ones, with its row's id.
+    Each other message goes whole to a table of accepted ones.
     """
     folder = Folder.for_job(spark, out)
-    quarantine = OutputTable(folder / "quarantine")
-    with cached(decoded_topics(spark, data_dir, ["id"])) as decoded:
-        side_by_side(
+    messages, registry = _messages_and_registry(spark, data)
+    with cached(decoding.decode(messages.distinct(), registry, fields=[]).select(*messages.columns, "reason")) as judged:
+        quarantine, _ = concurrently(
             spark,
-            lambda: OutputTable(folder / "accepted").replace(decoding.accepted(decoded).distinct()),
-            lambda: quarantine.replace(decoding.rejected(decoded)),
+            lambda: OutputTable(folder / "rejected_messages").replace(decoding.rejected(judged)),
+            lambda: OutputTable(folder / "accepted_messages").replace(decoding.accepted(judged)),
         )
     return quarantine.read()
 
 
-def _accepted_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = decoding.accepted(decoded_topics(spark, data_dir, ["id"]))
-    return messages.selectExpr(*MESSAGE_KEY, "source_table", "deleted", "id AS row_id").distinct()
-
-
-def take_first(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def take_first(spark: SparkSession, data: Data, tables: str = shop.ALL_TABLES) -> DataFrame:
     """Take a bounded load: each topic's first accepted messages, up to its table's load limit."""
-    limit = choose("source_table", {table.source: table.load_limit for table in shop.TABLES})
-    messages, order = _accepted_once(spark, data_dir), "msg_offset, partition_id"
-    taken = top_k(messages, ["topic"], order, limit, rank="record_no", spread_by="msg_offset")
-    return taken.select("topic", "record_no", "partition_id", "msg_offset", "row_id")
+    taken = decoding.first_accepted(*_messages_and_registry(spark, data), shop.listed_tables(tables))
+    return taken.selectExpr("topic", "record_no", "partition_id", "msg_offset", "id AS row_id")
 
 
-def arrival_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def arrival_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Map the integer ids of a numbered load to their messages and source rows, without loading."""
-    numbered = keys.point_ids(checkpointed(_accepted_once(spark, data_dir).where("NOT deleted")))
-    return numbered.select("point_id", *MESSAGE_KEY, "row_id")
+    messages, registry = _messages_and_registry(spark, data)
+    decoded = decoding.decode(messages.select(*MESSAGE_KEY, "msg_value").distinct(), registry, fields=["id"])
+    stored = decoding.accepted(decoded).where("NOT deleted").select(*MESSAGE_KEY, "source_table", "id")
+    return keys.point_ids(stored).selectExpr("point_id", *MESSAGE_KEY, "id AS row_id")
 
 
-def topic_replay(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+@job
+def topic_replay(spark: SparkSession, data: Data, out: str | None = None, every: str | None = None) -> DataFrame:
     """Archive all topics from their start, each message exactly once, damaged ones included."""
-    folder = Folder.for_job(spark, out)
+    folder = Folder.for_job(spark, out) / "replay"
     archive = Archive(folder / "messages")
-    consume(stream_table(spark, data_dir, "topic_messages"), folder / "checkpoint", archive, every)
+    consume(stream_table(spark, data, "topic_messages"), folder / "checkpoint", archive.add, every)
     return archive.read()
 
 
+@job
 def topic_tail(
-    spark: SparkSession, data_dir: str, out: str | None = None, start: datetime = START_UP, every: str | None = None
+    spark: SparkSession, data: Data, out: str | None = None, start: datetime = START_UP, every: str | None = None
 ) -> DataFrame:
     """Archive the topics from the instant ``start`` on, skipping what was there before."""
-    folder = Folder.for_job(spark, out)
+    folder = Folder.for_job(spark, out) / "tail"
     archive = Archive(folder / "messages")
-    positions = StartPositions(folder / "start_positions", read_table(spark, data_dir, "topic_messages"), start)
+    positions = StartPositions(folder / "start_positions", read_table(spark, data, "topic_messages"), start)
     consume(
-        stream_table(spark, data_dir, "topic_messages"),
+        stream_table(spark, data, "topic_messages"),
         folder / "checkpoint",
-        lambda batch, step: archive(positions.onward(batch), step),
+        lambda batch, step: archive.add(positions.onward(batch), step),
         every,
     )
     return archive.read()
 
 
-def ingest_counts(spark: SparkSession, data_dir: str, out: str | None = None, every: str | None = None) -> DataFrame:
+@job
+def ingest_counts(spark: SparkSession, data: Data, out: str | None = None, every: str | None = None) -> DataFrame:
     """Keep running counts per topic of deliveries and of accepted, deleting and rejected messages."""
-    folder = Folder.for_job(spark, out)
+    folder = Folder.for_job(spark, out) / "ingest"
     running = RunningCounts(folder)
     consume(
-        stream_table(spark, data_dir, "topic_messages").select(*MESSAGE_KEY, "msg_value"),
+        stream_table(spark, data, "topic_messages").select(*MESSAGE_KEY, "msg_value"),
         folder / "checkpoint",
-        lambda batch, step: running.update(batch, step, read_table(spark, data_dir, "writer_schemas")),
+        lambda batch, step: running.add(batch, step, read_table(spark, data, "writer_schemas")),
         every,
     )
     return running.counts.read()

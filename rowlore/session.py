@@ -1,13 +1,15 @@
 """Starting a session, and small conveniences for running work in one."""
 
+import contextvars
 import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,14 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowlore.sources.files import Folder
 
-RECOMMENDED_SETTINGS = {
+# Settings that the jobs run better with. None of them changes a result.
+TUNING = {
+    # The JVM never compiles a longer method, and code generated for a wide row image is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets every task cut its rows down to the top k before a shuffle, for the deepest searches too.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "50000",
+    # Lets adaptive execution size the partitions of cached rows.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Unlike the legacy default, this encoding has the statistics that time filters skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.windowGroupLimitThreshold": "50000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,12 +40,19 @@ _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The jobs give the same results in any other."""
-    builder = SparkSession.builder.appName("rowlore").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the command line and the tests. The jobs give the same results in any other."""
+    builder = SparkSession.builder.appName("rowlore").config(map={**_START_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply those of the ``TUNING`` settings that the session's owner hasn't set."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     with _shipping:
@@ -46,12 +63,13 @@ def ship_package(spark: SparkSession) -> None:
             for name, source in _source_files(resources.files(__package__), __package__):
                 archive.writestr(name, source)
         folder = Folder.scratch(spark, "code")
-        folder.publish("rowlore.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder}/rowlore.zip")
+        archive_name = f"rowlore-{folder.name}.zip"
+        folder.publish(archive_name, content.getvalue())
+        spark.sparkContext.addPyFile((folder / archive_name).uri)
         _shipped.add(spark.sparkContext)
 
 
-def _source_files(package, prefix: str) -> Iterator[tuple[str, bytes]]:
+def _source_files(package: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for item in package.iterdir():
         if item.is_dir():
             yield from _source_files(item, f"{prefix}/{item.name}")
@@ -59,19 +77,20 @@ def _source_files(package, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{item.name}", item.read_bytes()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that one's idle cores serve the others."""
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(in_session(action)) for action in actions]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
         return [action.result() for action in running]
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Their lineage stays, so a lost executor costs only time."""
-    rows.persist()
+    """Compute rows once for the actions in the block. Their lineage stays, so a lost executor costs only time."""
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -17,20 +17,29 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most narrow rows (keys and a few numbers) that are ever broadcast.
-BROADCAST_ROWS = Limit("spark.rowlore.broadcastRows", 500_000)
+# The most that a measured set of keys may weigh, uncompressed, to be broadcast. More is shuffled.
+BROADCAST_BYTES = Limit("spark.rowlore.broadcastBytes", 64 * 2**20)
 
-# The most vectors that are broadcast, or that form one side of a search tile: 50 MB at 768 values.
+# The most writer schemas that are broadcast. A larger registry is joined to the messages.
+BROADCAST_SCHEMAS = Limit("spark.rowlore.broadcastSchemas", 5_000)
+
+# The most index centres that are broadcast: 400 MB at 768 values, enough for 17 billion records.
+BROADCAST_CENTRES = Limit("spark.rowlore.broadcastCentres", 131_072)
+
+# The most pairs of a query and a cell to search that are broadcast.
+BROADCAST_ROUTES = Limit("spark.rowlore.broadcastRoutes", 2_000_000)
+
+# The most query vectors that are broadcast, and the size of each side of a search tile: 50 MB at 768 values.
 BLOCK_VECTORS = Limit("spark.rowlore.blockVectors", 16_384)
 
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.rowlore.hotKeyRows", 250_000)
 
-# The most writer schemas that are broadcast. A larger registry is joined to the messages.
-BROADCAST_SCHEMAS = Limit("spark.rowlore.broadcastSchemas", 5_000)
+# The most input whose top-k candidates meet in one task. A larger input is ranked in heats first.
+RANK_BYTES = Limit("spark.rowlore.rankBytes", 4 * 2**30)
 
-# How much input a stream takes per micro-batch, which is also the most that a restart repeats.
+# How much a stream of files takes per micro-batch, which is also the most that a restart repeats.
 BATCH_BYTES = Limit("spark.rowlore.batchBytes", 256 * 2**30)
 
-# An endless stream folds a collection's recent writes together when there are more than this many.
-OPEN_WRITES = Limit("spark.rowlore.openWrites", 48)
+# A stream folds a table's recent writes into one whenever this many of a size class have piled up.
+OPEN_WRITES = Limit("spark.rowlore.openWrites", 32)

@@ -39,7 +39,7 @@ class ShopTable:
         first_point_id: where its integer ids start in a numbered collection.
         load_limit: how many messages a bounded load takes from its topic.
         foreign_keys: the table that each referring column points to.
-        exported: whether its snapshot is a table ``shop_<name>``; if not, it is in the change log.
+        exported: whether its snapshot is an input table of its own; if not, it is in the change log.
         renamed: the columns that have another name in a row image.
     """
 
@@ -59,6 +59,11 @@ class ShopTable:
         """The name by which the change log knows the table."""
         return f"{DATABASE_SCHEMA}.{self.name}"
 
+    @property
+    def export_name(self) -> str:
+        """The name of the input table that holds its export."""
+        return f"shop_{self.name}"
+
     @property
     def columns(self) -> dict[str, str]:
         """Each column's type, in table order."""
@@ -233,7 +238,3 @@ def listed_tables(table_list: str) -> list[ShopTable]:
 def image_fields(tables: Iterable[ShopTable] = TABLES) -> dict[str, str]:
     """The fields, with their types, that a row image needs for these tables."""
     return {table.image_field(column): kind for table in tables for column, kind in table.columns.items()}
-
-
-def struct_type(fields: dict[str, str]) -> str:
-    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"

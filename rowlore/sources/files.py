@@ -1,32 +1,60 @@
-"""Folders on whichever file system the cluster shares, reached through Spark's Hadoop client."""
+"""Folders on whichever file system the cluster shares, and scratch tables in them."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Vectors are all different, so trying a dictionary on them only costs time.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary#vector": "false",
+}
+
 _made_in_this_run: set[str] = set()
+_scratch_of_scope: ContextVar[list["Folder"] | None] = ContextVar("scratch_of_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="rowlore-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, keeping them where a lost executor can't hurt."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowlore-"))
+    return context.getCheckpointDir()
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table in the shared folder, where a lost executor can't hurt them.
+
+    Unlike a checkpoint, the table can be read column by column and tells the optimizer its true size.
+    """
+    folder = Folder.scratch(rows.sparkSession, "table")
+    if (scope := _scratch_of_scope.get()) is not None:
+        scope.append(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that the block has made when it ends. Nothing may read them later."""
+    folders: list[Folder] = []
+    token = _scratch_of_scope.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_of_scope.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 @dataclass(frozen=True)
@@ -38,6 +66,7 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
+        """A fresh folder below the shared one."""
         return (cls(spark, shared_root(spark)) / "rowlore").fresh(f"{purpose}-")
 
     @classmethod
@@ -57,7 +86,7 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The full address with its scheme, for clients other than Spark's."""
+        """The full address with its scheme, for clients that don't share Spark's default file system."""
         return self._file_system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
     def fresh(self, prefix: str) -> "Folder":

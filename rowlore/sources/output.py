@@ -1,24 +1,25 @@
 """Output tables whose writes are all-or-nothing and safe to repeat.
 
 Spark's plain ``append`` doubles rows when a write is retried, and ``overwrite`` destroys the old
-rows before the new ones exist. Here every write goes to a folder of its own, and then a small
-numbered note lists the folders that count. Readers follow the newest note, so they never see half
-a write. A table has one writer at a time.
+rows before the new ones exist. Here Spark writes each time to a folder of its own, and then a small
+numbered manifest lists the folders that count. Readers follow the newest manifest, so they never
+see half a write. A table has one writer at a time.
 """
 
 import bisect
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowlore.sources.files import Folder
+from rowlore.sources.files import PARQUET_OPTIONS, Folder
 
 WRITE_COLUMN = "write_id"
 
-_FORMAT_OPTIONS = {"parquet": {"compression": "zstd"}, "csv": {"header": "true"}}
+_FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": {"header": "true"}}
 
 
 class Step(NamedTuple):
@@ -28,99 +29,119 @@ class Step(NamedTuple):
     number: int = 0
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    schema: dict | None = None
+    writes: dict[str, dict] = field(default_factory=dict)
+    last_steps: dict[str, int] = field(default_factory=dict)
+
+
 class OutputTable:
+    """A folder of Parquet or CSV writes, of which the committed ones make up the table."""
+
     def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.folder = folder
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._notes = folder / "_commits"
-        self._note = {"version": 0, "schema": None, "writes": {}, "steps": {}}
+        self._manifests = folder / "_commits"
+        self._known = _Manifest()
 
     @property
     def version(self) -> int:
-        """The number of commits so far; 0 for a table that was never written."""
-        return self._newest_note()["version"]
+        """The number of commits so far."""
+        return self._newest().version
 
     @property
-    def writes(self) -> dict[str, list[str]]:
-        """The writes that make up the table, oldest first, each with the tags that it was given."""
-        return self._newest_note()["writes"]
+    def writes(self) -> dict[str, dict]:
+        """The writes that make up the table, oldest first, each with the facts that its writer gave."""
+        return self._newest().writes
+
+    @property
+    def exists(self) -> bool:
+        return bool(self.writes)
 
     def has_done(self, step: Step | None) -> bool:
-        return step is not None and self._newest_note()["steps"].get(step.writer, -1) >= step.number
+        return step is not None and self._newest().last_steps.get(step.writer, -1) >= step.number
 
-    def append(self, rows: DataFrame, step: Step | None = None, tags: Sequence[str] = ()) -> "OutputTable":
+    def append(self, rows: DataFrame, step: Step | None = None, facts: Mapping | None = None) -> "OutputTable":
         """Add rows. A column that only some writes have reads as null in the others."""
         if not self.has_done(step):
             writes = self.writes
-            earlier = StructType.fromJson(self._note["schema"]).fields if writes else []
-            schema = StructType([*rows.schema, *(field for field in earlier if field.name not in rows.columns)])
-            self.commit(writes | {self.stage(rows): list(tags)}, schema, step)
+            earlier = self._schema().fields if writes else []
+            schema = StructType([*rows.schema, *(column for column in earlier if column.name not in rows.columns)])
+            self.commit(writes | {self.stage(rows): dict(facts or {})}, schema, step)
         return self
 
-    def replace(self, rows: DataFrame, step: Step | None = None, tags: Sequence[str] = ()) -> "OutputTable":
+    def replace(self, rows: DataFrame, step: Step | None = None, facts: Mapping | None = None) -> "OutputTable":
         """Make these rows the whole table. DataFrames that were read before keep working."""
         if not self.has_done(step):
-            self._newest_note()
-            self.commit({self.stage(rows): list(tags)}, rows.schema, step)
+            self._newest()
+            self.commit({self.stage(rows): dict(facts or {})}, rows.schema, step)
         return self
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows where no reader looks yet, and return the write's name for ``commit``."""
         target = self.folder.fresh(f"{WRITE_COLUMN}=w")
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        (writer.partitionBy(self._partition_by) if self._partition_by else writer).save(str(target))
+        writer.save(target.path, partitionBy=self._partition_by or None)
         return target.name.partition("=")[2]
 
-    def commit(self, writes: dict[str, list[str]], schema: StructType | None, step: Step | None = None) -> None:
+    def commit(self, writes: dict[str, dict], schema: StructType | None = None, step: Step | None = None) -> None:
         """Make exactly these writes the table. Fails if another writer has committed meanwhile."""
-        note = {
-            "version": self._note["version"] + 1,
-            "schema": schema.toNullable().jsonValue() if schema else self._note["schema"],
-            "writes": writes,
-            "steps": self._note["steps"] | ({step.writer: step.number} if step else {}),
-        }
-        self._notes.publish(_note_name(note["version"]), json.dumps(note).encode())
-        self._note = note
+        manifest = _Manifest(
+            version=self._known.version + 1,
+            schema=schema.toNullable().jsonValue() if schema else self._known.schema,
+            writes=writes,
+            last_steps=self._known.last_steps | ({step.writer: step.number} if step else {}),
+        )
+        self._manifests.publish(_file_name(manifest.version), json.dumps(asdict(manifest)).encode())
+        self._known = manifest
 
     def read(self) -> DataFrame:
-        return self.read_writes(list(self.writes)).drop(WRITE_COLUMN)
+        return self.read_writes(self.writes).drop(WRITE_COLUMN)
+
+    def read_last_write(self) -> DataFrame:
+        return self.read_writes(list(self.writes)[-1:]).drop(WRITE_COLUMN)
 
-    def read_writes(self, names: Sequence[str]) -> DataFrame:
+    def read_writes(self, names: Iterable[str]) -> DataFrame:
         """The rows of some writes, each with its write's name in ``write_id``."""
-        if not names:
+        if not (paths := self.paths(names)):
             raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
-        schema = StructType.fromJson(self._note["schema"]).add(WRITE_COLUMN, "string")
+        schema = self._schema().add(WRITE_COLUMN, "string")
         reader = self.folder.spark.read.format(self._format).schema(schema)
-        rows = reader.options(basePath=str(self.folder), **_FORMAT_OPTIONS[self._format]).load(self.paths(names))
-        return rows.selectExpr(*schema.names) if self._partition_by else rows
+        rows = reader.options(basePath=self.folder.path, **_FORMAT_OPTIONS[self._format]).load(paths)
+        return rows.select(schema.names) if self._partition_by else rows
 
-    def paths(self, names: Sequence[str]) -> list[str]:
-        return [str(self.folder / f"{WRITE_COLUMN}={name}") for name in names]
+    def paths(self, names: Iterable[str]) -> list[str]:
+        return [(self.folder / f"{WRITE_COLUMN}={name}").path for name in names]
 
     def purge(self) -> list[str]:
         """Remove the replaced and failed writes of this run, and return the paths of older ones.
 
         Folders from earlier runs are never removed here; that is left to the owner's retention job.
         """
-        live = set(self.paths(list(self.writes)))
+        live = set(self.paths(self.writes))
         folders = [self.folder / name for name in self.folder.names(f"{WRITE_COLUMN}=*")]
         return [folder.path for folder in folders if folder.path not in live and not folder.discard()]
 
-    def _newest_note(self) -> dict:
-        """Notes are numbered without gaps, so the newest is found without listing them all."""
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._known.schema)
+
+    def _newest(self) -> _Manifest:
+        """Manifests are numbered without gaps, so the newest is found without listing them all."""
 
         def absent(version: int) -> bool:
-            return not self._notes.holds(_note_name(version))
+            return not self._manifests.holds(_file_name(version))
 
-        known, stride = self._note["version"], 1
-        while not absent(known + stride):
-            known, stride = known + stride, stride * 2
-        known += bisect.bisect_left(range(known + 1, known + stride), True, key=absent)
-        if known > self._note["version"]:
-            self._note = json.loads(self._notes.read(_note_name(known)))
-        return self._note
+        present, stride = self._known.version, 1
+        while not absent(present + stride):
+            present, stride = present + stride, stride * 2
+        present += bisect.bisect_left(range(present + 1, present + stride), True, key=absent)
+        if present > self._known.version:
+            self._known = _Manifest(**json.loads(self._manifests.read(_file_name(present))))
+        return self._known
 
 
-def _note_name(version: int) -> str:
+def _file_name(version: int) -> str:
     return f"{version:010d}.json"

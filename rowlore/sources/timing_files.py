@@ -1,34 +1,43 @@
 """Timing logs as plain CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowlore.sources.files import Folder, checkpointed
-from rowlore.sources.tables import literal_rows
+from rowlore.operators.skew import salted_join
+from rowlore.operators.timings import LOG_KEY
+from rowlore.sources.files import Folder, materialized
+from rowlore.sources.literals import literal_rows
 
-_LOG_KEY = "kind string, store string, dim int"
+_LOG_KEY_SCHEMA = "kind string, store string, dim int"
+_HEADER = "quantity,time_in_sec"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path, line_no, line_text`` for every CSV file below a folder.
+    """``file_path, line_no, line_text`` for every CSV file below a folder, those of ``TimingLogs`` included.
 
     A large file is read in splits like any other. A line's number is its place in its split plus
     the lines of the file's earlier splits.
     """
     text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder, lineSep="\n")
-    lines = checkpointed(
-        text.selectExpr(
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS counter",
-            "value AS line_text",
+    path = F.col("_metadata.file_path")
+    # The parts of a log get the name that a trial file of their kind, store and dimension has.
+    for kind, infix in (("ingest", ""), ("query", "-query-time")):
+        path = F.regexp_replace(path, rf"/kind={kind}/store=(\w+)/dim=(\d+)/[^/]+$", f"$0/$1{infix}-$2.csv")
+    lines = materialized(
+        text.select(
+            path.alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("counter"),
+            F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy("file_path", "split").agg(F.expr("min(counter) AS first"), F.expr("count(*) AS size"))
-    shifts = splits.selectExpr(
-        "file_path", "split", "sum(size) OVER (PARTITION BY file_path ORDER BY split) - size - first + 1 AS shift"
-    )
-    return lines.join(shifts, ["file_path", "split"]).selectExpr("file_path", "counter + shift AS line_no", "line_text")
+    splits = lines.groupBy("file_path", "split").agg(F.min("counter").alias("first"), F.count("*").alias("size"))
+    earlier_lines = F.sum("size").over(Window.partitionBy("file_path").orderBy("split")) - F.col("size")
+    shifts = splits.select("file_path", "split", (earlier_lines + 1 - F.col("first")).alias("shift"))
+    placed = salted_join(lines, shifts, ["file_path", "split"], spread_by=["counter"])
+    return placed.selectExpr("file_path", "counter + shift AS line_no", "line_text")
 
 
 class TimingLogs:
@@ -38,25 +47,21 @@ class TimingLogs:
         self._folder = folder
 
     def append(self, measurements: DataFrame) -> None:
-        lines = measurements.selectExpr("kind", "store", "dim", "quantity", "CAST(time_in_sec AS decimal(12,2))")
-        lines.write.mode("append").partitionBy("kind", "store", "dim").csv(str(self._folder), header=True)
+        """Append each measurement's ``quantity`` and ``time_in_sec``, the latter with two decimals."""
+        lines = measurements.select(*LOG_KEY, "quantity", F.col("time_in_sec").cast("decimal(12,2)"))
+        lines.write.mode("append").partitionBy(*LOG_KEY).csv(self._folder.path, header=True)
 
-    def record(self, kind: str, store: str, dim: int, seconds_by_quantity: dict[int, float]) -> None:
+    def record(self, kind: str, store: str, dim: int, quantities_and_seconds: Iterable[tuple[int, float]]) -> None:
         """Append a few measurements that a job took itself."""
-        rows = [(kind, store, dim, quantity, seconds) for quantity, seconds in seconds_by_quantity.items()]
-        schema = f"{_LOG_KEY}, quantity bigint, time_in_sec double"
-        self.append(literal_rows(self._folder.spark, rows, schema).coalesce(1))
+        rows = [(kind, store, dim, *measurement) for measurement in quantities_and_seconds]
+        schema = f"{_LOG_KEY_SCHEMA}, quantity bigint, time_in_sec double"
+        self.append(literal_rows(self._folder.spark, rows, schema))
 
     def lines(self) -> DataFrame:
         """Every logged line as text, without the headers."""
-        schema = f"value string, {_LOG_KEY}"
+        schema = f"line_text string, {_LOG_KEY_SCHEMA}"
         if self._folder.names("kind=*"):
-            text = self._folder.spark.read.schema(schema).text(str(self._folder))
+            text = self._folder.spark.read.schema(schema).text(self._folder.path)
         else:
             text = literal_rows(self._folder.spark, [], schema)
-        return text.where("value <> 'quantity,time_in_sec'").selectExpr("kind", "store", "dim", "value AS line_text")
-
-    def measurements(self) -> DataFrame:
-        """Every logged line, typed like the measurements of trial files."""
-        parsed = "from_csv(line_text, 'quantity bigint, time_in_sec decimal(12,2)') AS line"
-        return self.lines().selectExpr("kind", "store", "dim", parsed).selectExpr("kind", "store", "dim", "line.*")
+        return text.where(F.col("line_text") != _HEADER).select(*LOG_KEY, "line_text")

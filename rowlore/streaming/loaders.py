@@ -1,114 +1,121 @@
 """What a stream does with each micro-batch to keep collections current."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowlore import shop
 from rowlore.operators import calls, changes, decoding, documents
-from rowlore.operators.collections import Collection
-from rowlore.operators.decoding import MESSAGE_KEY
-from rowlore.operators.index import VectorIndex
-from rowlore.session import cached, side_by_side
+from rowlore.operators.collection import Collection
+from rowlore.operators.decoding import MESSAGE_KEY, PARTITION_KEY
+from rowlore.operators.versions import KeyedTable
+from rowlore.session import cached, concurrently
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
 from rowlore.sources.output import OutputTable, Step
-from rowlore.streaming.runner import append_unseen
-from rowlore.streaming.topics import PARTITION_KEY
+from rowlore.streaming.runner import Handler, append_unseen, consume
+from rowlore.streaming.topics import StartPositions
 
-Handler = Callable[[DataFrame, Step], None]
 
-_MESSAGE_AS_RECORD = ["doc_id AS record_id", "entity", "sentence", "msg_offset AS position", "partition_id AS tiebreak"]
+@dataclass(frozen=True)
+class TopicLoad:
+    """A stream that turns topic messages into documents, with its checkpoint and quarantine in ``state``.
 
-
-def rendering(
-    registry: Callable[[], DataFrame],
-    quarantine: Folder,
-    store: Handler,
-    tables: Sequence[ShopTable] = shop.TABLES,
-    topic_prefix: str = shop.TOPIC_PREFIX,
-) -> Handler:
-    """Decode and render each batch once, set its rejects aside and hand the documents to ``store``.
-
-    The registry is read anew for every batch, so a schema that is added mid-stream is picked up.
-    Only bad data is quarantined. A failing model or write fails the batch, which is then repeated.
+    Attributes:
+        registry: gives the writer schemas. It is asked for every batch, so one added mid-stream is picked up.
+        tables: a load of some tables leaves the other topics alone. A load of all rejects any other topic.
+        start: where to begin; by default at the topics' start.
     """
-    rejects = OutputTable(quarantine)
-    outcome = [*MESSAGE_KEY, "source_table", "reason", "msg_value", "deleted"]
 
-    def handle(batch: DataFrame, step: Step) -> None:
-        decoded = decoding.decode(batch, registry(), tables, documents.printed_fields(tables), topic_prefix)
-        with cached(decoded.selectExpr(*outcome, *documents.from_image(tables))) as rendered:
-            side_by_side(
+    state: Folder
+    registry: Callable[[], DataFrame]
+    tables: Sequence[ShopTable] = shop.TABLES
+    topic_prefix: str = shop.TOPIC_PREFIX
+    start: StartPositions | None = None
+
+    @property
+    def quarantine(self) -> OutputTable:
+        return OutputTable(self.state / "quarantine")
+
+    def run(self, messages: DataFrame, store: Handler, every: str | None = None) -> None:
+        """Decode and render each batch once, set its rejects aside and hand the documents to ``store``.
+
+        Only bad data is quarantined. A failing model or write fails the batch, which is then repeated.
+        """
+        if len(self.tables) < len(shop.TABLES):
+            messages = messages.where(F.col("topic").isin([table.topic(self.topic_prefix) for table in self.tables]))
+        needed = messages.select(*MESSAGE_KEY, "msg_value")
+        consume(needed, self.state / "checkpoint", partial(self._handle, store), every)
+
+    def _handle(self, store: Handler, batch: DataFrame, step: Step) -> None:
+        batch = self.start.onward(batch) if self.start else batch
+        with cached(rendered_messages(batch, self.registry(), self.tables, self.topic_prefix)) as rendered:
+            concurrently(
                 batch.sparkSession,
-                lambda: store(decoding.accepted(rendered), step),
-                lambda: append_unseen(rejects, decoding.rejected(rendered), PARTITION_KEY, "msg_offset", step),
+                lambda: store(decoding.accepted(rendered).drop("msg_value"), step),
+                lambda: append_unseen(self.quarantine, decoding.rejected(rendered), PARTITION_KEY, "msg_offset", step),
             )
 
-    return handle
-
-
-def inserting(collection: Collection) -> Handler:
-    """Each document keeps its first message. Later changes and deletes do nothing."""
-
-    def handle(messages: DataFrame, step: Step) -> None:
-        collection.insert(messages.where("NOT deleted").selectExpr(*_MESSAGE_AS_RECORD), step)
-        collection.tidy()
 
-    return handle
-
-
-def upserting(collection: Collection) -> Handler:
-    """Each document follows its last message. Only a batch's last change of a row is embedded."""
+def rendered_messages(
+    messages: DataFrame,
+    registry: DataFrame,
+    tables: Sequence[ShopTable] = shop.TABLES,
+    topic_prefix: str = shop.TOPIC_PREFIX,
+) -> DataFrame:
+    """Each message with its document and ``deleted`` flag, or else with its ``reason`` and value."""
+    fields = documents.printed_fields(tables)
+    decoded = decoding.decode(decoding.bare(messages), registry, tables, fields, topic_prefix)
+    rejected_value = F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value")
+    return decoded.select(*MESSAGE_KEY, "source_table", "reason", rejected_value, "deleted", *documents.from_image(tables))
 
-    def handle(messages: DataFrame, step: Step) -> None:
-        collection.merge(messages.selectExpr(*_MESSAGE_AS_RECORD, "deleted"), step)
-        collection.tidy()
 
-    return handle
+def message_records(messages: DataFrame) -> DataFrame:
+    """Rendered messages as record versions, ordered by offset and then partition."""
+    return messages.selectExpr(
+        "doc_id AS record_id", "entity", "sentence", "msg_offset AS position", "partition_id AS tiebreak", "deleted"
+    )
 
 
-def logged_documents(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataFrame:
+def logged_records(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataFrame:
     """A change log, batch or stream, as record versions whose position is the ``lsn``."""
-    rendered = changes.unwrap(log, tables).selectExpr(*documents.from_image(tables), "lsn AS position", "deleted")
-    return rendered.withColumnRenamed("doc_id", "record_id")
+    logged = changes.unwrap(log, tables, old_rows=False).select(*documents.from_image(tables), "lsn", "deleted")
+    return logged.withColumnsRenamed({"doc_id": "record_id", "lsn": "position"})
 
 
-def merging(collection: Collection) -> Handler:
-    """Apply record versions, such as those of ``logged_documents``."""
+def insert_messages(collection: Collection, messages: DataFrame, step: Step) -> None:
+    """Each document keeps its first message. Later changes and deletes do nothing."""
+    collection.insert(message_records(messages).where("NOT deleted"), step)
+    collection.tidy()
 
-    def handle(records: DataFrame, step: Step) -> None:
-        collection.merge(records, step)
-        collection.tidy()
 
-    return handle
+def upsert_messages(collection: Collection, messages: DataFrame, step: Step) -> None:
+    """Each document follows its last message. Only a batch's last change of a row is embedded."""
+    merge_records(collection, message_records(messages), step)
 
 
-def indexing(index: VectorIndex) -> Handler:
-    """Apply valid write calls to a learned index, which places each new vector in its cell."""
+def merge_records(table: KeyedTable, records: DataFrame, step: Step) -> None:
+    table.merge(records, step)
+    table.tidy()
 
-    def handle(writes: DataFrame, step: Step) -> None:
-        index.apply(writes, step)
-        index.tidy()
 
-    return handle
+def apply_writes(table: KeyedTable, writes: DataFrame, step: Step) -> None:
+    table.apply(writes, step)
+    table.tidy()
 
 
-def replaying(collections: Sequence[Collection], quarantine: Folder) -> Handler:
+def replay_calls(collections: Sequence[Collection], refusals: OutputTable, batch: DataFrame, step: Step) -> None:
     """Apply a store's add, upsert and delete calls to its collections, and set the invalid ones aside."""
-    refusals = OutputTable(quarantine)
     dims = {collection.settings.name: collection.settings.dim for collection in collections}
 
-    def handle(batch: DataFrame, step: Step) -> None:
-        def apply_to(collection: Collection) -> None:
-            collection.apply(calls.addressed_to(calls.valid_writes(batch, dims), collection.settings.name), step)
-            collection.tidy()
-
-        side_by_side(
-            batch.sparkSession,
-            *(partial(apply_to, collection) for collection in collections),
-            lambda: append_unseen(refusals, calls.refused(batch, dims), [], "call_id", step),
-        )
+    def apply_to(collection: Collection) -> None:
+        apply_writes(collection, calls.addressed_to(calls.valid_writes(batch, dims), collection.settings.name), step)
 
-    return handle
+    concurrently(
+        batch.sparkSession,
+        *(partial(apply_to, collection) for collection in collections),
+        lambda: append_unseen(refusals, calls.refused(batch, dims), [], "call_id", step),
+    )

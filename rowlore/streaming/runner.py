@@ -1,23 +1,25 @@
 """Running a stream in micro-batches, and appending each distinct row exactly once."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowlore.functions.text import value_literal
 from rowlore.operators.sizing import fetch_if_at_most, looks_small
 from rowlore.session import ship_package
-from rowlore.sources.files import Folder
+from rowlore.sources.files import Folder, scratch_scope
 from rowlore.sources.output import OutputTable, Step
 
+# What a stream does with one micro-batch. It must do nothing for a step that it has finished before.
+Handler = Callable[[DataFrame, Step], object]
+
 _MOST_RANGES = 100
 
 
-def consume(
-    stream: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame, Step], None], every: str | None = None
-) -> None:
-    """Pass each micro-batch to ``handle`` until the input ends, or without end at interval ``every``.
+def consume(stream: DataFrame, checkpoint: Folder, handle: Handler, every: str | None = None) -> None:
+    """Pass each micro-batch to ``handle`` until the input ends, or without end at the interval ``every``.
 
     After a stop Spark repeats the unacknowledged batch under the same step. Tables take a step only
     once, so nothing is lost and nothing is doubled.
@@ -26,10 +28,11 @@ def consume(
     ship_package(spark)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, Step(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+        with scratch_scope():
+            handle(batch, Step(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", str(checkpoint))
+    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint.path)
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -37,36 +40,32 @@ def consume(
         query.stop()
 
 
-def unseen(rows: DataFrame, table: OutputTable, log: Sequence[str], position: str) -> DataFrame:
-    """The rows that the table doesn't hold yet. A row is identified by its ``log`` and ``position``.
+def seen_before(rows: DataFrame, table: OutputTable, log: Sequence[str], position: str) -> DataFrame:
+    """The part of a table that can hold copies of these rows. A row is identified by ``log`` and ``position``.
 
     A copy may arrive any time later, so a watermark won't do, and stream state would grow with the
-    whole history. The table itself is the state. Only its stretch of positions that the batch spans
+    whole history. The table itself is the state. Only the stretch of positions that the rows span
     is looked at, so Parquet statistics skip the older files.
     """
-    if not table.version:
-        return rows
-    key, stored = [*log, position], table.read()
-    if not looks_small(stored):
-        spans = rows.groupBy(*log).agg(F.min(position).alias("_from"), F.max(position).alias("_to"))
-        stored = stored.where(_within(spans, log, position))
-    return rows.join(stored.select(*key), key, "left_anti")
-
-
-def _within(spans: DataFrame, log: Sequence[str], position: str) -> str:
-    """SQL that holds in every span: one range per log while those are few, else one range for all."""
+    stored = table.read()
+    if looks_small(stored):
+        return stored
+    spans = rows.groupBy(*log).agg(F.min(position).alias("_from"), F.max(position).alias("_to"))
     fetched = fetch_if_at_most(spans, _MOST_RANGES)
     if fetched is None:
         log, fetched = [], spans.selectExpr("min(_from) AS _from", "max(_to) AS _to").toArrow()
 
-    def condition(span: dict) -> str:
-        same_log = [f"{column} = {value_literal(span[column])}" for column in log]
-        return " AND ".join([*same_log, f"{position} BETWEEN {span['_from']} AND {span['_to']}"])
+    def within(span: dict) -> Column:
+        in_range = F.col(position).between(span["_from"], span["_to"])
+        return reduce(operator.and_, (F.col(column) == span[column] for column in log), in_range)
 
-    return " OR ".join(f"({condition(span)})" for span in fetched.to_pylist()) or "false"
+    return stored.where(reduce(operator.or_, map(within, fetched.to_pylist()), F.lit(False)))
 
 
 def append_unseen(table: OutputTable, rows: DataFrame, log: Sequence[str], position: str, step: Step) -> None:
     """Append those of a batch's distinct rows that no earlier batch brought."""
-    if not table.has_done(step):
-        table.append(unseen(rows, table, log, position).select(*rows.columns), step)
+    if table.has_done(step):
+        return
+    if table.exists:
+        rows = rows.join(seen_before(rows, table, log, position), [*log, position], "left_anti").select(rows.columns)
+    table.append(rows, step)

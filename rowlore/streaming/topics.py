@@ -6,30 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore.operators import decoding
-from rowlore.operators.decoding import MESSAGE_KEY
-from rowlore.operators.skew import salted_join
-from rowlore.session import cached
+from rowlore.operators.decoding import MESSAGE_KEY, PARTITION_KEY
+from rowlore.operators.skew import measured_join
 from rowlore.sources.files import Folder
 from rowlore.sources.output import OutputTable, Step
-from rowlore.streaming.runner import append_unseen, unseen
-
-PARTITION_KEY = ["topic", "partition_id"]
-
-_COUNTS = ["deliveries", "accepted", "deletes", "rejected"]
+from rowlore.streaming.runner import append_unseen, seen_before
 
 
 class Archive:
     """A table, separated by topic, that holds each message exactly once."""
 
     def __init__(self, folder: Folder):
-        self._table = OutputTable(folder, ["topic"])
+        self._table = OutputTable(folder, ["topic_folder"])
 
-    def __call__(self, batch: DataFrame, step: Step) -> None:
-        append_unseen(self._table, batch.distinct(), PARTITION_KEY, "msg_offset", step)
+    def add(self, batch: DataFrame, step: Step) -> None:
+        # The topic stays a column too, because not every name can be a folder's.
+        folder_name = F.regexp_replace(F.substring("topic", 1, 200), r"[^\w.-]", "_")
+        messages = batch.distinct().withColumn("topic_folder", folder_name)
+        append_unseen(self._table, messages, PARTITION_KEY, "msg_offset", step)
 
     def read(self) -> DataFrame:
-        # Spark reads the folder of an empty name back as null.
-        return self._table.read().fillna("", ["topic"])
+        return self._table.read().drop("topic_folder")
 
 
 class StartPositions:
@@ -41,41 +38,49 @@ class StartPositions:
     """
 
     def __init__(self, folder: Folder, existing: DataFrame, start: datetime):
-        sent_since = F.col("msg_ts") >= F.lit(start if start.tzinfo else start.replace(tzinfo=UTC))
+        sent_since = F.col("msg_ts") >= (start if start.tzinfo else start.replace(tzinfo=UTC))
         position = F.coalesce(F.min(F.when(sent_since, F.col("msg_offset"))), F.max("msg_offset") + 1)
-        positions = existing.groupBy(*PARTITION_KEY).agg(position.alias("start_offset"))
+        positions = existing.groupBy(PARTITION_KEY).agg(position.alias("start_offset"))
         self.positions = OutputTable(folder).append(positions, Step("first start")).read()
 
     def onward(self, messages: DataFrame) -> DataFrame:
-        placed = salted_join(messages, self.positions, PARTITION_KEY, "left", spread_by=["msg_offset"])
+        placed = measured_join(messages, self.positions, PARTITION_KEY, "left", spread_by=["msg_offset"])
         return placed.where("start_offset IS NULL OR msg_offset >= start_offset").drop("start_offset")
 
 
 class RunningCounts:
-    """Per topic: all deliveries, and how many distinct messages were accepted, deletes or rejected."""
+    """Per topic: all deliveries, and how many distinct messages were accepted, deletes or rejected.
+
+    A ledger notes what each batch brought. The counts then grow by what the ledger's last write holds.
+    """
 
     def __init__(self, folder: Folder):
         self.counts = OutputTable(folder / "counts")
-        self._seen = OutputTable(folder / "seen")
-
-    def update(self, batch: DataFrame, step: Step, registry: DataFrame) -> None:
-        if self._seen.has_done(step):
-            return
-        outcomes = decoding.decode(batch, registry, fields=[]).groupBy(*MESSAGE_KEY, "reason", "deleted").count()
-        with cached(outcomes):
-            new = unseen(outcomes, self._seen, PARTITION_KEY, "msg_offset")
-            increments = outcomes.selectExpr("topic", "count", "0L", "0L", "0L").union(
-                new.selectExpr(
-                    "topic",
-                    "0L",
-                    "bigint(reason IS NULL)",
-                    "bigint(reason IS NULL AND deleted)",
-                    "bigint(reason IS NOT NULL)",
-                )
-            )
-            increments = increments.toDF("topic", *_COUNTS)
-            if self.counts.version:
-                increments = increments.union(self.counts.read())
-            # Counts go first. If the run stops in between, the repeat finds the same messages new.
-            self.counts.replace(increments.groupBy("topic").sum(*_COUNTS).toDF("topic", *_COUNTS), step)
-            self._seen.append(new.select(*MESSAGE_KEY).sortWithinPartitions(*MESSAGE_KEY), step)
+        self._ledger = OutputTable(folder / "ledger")
+
+    def add(self, batch: DataFrame, step: Step, registry: DataFrame) -> None:
+        if not self._ledger.has_done(step):
+            self._ledger.append(self._outcomes(batch, registry), step)
+        tallies = {
+            "deliveries": F.col("deliveries"),
+            "accepted": F.expr("is_new AND is_accepted"),
+            "deletes": F.expr("is_new AND is_accepted AND deleted"),
+            "rejected": F.expr("is_new AND NOT is_accepted"),
+        }
+        entries = self._ledger.read_last_write()
+        parts = entries.select("topic", *(tally.cast("bigint").alias(name) for name, tally in tallies.items()))
+        if self.counts.exists:
+            parts = parts.unionByName(self.counts.read())
+        self.counts.replace(parts.groupBy("topic").agg(*(F.sum(name).alias(name) for name in tallies)), step)
+
+    def _outcomes(self, batch: DataFrame, registry: DataFrame) -> DataFrame:
+        outcomes = (
+            decoding.decode(decoding.bare(batch), registry, fields=[])
+            .groupBy(*MESSAGE_KEY, F.isnull("reason").alias("is_accepted"), "deleted")
+            .agg(F.count("*").alias("deliveries"))
+        )
+        if not self._ledger.exists:
+            return outcomes.withColumn("is_new", F.lit(True))
+        counted = seen_before(batch, self._ledger, PARTITION_KEY, "msg_offset").where("is_new")
+        repeats = counted.select(*MESSAGE_KEY, F.lit(False).alias("is_new"))
+        return outcomes.join(repeats, MESSAGE_KEY, "left").fillna({"is_new": True})

@@ -9,7 +9,10 @@ from rowlore.sources.files import Folder
 # Limits so low that even a test's few rows take the paths meant for huge, skewed tables.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    settings.BROADCAST_ROWS.key: 3,
+    settings.BROADCAST_BYTES.key: 100,
+    settings.BROADCAST_CENTRES.key: 2,
+    settings.BROADCAST_ROUTES.key: 8,
+    settings.RANK_BYTES.key: 200,
     settings.BLOCK_VECTORS.key: 8,
     settings.HOT_KEY_ROWS.key: 4,
     settings.BROADCAST_SCHEMAS.key: 2,

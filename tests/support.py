@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rowlore.sources.tables import SCHEMAS
+from rowlore.sources.inputs import SCHEMAS
 
 
 def sql_result(sql: str, data_dir: str) -> pa.Table:
