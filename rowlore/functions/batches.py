@@ -49,8 +49,8 @@ def byte_strings(data: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def bytes_and_offsets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes behind a binary column, and where each value starts and the last one ends."""
+    """The bytes behind a binary column, at least one, and where each value starts and the last one ends."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-    return np.frombuffer(data or b"", np.uint8), bounds
+    return np.frombuffer(data or b"\0", np.uint8), bounds

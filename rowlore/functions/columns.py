@@ -1,6 +1,8 @@
 """General column expressions."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +17,11 @@ def lookup(key: str, values: Mapping[Any, Any]) -> Column:
     return F.lit(None) if result is None else result
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds; false if there is none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def hash_bucket(count: int | Column, *keys: str) -> Column:
     """A number from 0 to ``count - 1`` that depends on the keys alone, so that a retried task agrees."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))

@@ -70,11 +70,11 @@ def product_texts(products: DataFrame) -> DataFrame:
 
 def parsed_size_ranges(sizes: DataFrame) -> DataFrame:
     """Each size's US, UK and EU range as half-open bounds, with a ``status`` for what the text held."""
-    systems = [F.col(f"size_{system}").alias(system) for system in ("us", "uk", "eu")]
+    texts = sizes.selectExpr("id AS size_id", "stack(3, 'us', size_us, 'uk', size_uk, 'eu', size_eu) AS (size_system, text)")
     lower, upper = (F.regexp_extract("text", _RANGE, group).try_cast("int") for group in (1, 2))
     is_range = F.col("text").rlike(_RANGE) & F.coalesce(lower < upper, F.lit(True))
     status = F.when(F.isnull("text"), "missing").when(F.col("text") == "empty", "empty").when(is_range, "range")
-    return sizes.unpivot(F.col("id").alias("size_id"), systems, "size_system", "text").select(
+    return texts.select(
         "size_id",
         "size_system",
         status.otherwise("invalid").alias("status"),

@@ -1,6 +1,8 @@
 """From raw topic messages to typed rows, each message read with its own writer schema."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 from rowlore import settings, shop
 from rowlore.functions import avro, frames
 from rowlore.functions.batches import groups
-from rowlore.functions.columns import lookup
+from rowlore.functions.columns import any_of, lookup
 from rowlore.operators.ranking import top_k
 from rowlore.operators.sizing import fetch_if_at_most, spread
 from rowlore.operators.skew import salted_join
@@ -25,6 +27,8 @@ MESSAGE_KEY = [*PARTITION_KEY, "msg_offset"]
 MESSAGE_ORDER = ["msg_offset", "partition_id"]
 DELETED_FIELD = "__deleted"
 
+_GROWTH_PER_STRETCH = 16
+
 
 def bare(messages: DataFrame) -> DataFrame:
     """Only what decoding needs of each message, dealt out to all cores."""
@@ -123,16 +127,19 @@ def first_accepted(messages: DataFrame, registry: DataFrame, tables: Sequence[Sh
     limits = {table.topic(): table.load_limit for table in tables}
     messages = messages.where(F.col("topic").isin(list(limits))).select(*MESSAGE_KEY, "msg_value")
     spans = messages.groupBy("topic").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
-    reach = 2
-    while True:
-        ends = {topic: min(last, first + reach * limits[topic]) for topic, first, last in spans}
-        beginnings = messages.where(F.col("msg_offset") <= lookup("topic", ends)).distinct()
-        found = materialized(accepted(decode(beginnings, registry, tables, ["id"])).select(*MESSAGE_KEY, "id"))
-        counts = dict(found.groupBy("topic").count().collect())
-        if all(counts.get(topic, 0) >= limits[topic] or ends[topic] == last for topic, _, last in spans):
-            break
-        reach *= 8
-    numbered = top_k(found, ["topic"], MESSAGE_ORDER, max(limits.values()), rank="record_no", spread_by="msg_offset")
+    starts, lasts = {topic: first for topic, first, _ in spans}, {topic: last for topic, _, last in spans}
+    found, counts = [], Counter()
+    while starts or not found:
+        reach = _GROWTH_PER_STRETCH ** len(found)
+        ends = {topic: min(start + reach * limits[topic], lasts[topic]) for topic, start in starts.items()}
+        stretch = messages.where(
+            any_of((F.col("topic") == topic) & F.col("msg_offset").between(starts[topic], ends[topic]) for topic in ends)
+        ).distinct()
+        found.append(materialized(accepted(decode(stretch, registry, tables, ["id"])).select(*MESSAGE_KEY, "id")))
+        counts.update(dict(found[-1].groupBy("topic").count().collect()))
+        starts = {topic: end + 1 for topic, end in ends.items() if counts[topic] < limits[topic] and end < lasts[topic]}
+    candidates, most = reduce(DataFrame.union, found), max(limits.values())
+    numbered = top_k(candidates, ["topic"], MESSAGE_ORDER, most, rank="record_no", spread_by="msg_offset")
     return numbered.where(F.col("record_no") <= lookup("topic", limits))
 
 

@@ -75,7 +75,9 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], nu
         *leaf_key, (F.col("_before_block") + earlier_size(block_key, "_leaf")).alias("_before_leaf")
     )
     place = F.row_number().over(Window.partitionBy(leaf_key).orderBy(*order))
-    return rows.join(starts, leaf_key).withColumn(number, F.col("_before_leaf") + place).drop("_leaf", "_before_leaf")
+    # Every row has a leaf, but only a left join keeps Spark from ever broadcasting the rows.
+    numbered = rows.join(starts, leaf_key, "left").withColumn(number, F.col("_before_leaf") + place)
+    return numbered.drop("_leaf", "_before_leaf")
 
 
 def slices(rows: DataFrame, position: str, count: int) -> list[DataFrame]:

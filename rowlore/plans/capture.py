@@ -101,8 +101,8 @@ def cdc_capture(
 ) -> DataFrame:
     """Capture the database into one partitioned topic per table: its snapshot first, then its changes.
 
-    Offsets have no gaps and follow the log. A rerun publishes only what the log has gained. With
-    ``send_to`` the messages that haven't been sent yet also go to those brokers.
+    Offsets have no gaps and follow the log. A rerun appends only what the log has gained, and never
+    moves a published message. With ``send_to`` the messages not yet sent also go to those brokers.
     """
     folder = Folder.for_job(spark, out)
     topics = captured_topics(folder, data, shop.listed_tables(tables), topic_prefix, partitions)

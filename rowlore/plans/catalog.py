@@ -202,7 +202,7 @@ def sequence_keys(spark: SparkSession, data: Data, out: str | None = None) -> Da
 
     def highest_keys() -> DataFrame:
         in_use = [
-            rows.select(F.lit(table.source).alias("source_table"), F.col("id").alias("mark"))
+            rows.select(F.lit(table.source).alias("source_table"), F.coalesce(F.max("id"), F.lit(0)).alias("mark"))
             for table, rows in read_exports(spark, data).items()
         ]
         if keyed.exists:
@@ -211,8 +211,7 @@ def sequence_keys(spark: SparkSession, data: Data, out: str | None = None) -> Da
             in_use.append(marks.read())
         return reduce(DataFrame.union, in_use).groupBy("source_table").agg(F.max("mark").alias("mark"))
 
-    start = {table.source: 0 for table in shop.EXPORTED} | dict(highest_keys().collect())
-    keyed.append(keys.after_marks(materialized(inserts), start, ["lsn"], "new_id"))
+    keyed.append(keys.after_marks(materialized(inserts), dict(highest_keys().collect()), ["lsn"], "new_id"))
     marks.replace(highest_keys())
     return keyed.read().select("lsn", "source_table", "source_id", "new_id")
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowlore import shop
 
+CONNECTOR = "kafka"
+
 _AS_MESSAGE = (
     "topic",
     "partition AS partition_id",
@@ -30,11 +32,11 @@ class Brokers:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topics hold now."""
-        return spark.read.format("kafka").options(**self._read_options()).load().selectExpr(*_AS_MESSAGE)
+        return spark.read.format(CONNECTOR).options(**self._read_options()).load().selectExpr(*_AS_MESSAGE)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topics from their start, or from where the stream's checkpoint left off."""
-        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", self.messages_per_batch)
+        reader = spark.readStream.format(CONNECTOR).option("maxOffsetsPerTrigger", self.messages_per_batch)
         return reader.options(**self._read_options()).load().selectExpr(*_AS_MESSAGE)
 
     def send(self, messages: DataFrame) -> None:
@@ -50,7 +52,7 @@ class Brokers:
             stretch = messages.where(messages.msg_offset.between(start, start + self.messages_per_task - 1))
             in_order = stretch.repartition("topic", "partition_id").sortWithinPartitions("msg_offset")
             records = in_order.selectExpr("topic", "partition_id AS partition", "msg_key AS key", "msg_value AS value")
-            records.write.format("kafka").mode("append").options(**self._connection()).save()
+            records.write.format(CONNECTOR).mode("append").options(**self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowlore.functions.columns import any_of
 from rowlore.operators.sizing import fetch_if_at_most, looks_small
 from rowlore.session import ship_package
 from rowlore.sources.files import Folder, scratch_scope
@@ -59,7 +60,7 @@ def seen_before(rows: DataFrame, table: OutputTable, log: Sequence[str], positio
         in_range = F.col(position).between(span["_from"], span["_to"])
         return reduce(operator.and_, (F.col(column) == span[column] for column in log), in_range)
 
-    return stored.where(reduce(operator.or_, map(within, fetched.to_pylist()), F.lit(False)))
+    return stored.where(any_of(map(within, fetched.to_pylist())))
 
 
 def append_unseen(table: OutputTable, rows: DataFrame, log: Sequence[str], position: str, step: Step) -> None:

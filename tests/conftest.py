@@ -2,29 +2,19 @@ import os
 
 import pytest
 
-from rowlore import settings
-from rowlore.session import start_session
+from rowlore.session import start_session, tune
 from rowlore.sources.files import Folder
-
-# Limits so low that even a test's few rows take the paths meant for huge, skewed tables.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    settings.BROADCAST_BYTES.key: 100,
-    settings.BROADCAST_CENTRES.key: 2,
-    settings.BROADCAST_ROUTES.key: 8,
-    settings.RANK_BYTES.key: 200,
-    settings.BLOCK_VECTORS.key: 8,
-    settings.HOT_KEY_ROWS.key: 4,
-    settings.BROADCAST_SCHEMAS.key: 2,
-    settings.BATCH_BYTES.key: 1,
-    settings.OPEN_WRITES.key: 2,
-}
+from tests.builders import DataFolder
+from tests.odd_shop import write_odd_shop
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    # A task gets a second attempt, as it would on a cluster.
+    session = start_session("local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
+    tune(session)
     return session
 
 
@@ -34,13 +24,31 @@ def sample_shop() -> str:
 
 
 @pytest.fixture(scope="session")
-def tiny_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_shop(spark, tmp_path_factory) -> str:
+    data = DataFolder(tmp_path_factory.mktemp("odd_shop"))
+    write_odd_shop(data)
+    return data.path
+
+
+@pytest.fixture(scope="session")
+def empty_shop(spark, tmp_path_factory) -> str:
+    return DataFolder(tmp_path_factory.mktemp("empty_shop")).with_other_tables_empty().path
+
+
+@pytest.fixture
+def data(spark, tmp_path) -> DataFolder:
+    """A data folder for the test to fill."""
+    return DataFolder(tmp_path / "data")
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")
 
 
 @pytest.fixture
-def folder(spark, tmp_path) -> Folder:
-    return Folder(spark, str(tmp_path / "out"))
+def folder(spark, out) -> Folder:
+    return Folder(spark, out)
 
 
 @pytest.fixture

@@ -8,8 +8,23 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rowlore import settings
 from rowlore.sources.inputs import SCHEMAS
 
+# Limits so low that even a test's few rows take the paths meant for huge, skewed tables.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    settings.BROADCAST_BYTES.key: 100,
+    settings.BROADCAST_SCHEMAS.key: 2,
+    settings.BROADCAST_CENTRES.key: 2,
+    settings.BROADCAST_ROUTES.key: 8,
+    settings.BLOCK_VECTORS.key: 8,
+    settings.HOT_KEY_ROWS.key: 4,
+    settings.RANK_BYTES.key: 200,
+    settings.BATCH_BYTES.key: 1,
+    settings.OPEN_WRITES.key: 2,
+}
+
 
 def sql_result(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB with the input tables as views."""
@@ -48,7 +63,7 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), sql_result(sql, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
@@ -60,7 +75,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan after running it."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_has_no_cross_join(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
