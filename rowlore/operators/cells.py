@@ -6,7 +6,9 @@ MLlib's k-means can't promise that, and it compares a vector with one centre at
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,7 @@ _EXAMPLES_PER_CELL = 256
 _WARM_UP_PASSES = 3
 _SETTLED_SHARE = 0.87
 _MOST_PASSES = 50
+_CELLS_PER_BATCH = 256
 
 _ID = ["record_id"]
 
@@ -100,37 +103,32 @@ def _centres_of(members: DataFrame) -> Centres:
 
 
 def _sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def sums() -> Iterator[tuple[tuple, int, np.ndarray]]:
-        for batch in batches:
-            for places, matrix in vectors.matrices(batch["vector"]):
-                for cell, members in group_places(batch.select(CELL_KEY).take(places), CELL_KEY):
-                    yield cell, len(members), _fixed_point_units(matrix[members]).sum(axis=0)
-
-    yield from _as_batches(_added_up(sums()))
+    counts, sums = Counter(), defaultdict(int)
+    for batch in batches:
+        cells = list(zip(*batch.select(CELL_KEY).to_pydict().values()))
+        counts.update(cells)
+        for places, matrix in vectors.matrices(batch["vector"]):
+            for place, unit in zip(places.tolist(), _fixed_point_units(matrix)):
+                sums[cells[place]] += unit
+    for cells in batched(sums, _CELLS_PER_BATCH):
+        yield _centre_batch(cells, counts, pa.array([sums[cell].tobytes() for cell in cells]))
 
 
 def _average_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    totals = _added_up(((name, cell), count, np.frombuffer(total, np.int64)) for name, cell, count, total in rows)
-    for batch in _as_batches(totals):
-        counts, sums = batch["members"].to_pylist(), batch["vector"].to_pylist()
-        means = [np.frombuffer(total, np.int64) / (count * _FIXED_POINT) for count, total in zip(counts, sums)]
-        packed = vectors.packed(vectors.matrices(pa.array(means)), len(batch))
-        yield batch.set_column(batch.schema.get_field_index("vector"), "vector", packed.field("vector"))
-
-
-def _added_up(sums: Iterable[tuple[tuple, int, np.ndarray]]) -> dict[tuple, tuple[int, np.ndarray]]:
-    totals = {}
-    for cell, count, total in sums:
-        count_so_far, total_so_far = totals.get(cell, (0, 0))
-        totals[cell] = count_so_far + count, total_so_far + total
-    return totals
-
-
-def _as_batches(totals: dict[tuple, tuple[int, np.ndarray]]) -> list[pa.RecordBatch]:
-    layout = pa.schema({"collection_name": "string", "cell": "int32", "members": "int64", "vector": "binary"})
-    rows = [dict(zip(layout.names, (*cell, count, total.tobytes()))) for cell, (count, total) in totals.items()]
-    return pa.Table.from_pylist(rows, layout).to_batches(max_chunksize=4096) if rows else []
+    counts, sums = Counter(), defaultdict(int)
+    for batch in batches:
+        for name, number, count, partial_sum in zip(*batch.to_pydict().values()):
+            counts[name, number] += count
+            sums[name, number] += np.frombuffer(partial_sum, np.int64)
+    for cells in batched(sums, _CELLS_PER_BATCH):
+        means = pa.array([sums[cell] / (counts[cell] * _FIXED_POINT) for cell in cells])
+        yield _centre_batch(cells, counts, vectors.packed(vectors.matrices(means), len(cells)).field("vector"))
+
+
+def _centre_batch(cells: Sequence[tuple[str, int]], counts: Counter, values: pa.Array) -> pa.RecordBatch:
+    names, numbers = zip(*cells)
+    columns = [pa.array(names), pa.array(numbers, pa.int32()), pa.array([counts[cell] for cell in cells]), values]
+    return pa.record_batch(columns, [*CELL_KEY, "members", "vector"])
 
 
 def _fixed_point_units(matrix: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The centres of an index's cells, and finding the cells that are nearest to a vector."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,19 @@ CELL_KEY = ["collection_name", "cell"]
 CENTRE_SCHEMA = "collection_name string, cell int, members bigint, vector binary"
 
 
+class _CentreMatrix(NamedTuple):
+    """One collection's centres, in the order of their cells."""
+
+    cells: np.ndarray
+    sizes: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, centres: pa.Table) -> "_CentreMatrix":
+        centres = centres.sort_by("cell")
+        return cls(centres["cell"].to_numpy(), centres["members"].to_numpy(), vectors.as_matrix(centres["vector"]))
+
+
 class Centres:
     """Each cell's ``collection_name, cell, members`` and its centre as ``vector``.
 
@@ -35,8 +49,8 @@ class Centres:
         if self._fetched is None:
             self._frame = materialized(frame)
         else:
-            ordered = self._fetched.sort_by("cell")
-            by_collection = {name: ordered.take(places) for (name,), places in group_places(ordered, CELL_KEY[:1])}
+            collections = group_places(self._fetched, ["collection_name"])
+            by_collection = {name: _CentreMatrix.of(self._fetched.take(places)) for (name,), places in collections}
             self._shared = spark.sparkContext.broadcast(by_collection)
 
     @property
@@ -79,7 +93,7 @@ class Centres:
             for (name, has_direction), places in group_places(batch, ["collection_name", "has_direction"]):
                 if has_direction:
                     centres = shared.value.get(name)
-                    at_once = scoring.rows_at_once(0 if centres is None else len(centres))
+                    at_once = scoring.rows_at_once(len(centres.cells) if centres else 1)
                     for some in np.split(places, range(at_once, len(places), at_once)):
                         parts.append((some, _nearest_cells(batch.take(some), centres)))
             return in_row_order(parts, len(batch), pa.list_(pa.int32()))
@@ -103,13 +117,13 @@ class Centres:
         return rows.join(chosen, address, "left").withColumn("_cells", cells).drop("_collection")
 
 
-def _nearest_cells(points: pa.RecordBatch, centres: pa.Table | None) -> pa.Array:
+def _nearest_cells(points: pa.RecordBatch, centres: _CentreMatrix | None) -> pa.Array:
     if centres is None:
         return pa.repeat([0], len(points))
-    scores = scoring.cosines(vectors.as_matrix(points["vector"]), vectors.as_matrix(centres["vector"]))
+    cells, sizes, matrix = centres
+    scores = scoring.cosines(vectors.as_matrix(points["vector"]), matrix)
     # Rounding hides the last bits, which depend on where in a matrix product a vector happens to stand.
     costs = -scoring.six_decimals(np.nan_to_num(scores, nan=-2))
-    cells, sizes = centres["cell"].to_numpy(), centres["members"].to_numpy()
     probes, covering = points["_probes"].to_numpy()[:, None], points["_covering"].to_numpy()[:, None]
     if probes.max() == 1 and covering.max() == 0:
         return pa.FixedSizeListArray.from_arrays(cells[costs.argmin(axis=1)], 1)

@@ -19,6 +19,9 @@ from rowlore.sources.files import Folder
 
 # Settings that the jobs run better with. None of them changes a result.
 TUNING = {
+    # Small batches stay in the processor's cache. Large ones, flowing both ways, can also overrun the
+    # socket to a Python worker, which on some Linux kernels stalls the task for good.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # The JVM never compiles a longer method, and code generated for a wide row image is longer.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets every task cut its rows down to the top k before a shuffle, for the deepest searches too.

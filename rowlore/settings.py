@@ -23,8 +23,8 @@ BROADCAST_BYTES = Limit("spark.rowlore.broadcastBytes", 64 * 2**20)
 # The most writer schemas that are broadcast. A larger registry is joined to the messages.
 BROADCAST_SCHEMAS = Limit("spark.rowlore.broadcastSchemas", 5_000)
 
-# The most index centres that are broadcast: 400 MB at 768 values, enough for 17 billion records.
-BROADCAST_CENTRES = Limit("spark.rowlore.broadcastCentres", 131_072)
+# The most index centres that are broadcast: 400 MB at 768 values, enough for 4 billion records.
+BROADCAST_CENTRES = Limit("spark.rowlore.broadcastCentres", 65_536)
 
 # The most pairs of a query and a cell to search that are broadcast.
 BROADCAST_ROUTES = Limit("spark.rowlore.broadcastRoutes", 2_000_000)
