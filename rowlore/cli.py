@@ -7,6 +7,7 @@ arguments in that file, one per line, which keeps logins out of the process list
 import argparse
 import inspect
 import json
+import pkgutil
 import sys
 import typing
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,7 @@ from rowlore.models.configured import model_from_spec
 from rowlore.operators.answers import generate
 from rowlore.operators.collection import CollectionError, Settings
 from rowlore.operators.constraints import Rules
+from rowlore.operators.export import Writer
 from rowlore.operators.vector_store import VectorStore
 from rowlore.plans import JOBS
 from rowlore.plans.answers import SAMPLING, prompts_for
@@ -193,6 +195,7 @@ def _reading_of(annotation) -> dict:
         datetime: {"type": _instant, "metavar": "ISO_TIME"},
         Embedder: {"type": model_from_spec, "metavar": "SPEC"},
         LanguageModel: {"type": model_from_spec, "metavar": "SPEC"},
+        Writer: {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
         Brokers: {"type": Brokers, "metavar": "HOST:PORT"},
         Mapping[str, Rules]: {"type": _rules, "metavar": "JSON_FILE"},
     }

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 def lookup(key: str, values: Mapping[Any, Any]) -> Column:
     """The constant or column that is listed under the value of column ``key``; null if none is."""
-    subject, result = F.col(key), None
-    for listed, value in values.items():
-        result = F.when(subject == listed, value) if result is None else result.when(subject == listed, value)
-    return F.lit(None) if result is None else result
+    cases, otherwise = [F.lit(item) for case in values.items() for item in case], F.lit(None)
+    # SQL's ``decode`` is a CASE expression that takes all of its branches in one call.
+    return F.call_function("decode", key, *cases, otherwise) if cases else otherwise
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -1,6 +1,7 @@
 """Scoring one task's records against query vectors, and keeping the best of them."""
 
 from collections.abc import Callable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rowlore.functions.batches import chunks
-from rowlore.functions.vectors import as_matrix
+from rowlore.functions.vectors import exact_product_type, matrices
 
 _SCORES_AT_ONCE = 2**21
+_VECTORS_AT_ONCE = 1024
 _ROUNDING_MARGIN = 2e-6
 
 
@@ -30,12 +32,16 @@ def cosines(queries: np.ndarray, records: np.ndarray) -> np.ndarray:
 
     Taking one root of the product keeps results such as 1/128 exact, so that they round correctly.
     """
+    kind = exact_product_type(queries, records)
+    queries, records = queries.astype(kind, copy=False), records.astype(kind, copy=False)
+    scale = np.multiply.outer(squared_lengths(queries), squared_lengths(records), dtype=np.float64)
     with np.errstate(invalid="ignore"):
-        return (queries @ records.T) / np.sqrt(np.outer(squared_lengths(queries), squared_lengths(records)))
+        return np.divide(queries @ records.T, np.sqrt(scale, out=scale), out=scale)
 
 
 def squared_distances(queries: np.ndarray, records: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from every query to every record."""
+    queries, records = queries.astype(np.float64, copy=False), records.astype(np.float64, copy=False)
     scale = np.add.outer(squared_lengths(queries), squared_lengths(records))
     distances = np.maximum(scale - 2 * (queries @ records.T), 0)
     # Between long vectors that lie close together the subtraction above cancels most digits.
@@ -52,7 +58,7 @@ def six_decimals(values: np.ndarray) -> np.ndarray:
 
 def rows_at_once(other_side: int) -> int:
     """How many vectors to score against this many others in one matrix product."""
-    return int(np.clip(_SCORES_AT_ONCE // max(other_side, 1), 64, 1024))
+    return int(np.clip(_SCORES_AT_ONCE // max(other_side, 1), 64, _VECTORS_AT_ONCE))
 
 
 class Metric(NamedTuple):
@@ -76,25 +82,25 @@ class Shortlist:
         self._queries = queries.combine_chunks()
         self._metric = metric
         self._record_columns = list(record_columns)
+        self._key = self._record_columns[0]
         self._k = queries["_k"].to_numpy().astype(np.int64)
         self._worst_allowed = np.full(len(queries), np.inf)
         self._pieces: list[pa.Table] = []
         self._size = 0
         self._room = 2 * self._k.sum()
+        # The last entry of each query whose list was full when it was last trimmed.
+        self._last_entries: pa.Table | None = None
 
     def offer(self, slots: np.ndarray, records: pa.RecordBatch) -> None:
         """Score records against the queries in ``slots``, and keep those that may make the list."""
-        if not slots.size:
-            return
-        asked = as_matrix(self._queries["vector"].take(slots))
-        for chunk in chunks(records, rows_at_once(len(slots))):
-            costs = self._metric.sign * self._metric.scores(asked, as_matrix(chunk["vector"]))
-            query, record, cost = self._contenders(slots, costs, chunk[self._record_columns[0]])
-            piece = {name: chunk[name].take(record) for name in self._record_columns}
-            self._pieces.append(pa.table(piece | {"_slot": slots[query], "_cost": cost}))
-            self._size += len(record)
-            if self._size > self._room:
-                self._trim()
+        query_sets = [
+            (some[asking], asked)
+            for some in np.split(slots, range(_VECTORS_AT_ONCE, len(slots), _VECTORS_AT_ONCE))
+            for asking, asked in matrices(self._queries["vector"].take(some))
+        ]
+        for chunk in chunks(records, _VECTORS_AT_ONCE):
+            for record_set, query_set in product(matrices(chunk["vector"]), query_sets):
+                self._score(*query_set, chunk, *record_set)
 
     def hits(self) -> list[pa.RecordBatch]:
         """The list so far: each query's columns without its vector, the record's columns and ``score``."""
@@ -107,32 +113,62 @@ class Shortlist:
         names = [*askers.column_names, *self._record_columns, "score"]
         return pa.table(columns, names).to_batches(max_chunksize=2**15)
 
-    def _contenders(self, slots: np.ndarray, costs: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, ...]:
-        """The query, record and rounded cost of each entry of ``costs`` that may be among the best."""
+    def _score(
+        self, slots: np.ndarray, asked: np.ndarray, records: pa.RecordBatch, places: np.ndarray, matrix: np.ndarray
+    ) -> None:
+        """Score ``matrix``, the vectors of the records at ``places``, against ``asked``, those of the ``slots``."""
+        if matrix.shape[1] != asked.shape[1]:
+            raise ValueError(f"Vectors of {asked.shape[1]} and {matrix.shape[1]} values can't be compared.")
+        query, record, cost = self._contenders(slots, self._metric.sign * self._metric.scores(asked, matrix))
+        slot, place = slots[query], places[record]
+        if len(slot) > 2 * self._k[slots].sum():
+            kept = self._ahead_on_ties(slot, cost, records[self._key], place)
+            slot, place, cost = slot[kept], place[kept], cost[kept]
+        if len(slot):
+            piece = {name: records[name].take(place) for name in self._record_columns}
+            self._pieces.append(pa.table(piece | {"_slot": slot, "_cost": cost}))
+            self._size += len(slot)
+        if self._size > self._room:
+            self._trim()
+
+    def _contenders(self, slots: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, column and rounded cost of each entry of ``costs`` that may be among the best."""
         k, worst = self._k[slots], self._worst_allowed[slots]
-        depth, room = k.max(), 2 * k.sum()
         # Ranks go by rounded costs, so whatever could round to the worst allowed one stays in.
         passing = costs <= worst[:, None] + _ROUNDING_MARGIN
-        if costs.shape[1] > depth and np.count_nonzero(passing) > room:
-            worst = self._worst_allowed[slots] = np.fmin(worst, np.partition(costs, depth - 1)[:, depth - 1])
+        if np.count_nonzero(passing) > 2 * k.sum():
+            filled = np.flatnonzero(k <= costs.shape[1])
+            worst[filled] = np.fmin(worst[filled], np.sort(costs)[filled, k[filled] - 1])
+            self._worst_allowed[slots] = worst
             passing = costs <= worst[:, None] + _ROUNDING_MARGIN
         query, record = np.divmod(np.flatnonzero(passing), costs.shape[1])
-        cost = six_decimals(costs[query, record])
-        if len(query) <= room:
-            return query, record, cost
-        # Masses of equal scores, as copies of one vector give, are settled by key right away.
-        order = np.lexsort((pc.rank(keys).to_numpy()[record], cost, query))
-        best = order[_places_in_runs(query[order]) < k[query[order]]]
-        return query[best], record[best], cost[best]
+        return query, record, six_decimals(costs[query, record])
+
+    def _ahead_on_ties(self, slot: np.ndarray, cost: np.ndarray, keys: pa.Array, place: np.ndarray) -> np.ndarray:
+        """Which contenders remain once equal costs are settled by key, as masses of copies of a vector need.
+
+        One that doesn't beat the last entry of a full list is dropped before anything is sorted.
+        """
+        last_cost, last_rank = np.full(len(self._k), np.inf), np.zeros(len(self._k), np.uint64)
+        if (last := self._last_entries) is None:
+            ranks = pc.rank(keys).to_numpy()
+        else:
+            ranks = pc.rank(pa.chunked_array([keys, *last[self._key].chunks])).to_numpy()
+            last_cost[last["_slot"]], last_rank[last["_slot"]] = last["_cost"], ranks[len(keys) :]
+        rank = ranks[place]
+        ahead = np.flatnonzero(np.where(cost == last_cost[slot], rank < last_rank[slot], cost < last_cost[slot]))
+        order = ahead[np.lexsort((rank[ahead], cost[ahead], slot[ahead]))]
+        return order[_places_in_runs(slot[order]) < self._k[slot[order]]]
 
     def _trim(self) -> pa.Table:
         """Cut the list down to each query's best ``k``, whose last sets the bar for later records."""
         found = pa.concat_tables(self._pieces).combine_chunks()
-        ranking = [(name, "ascending") for name in ("_slot", "_cost", self._record_columns[0])]
-        order = pc.sort_indices(found, ranking).to_numpy()
+        ranking = ["_slot", "_cost", self._key]
+        order = pc.sort_indices(found, [(name, "ascending") for name in ranking]).to_numpy()
         slots = found["_slot"].to_numpy()[order]
         places_left = self._k[slots] - 1 - _places_in_runs(slots)
-        self._worst_allowed[slots[places_left == 0]] = found["_cost"].to_numpy()[order[places_left == 0]]
+        last = self._last_entries = found.select(ranking).take(order[places_left == 0])
+        self._worst_allowed[last["_slot"]] = last["_cost"]
         kept = found.take(order[places_left >= 0])
         self._pieces, self._size = [kept], len(kept)
         return kept

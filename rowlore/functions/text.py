@@ -1,6 +1,6 @@
 """Columns that build text. They are plain ``concat`` and ``to_json`` calls, so they stay in the JVM."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -14,18 +14,18 @@ def placeholders(template: str) -> list[str]:
     return list(dict.fromkeys(name for _, name, _, _ in Formatter().parse(template) if name))
 
 
-def fill(template: str, value_of: Callable[[str], Column] = F.col, null_text: str | None = None) -> Column:
-    """The template with each ``{name}`` replaced by a value, which goes in once and unescaped.
+def fill(template: str, null_text: str | None = None, stored_as: Mapping[str, str] | None = None) -> Column:
+    """The template with each ``{name}`` replaced by that column's value, which goes in once and unescaped.
 
-    A null value prints as ``null_text``. Without one it makes the whole result null.
+    A null value prints as ``null_text``. Without one it makes the whole result null. ``stored_as``
+    gives the columns of the placeholders that aren't named like theirs.
     """
-    pieces = []
+    pieces, instead_of_null = [], F.lit(null_text)
     for text, name, _, _ in Formatter().parse(template):
         if text:
             pieces.append(F.lit(text))
         if name:
-            value = value_of(name).cast("string")
-            pieces.append(value if null_text is None else F.coalesce(value, F.lit(null_text)))
+            pieces.append(F.nvl(F.expr(f"CAST({_quoted(name, stored_as)} AS string)"), instead_of_null))
     return F.concat(*pieces)
 
 
@@ -39,11 +39,16 @@ def json_string(column: str) -> Column:
     return F.btrim(F.to_json(F.array(column)), F.lit("[]"))
 
 
-def row_json(types: Mapping[str, str], value_of: Callable[[str], Column] = F.col) -> Column:
+def row_json(types: Mapping[str, str], stored_as: Mapping[str, str] | None = None) -> Column:
     """A row as compact JSON without its nulls. Dates are days and times microseconds since 1970."""
 
-    def member(name: str) -> Column:
-        as_number = {"date": F.unix_date, "timestamp": F.unix_micros}.get(types[name])
-        return (as_number(value_of(name)) if as_number else value_of(name)).alias(name)
+    def member(name: str) -> str:
+        column = _quoted(name, stored_as)
+        as_number = {"date": f"unix_date({column})", "timestamp": f"unix_micros({column})"}
+        return f"{as_number.get(types[name], column)} AS {_quoted(name)}"
 
-    return F.to_json(F.struct(*map(member, types)), {"ignoreNullFields": "true"})
+    return F.to_json(F.expr(f"struct({', '.join(map(member, types))})"), {"ignoreNullFields": "true"})
+
+
+def _quoted(name: str, stored_as: Mapping[str, str] | None = None) -> str:
+    return "`{}`".format((stored_as or {}).get(name, name).replace("`", "``"))

@@ -23,16 +23,22 @@ _NUMBER_TYPES = {1: np.dtype("i1"), 4: np.dtype("<f4")}
 
 
 def all_finite(embedding: str = "embedding") -> Column:
-    """Whether no element is null, NaN or infinite."""
-    return F.coalesce(F.forall(embedding, lambda value: F.abs(value) < float("inf")), F.lit(False))
+    """Whether there are elements, and none is null, NaN or infinite.
+
+    Unlike ``forall``, these functions are compiled. NaN sorts above infinity, and the search for an
+    absent value gives null if the array holds a null.
+    """
+    return F.expr(f"(array_max({embedding}) < float('inf') AND NOT array_contains({embedding}, float('-inf'))) IS TRUE")
 
 
 def all_zero(embedding: str = "embedding") -> Column:
-    return F.forall(embedding, lambda value: value == 0)
+    return F.expr(f"array_max({embedding}) = 0 AND array_min({embedding}) = 0")
 
 
 def pack(rows: DataFrame) -> DataFrame:
-    """Replace ``embedding`` by ``vector`` and its Euclidean ``norm``."""
+    """Replace ``embedding`` by ``vector`` and its Euclidean ``norm``, unless that has been done."""
+    if "embedding" not in rows.columns:
+        return rows
     ship_package(rows.sparkSession)
     rows = rows.withColumn("_packed", F.arrow_udf(_pack, PACKED_TYPE)("embedding"))
     return rows.select("*", "_packed.*").drop("embedding", "_packed")
@@ -75,32 +81,54 @@ def matrices(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one size, in either form, as the rows of a float64 matrix. A null becomes zeros."""
+    """Vectors of one size, in either form, as the rows of one matrix. A null becomes zeros."""
     parts = list(matrices(vectors))
+    if len(parts) == 1 and not vectors.null_count:
+        return parts[0][1]
     sizes = sorted({part.shape[1] for _, part in parts})
     if len(sizes) > 1:
         raise ValueError(f"Vectors of {sizes} values can't be compared.")
-    matrix = np.zeros((len(vectors), sizes[0] if sizes else 0))
+    matrix = np.zeros((len(vectors), sizes[0] if sizes else 0), np.float32)
     for places, part in parts:
         matrix[places] = part
     return matrix
 
 
 def packed(parts: Iterable[tuple[np.ndarray, np.ndarray]], count: int) -> pa.Array:
-    """A ``(vector, norm)`` column from float32 matrices and the places of their rows. The rest is null."""
+    """A ``(vector, norm)`` column from float32 or integer matrices and the places of their rows. The rest is null."""
     vectors, norms = [], []
     for places, matrix in parts:
-        with np.errstate(invalid="ignore"):
-            narrow = matrix.astype(np.int8)
-        # Comparing bits rather than values keeps even the sign of a zero.
-        lossless = (narrow.astype(np.float32).view(np.int32) == matrix.view(np.int32)).all(axis=1)
-        for rows, numbers in ((lossless, narrow[lossless]), (~lossless, matrix[~lossless])):
+        for rows, numbers in _narrowest(matrix):
             vectors.append((places[rows], _as_bytes(numbers)))
-            norms.append((places[rows], pa.array(np.sqrt(np.einsum("ij,ij->i", numbers, numbers, dtype=np.float64)))))
+            norms.append((places[rows], pa.array(_lengths(numbers))))
     columns = [in_row_order(vectors, count, pa.binary()), in_row_order(norms, count, pa.float64())]
     return pa.StructArray.from_arrays(columns, ["vector", "norm"])
 
 
+def _narrowest(matrix: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rows that single bytes can hold, and then the others as floats, each with its mask."""
+    with np.errstate(invalid="ignore"):
+        narrow = matrix.astype(np.int8)
+    # Comparing bits rather than values keeps even the sign of a zero.
+    bits = f"i{matrix.itemsize}"
+    lossless = (narrow.astype(matrix.dtype).view(bits) == matrix.view(bits)).all(axis=1)
+    return [(lossless, narrow[lossless]), (~lossless, matrix[~lossless].astype(np.float32, copy=False))]
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    numbers = matrix.astype(exact_product_type(matrix, matrix))
+    return np.sqrt(np.vecdot(numbers, numbers), dtype=np.float64)
+
+
+def exact_product_type(left: np.ndarray, right: np.ndarray) -> type:
+    """The number type to multiply two sets of vectors in.
+
+    Single precision is twice as fast, and it is exact for bytes as long as no sum can pass 2^24.
+    """
+    are_bytes = left.dtype == right.dtype == np.int8
+    return np.float32 if are_bytes and left.shape[1] * 128**2 <= 2**24 else np.float64
+
+
 def _as_bytes(matrix: np.ndarray) -> pa.Array:
     rows = np.hstack([np.full((len(matrix), 1), matrix.itemsize, np.uint8), matrix.view(np.uint8)])
     return byte_strings(rows.ravel(), np.arange(1, len(rows) + 1) * rows.shape[1])

@@ -42,10 +42,16 @@ class Embedder(_Recipe):
     batch_size: int = 1024
 
     def embed(self, texts: list[str]) -> np.ndarray:
-        """One float32 row per text. Raises if the model keeps failing or returns anything else."""
-        matrix = np.ascontiguousarray(self.retry.call(_loaded(self), texts), np.float32)
+        """One row per text: float32, or small whole numbers if the model gives those.
+
+        Raises if the model keeps failing or returns anything else.
+        """
+        matrix = np.ascontiguousarray(self.retry.call(_loaded(self), texts))
         if matrix.shape != (len(texts), self.dim):
             raise ValueError(f"{self.name} returned shape {matrix.shape}, not {(len(texts), self.dim)}.")
+        if matrix.dtype in (np.int8, np.int16):
+            return matrix
+        matrix = matrix.astype(np.float32, copy=False)
         if not np.isfinite(matrix).all():
             raise ValueError(f"{self.name} returned a value that is not finite.")
         return matrix

@@ -32,14 +32,17 @@ def hashed_words(texts: list[str], dim: int) -> np.ndarray:
     coded = words.flatten().dictionary_encode()
     vocabulary = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
     digests = b"".join([hashlib.md5(word, usedforsecurity=False).digest() for word in vocabulary])
-    numbers = np.frombuffer(digests, ">u4").reshape(-1, 4).astype(np.int64)
-    positions, signs = (numbers >> 1) % dim, (1 - 2 * (numbers & 1)).astype(np.float32)
+    numbers = np.frombuffer(digests, ">u4").reshape(-1, 4).astype(np.uint32)
+    largest_sum = 4 * pc.max(words.value_lengths()).as_py()
+    sum_type = np.int16 if largest_sum <= np.iinfo(np.int16).max else np.int64
+    positions, signs = ((numbers >> 1) % dim).astype(np.intp), 1 - 2 * (numbers & 1).astype(sum_type)
     signs[vocabulary == b""] = 0
 
-    occurrences, text_numbers = coded.indices.to_numpy(), pc.list_parent_indices(words).to_numpy()
-    cells = positions.take(occurrences, axis=0) + text_numbers[:, None] * dim
-    sums = np.zeros(len(texts) * dim, np.float32)
-    np.add.at(sums, cells.ravel(), signs.take(occurrences, axis=0).ravel())
+    occurrences = coded.indices.to_numpy()
+    cells = positions.take(occurrences, axis=0).ravel()
+    cells += np.repeat(np.arange(len(texts)) * dim, 4 * words.value_lengths().to_numpy())
+    sums = np.zeros(len(texts) * dim, sum_type)
+    np.add.at(sums, cells, signs.take(occurrences, axis=0).ravel())
     return sums.reshape(len(texts), dim)
 
 

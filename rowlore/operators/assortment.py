@@ -9,7 +9,8 @@ from rowlore import shop
 from rowlore.functions.columns import hash_bucket
 from rowlore.functions.draws import Draws
 from rowlore.functions.text import fill
-from rowlore.operators.pricing import paid_price
+from rowlore.operators.keys import after_mark, highest_id
+from rowlore.operators.pricing import paid_price, priced
 from rowlore.operators.sizing import spread
 from rowlore.operators.skew import measured_join, salted_join
 from rowlore.sources.files import materialized
@@ -70,7 +71,8 @@ def product_texts(products: DataFrame) -> DataFrame:
 
 def parsed_size_ranges(sizes: DataFrame) -> DataFrame:
     """Each size's US, UK and EU range as half-open bounds, with a ``status`` for what the text held."""
-    texts = sizes.selectExpr("id AS size_id", "stack(3, 'us', size_us, 'uk', size_uk, 'eu', size_eu) AS (size_system, text)")
+    by_system = sizes.selectExpr("id AS size_id", "size_us AS us", "size_uk AS uk", "size_eu AS eu")
+    texts = by_system.unpivot("size_id", ["us", "uk", "eu"], "size_system", "text")
     lower, upper = (F.regexp_extract("text", _RANGE, group).try_cast("int") for group in (1, 2))
     is_range = F.col("text").rlike(_RANGE) & F.coalesce(lower < upper, F.lit(True))
     status = F.when(F.isnull("text"), "missing").when(F.col("text") == "empty", "empty").when(is_range, "range")
@@ -132,3 +134,19 @@ def variants(
         chosen = shortlists.groupBy(chooser).agg(lowest(F.flatten(F.collect_list("picks"))))
     sized = with_sizes(chosen.select(*chooser, F.inline("picks")), sizes)
     return sized.select("product_id", "color_id", "size_id", "product_name", "color_name", "size_name")
+
+
+def lacking_articles(variants: DataFrame, articles: DataFrame, products: DataFrame, draws: Draws) -> DataFrame:
+    """A whole row of the articles table for each variant that it lacks, keyed after its highest id."""
+    variant = ["productid", "colorid", "size"]
+    wanted = variants.select("product_id", "color_id", "size_id").toDF(*variant)
+    lacking = wanted.join(articles.select(variant).distinct(), variant, "left_anti")
+    texts = product_texts(products).selectExpr("product_id AS productid", "description", "true AS currentlyactive")
+    described = materialized(salted_join(lacking, texts, ["productid"], spread_by=variant))
+    return priced(after_mark(described, highest_id(articles), variant, "id"), draws).select(*shop.ARTICLES.columns)
+
+
+def opening_stock(articles: DataFrame, draws: Draws, after: int = 0) -> DataFrame:
+    """One stock entry per article, with a ``stock_id`` above ``after`` and a drawn count from 0 to 9."""
+    entries = after_mark(articles.selectExpr("id AS articleid"), after, ["articleid"], "stock_id")
+    return entries.withColumn("stock_count", draws.scaled(10, "stock", "articleid").cast("int"))

@@ -7,9 +7,8 @@ MLlib's k-means can't promise that, and it compares a vector with one centre at
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore.functions import scoring, vectors
-from rowlore.functions.batches import group_places
 from rowlore.functions.columns import lookup
 from rowlore.functions.draws import Draws
 from rowlore.operators.calls import RECORD_KEY
@@ -31,48 +29,44 @@ _EXAMPLES_PER_CELL = 256
 _WARM_UP_PASSES = 3
 _SETTLED_SHARE = 0.87
 _MOST_PASSES = 50
-_CELLS_PER_BATCH = 256
+_CELLS_PER_BATCH = 128
+_MOST_OPEN_SUMS = 16_384
 
 _ID = ["record_id"]
 
 
-class Cells(NamedTuple):
-    """The points with their ``cell``, and the mean direction of each cell's members."""
-
-    members: DataFrame
-    centres: Centres
-
-
-def learn_cells(points: DataFrame) -> Cells:
-    """Learn ``ceil(sqrt(n))`` cells for each collection of ``n`` non-zero vectors.
+def learn_cells(points: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialized) -> Centres:
+    """Learn ``ceil(sqrt(n))`` cells for each collection of ``n`` non-zero vectors, and return their centres.
 
     A few passes over examples bring the centres close. Passes over all points follow until nearly
-    every point lies nearest to its own cell's centre, which usually takes just one.
+    every point lies nearest to its own cell's centre, which usually takes just one. Each of those
+    hands the points with their ``cell`` to ``keep``, which writes them and reads them back.
     """
     points = materialized(points)
     # This is one row per collection.
     sizes = dict(points.groupBy("collection_name").count().collect())
     cell_counts = {name: math.isqrt(size - 1) + 1 for name, size in sizes.items()}
     shares = {name: _EXAMPLES_PER_CELL * cell_counts[name] / size for name, size in sizes.items()}
-    examples, witnesses = _drawn(points, shares, "examples"), _drawn(points, shares, "witnesses")
+    examples = _drawn(points, shares, "examples")
+    if examples is not points:
+        examples = materialized(examples)
 
-    guides = _seeds(points, cell_counts)
+    centres = _seeds(points, cell_counts)
     for _ in range(_WARM_UP_PASSES):
-        guides = _centres_of(guides.assign(examples, _ID))
+        centres = _centres_of(centres.assign(examples, _ID))
     for _ in range(_MOST_PASSES):
-        members = guides.assign(points, _ID)
+        members = keep(centres.assign(points, _ID))
         centres = _centres_of(members)
-        if _have_settled(witnesses, guides, centres):
+        if _have_settled(_drawn(members, shares, "witnesses"), centres):
             break
-        guides = centres
-    return Cells(members, centres)
+    return centres
 
 
 def _drawn(points: DataFrame, shares: Mapping[str, float], purpose: str) -> DataFrame:
     """A repeatable share of each collection's points, or all of them if that would save little."""
-    if min(shares.values(), default=1) > 0.25:
+    if min(shares.values(), default=1) > 0.5:
         return points
-    return materialized(points.where(Draws().uniform(purpose, "record_id") < lookup("collection_name", shares)))
+    return points.where(Draws().uniform(purpose, "record_id") < lookup("collection_name", shares))
 
 
 def _seeds(points: DataFrame, cell_counts: Mapping[str, int]) -> Centres:
@@ -89,10 +83,10 @@ def _seeds(points: DataFrame, cell_counts: Mapping[str, int]) -> Centres:
     return Centres(seeds.selectExpr("collection_name", "rank - 1 AS cell", "1L AS members", "vector"))
 
 
-def _have_settled(points: DataFrame, guides: Centres, centres: Centres) -> bool:
-    """Whether, in every collection, the centres keep nearly all points in the cells that the guides gave them."""
-    both = centres.assign(guides.assign(points, _ID, "before"), _ID, "after")
-    staying = both.groupBy("collection_name").agg(F.avg(F.expr("int(before = after)")).alias("share"))
+def _have_settled(members: DataFrame, centres: Centres) -> bool:
+    """Whether, in every collection, nearly all members lie nearest to the centre of their own cell."""
+    compared = centres.assign(members, _ID, "nearest")
+    staying = compared.groupBy("collection_name").agg(F.avg(F.expr("int(cell = nearest)")).alias("share"))
     return staying.where(F.col("share") < _SETTLED_SHARE).isEmpty()
 
 
@@ -104,14 +98,21 @@ def _centres_of(members: DataFrame) -> Centres:
 
 def _sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, sums = Counter(), defaultdict(int)
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for cells in batched(list(sums), _CELLS_PER_BATCH):
+            yield _centre_batch(cells, counts, pa.array([sums.pop(cell).tobytes() for cell in cells]))
+        counts.clear()
+
     for batch in batches:
-        cells = list(zip(*batch.select(CELL_KEY).to_pydict().values()))
-        counts.update(cells)
+        cell_of_row = list(zip(*batch.select(CELL_KEY).to_pydict().values()))
+        counts.update(cell_of_row)
         for places, matrix in vectors.matrices(batch["vector"]):
             for place, unit in zip(places.tolist(), _fixed_point_units(matrix)):
-                sums[cells[place]] += unit
-    for cells in batched(sums, _CELLS_PER_BATCH):
-        yield _centre_batch(cells, counts, pa.array([sums[cell].tobytes() for cell in cells]))
+                sums[cell_of_row[place]] += unit
+        if len(sums) > _MOST_OPEN_SUMS:
+            yield from passed_on()
+    yield from passed_on()
 
 
 def _average_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,23 @@ class _CentreMatrix(NamedTuple):
     @classmethod
     def of(cls, centres: pa.Table) -> "_CentreMatrix":
         centres = centres.sort_by("cell")
-        return cls(centres["cell"].to_numpy(), centres["members"].to_numpy(), vectors.as_matrix(centres["vector"]))
+        matrix = vectors.as_matrix(centres["vector"]).astype(np.float32, copy=False)
+        return cls(centres["cell"].to_numpy(), centres["members"].to_numpy(), matrix)
+
+    def costs(self, points: np.ndarray) -> np.ndarray:
+        """Less is nearer. Rounding hides the last bits, which depend on a point's place in the matrix product."""
+        return -scoring.six_decimals(np.nan_to_num(scoring.cosines(points, self.matrix), nan=-2))
+
+    def nearest(self, points: np.ndarray) -> np.ndarray:
+        """The cell with the least cost for each point. Single precision settles all but the close calls."""
+        lengths = np.sqrt(scoring.squared_lengths(self.matrix))
+        rough = scoring.unit_length(points).astype(np.float32) @ self.matrix.T
+        rough /= np.where(lengths > 0, lengths, 1)
+        rough[:, lengths == 0] = -2
+        best, doubt = rough.argmax(axis=1), 1e-5 + 2 * points.shape[1] * np.finfo(np.float32).eps
+        if (close := (rough >= rough.max(axis=1, keepdims=True) - doubt).sum(axis=1) > 1).any():
+            best[close] = self.costs(points[close]).argmin(axis=1)
+        return self.cells[best]
 
 
 class Centres:
@@ -98,7 +114,7 @@ class Centres:
                         parts.append((some, _nearest_cells(batch.take(some), centres)))
             return in_row_order(parts, len(batch), pa.list_(pa.int32()))
 
-        point = F.struct("collection_name", "vector", "_probes", "_covering", (F.col("norm") > 0).alias("has_direction"))
+        point = F.expr("struct(collection_name, vector, _probes, _covering, norm > 0 AS has_direction)")
         return rows.withColumn("_cells", F.arrow_udf(nearest_cells, "array<int>")(point))
 
     def _searched(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -120,14 +136,11 @@ class Centres:
 def _nearest_cells(points: pa.RecordBatch, centres: _CentreMatrix | None) -> pa.Array:
     if centres is None:
         return pa.repeat([0], len(points))
-    cells, sizes, matrix = centres
-    scores = scoring.cosines(vectors.as_matrix(points["vector"]), matrix)
-    # Rounding hides the last bits, which depend on where in a matrix product a vector happens to stand.
-    costs = -scoring.six_decimals(np.nan_to_num(scores, nan=-2))
+    (cells, sizes, _), matrix = centres, vectors.as_matrix(points["vector"])
     probes, covering = points["_probes"].to_numpy()[:, None], points["_covering"].to_numpy()[:, None]
     if probes.max() == 1 and covering.max() == 0:
-        return pa.FixedSizeListArray.from_arrays(cells[costs.argmin(axis=1)], 1)
-    order = costs.argsort(axis=1, kind="stable")
+        return pa.FixedSizeListArray.from_arrays(centres.nearest(matrix), 1)
+    order = centres.costs(matrix).argsort(axis=1, kind="stable")
     covered = sizes[order].cumsum(axis=1) - sizes[order]
     chosen = (np.arange(len(cells)) < probes) | (covered < covering)
     return pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), cells[order[chosen]])

@@ -32,10 +32,13 @@ def unwrap(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES, old_rows:
 
     A delete keeps its old row. Without ``old_rows`` only its id counts, which halves what is read.
     """
-    image = [
-        f"IF(op = 'd', before_row.{name}, after_row.{name}) AS {name}" if old_rows or name == "id" else f"after_row.{name}"
-        for name in shop.image_fields(tables)
-    ]
+
+    def from_image(name: str) -> str:
+        if old_rows or name == "id":
+            return f"IF(op = 'd', before_row.{name}, after_row.{name}) AS {name}"
+        return f"after_row.{name}"
+
+    image = map(from_image, shop.image_fields(tables))
     usable = of_tables(log, tables).where(_IS_ROW_CHANGE).where(_HAS_IMAGE)
     return usable.selectExpr("lsn", "source_table", "op", "op = 'd' AS deleted", *image)
 
@@ -54,32 +57,18 @@ def unusable(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataF
 
 def snapshot(rows: DataFrame, table: ShopTable) -> DataFrame:
     """Every row of a table as a flat change that ranks below all logged ones."""
-    return rows.select(
-        F.lit(SNAPSHOT_LSN).cast("bigint").alias("lsn"),
-        F.lit(table.source).alias("source_table"),
-        F.lit("r").alias("op"),
-        F.lit(False).alias("deleted"),
-        *table.columns,
-    ).withColumnsRenamed(table.renamed)
-
-
-def image_value(table: ShopTable, column: str) -> Column:
-    """Where a row image holds one of the table's columns."""
-    return F.col(table.image_field(column))
+    change = [f"bigint({SNAPSHOT_LSN}) AS lsn", f"'{table.source}' AS source_table", "'r' AS op", "false AS deleted"]
+    return rows.selectExpr(*change, *(f"`{column}` AS `{table.image_field(column)}`" for column in table.columns))
 
 
 def own_columns(table: ShopTable) -> list[Column]:
     """One table's columns, picked out of a row image."""
-    return [image_value(table, column).alias(column) for column in table.columns]
+    return [F.expr(f"`{table.image_field(column)}` AS `{column}`") for column in table.columns]
 
 
 def image_json(tables: Sequence[ShopTable]) -> Column:
     """A row image as JSON, with its own table's columns only."""
-
-    def as_json(table: ShopTable) -> Column:
-        return row_json(table.columns, lambda column: image_value(table, column))
-
-    return lookup("source_table", {table.source: as_json(table) for table in tables})
+    return lookup("source_table", {table.source: row_json(table.columns, table.renamed) for table in tables})
 
 
 def logged_images(log: DataFrame, tables: Sequence[ShopTable], op: str) -> DataFrame:

@@ -51,6 +51,9 @@ class Collection(KeyedTable):
             raise CollectionError(f"{settings.name} holds vectors of model {settings.model}, not {embedder.name}.")
         super().__init__(folder, ["record_id"])
         self.settings = settings
+        # Where the streams that fill the collection keep their state, and where its index lies if it has one.
+        self.feeds = folder / "_feeds"
+        self.index_folder = folder / "_index"
         self._embedder = embedder
 
     def with_embedder(self, embedder: Embedder) -> "Collection":

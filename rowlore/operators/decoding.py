@@ -6,6 +6,7 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,33 +50,26 @@ def decode(
     ``reason`` that applies: unknown_topic, no_value, short_frame, bad_magic, unknown_schema,
     bad_body, or missing_field when its schema lacks something that the table's sentence prints.
     """
-    spark = messages.sparkSession
-    ship_package(spark)
+    ship_package(messages.sparkSession)
     framed = _with_frames(messages, tables, topic_prefix)
     types = shop.image_fields(tables)
     image = [f"{field} {types[field]}" for field in (types if fields is None else fields)]
     schema = StructType([*framed.schema, *StructType.fromDDL(", ".join(["deleted boolean", *image]))])
     layout = to_arrow_schema(schema)
     by_source = {table.source: table for table in tables}
-
-    registry = registry.select("schema_id", "schema_json")
-    fetched = fetch_if_at_most(registry, settings.BROADCAST_SCHEMAS.of(spark))
-    if fetched is None:
-        framed, known = salted_join(framed, registry, ["schema_id"], "left", spread_by=MESSAGE_KEY), None
-    else:
-        known = spark.sparkContext.broadcast({row["schema_id"]: row["schema_json"] for row in fetched.to_pylist()})
+    resolved, known = _with_schemas(framed, registry)
 
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (source, schema_id, fault), alike in groups(batch, ["source_table", "schema_id", "reason"]):
-                schema_json = known.value.get(schema_id) if known else alike["schema_json"][0].as_py()
-                if fault or schema_json is None:
-                    outcome = {"reason": pa.repeat(fault or "unknown_schema", len(alike))}
-                else:
-                    outcome = _read_bodies(alike["msg_value"], schema_json, by_source[source])
-                yield _laid_out(dict(zip(alike.column_names, alike.columns)) | outcome, layout, len(alike))
+            for (source, schema_id), alike in groups(batch, ["source_table", "schema_id"]):
+                columns = dict(zip(alike.column_names, alike.columns))
+                if schema_id is not None:
+                    schema_json = known.value[schema_id] if known else alike["schema_json"][0].as_py()
+                    columns |= _read_bodies(alike["msg_value"], schema_json, by_source[source])
+                yield _laid_out(columns, layout, len(alike))
 
-    return framed.mapInArrow(decode_partition, schema)
+    # Sorted like this, nearly every batch has a single schema and is read in one go.
+    return resolved.sortWithinPartitions("schema_id").mapInArrow(decode_partition, schema)
 
 
 def _with_frames(messages: DataFrame, tables: Sequence[ShopTable], topic_prefix: str) -> DataFrame:
@@ -91,6 +85,22 @@ def _with_frames(messages: DataFrame, tables: Sequence[ShopTable], topic_prefix:
     return identified.withColumn("reason", fault)
 
 
+def _with_schemas(framed: DataFrame, registry: DataFrame) -> tuple[DataFrame, Broadcast | None]:
+    """Reject unknown schema ids, and leave a ``schema_id`` only to the messages that can be read.
+
+    The schemas come as a broadcast dictionary. If there are too many, each message has its ``schema_json``.
+    """
+    spark, registry = framed.sparkSession, registry.select("schema_id", "schema_json")
+    if (fetched := fetch_if_at_most(registry, settings.BROADCAST_SCHEMAS.of(spark))) is None:
+        framed = salted_join(framed, registry, ["schema_id"], "left", spread_by=MESSAGE_KEY)
+        known, is_known = None, F.isnotnull("schema_json")
+    else:
+        by_id = dict(zip(*fetched.to_pydict().values()))
+        known, is_known = spark.sparkContext.broadcast(by_id), F.col("schema_id").isin(list(by_id))
+    judged = framed.withColumn("reason", F.coalesce("reason", F.when(~is_known, "unknown_schema")))
+    return judged.withColumn("schema_id", F.expr("IF(reason IS NULL, schema_id, NULL)")), known
+
+
 def _read_bodies(values: pa.Array, schema_json: str, table: ShopTable) -> dict[str, pa.Array]:
     try:
         fields, intact = avro.decode(values, schema_json, {*table.columns, DELETED_FIELD}, frames.HEADER_BYTES)
@@ -105,8 +115,11 @@ def _read_bodies(values: pa.Array, schema_json: str, table: ShopTable) -> dict[s
 
 def _laid_out(columns: dict[str, pa.Array], layout: pa.Schema, count: int) -> pa.RecordBatch:
     """A batch in this layout, with nulls for the columns that aren't given."""
-    arrays = [columns.get(field.name, pa.nulls(count)).cast(field.type) for field in layout]
-    return pa.record_batch(arrays, schema=layout)
+
+    def column(field: pa.Field) -> pa.Array:
+        return columns[field.name].cast(field.type) if field.name in columns else pa.nulls(count, field.type)
+
+    return pa.record_batch([column(field) for field in layout], schema=layout)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -132,9 +145,9 @@ def first_accepted(messages: DataFrame, registry: DataFrame, tables: Sequence[Sh
     while starts or not found:
         reach = _GROWTH_PER_STRETCH ** len(found)
         ends = {topic: min(start + reach * limits[topic], lasts[topic]) for topic, start in starts.items()}
-        stretch = messages.where(
-            any_of((F.col("topic") == topic) & F.col("msg_offset").between(starts[topic], ends[topic]) for topic in ends)
-        ).distinct()
+        in_reach = F.col("msg_offset").between
+        stretches = ((F.col("topic") == topic) & in_reach(starts[topic], end) for topic, end in ends.items())
+        stretch = messages.where(any_of(stretches)).distinct()
         found.append(materialized(accepted(decode(stretch, registry, tables, ["id"])).select(*MESSAGE_KEY, "id")))
         counts.update(dict(found[-1].groupBy("topic").count().collect()))
         starts = {topic: end + 1 for topic, end in ends.items() if counts[topic] < limits[topic] and end < lasts[topic]}

@@ -4,8 +4,8 @@ Besides ``doc_id, entity, sentence`` a caller may ask for ``source_table``, ``ro
 the row's foreign keys. Templates become ``concat`` calls, so rendering never leaves the JVM.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def doc_id(table: ShopTable, row_id: str | Column = "id") -> Column:
 
 
 def _document_column(
-    name: str, table: ShopTable, value_of: Callable[[str], Column], null_text: str = NULL_TEXT
+    name: str, table: ShopTable, null_text: str = NULL_TEXT, stored_as: Mapping[str, str] | None = None
 ) -> Column:
     match name:
         case "doc_id":
@@ -36,14 +36,14 @@ def _document_column(
         case "entity":
             return F.lit(table.entity)
         case "sentence":
-            return fill(table.sentence, value_of, null_text)
+            return fill(table.sentence, null_text, stored_as)
         case "source_table":
             return F.lit(table.source)
         case "row_id":
             return F.col("id")
         case "links":
             links = [
-                F.struct(F.lit(key), value_of(key), doc_id(shop.BY_NAME[target], value_of(key))).cast(_LINK_TYPE)
+                F.struct(F.lit(key), key, doc_id(shop.BY_NAME[target], key)).cast(_LINK_TYPE)
                 for key, target in table.foreign_keys.items()
             ]
             return F.array(*links).cast(f"array<{_LINK_TYPE}>")
@@ -62,18 +62,16 @@ def render(
 
     With ``dates_as_days`` a date prints as it travels in a topic: as its days since 1970.
     """
-
-    def value_of(column: str) -> Column:
-        return F.unix_date(column) if dates_as_days and table.columns[column] == "date" else F.col(column)
-
-    return rows.select(*(_document_column(name, table, value_of, null_text).alias(name) for name in columns))
+    if dates_as_days:
+        rows = rows.withColumns({name: F.unix_date(name) for name, kind in table.columns.items() if kind == "date"})
+    return rows.select(*(_document_column(name, table, null_text) for name in columns)).toDF(*columns)
 
 
 def from_image(tables: Sequence[ShopTable], columns: Sequence[str] = DOCUMENT_COLUMNS) -> list[Column]:
     """The document of a row image, whichever of the tables its ``source_table`` names."""
 
     def of_any_table(name: str) -> Column:
-        by_source = {table.source: _document_column(name, table, partial(changes.image_value, table)) for table in tables}
+        by_source = {table.source: _document_column(name, table, stored_as=table.renamed) for table in tables}
         return lookup("source_table", by_source).alias(name)
 
     return [of_any_table(name) for name in columns]

@@ -15,12 +15,13 @@ from rowlore.functions.columns import lookup
 from rowlore.operators.calls import RECORD_KEY
 from rowlore.operators.cells import learn_cells
 from rowlore.operators.centres import CELL_KEY, Centres
+from rowlore.operators.collection import PAYLOAD, Collection
 from rowlore.operators.nearest import nearest
 from rowlore.operators.ranking import top_k
 from rowlore.operators.skew import salted_join
 from rowlore.operators.versions import KeyedTable
 from rowlore.sources.files import Folder, materialized, scratch_scope
-from rowlore.sources.output import OutputTable
+from rowlore.sources.output import OutputTable, Step
 
 _ALL_CELLS = 2**31 - 1
 _TRIAL_QUERIES = 48
@@ -30,8 +31,8 @@ _LEAST_TRIAL_DEPTH = 20
 class VectorIndex(KeyedTable):
     """The centres and the cell-tagged records of a few collections, in one folder.
 
-    Records and queries come with ``collection_name`` and ``embedding``. Once centres are stored
-    they stay fixed, and the writes of a keyed table add, move and remove records.
+    Records and queries come with ``collection_name`` and a vector in either form. Once centres are
+    stored they stay fixed, and the writes of a keyed table add, move and remove records.
     """
 
     def __init__(self, folder: Folder):
@@ -46,15 +47,32 @@ class VectorIndex(KeyedTable):
     def centres(self) -> Centres:
         return Centres(self._centre_table.read())
 
-    def learn(self, records: DataFrame, keep_records: bool = True) -> None:
+    def learn(self, records: DataFrame, keep_records: bool = True, step: Step | None = None) -> None:
         """Learn and store the centres, and index the records unless they only serve as examples."""
         if self.is_learned:
             raise FileExistsError(f"{self._centre_table.folder} already holds centres, and those stay fixed.")
+
+        def indexed(members: DataFrame) -> DataFrame:
+            self.load(members)
+            return self.rows("cell", "vector", "norm")
+
+        has_direction = F.col("norm") > 0 if "vector" in records.columns else ~vectors.all_zero()
         with scratch_scope():
-            members, centres = learn_cells(vectors.pack(records.where(~vectors.all_zero())))
-            if keep_records:
-                self.load(members)
-            self._centre_table.replace(centres.frame, facts={"counted_at": self.table.version if keep_records else None})
+            centres = learn_cells(vectors.pack(records.where(has_direction)), indexed if keep_records else materialized)
+            counted_at = self.table.version if keep_records else None
+            self._centre_table.replace(centres.frame, step, {"counted_at": counted_at})
+        self.table.purge()
+
+    def follow(self, collection: Collection) -> None:
+        """Index a collection with its payloads: all records at first, and later only those that have changed."""
+        step, name = Step("collection", collection.table.version), F.lit(collection.settings.name)
+        columns = [*PAYLOAD, "vector", "norm"]
+        followed = max(table.last_step(step.writer) for table in (self.table, self._centre_table))
+        if not self.is_learned:
+            self.learn(collection.rows(*columns).withColumn("collection_name", name), step=step)
+        elif followed < step.number:
+            self.put(collection.changed_since(followed, *columns).withColumn("collection_name", name), step)
+            self.tidy()
 
     def members(self, *columns: str) -> DataFrame:
         """The indexed records with their ``cell``. A zero vector has no direction and so no cell."""
@@ -67,8 +85,9 @@ class VectorIndex(KeyedTable):
         probes: int | Column | Mapping[str, int],
         query_key: Sequence[str] = ("question_id",),
         fill_up: bool = True,
+        columns: Sequence[str] = (),
     ) -> DataFrame:
-        """The best ``k`` records in each query's nearest cells, ranked as by exact search.
+        """The best ``k`` records in each query's nearest cells with their ``columns``, ranked as by exact search.
 
         ``probes`` is a number, a column of the queries, or a number per collection. With ``fill_up``
         further cells are searched where those hold fewer than ``k`` records.
@@ -77,7 +96,8 @@ class VectorIndex(KeyedTable):
             probes = F.coalesce(lookup("collection_name", probes), F.lit(1))
         centres = self._with_current_sizes() if fill_up else self.centres
         routes = centres.route(vectors.pack(queries), query_key, probes, k if fill_up else 0)
-        return nearest(queries, self.members("vector"), k, query_key=query_key, within=CELL_KEY, routes=routes)
+        records = self.members("vector", *columns)
+        return nearest(queries, records, k, query_key=query_key, within=CELL_KEY, routes=routes)
 
     def exact_search(
         self, queries: DataFrame, k: int | Column, query_key: Sequence[str] = ("question_id",)
@@ -89,7 +109,8 @@ class VectorIndex(KeyedTable):
         """Per collection, the fewest probes that reach ``recall`` on a few dozen of these queries.
 
         How wide a search must be depends on how well the vectors cluster, so it is measured: the
-        trial queries are searched exactly, and each true hit tells how far out its cell lay.
+        trial queries are searched exactly, and each true hit tells how far out its cell lay. The best
+        hits must reach ``recall`` on their own too, since a match on a rare word can lie far from the rest.
         """
         by_lot = [F.xxhash64(query_id), query_id]
         trial = top_k(queries, ["collection_name"], by_lot, _TRIAL_QUERIES, rank="_lot", spread_by=query_id)
@@ -100,8 +121,9 @@ class VectorIndex(KeyedTable):
         ranks = true_hits.withColumn("weight", weight).join(
             self.centres.route(trial, [query_id], _ALL_CELLS), [query_id, "cell"]
         )
-        needed = F.ceil(F.percentile("cell_rank", recall, F.col("weight")))
-        return dict(ranks.groupBy("collection_name").agg(needed).collect())
+        for_all = F.percentile("cell_rank", recall, F.col("weight"))
+        for_best = F.percentile(F.expr("IF(hit_rank = 1, cell_rank, NULL)"), recall)
+        return dict(ranks.groupBy("collection_name").agg(F.ceil(F.greatest(for_all, for_best))).collect())
 
     def recall_curve(self, questions: DataFrame, widths: Sequence[int], k: int) -> DataFrame:
         """Per collection and width: mean recall at ``k`` and mean share of the records scanned.

@@ -3,7 +3,8 @@
 Each task multiplies its records by the query matrix and keeps a shortlist of the best ``k`` per
 query, so pairs are never emitted and only shortlists are shuffled. Queries that fit one block are
 broadcast, and the records stay where they are. Beyond that, both sides are cut into bounded blocks
-and each pair of blocks is scored as one tile.
+and each pair of blocks is scored as one tile. Of many copies of a vector, only those that can be
+hits enter the tiles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ from rowlore.functions.batches import group_places, groups
 from rowlore.functions.columns import hash_bucket
 from rowlore.functions.scoring import METRICS, Metric, Shortlist
 from rowlore.operators.ranking import top_k
-from rowlore.operators.sizing import fetch_if_at_most
+from rowlore.operators.sizing import fetch_if_at_most, input_bytes
 from rowlore.operators.skew import look_up, measured_join
 from rowlore.session import ship_package
 from rowlore.sources.files import materialized
@@ -76,7 +77,8 @@ def nearest(
         shortlists = _score_in_place(fetched, scanned, search, schema)
     else:
         routed = queries if routes is None else queries.join(routes.select(*query_key, *within), query_key)
-        shortlists = _score_tiles(materialized(routed), scanned, search, schema)
+        routed = materialized(routed)
+        shortlists = _score_tiles(routed, _without_surplus_copies(scanned, routed, search), search, schema)
 
     best_first = [F.desc("score") if search.metric.sign < 0 else F.asc("score"), record_key]
     depth = k if isinstance(k, int) else F.col("_k")
@@ -91,10 +93,6 @@ def _vector_of(rows: DataFrame) -> Column:
     return F.col("vector" if "vector" in rows.columns else "embedding").alias("vector")
 
 
-def _having_vectors(rows):
-    return rows.filter(rows["vector"].is_valid()) if rows["vector"].null_count else rows
-
-
 class _FetchedQueries(NamedTuple):
     """Queries that are few enough to broadcast, and the row numbers of those that search each group."""
 
@@ -108,10 +106,13 @@ class _FetchedQueries(NamedTuple):
 
 def _fetch(queries: DataFrame, routes: DataFrame | None, key: list[str], within: list[str]) -> _FetchedQueries | None:
     spark = queries.sparkSession
-    table = fetch_if_at_most(queries, settings.BLOCK_VECTORS.of(spark))
-    if table is None:
+    most = settings.BLOCK_VECTORS.of(spark)
+    # Counting needs no vectors, so a huge table is turned away before any are read or computed.
+    if input_bytes(queries) > settings.BROADCAST_BYTES.of(spark) and queries.limit(most + 1).count() > most:
+        return None
+    if (table := fetch_if_at_most(queries, most)) is None:
         return None
-    table = _having_vectors(table)
+    table = table.filter(table["vector"].is_valid())
     addresses = table.drop_columns("vector").append_column("_slot", pa.array(np.arange(len(table))))
     if routes is not None:
         fetched_routes = fetch_if_at_most(routes.select(*key, *within), settings.BROADCAST_ROUTES.of(spark))
@@ -135,7 +136,7 @@ def _score_in_place(queries: _FetchedQueries, records: DataFrame, search: _Searc
         table, slots_of_group = shared.value
         shortlist = Shortlist(table, search.metric, search.record_columns)
         for batch in batches:
-            for group, members in groups(_having_vectors(batch), search.within):
+            for group, members in groups(batch, search.within):
                 if group in slots_of_group:
                     shortlist.offer(slots_of_group[group], members)
         yield from shortlist.hits()
@@ -143,6 +144,18 @@ def _score_in_place(queries: _FetchedQueries, records: DataFrame, search: _Searc
     return records.mapInArrow(score_partition, schema)
 
 
+def _without_surplus_copies(records: DataFrame, queries: DataFrame, search: _Search) -> DataFrame:
+    """Equal vectors tie, and ties go by key, so only the first ``k`` copies of a vector can ever be hits."""
+    (too_deep,) = queries.selectExpr("coalesce(max(_k), 0) + 1L").first()
+    key, copies = search.record_columns[0], [*search.within, "_hash", "_second_hash"]
+    hashes = {"_hash": F.xxhash64("vector"), "_second_hash": F.xxhash64(F.lit(1), "vector")}
+    hashed = materialized(records.withColumns(hashes))
+    ranked = top_k(hashed.select(*copies, key), copies, [key], too_deep, rank="_copy", spread_by=key)
+    cuts = ranked.where(F.col("_copy") == too_deep).select(*copies, F.col(key).alias("_first_surplus"))
+    marked = measured_join(hashed, cuts, copies, "left", spread_by=[key])
+    return marked.where(F.isnull("_first_surplus") | (F.col(key) < F.col("_first_surplus"))).select(records.columns)
+
+
 def _score_tiles(queries: DataFrame, records: DataFrame, search: _Search, schema: StructType) -> DataFrame:
     """Cut each group's queries and records into blocks by hash, and bring every two blocks together."""
     spark, group = records.sparkSession, ["_all", *search.within]
@@ -165,9 +178,9 @@ def _score_tiles(queries: DataFrame, records: DataFrame, search: _Search, schema
         return side.toDF(*side.columns).repartition(tasks, *tile).groupBy(tile)
 
     def score_tile(tile_queries: pa.Table, tile_records: pa.Table) -> pa.Table:
-        asking = _having_vectors(tile_queries).select([*search.query_key, "_k", "vector"])
+        asking = tile_queries.select([*search.query_key, "_k", "vector"])
         shortlist = Shortlist(asking, search.metric, search.record_columns)
-        for batch in _having_vectors(tile_records).to_batches():
+        for batch in tile_records.to_batches():
             shortlist.offer(np.arange(len(asking)), batch)
         fields = [*asking.drop_columns("vector").schema, *tile_records.select(search.record_columns).schema]
         layout = pa.schema([*((field.name, field.type) for field in fields), ("score", pa.float64())])

@@ -45,27 +45,46 @@ def order_totals(orders: DataFrame, positions: DataFrame, articles: DataFrame) -
     )
 
 
+def _reduced(price: Column, percent: Column) -> Column:
+    return F.round(price * (100 - percent) * Decimal("0.01"), 2).cast(MONEY)
+
+
+def _tax_rate() -> Column:
+    return F.lit(TAX_RATE).cast("decimal(4,1)")
+
+
 def discounted(articles: DataFrame) -> DataFrame:
     """Reduced and paid prices from the percentage, rounded to cents. Only 0 to 100 is a discount."""
     percent = F.when(F.col("discountinpercent").between(0, 100), F.col("discountinpercent"))
-    reduced = F.round(F.col("originalprice") * (100 - percent) * Decimal("0.01"), 2).cast(MONEY)
+    reduced = _reduced(F.col("originalprice"), percent)
     return articles.select(
         F.col("id").alias("article_id"),
         percent.alias("discount_percent"),
         reduced.alias("reduced_price"),
         F.coalesce(reduced, "originalprice").alias("paid_price"),
-        F.lit(TAX_RATE).cast("decimal(4,1)").alias("tax_rate"),
+        _tax_rate().alias("tax_rate"),
     )
 
 
-def drawn_price_terms(articles: DataFrame, draws: Draws) -> DataFrame:
-    """Price terms per product and a code per article. Hashing the product id needs no join."""
+def with_drawn_terms(articles: DataFrame, draws: Draws) -> DataFrame:
+    """Add price terms per product and a code per article. Hashing the product id needs no join."""
     percentage = F.least(F.ceil(50 * draws.uniform("percentage", "productid")), F.lit(HIGHEST_DISCOUNT))
-    return articles.where(F.isnotnull("productid")).select(
-        F.col("id").alias("article_id"),
-        "productid",
-        (draws.uniform("reduced", "productid") > 0.5).alias("reduced"),
-        percentage.cast("int").alias("percentage"),
-        F.ceil(101 * draws.uniform("price", "productid") + 50).cast(MONEY).alias("price"),
-        F.ceil(10**8 * draws.uniform("ean", "id")).cast("string").alias("ean"),
-    )
+    terms = {
+        "reduced": draws.uniform("reduced", "productid") > 0.5,
+        "percentage": percentage.cast("int"),
+        "price": F.ceil(101 * draws.uniform("price", "productid") + 50).cast(MONEY),
+        "ean": F.ceil(10**8 * draws.uniform("ean", "id")).cast("string"),
+    }
+    return articles.withColumns(terms)
+
+
+def priced(articles: DataFrame, draws: Draws) -> DataFrame:
+    """Give new articles their code, tax rate and prices from their product's drawn terms."""
+    percent = F.when(F.col("reduced"), F.col("percentage"))
+    prices = {
+        "originalprice": F.col("price"),
+        "reducedprice": _reduced(F.col("price"), percent),
+        "discountinpercent": percent,
+        "taxrate": _tax_rate(),
+    }
+    return with_drawn_terms(articles, draws).withColumns(prices).drop("reduced", "percentage", "price")

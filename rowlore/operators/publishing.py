@@ -1,6 +1,7 @@
 """From flat changes to keyed, framed Avro messages with their places in a topic."""
 
 from collections.abc import Sequence
+from copy import deepcopy
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,10 +14,10 @@ from rowlore.functions import avro, frames
 from rowlore.functions.batches import group_places, in_row_order
 from rowlore.functions.columns import hash_bucket, lookup
 from rowlore.functions.text import fill
-from rowlore.operators.changes import SNAPSHOT_LSN, of_tables
+from rowlore.operators.changes import of_tables
 from rowlore.operators.decoding import DELETED_FIELD, PARTITION_KEY
 from rowlore.operators.ranking import last_per_key, number_rows
-from rowlore.operators.skew import salted_join
+from rowlore.operators.skew import measured_join
 from rowlore.session import ship_package
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
@@ -84,50 +85,64 @@ def encode(changes: DataFrame, routes: Sequence[Route]) -> DataFrame:
 
 
 class Topics:
-    """A folder of topics. A key always goes to the same partition, whose offsets have no gaps."""
+    """A folder of topics. A key always goes to the same partition, whose offsets have no gaps.
 
-    _SNAPSHOT = Step("snapshot")
-    _LOG = Step("log")
+    The newest write notes at which offsets it starts, so publishing never has to count older ones.
+    """
 
     def __init__(self, folder: Folder, partitions: int = DEFAULT_PARTITIONS):
         self.table = OutputTable(folder, ["topic"])
         self._partitions = partitions
+        if any(len(offsets) != partitions for offsets in self._progress()["starts"].values()):
+            raise ValueError(f"The topics in {folder} weren't begun with {partitions} partitions.")
 
-    def publish_snapshot(self, messages: DataFrame) -> None:
-        """Publish the initial rows, unless an earlier run has."""
-        if not self.table.has_done(self._SNAPSHOT):
-            self._append(messages, "id", self._SNAPSHOT)
+    def has_begun(self, topic: str) -> bool:
+        return topic in self._progress()["starts"]
 
-    def publish_changes(self, messages: DataFrame) -> None:
-        """Publish, in log order, those of the distinct changes that are newer than any published for their key."""
-        self._append(self._with_published_lsn(messages).where("lsn > published_lsn"), "lsn", self._LOG)
+    def publish_snapshot(self, messages: DataFrame, topics: Sequence[str]) -> None:
+        """Begin topics with their initial rows."""
+        self._append(messages, "id", topics, has_changes=self._progress()["has_changes"])
 
-    def overtaken(self, messages: DataFrame) -> DataFrame:
-        """The changes that reached the log only after a later change of their row was published.
+    def publish_changes(self, messages: DataFrame, topics: Sequence[str], step: Step) -> None:
+        """Publish new changes in log order."""
+        if not self.table.has_done(step):
+            self._append(messages, "lsn", topics, has_changes=True, step=step)
 
-        Consumers go by offset, so publishing these now would turn the row back.
+    def new_and_overtaken(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Sort distinct changes by whether they can still be published. Copies of published ones are dropped.
+
+        A change is overtaken if it reached the log only after a later change of its row was published.
+        Consumers go by offset, so publishing it now would turn the row back.
         """
-        old = self._with_published_lsn(messages).where("lsn <= published_lsn")
-        if self.table.has_done(self._LOG):
-            old = old.join(self.table.read(), [*_ROW_KEY, "lsn"], "left_anti")
-        return old.select("lsn", "source_table", "id", F.lit("overtaken").alias("reason"))
-
-    def _with_published_lsn(self, messages: DataFrame) -> DataFrame:
-        if not self.table.has_done(self._LOG):
-            return messages.withColumn("published_lsn", F.lit(SNAPSHOT_LSN))
-        changes = self.table.read().where(F.col("lsn") > SNAPSHOT_LSN)
-        published = changes.groupBy(_ROW_KEY).agg(F.max("lsn").alias("published_lsn"))
-        compared = salted_join(messages, published, _ROW_KEY, "left", spread_by=["lsn"])
-        return compared.fillna({"published_lsn": SNAPSHOT_LSN})
-
-    def _append(self, messages: DataFrame, order: str, step: Step) -> None:
+        if not self._progress()["has_changes"]:
+            return messages, messages.limit(0)
+        (lowest,) = messages.agg(F.min("lsn")).first()
+        recent = self.table.read().where(F.col("lsn") >= lowest).select(*_ROW_KEY, "lsn")
+        latest = recent.groupBy(_ROW_KEY).agg(F.max("lsn").alias("published_lsn"))
+        compared = measured_join(messages, latest, _ROW_KEY, "left", spread_by=["lsn"])
+        overtaken = compared.where("lsn < published_lsn").join(recent, [*_ROW_KEY, "lsn"], "left_anti")
+        return compared.where("published_lsn IS NULL OR lsn > published_lsn"), overtaken
+
+    def _progress(self) -> dict:
+        return next(reversed(self.table.writes.values()), {"starts": {}, "has_changes": False})
+
+    def _end_offsets(self) -> dict[str, list[int]]:
+        ends = deepcopy(self._progress()["starts"])
+        if ends:
+            # This is one row per captured table and partition.
+            for topic, partition, count in self.table.read_last_write().groupBy(PARTITION_KEY).count().collect():
+                ends[topic][partition] += count
+        return ends
+
+    def _append(
+        self, messages: DataFrame, order: str, topics: Sequence[str], has_changes: bool, step: Step | None = None
+    ) -> None:
+        starts = {topic: [0] * self._partitions for topic in topics} | self._end_offsets()
+        start = F.get(lookup("topic", starts).cast("array<bigint>"), "partition_id")
         placed = messages.withColumn("partition_id", hash_bucket(self._partitions, "msg_key").cast("int"))
         placed = number_rows(placed, PARTITION_KEY, [order], "place")
-        offset = F.col("place") - 1
-        if self.table.exists:
-            # This is one row per captured table and partition.
-            ends = self.table.read().groupBy(PARTITION_KEY).agg(F.count("*").alias("end_offset"))
-            placed = placed.join(F.broadcast(ends), PARTITION_KEY, "left")
-            offset += F.coalesce("end_offset", F.lit(0))
         columns = ["topic", "msg_key", "lsn", "deleted", "schema_id", "msg_value", "partition_id"]
-        self.table.append(placed.select(*columns, offset.alias("msg_offset")), Step(step.writer, self.table.version))
+        rows = placed.select(*columns, (start + F.col("place") - 1).alias("msg_offset"))
+        writes = {name: {} for name in self.table.writes}
+        writes[self.table.stage(rows)] = {"starts": starts, "has_changes": has_changes}
+        self.table.commit(writes, rows.schema, step)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rowlore import settings
 from rowlore.functions.columns import hash_bucket
 from rowlore.operators.sizing import input_bytes
-from rowlore.sources.files import materialized
 
 _MOST_HEATS = 16_000
 _HEATS_PER_FINAL = 128
@@ -67,17 +66,17 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], nu
 
     leaf_key, block_key = [*groups, "_leaf"], [*groups, "_block"]
     rows = rows.withColumn("_leaf", F.shiftright(F.col(order[0]).cast("bigint"), _LEAF_BITS))
-    leaves = materialized(rows.groupBy(leaf_key).agg(F.count("*").alias("size")))
+    leaves = rows.groupBy(leaf_key).agg(F.count("*").alias("size"))
     leaves = leaves.withColumn("_block", F.shiftright("_leaf", _BLOCK_BITS))
     blocks = leaves.groupBy(block_key).agg(F.sum("size").alias("size"))
     blocks = blocks.select(*block_key, earlier_size(groups, "_block").alias("_before_block"))
-    starts = leaves.join(blocks, block_key).select(
+    starts = leaves.join(blocks.hint("merge"), block_key, "left").select(
         *leaf_key, (F.col("_before_block") + earlier_size(block_key, "_leaf")).alias("_before_leaf")
     )
-    place = F.row_number().over(Window.partitionBy(leaf_key).orderBy(*order))
-    # Every row has a leaf, but only a left join keeps Spark from ever broadcasting the rows.
-    numbered = rows.join(starts, leaf_key, "left").withColumn(number, F.col("_before_leaf") + place)
-    return numbered.drop("_leaf", "_before_leaf")
+    # The window leaves the rows partitioned and sorted by leaf, so the join needs no shuffle of its own.
+    placed = rows.withColumn(number, F.row_number().over(Window.partitionBy(leaf_key).orderBy(*order)))
+    numbered = placed.join(starts.hint("merge"), leaf_key, "left")
+    return numbered.withColumn(number, F.col("_before_leaf") + F.col(number)).drop("_leaf", "_before_leaf")
 
 
 def slices(rows: DataFrame, position: str, count: int) -> list[DataFrame]:

@@ -14,7 +14,8 @@ from rowlore import settings
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are computed from. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    estimate = sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    return int(estimate / float(rows.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor")))
 
 
 def looks_small(rows: DataFrame) -> bool:

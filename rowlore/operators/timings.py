@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOG_KEY = ["kind", "store", "dim"]
 
-_FILE_NAME = r"^([a-z]+)(-query-time)?-(384|768)\.csv\z"
-_MEASUREMENT = r'^ *("?)([0-9]{1,9})\1 *, *("?)([0-9]{1,9}(?:\.[0-9]{1,2})?)\3 *\r?\z'
+_FILE_NAME = r"^[a-z]+(?:-query-time)?-(?:384|768)\.csv\z"
+_MEASUREMENT = r'^ *("?)[0-9]{1,9}\1 *, *("?)[0-9]{1,9}(?:\.[0-9]{1,2})?\2 *\r?\z'
 _HEADER_OR_BLANK = r'^\x{FEFF}?(?: *"?[A-Za-z_]+"? *, *"?[A-Za-z_]+"?)?\s*\z'
 
 
@@ -19,7 +19,7 @@ def _of_timing_files(lines: DataFrame) -> DataFrame:
         "line_no",
         F.when(name.contains("-query-time-"), "query").otherwise("ingest").alias("kind"),
         F.substring_index(name, "-", 1).alias("store"),
-        F.regexp_extract(name, _FILE_NAME, 3).try_cast("int").alias("dim"),
+        F.substring("file_path", -len("384.csv"), 3).try_cast("int").alias("dim"),
         "line_text",
     )
 
@@ -29,10 +29,11 @@ def measurements(lines: DataFrame) -> DataFrame:
 
     A field may be padded with spaces and stand in double quotes.
     """
-    fields = {
-        "quantity": F.regexp_extract("line_text", _MEASUREMENT, 2).try_cast("int"),
-        "time_in_sec": F.regexp_extract("line_text", _MEASUREMENT, 4).try_cast("decimal(12,2)"),
-    }
+
+    def field(side: int, kind: str) -> Column:
+        return F.btrim(F.substring_index("line_text", ",", side), F.lit(' "\r')).try_cast(kind)
+
+    fields = {"quantity": field(1, "int"), "time_in_sec": field(-1, "decimal(12,2)")}
     return _of_timing_files(lines).where(F.col("line_text").rlike(_MEASUREMENT)).withColumns(fields).drop("line_text")
 
 

@@ -20,7 +20,7 @@ _ENTRY_SCHEMA = "collection_name string, dim int, metric string, model string, c
 
 
 class Dropped(NamedTuple):
-    """Whether the collection existed, and which of its folders date from earlier runs and so remain."""
+    """Whether the collection existed, and which of its folders remain for their owner to remove."""
 
     existed: bool
     left_on_disk: list[str]
@@ -106,7 +106,8 @@ class VectorStore:
         self._catalog.replace(self.catalog().where(F.col("collection_name") != name))
         if collection.table.exists:
             collection.table.commit({})
-        return Dropped(existed=True, left_on_disk=collection.table.purge())
+        companions = [folder for folder in (collection.feeds, collection.index_folder) if folder.names("*")]
+        return Dropped(existed=True, left_on_disk=[*collection.table.purge(), *map(str, companions)])
 
     def _create(self, wanted: Sequence[Settings]) -> list[Collection]:
         if not wanted:

@@ -16,7 +16,6 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowlore import settings
 from rowlore.operators.ranking import first_per_key, last_per_key
 from rowlore.operators.sizing import input_bytes, looks_small
 from rowlore.operators.skew import measured_join
@@ -51,7 +50,7 @@ def deciding(versions: DataFrame, keys: Sequence[str], ops: Collection[str] = OP
     if DELETE in ops:
         versions = not_before(versions, versions.where(_is(DELETE)), keys)
     # Since the last delete, the last upsert decides, else the first add, else the marker itself.
-    earliest_add_last = [F.when(_is(ADD), F.bitwise_not(name)).otherwise(F.col(name)) for name in ("position", "tiebreak")]
+    earliest_add_last = [F.expr(f"IF(op = '{ADD}', ~{name}, {name})") for name in ("position", "tiebreak")]
     return last_per_key(versions, keys, _is(UPSERT), _is(ADD), *earliest_add_last)
 
 
@@ -122,6 +121,17 @@ class KeyedTable:
         """Like ``rows``, but with the delete markers and the version columns."""
         return self._resolved(list(self.table.writes), columns)
 
+    def changed_since(self, version: int, *columns: str) -> DataFrame:
+        """For each key that was written after that commit, its current row or a row flagged ``deleted``.
+
+        A late, older write thus yields the newer row again, and never turns a copy of the table back.
+        """
+        versions = self.table.read().select(*self.keys, *VERSION_COLUMNS, *columns)
+        if len(recent := self.table.writes_since(version)) < len(self.table.writes):
+            touched = self.table.read_writes(recent).select(self.keys).distinct()
+            versions = measured_join(versions, touched, self.keys, "left_semi", spread_by=["position"])
+        return deciding(versions, self.keys, self._ops()).withColumn("deleted", _is(DELETE)).drop(*VERSION_COLUMNS)
+
     def compact(self) -> None:
         """Rewrite the table with only what readers and later replays need.
 
@@ -133,13 +143,8 @@ class KeyedTable:
             self._fold(list(writes), level=None)
 
     def tidy(self) -> None:
-        """Keep a stream's writes few: whenever many of one level have piled up, fold them into one of the next."""
-        level = 0
-        while True:
-            peers = [name for name, facts in self.table.writes.items() if facts["level"] == level]
-            if len(peers) < settings.OPEN_WRITES.of(self.spark):
-                return
-            self._fold(peers, level := level + 1)
+        """Keep a stream's writes few, dropping the versions that the folded writes have superseded."""
+        self.table.tidy(self._fold)
 
     def _completed(self, versions: DataFrame) -> DataFrame:
         """For subclasses: add costly columns to the versions that survived their batch."""

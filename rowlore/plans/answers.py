@@ -16,6 +16,7 @@ from rowlore.operators import answers, documents, evaluation, links
 from rowlore.operators.answers import PROMPT_TEMPLATE
 from rowlore.operators.collection import PAYLOAD, Collection
 from rowlore.operators.documents import DOCUMENT_COLUMNS
+from rowlore.operators.index import VectorIndex
 from rowlore.operators.nearest import nearest
 from rowlore.operators.ranking import first_per_key
 from rowlore.operators.skew import look_up
@@ -23,7 +24,7 @@ from rowlore.plans.capture import captured_topics
 from rowlore.plans.corpus import shop_documents, shop_rows, stored_corpus, text_collection
 from rowlore.plans.loads import feed_folder, topic_load
 from rowlore.plans.registry import job
-from rowlore.plans.search import DEFAULT_K, WIDE_K, replayed_hits, search_documents, usable
+from rowlore.plans.search import DEFAULT_K, DEFAULT_RECALL, WIDE_K, replayed_hits, search_documents, usable
 from rowlore.plans.store import across, filled_collections
 from rowlore.sources.files import Folder, materialized
 from rowlore.sources.inputs import Data, read_table, stream_files, stream_table
@@ -36,6 +37,7 @@ from rowlore.streaming.runner import consume
 SAMPLING = {"temperature": 0.8, "top_k": 200}
 ADDRESS_QUESTION = "Give the details of address with id {address_id}."
 
+_FULL_ANSWER = ["question_id", "hits", "top_id AS top_doc_id", "top_score", "prompt", "answer"]
 _BRIEF_ANSWER = ["question_id", "hits", "top_id AS top_doc_id", "top_score", "answer"]
 
 
@@ -73,7 +75,36 @@ def rag_answer(
     corpus = stored_corpus(folder, data, embedder or hashing_embedder(768), collection)
     prompts = prompts_for(spark.read.parquet(questions) if questions else _questions(spark, data), corpus, k, template)
     answered = answers.answer_into(folder / "answers", prompts, model or extractive_model())
-    return answered.selectExpr("question_id", "hits", "top_id AS top_doc_id", "top_score", "prompt", "answer")
+    return answered.selectExpr(*_FULL_ANSWER)
+
+
+@job
+def indexed_answer(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    collection: str | None = None,
+    k: int = DEFAULT_K,
+    recall: float = DEFAULT_RECALL,
+    probes: int | None = None,
+    embedder: Embedder | None = None,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Answer like ``rag_answer``, but through an index, so that a question meets only its nearest cells.
+
+    The first run learns the index; a later one adds what the collection has gained. ``probes`` cells
+    are searched. Without it the width is tuned to reach ``recall``, which costs one exact search.
+    """
+    folder, questions = Folder.for_job(spark, out), _questions(spark, data)
+    corpus = stored_corpus(folder, data, embedder or hashing_embedder(768), collection)
+    index = VectorIndex(corpus.index_folder)
+    index.follow(corpus)
+    asked = materialized(corpus.embed_questions(questions.select("question_id", "question")))
+    asked = asked.where("norm > 0").withColumn("collection_name", F.lit(corpus.settings.name))
+    hits = index.search(asked, k, probes or index.tune(asked, k, recall), columns=PAYLOAD)
+    prompts = answers.with_prompts(answers.with_contexts(questions, hits))
+    answered = answers.answer_into(folder / "indexed_answers", prompts, model or extractive_model())
+    return answered.selectExpr(*_FULL_ANSWER)
 
 
 @job
@@ -132,7 +163,7 @@ def stream_questions(
 
     def answer_batch(batch: DataFrame, step: Step) -> None:
         if not answered.has_done(step):
-            answered.append(answers.generate(prompts_for(batch, corpus, k), model), step)
+            answered.append(answers.generate(prompts_for(batch, corpus, k), model), step).tidy()
 
     arriving = stream_table(spark, data, "shop_questions").select("question_id", "question")
     consume(arriving, state / "checkpoint", answer_batch, every)
@@ -169,7 +200,8 @@ def generate_with_model(
     The model is ``model``, else the one named in the session, else the offline one. The result names it.
     """
     model = model or configured_language_model(spark)
-    table, prompts = Folder.for_job(spark, out) / "sampled_answers", answers.with_prompts(_replayed_contexts(spark, data))
+    table = Folder.for_job(spark, out) / "sampled_answers"
+    prompts = answers.with_prompts(_replayed_contexts(spark, data))
     answered = answers.answer_into(table, prompts, replace(model, sampling={**SAMPLING, **model.sampling}))
     return answered.select("question_id", "question", "model", "answer", "error")
 
@@ -229,9 +261,10 @@ def chained_question(
     hits = materialized(corpus.search_text(follow_ups, k))
     prompts = answers.with_prompts(answers.with_contexts(follow_ups, hits))
     answered = answers.answer_into(folder / "chained_answers", prompts, model or extractive_model())
+    ranks = hits.selectExpr("question_id", "record_id", "hit_rank AS address_rank")
     return (
         follow_ups.withColumn("record_id", documents.doc_id(shop.ADDRESS, "address_id"))
-        .join(hits.selectExpr("question_id", "record_id", "hit_rank AS address_rank"), ["question_id", "record_id"], "left")
+        .join(ranks, ["question_id", "record_id"], "left")
         .join(answered.selectExpr("question_id", "top_id AS answer_doc_id", "answer"), "question_id")
         .select("question_id", "customer_doc_id", "address_id", "answer_doc_id", "answer", "address_rank")
     )

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from rowlore import shop
 from rowlore.operators import changes, documents, publishing
-from rowlore.operators.publishing import DEFAULT_PARTITIONS, Topics
+from rowlore.operators.publishing import DEFAULT_PARTITIONS
 from rowlore.operators.ranking import slices
 from rowlore.operators.versions import KeyedTable
 from rowlore.plans.registry import job
 from rowlore.session import concurrently
 from rowlore.shop import ShopTable
 from rowlore.sources.brokers import Brokers
-from rowlore.sources.files import Folder, materialized, scratch_scope
-from rowlore.sources.inputs import Data, read_exports, read_table
+from rowlore.sources.files import Folder, scratch_scope
+from rowlore.sources.inputs import Data, read_exports, read_table, stream_table
 from rowlore.sources.output import OutputTable, Step
+from rowlore.streaming.capture import Capture
 
 
 @job
@@ -98,21 +99,15 @@ def cdc_capture(
     topic_prefix: str = shop.TOPIC_PREFIX,
     partitions: int = DEFAULT_PARTITIONS,
     send_to: Brokers | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Capture the database into one partitioned topic per table: its snapshot first, then its changes.
 
-    Offsets have no gaps and follow the log. A rerun appends only what the log has gained, and never
+    Offsets have no gaps and follow the log. A rerun reads only what the log has gained, and never
     moves a published message. With ``send_to`` the messages not yet sent also go to those brokers.
     """
-    folder = Folder.for_job(spark, out)
-    topics = captured_topics(folder, data, shop.listed_tables(tables), topic_prefix, partitions)
-    if send_to:
-        receipts = folder / "sent"
-        for write in topics.writes:
-            if not receipts.holds(write):
-                send_to.send(topics.read_writes([write]))
-                receipts.publish(write, b"")
-    return topics.read()
+    folder, listed = Folder.for_job(spark, out), shop.listed_tables(tables)
+    return captured_topics(folder, data, listed, topic_prefix, partitions, send_to, every).read()
 
 
 def captured_topics(
@@ -121,31 +116,18 @@ def captured_topics(
     tables: Sequence[ShopTable] = shop.TABLES,
     topic_prefix: str = shop.TOPIC_PREFIX,
     partitions: int = DEFAULT_PARTITIONS,
+    send_to: Brokers | None = None,
+    every: str | None = None,
 ) -> OutputTable:
     """Bring the folder's topics up to date. What can't be published is listed in ``unpublished``."""
-    spark, topics = folder.spark, Topics(folder / "topics", partitions)
+    spark = folder.spark
     routes = publishing.find_routes(read_table(spark, data, "writer_schemas"), tables, topic_prefix)
-    log = read_table(spark, data, "change_log")
-    logged = changes.unwrap(log, tables)
-    exports = read_exports(spark, data, tables)
-    snapshots = [(changes.snapshot(exports[route.table], route.table), [route]) for route in routes if route.table.exported]
-
-    def publish_snapshot() -> None:
-        if snapshots:
-            topics.publish_snapshot(reduce(DataFrame.union, (publishing.encode(*snapshot) for snapshot in snapshots)))
-
+    capture = Capture(folder, routes, partitions, send_to)
     with scratch_scope():
-        messages, unusable, _ = concurrently(
-            spark,
-            lambda: materialized(publishing.encode(logged, routes).distinct()),
-            lambda: materialized(changes.unusable(log, tables)),
-            publish_snapshot,
-        )
-        unroutable = [publishing.unroutable(*flat) for flat in [*snapshots, (logged, routes)]]
-        held_back = reduce(DataFrame.union, unroutable, topics.overtaken(messages))
-        OutputTable(folder / "unpublished").replace(unusable.unionByName(held_back, allowMissingColumns=True))
-        topics.publish_changes(messages)
-    return topics.table
+        capture.publish_snapshot(read_exports(spark, data, capture.awaiting_snapshot(), repeatable=True))
+    # The log's files aren't in log order, so all that are there must be put in order together.
+    capture.follow(stream_table(spark, data, "change_log", bounded_batches=False), every)
+    return capture.topics.table
 
 
 @job

@@ -16,7 +16,7 @@ from rowlore.plans.corpus import shop_rows
 from rowlore.plans.registry import job
 from rowlore.session import concurrently
 from rowlore.shop import ShopTable
-from rowlore.sources.files import Folder, materialized
+from rowlore.sources.files import Folder, materialized, scratch_scope
 from rowlore.sources.inputs import Data, read_exports, read_table
 from rowlore.sources.output import OutputTable
 
@@ -111,21 +111,35 @@ def discount_price(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def price_terms(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw price terms once per product, shared by its articles, and a code per article."""
-    return pricing.drawn_price_terms(shop_rows(spark, data, shop.ARTICLES), Draws(seed))
+    articles = shop_rows(spark, data, shop.ARTICLES).select("id", "productid").where(F.isnotnull("productid"))
+    return pricing.with_drawn_terms(articles, Draws(seed)).withColumnRenamed("id", "article_id")
 
 
 @job
 def stock_levels(spark: SparkSession, data: Data, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write a stock table with one keyed row per article and a drawn opening count from 0 to 9."""
-    entries = shop_rows(spark, data, shop.ARTICLES).select(
-        F.lit(shop.STOCK.source).alias("source_table"), F.col("id").alias("articleid")
-    )
-    stock = keys.after_marks(entries, {shop.STOCK.source: 0}, ["articleid"], "stock_id").select(
-        "articleid", "stock_id", Draws(seed).scaled(10, "stock", "articleid").cast("int").alias("stock_count")
-    )
+    stock = assortment.opening_stock(shop_rows(spark, data, shop.ARTICLES), Draws(seed))
     return OutputTable(Folder.for_job(spark, out) / "stock").replace(stock).read()
 
 
+@job
+def article_fill(spark: SparkSession, data: Data, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Complete the range: make an article of every variant that a product lacks, priced, described and stocked.
+
+    The articles and their stock entries are written as rows ready to insert, keyed after each table's
+    highest id. A rerun writes the same rows.
+    """
+    folder, draws = Folder.for_job(spark, out) / "filled", Draws(seed)
+    products, articles, stock = _tables(spark, data, shop.PRODUCTS, shop.ARTICLES, shop.STOCK)
+    with scratch_scope():
+        variants = assortment.variants(products, *_tables(spark, data, shop.COLORS, shop.SIZES), draws)
+        lacking = assortment.lacking_articles(variants, articles, products, draws)
+        new_articles = OutputTable(folder / shop.ARTICLES.name).replace(lacking).read()
+    entries = assortment.opening_stock(new_articles, draws, after=keys.highest_id(stock))
+    new_stock = OutputTable(folder / shop.STOCK.name).replace(entries).read()
+    return new_articles.join(new_stock.withColumnRenamed("articleid", "id").hint("merge"), "id")
+
+
 @job
 def order_timestamps(
     spark: SparkSession, data: Data, as_of: datetime = SNAPSHOT_TIME, seed: int = DEFAULT_SEED
@@ -226,7 +240,7 @@ def parent_child_keys(spark: SparkSession, data: Data, out: str | None = None) -
     folder, log = Folder.for_job(spark, out) / "inserted", read_table(spark, data, "change_log")
 
     def insert(table: ShopTable, rows: DataFrame) -> DataFrame:
-        return keys.insert_with_keys(OutputTable(folder / table.name), rows, table, shop_rows(spark, data, table))
+        return keys.insert_with_keys(OutputTable(folder / table.name), rows, shop_rows(spark, data, table))
 
     orders = insert(shop.ORDER, keys.first_inserts(log, shop.ORDER))
     parents = orders.selectExpr("source_id AS source_order_id", "id AS orderid")

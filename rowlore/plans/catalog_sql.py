@@ -104,6 +104,27 @@ SELECT id AS articleid, row_number() OVER (ORDER BY id) AS stock_id,
 FROM shop_articles
 """
 
+LACKING_ARTICLES = f"""
+WITH lacking AS (
+    SELECT product_id AS productid, color_id AS colorid, size_id AS size, description,
+        row_number() OVER (ORDER BY product_id, color_id, size_id) AS place
+    FROM ({VARIANTS}) JOIN ({PRODUCT_TEXTS}) USING (product_id)
+    ANTI JOIN shop_articles AS a ON a.productid = product_id AND a.colorid = color_id AND a.size = size_id
+), drawn AS (
+    SELECT *, (SELECT coalesce(max(id), 0) FROM shop_articles) + place AS id,
+        ceil(101 * {_draw("price", "productid")} + 50)::DECIMAL(19, 2) AS originalprice,
+        CASE WHEN {_draw("reduced", "productid")} > 0.5
+            THEN least(ceil(50 * {_draw("percentage", "productid")}), 40)::INTEGER END AS discountinpercent
+    FROM lacking
+)
+SELECT id, productid, ceil(100000000 * {_draw("ean", "id")})::BIGINT::VARCHAR AS ean, colorid, size, description,
+    originalprice, round(originalprice * (100 - discountinpercent) * 0.01, 2)::DECIMAL(19, 2) AS reducedprice,
+    19.0::DECIMAL(4, 1) AS taxrate, discountinpercent, true AS currentlyactive,
+    (SELECT coalesce(max(id), 0) FROM ({SNAPSHOT_ROWS}) WHERE source_table = 'webshop.stock') + place AS stock_id,
+    floor(10 * {_draw("stock", "id")})::INTEGER AS stock_count
+FROM drawn
+"""
+
 ORDER_TIMESTAMPS = f"""
 SELECT id AS order_id, coalesce(ordertimestamp, TIMESTAMPTZ '2025-04-01 00:00:00+00') AS filled_ts,
     to_timestamp(epoch(TIMESTAMP '2025-04-01') - floor(63072000 * {_draw("ordertime", "id")})) AS drawn_ts

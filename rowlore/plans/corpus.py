@@ -201,7 +201,7 @@ def embed_with_model(
     """
     folder = Folder.for_job(spark, out)
     target = text_collection(folder, embedder or configured_embedder(spark), collection)
-    state, corpus = target.table.folder / "_feeds" / "corpus", shop_documents(spark, data)
+    state, corpus = target.feeds / "corpus", shop_documents(spark, data)
     written = OutputTable(state / "documents").replace(corpus, Step("corpus"))
     files = stream_files(spark, written.paths(written.writes), corpus.schema, maxBytesPerTrigger=str(batch_bytes))
     consume(files, state / "checkpoint", lambda batch, step: target.put(as_records(batch), step))

@@ -1,7 +1,7 @@
 """What the loading jobs return, restated in DuckDB SQL."""
 
 from rowlore.plans.capture_sql import CURRENT_ROWS
-from rowlore.plans.corpus_sql import DOCUMENT, DOCUMENTS, with_norms
+from rowlore.plans.corpus_sql import DOCUMENT, DOCUMENTS, PAYLOAD, with_norms
 from rowlore.plans.topics_sql import ACCEPTED_MESSAGES, MESSAGES_SINCE_START, NUMBERED_MESSAGES
 
 
@@ -30,6 +30,13 @@ WHERE source_table = 'webshop.customer'
 """
 SYNCED_CUSTOMERS = f"SELECT * EXCLUDE (entity) FROM ({with_norms(_last_versions(_FOLLOWED_CUSTOMERS), 768)})"
 
+PUSHED_REQUESTS = f"""
+SELECT doc_id, IF(deleted, 'delete', 'lists') AS shape, IF(deleted, NULL, {PAYLOAD}) AS payload FROM (
+    SELECT {DOCUMENT}, deleted FROM ({_FOLLOWED_CUSTOMERS})
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC, partition_id DESC) = 1
+)
+"""
+
 CURRENT_DOCUMENTS = f"SELECT {DOCUMENT}, lsn FROM ({CURRENT_ROWS})"
 
 SYNCED_RECORDS = with_norms(CURRENT_DOCUMENTS, 768)

@@ -125,13 +125,14 @@ def knn_sweep(
     """
     counts, documents = sorted(set(counts)), shop_documents(spark, data, ["doc_id", "sentence"])
     hits = search_documents(one_question(spark, question), documents, counts[-1], embedder or hashing_embedder(384))
-    last_hits = hits.agg(
-        *(F.max(F.when(F.col("hit_rank") <= count, F.struct("hit_rank", "doc_id", "score"))) for count in counts)
-    ).first()
-    lines = [(count, *(last or (0, None, None))) for count, last in zip(counts, last_hits)]
-    report = literal_rows(spark, lines, "neighbors int, hits int, last_doc_id string, lowest_score double")
-    report.write.mode("append").csv((Folder.for_job(spark, out) / "sweep_log").path, header=True)
-    return report
+    depths = ", ".join(
+        f"struct({count} AS neighbors, max(struct(hit_rank, doc_id, score)) FILTER (WHERE hit_rank <= {count}) AS last)"
+        for count in map(int, counts)
+    )
+    report = hits.selectExpr(f"inline(array({depths}))").selectExpr(
+        "neighbors", "coalesce(last.hit_rank, 0) AS hits", "last.doc_id AS last_doc_id", "last.score AS lowest_score"
+    )
+    return OutputTable(Folder.for_job(spark, out) / "sweep_log", file_format="csv").append(report).read_last_write()
 
 
 @job

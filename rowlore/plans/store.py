@@ -16,9 +16,8 @@ from rowlore.operators.versions import ADD, DELETE, UPSERT
 from rowlore.plans.corpus import store_in
 from rowlore.plans.registry import job
 from rowlore.session import concurrently
-from rowlore.sources.files import Folder
+from rowlore.sources.files import Folder, materialized
 from rowlore.sources.inputs import Data, read_table, stream_table
-from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable
 from rowlore.streaming import loaders
 from rowlore.streaming.runner import consume
@@ -109,17 +108,15 @@ def collection_open(spark: SparkSession, data: Data, out: str | None = None) ->
 def collection_drop(spark: SparkSession, data: Data, out: str | None = None, name: str = "shop_768") -> DataFrame:
     """Reset one of the shop's collections by dropping and reopening it, and report both before and after."""
 
-    def size(collection: Collection) -> int:
-        return collection.rows("record_id").count()
+    def sizes(collections: Sequence[Collection], column: str) -> DataFrame:
+        return across(collections, lambda collection: collection.rows("record_id").agg(F.count("*").alias(column)))
 
     folder = Folder.for_job(spark, out)
-    before = _for_each(filled_collections(folder, data), size)
+    before = materialized(sizes(filled_collections(folder, data), "records_before"))
     store_in(folder).drop(name)
     remaining = store_in(folder).existing(list(SHOP_COLLECTIONS))
-    recreated = [other not in remaining for other in SHOP_COLLECTIONS]
-    after = _for_each(shop_collections(folder), size)
-    schema = "collection_name string, records_before bigint, recreated boolean, records_after bigint"
-    return literal_rows(spark, zip(SHOP_COLLECTIONS, before, recreated, after), schema)
+    before = before.withColumn("recreated", ~F.col("collection_name").isin(list(remaining)))
+    return before.join(sizes(shop_collections(folder), "records_after"), "collection_name")
 
 
 @job
@@ -189,14 +186,16 @@ def collection_compact(spark: SparkSession, data: Data, out: str | None = None,
 
 
 @job
-def vector_export(spark: SparkSession, data: Data, out: str | None = None, batch_size: int = 500) -> DataFrame:
-    """Push the records in three request shapes to the offline writer, and return what it received.
+def vector_export(
+    spark: SparkSession, data: Data, out: str | None = None, batch_size: int = 500, writer: export.Writer | None = None
+) -> DataFrame:
+    """Push the records to an outside vector store, in batches and in each of three request shapes.
 
-    To reach a real store, call ``rowlore.operators.export.export`` with a writer of your own.
+    Without a ``writer`` the requests are saved as JSON lines, in a folder per shape, and returned.
     """
     target = Folder.for_job(spark, out).fresh("export-")
     records = replayed_records(spark, data, *PAYLOAD, "embedding")
-    export.export(records, export.JsonLinesWriter(target.uri), batch_size=batch_size)
+    export.export(records, writer or export.JsonLinesWriter(target.uri), batch_size=batch_size)
     return export.read_exported(target)
 
 

@@ -49,9 +49,8 @@ def topic_decode(
     folder = Folder.for_job(spark, out)
     typed = {source: OutputTable(folder / "decoded" / source.name) for source in shop.TABLES}
     messages, registry = _messages_and_registry(spark, data)
-    # Sorted by topic, the cached batches hold one table each, and every write skips those of the others.
-    messages = messages.select(*MESSAGE_KEY, "msg_value").distinct().sortWithinPartitions("topic")
-    with cached(decoding.decode(messages, registry)) as decoded:
+    # Decoded rows come in runs of one table, so each write skips the cached batches of the others.
+    with cached(decoding.decode(messages.select(*MESSAGE_KEY, "msg_value").distinct(), registry)) as decoded:
 
         def write_typed(source: ShopTable) -> None:
             rows = changes.of_tables(decoding.accepted(decoded), [source])
@@ -75,7 +74,8 @@ def dead_letter(spark: SparkSession, data: Data, out: str | None = None) -> Data
     """
     folder = Folder.for_job(spark, out)
     messages, registry = _messages_and_registry(spark, data)
-    with cached(decoding.decode(messages.distinct(), registry, fields=[]).select(*messages.columns, "reason")) as judged:
+    decoded = decoding.decode(messages.distinct(), registry, fields=[])
+    with cached(decoded.select(*messages.columns, "reason")) as judged:
         quarantine, _ = concurrently(
             spark,
             lambda: OutputTable(folder / "rejected_messages").replace(decoding.rejected(judged)),

@@ -28,6 +28,12 @@ TUNING = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "50000",
     # Lets adaptive execution size the partitions of cached rows.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Cached rows live for one batch, which is too short for compressing them to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A megabyte of shuffled sentences is minutes of work for a model, so smaller tasks are worth having.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark takes a file's size for that of its rows, and would broadcast tables that only look small.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Unlike the legacy default, this encoding has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -10,11 +10,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Vectors are all different, so trying a dictionary on them only costs time.
+# Vectors are all different and never filtered on, so a dictionary or statistics for them only cost time.
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary#vector": "false",
+    "parquet.column.statistics.enabled#vector": "false",
 }
 
 _made_in_this_run: set[str] = set()

@@ -16,6 +16,7 @@ from rowlore.shop import ShopTable
 from rowlore.sources import schema_registry
 from rowlore.sources.brokers import Brokers
 from rowlore.sources.database import Database
+from rowlore.sources.files import materialized
 
 _IMAGE = "struct<{}>".format(", ".join(f"{name}: {kind}" for name, kind in shop.image_fields().items()))
 
@@ -74,18 +75,25 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 
 def read_exports(
-    spark: SparkSession, data: Data, tables: Sequence[ShopTable] = shop.TABLES
+    spark: SparkSession, data: Data, tables: Sequence[ShopTable] = shop.TABLES, repeatable: bool = False
 ) -> dict[ShopTable, DataFrame]:
-    """The rows of those of the tables that were exported."""
-    return {table: read_table(spark, data, table.export_name) for table in tables if table.exported}
+    """The rows of those of the tables that were exported.
+
+    A live database may change between two passes over a table. With ``repeatable`` it is copied first.
+    """
+    exports = {table: read_table(spark, data, table.export_name) for table in tables if table.exported}
+    if repeatable and _as_inputs(data).database:
+        return {table: materialized(rows) for table, rows in exports.items()}
+    return exports
 
 
-def stream_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data: Data, name: str, bounded_batches: bool = True) -> DataFrame:
     """An input table as a stream: what it holds now, and then what is added."""
     inputs = _as_inputs(data)
     if inputs.brokers and name == "topic_messages":
         return inputs.brokers.stream(spark)
-    return stream_files(spark, [f"{inputs.folder}/{name}.parquet"], SCHEMAS[name])
+    options = {} if bounded_batches else {"maxBytesPerTrigger": str(2**62)}
+    return stream_files(spark, [f"{inputs.folder}/{name}.parquet"], SCHEMAS[name], **options)
 
 
 def stream_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:

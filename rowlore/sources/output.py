@@ -7,14 +7,16 @@ see half a write. A table has one writer at a time.
 """
 
 import bisect
+import itertools
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from rowlore import settings
 from rowlore.sources.files import PARQUET_OPTIONS, Folder
 
 WRITE_COLUMN = "write_id"
@@ -61,8 +63,17 @@ class OutputTable:
     def exists(self) -> bool:
         return bool(self.writes)
 
+    def writes_since(self, version: int) -> list[str]:
+        """Those of the table's writes that it didn't have after that commit."""
+        earlier = self._manifest(version).writes if version > 0 else {}
+        return [name for name in self.writes if name not in earlier]
+
+    def last_step(self, writer: str) -> int:
+        """The number of a writer's last step, or -1 before its first."""
+        return self._newest().last_steps.get(writer, -1)
+
     def has_done(self, step: Step | None) -> bool:
-        return step is not None and self._newest().last_steps.get(step.writer, -1) >= step.number
+        return step is not None and self.last_step(step.writer) >= step.number
 
     def append(self, rows: DataFrame, step: Step | None = None, facts: Mapping | None = None) -> "OutputTable":
         """Add rows. A column that only some writes have reads as null in the others."""
@@ -116,6 +127,18 @@ class OutputTable:
     def paths(self, names: Iterable[str]) -> list[str]:
         return [(self.folder / f"{WRITE_COLUMN}={name}").path for name in names]
 
+    def tidy(self, fold: Callable[[list[str], int], None] | None = None) -> None:
+        """Keep a stream's writes few: whenever many of one level have piled up, fold them into one of the next.
+
+        A row is thus rewritten only a few times in its life. ``fold`` commits the given writes as
+        one of the given level; by default it keeps all their rows.
+        """
+        for level in itertools.count():
+            peers = [name for name, facts in self.writes.items() if facts.get("level", 0) == level]
+            if len(peers) < settings.OPEN_WRITES.of(self.folder.spark):
+                return
+            (fold or self._concatenate)(peers, level + 1)
+
     def purge(self) -> list[str]:
         """Remove the replaced and failed writes of this run, and return the paths of older ones.
 
@@ -125,6 +148,10 @@ class OutputTable:
         folders = [self.folder / name for name in self.folder.names(f"{WRITE_COLUMN}=*")]
         return [folder.path for folder in folders if folder.path not in live and not folder.discard()]
 
+    def _concatenate(self, names: list[str], level: int) -> None:
+        others = {name: facts for name, facts in self.writes.items() if name not in names}
+        self.commit(others | {self.stage(self.read_writes(names).drop(WRITE_COLUMN)): {"level": level}})
+
     def _schema(self) -> StructType:
         return StructType.fromJson(self._known.schema)
 
@@ -139,9 +166,12 @@ class OutputTable:
             present, stride = present + stride, stride * 2
         present += bisect.bisect_left(range(present + 1, present + stride), True, key=absent)
         if present > self._known.version:
-            self._known = _Manifest(**json.loads(self._manifests.read(_file_name(present))))
+            self._known = self._manifest(present)
         return self._known
 
+    def _manifest(self, version: int) -> _Manifest:
+        return _Manifest(**json.loads(self._manifests.read(_file_name(version))))
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

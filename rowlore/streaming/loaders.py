@@ -70,7 +70,8 @@ def rendered_messages(
     fields = documents.printed_fields(tables)
     decoded = decoding.decode(decoding.bare(messages), registry, tables, fields, topic_prefix)
     rejected_value = F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value")
-    return decoded.select(*MESSAGE_KEY, "source_table", "reason", rejected_value, "deleted", *documents.from_image(tables))
+    document = documents.from_image(tables)
+    return decoded.select(*MESSAGE_KEY, "source_table", "reason", rejected_value, "deleted", *document)
 
 
 def message_records(messages: DataFrame) -> DataFrame:

@@ -68,5 +68,6 @@ def append_unseen(table: OutputTable, rows: DataFrame, log: Sequence[str], posit
     if table.has_done(step):
         return
     if table.exists:
+        table.tidy()
         rows = rows.join(seen_before(rows, table, log, position), [*log, position], "left_anti").select(rows.columns)
     table.append(rows, step)

@@ -60,6 +60,7 @@ class RunningCounts:
 
     def add(self, batch: DataFrame, step: Step, registry: DataFrame) -> None:
         if not self._ledger.has_done(step):
+            self._ledger.tidy()
             self._ledger.append(self._outcomes(batch, registry), step)
         tallies = {
             "deliveries": F.col("deliveries"),

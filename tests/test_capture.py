@@ -2,8 +2,10 @@
 
 import json
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rowlore import shop
 from rowlore.operators import changes, decoding
@@ -75,7 +77,7 @@ def test_decoding_a_capture_gives_the_images_back(spark, sample_shop):
 
 
 def test_a_capture_that_stops_after_the_snapshot_does_not_repeat_it(spark, small_shop, out, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         patch.setattr(Topics, "publish_changes", lambda *_: 1 / 0)
         capture.cdc_capture(spark, small_shop.path, out)
     assert_same_rows(capture.cdc_capture(spark, small_shop.path, out), capture.cdc_capture(spark, small_shop.path))
@@ -91,6 +93,34 @@ def test_a_later_capture_adds_what_is_new_and_holds_back_what_was_overtaken(spar
     assert tuples(OutputTable(folder / "unpublished").read(), "lsn", "reason") == [(15, "overtaken")]
 
 
+def test_a_later_capture_does_not_read_the_old_log_again(spark, small_shop, out):
+    capture.cdc_capture(spark, small_shop.path, out, "webshop.stock")
+    # The damage is made up for the test: reading this file again would fail.
+    Path(small_shop.path, "change_log.parquet", "part-0.parquet").write_text("no longer Parquet")
+    small_shop.add("change_log", [stock_change(30, 1)])
+    captured = capture.cdc_capture(spark, small_shop.path, out, "webshop.stock")
+    assert tuples(captured, "msg_offset", "lsn") == [(0, 10), (1, 20), (2, 30)]
+
+
+def test_a_table_that_joins_the_list_later_gets_its_snapshot_and_its_changes(spark, small_shop, out):
+    small_shop.add("change_log", [change(15, shop.PRODUCTS, "d", {"id": 1})])
+    capture.cdc_capture(spark, small_shop.path, out, "webshop.stock")
+    assert_same_rows(capture.cdc_capture(spark, small_shop.path, out), capture.cdc_capture(spark, small_shop.path))
+    with pytest.raises(ValueError, match="5 partitions"):
+        capture.cdc_capture(spark, small_shop.path, out, partitions=5)
+
+
+def test_a_table_is_held_back_until_its_schema_is_registered(spark, data, out, folder):
+    data.add("writer_schemas", []).add("shop_products", [{"id": 1}])
+    data.add("change_log", [change(7, shop.PRODUCTS, "u", {"id": 1})])
+    for _ in range(2):
+        assert capture.cdc_capture(spark, data.path, out, "webshop.products").isEmpty()
+    assert tuples(OutputTable(folder / "unpublished").read(), "lsn", "reason") == [(0, "no_schema"), (7, "no_schema")]
+    data.add("writer_schemas", REGISTRY.values())
+    captured = capture.cdc_capture(spark, data.path, out, "webshop.products")
+    assert tuples(captured, "msg_offset", "lsn") == [(0, 0), (1, 7)]
+
+
 def test_a_capture_takes_a_table_list_and_a_topic_prefix(spark, small_shop):
     small_shop.add("writer_schemas", [registered(shop.STOCK, 77) | {"subject": "test.webshop.stock-value"}])
     captured = capture.cdc_capture(spark, small_shop.path, tables="webshop.stock,", topic_prefix="test")

@@ -1,5 +1,6 @@
 """Creating, opening, filling, refreshing and dropping collections."""
 
+import math
 import struct
 from pathlib import Path
 
@@ -45,6 +46,14 @@ def test_packing_keeps_every_bit_and_shrinks_whole_numbers(spark):
     assert packed.where("id = 4").first().norm == 3
 
 
+def test_a_vector_is_finite_only_without_nulls_nans_and_infinities(spark):
+    finite, others = [[0.0, -0.0], [3.0e38, -3.0e38], [0.0, 1.0e-45]], [None, [], [None]]
+    others += [vector for bad in (None, math.nan, math.inf, -math.inf) for vector in ([bad, 1.0], [1.0, bad])]
+    given = literal_rows(spark, enumerate(finite + others), "id int, embedding array<float>")
+    assert tuples(given.where(~vectors.all_finite()), "id") == [(3 + number,) for number in range(len(others))]
+    assert tuples(given.where(vectors.all_zero()), "id") == [(0,)]
+
+
 def test_a_new_collection_is_empty_and_cannot_be_created_again(vector_store):
     (created,) = vector_store.create(Settings("notes", 2, "l2"))
     assert created.records().isEmpty()

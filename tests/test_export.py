@@ -6,12 +6,15 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 
+from rowlore import shop
 from rowlore.operators import export
-from rowlore.plans import store
+from rowlore.plans import loads, store
 from rowlore.plans.corpus_sql import PAYLOAD
 from rowlore.plans.store_sql import REPLAYED_RECORDS
 from rowlore.retry import Retry
+from tests.builders import REGISTRY, message
 from tests.spies import NO_PAUSE, Notebook
 from tests.support import sql_result, tuples
 
@@ -66,3 +69,19 @@ def test_a_batch_that_fails_after_it_was_saved_leaves_no_record_twice(records, f
     export.export(records, save_and_fail_once_per_task, ["lists"], 8, retry)
     key = ["collection_name", "record_id"]
     assert failures.take() == [0, 1] and tuples(export.read_exported(folder), *key) == tuples(records, *key)
+
+
+def test_a_sync_pushes_only_what_changed_and_again_what_a_failure_left_open(spark, data, out):
+    def customer(offset: int, row_id: int, **options) -> dict:
+        return message(shop.CUSTOMER, offset, {"id": row_id}, **options)
+
+    def pushed(**options) -> list[tuple]:
+        return tuples(loads.sync_export(spark, data.path, out, shape="point", **options), "doc_id", "shape")
+
+    data.add("writer_schemas", REGISTRY.values()).add("topic_messages", [customer(1, 1), customer(2, 2)])
+    assert pushed() == [("customer_id: 1", "point"), ("customer_id: 2", "point")]
+    data.add("topic_messages", [customer(3, 1, deleted=True), customer(4, 3)])
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        pushed(writer=lambda batch: 1 / 0)
+    assert pushed() == [("customer_id: 1", "delete"), ("customer_id: 3", "point")]
+    assert pushed() == []

@@ -1,18 +1,23 @@
 """The learned index: its cells are checked with NumPy, and its searches against exact ones."""
 
 import math
+import re
 from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from rowlore import shop
+from rowlore.functions.vectors import pack
+from rowlore.operators.centres import Centres
 from rowlore.operators.index import VectorIndex
-from rowlore.plans import search
+from rowlore.plans import answers, loads, search
 from rowlore.plans.store_sql import REPLAYED_RECORDS, VECTOR_FAULT
 from rowlore.sources.files import Folder
 from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable
+from tests.builders import change
 from tests.support import AS_IF_HUGE, assert_same_rows, sql_result, tuples
 
 RECORDS = "collection_name string, record_id string, embedding array<float>"
@@ -160,3 +165,33 @@ def test_rare_directions_get_cells_beside_a_mass_of_copies(spark, folder):
     index.learn(literal_rows(spark, copies + rare, RECORDS))
     cells = dict(tuples(index.members(), "record_id", "cell"))
     assert len({cells[key] for _, key, _ in copies}) == 1 and len(set(cells.values())) >= 5
+
+
+def test_a_close_call_between_centres_goes_by_the_exact_cosine_and_then_to_the_lower_cell(spark):
+    angles = [0.0, 0.002, 0.002, 0.004, 1.0]
+    rows = [("c", str(cell), [math.cos(angle), math.sin(angle)] + [0.0] * 766) for cell, angle in enumerate(angles)]
+    points = pack(literal_rows(spark, rows, RECORDS))
+    centres = Centres(points.selectExpr("collection_name", "int(record_id) AS cell", "1L AS members", "vector"))
+    assert [cell for _, cell in tuples(centres.assign(points, ["record_id"]), "record_id", "cell")] == [0, 1, 1, 3, 4]
+
+
+def test_answers_through_all_cells_equal_exact_ones_and_a_tuned_search_comes_close(spark, sample_shop, out):
+    exact = answers.rag_answer(spark, sample_shop, out).toArrow()
+    assert_same_rows(answers.indexed_answer(spark, sample_shop, out, probes=10**6), exact)
+    best = dict(zip(*exact.select(["question_id", "top_score"]).to_pydict().values()))
+    tuned = answers.indexed_answer(spark, sample_shop, out)
+    assert_same_rows(tuned.select("question_id", "hits"), exact.select(["question_id", "hits"]))
+    assert np.mean([score == best[number] for number, score in tuples(tuned, "question_id", "top_score")]) >= 0.9
+
+
+def test_the_index_of_a_collection_follows_its_changes(spark, data, out):
+    def context() -> str:
+        loads.stream_sync_all(spark, data.path, out)
+        return answers.indexed_answer(spark, data.path, out, k=5, probes=1).first().prompt
+
+    data.add("shop_products", [{"id": 1, "name": "Teal Cap"}, {"id": 2, "name": "Red Shoe"}])
+    data.add("shop_questions", [{"question_id": 1, "question": "Which product?"}]).with_other_tables_empty()
+    assert sorted(re.findall(r"named '(.*?)'", context())) == ["Red Shoe", "Teal Cap"]
+    renamed, removed = {"id": 1, "name": "Blue Cap"}, {"id": 2}
+    data.add("change_log", [change(1, shop.PRODUCTS, "u", renamed), change(2, shop.PRODUCTS, "d", removed)])
+    assert re.findall(r"named '(.*?)'", context()) == ["Blue Cap"]

@@ -35,9 +35,23 @@ def plain_hashing(text: str, dim: int) -> list[int]:
     return vector
 
 
+@pytest.fixture(scope="module")
+def loaded_embedder() -> Embedder:
+    """An embedder whose first call, which imports what it needs, is behind it."""
+    embedder = hashing_embedder(24)
+    embedder.embed(["first"])
+    return embedder
+
+
 @given(st.lists(st.text() | st.text(" \t_#aAzZ09İΣ½é"), min_size=1, max_size=5))
-def test_hashing_a_batch_equals_hashing_word_by_word(texts):
-    assert hashing_embedder(24).embed(texts).tolist() == [plain_hashing(text, 24) for text in texts]
+def test_hashing_a_batch_equals_hashing_word_by_word(loaded_embedder, texts):
+    assert loaded_embedder.embed(texts).tolist() == [plain_hashing(text, 24) for text in texts]
+
+
+@pytest.mark.parametrize("repeats", [127, 128, 8191, 40_000])
+def test_a_word_counts_in_full_however_often_it_occurs(loaded_embedder, repeats):
+    text = " ".join(["again"] * repeats)
+    assert loaded_embedder.embed([text, "once"]).tolist() == [plain_hashing(text, 24), plain_hashing("once", 24)]
 
 
 def test_exactly_the_letters_and_numbers_of_unicode_make_words():

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from rowlore import settings
 from rowlore.session import concurrently
 from rowlore.sources.files import Folder, materialized, scratch_scope, shared_root
 from rowlore.sources.output import OutputTable, Step
@@ -58,6 +59,14 @@ def test_a_column_that_an_earlier_write_lacks_reads_as_null(spark, folder):
     assert sorted(table.read().collect()) == [(0, None), (1, "x")]
 
 
+def test_tidying_folds_piled_up_writes_and_keeps_their_rows_and_steps(spark, folder, configure):
+    configure({settings.OPEN_WRITES.key: 2})
+    table = OutputTable(folder, ["half"])
+    for number in range(5):
+        table.append(spark.range(number, number + 1).selectExpr("id", "id % 2 AS half"), Step("a", number)).tidy()
+    assert len(table.writes) == 2 and ids(table.read()) == [0, 1, 2, 3, 4] and table.last_step("a") == 4
+
+
 def test_purging_removes_only_dead_writes_of_this_run(spark, folder, out):
     foreign = Path(out, "write_id=wearlier")
     foreign.mkdir(parents=True)

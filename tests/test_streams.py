@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowlore import settings, shop
-from rowlore.plans import answers, corpus, loads, search, store, timings, topics
+from rowlore.plans import answers, capture, corpus, loads, search, store, timings, topics
 from rowlore.sources.output import OutputTable
 from rowlore.sources.timing_files import TimingLogs
 from rowlore.streaming import loaders, runner
@@ -36,6 +36,7 @@ def quarantine_of(folder, collection: str, purpose: str) -> OutputTable:
 @pytest.mark.parametrize(
     "job",
     [
+        capture.cdc_capture,
         topics.topic_replay,
         topics.topic_tail,
         topics.ingest_counts,

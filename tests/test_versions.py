@@ -112,3 +112,11 @@ def test_a_large_table_is_not_shuffled_for_the_sake_of_a_few_later_changes(spark
     rows = table.rows("value")
     assert "Exchange hashpartitioning" not in plan_of(rows)
     assert rows.count() == 50_000 and tuples(rows.where("key IN (-1, 1, 2)")) == [(-1, 9), (1, 7)]
+
+
+def test_changes_since_a_commit_are_the_current_rows_of_the_keys_written_since(spark, table, either_size):
+    table.apply(literal_rows(spark, [(5, key, "upsert", 5) for key in (1, 2, 3, 4)], WRITES))
+    version = table.table.version
+    table.apply(literal_rows(spark, [(6, 1, "upsert", 6), (6, 2, "delete", None), (4, 3, "upsert", 4)], WRITES))
+    assert tuples(table.changed_since(version, "value")) == [(1, 6, False), (2, None, True), (3, 5, False)]
+    assert table.changed_since(0).count() == 4
