@@ -132,7 +132,8 @@ def variants(
     else:
         shortlists = salted_join(choosers, palettes, ["block"], spread_by=["product_id"]).select(*chooser, shortlist)
         chosen = shortlists.groupBy(chooser).agg(lowest(F.flatten(F.collect_list("picks"))))
-    sized = with_sizes(chosen.select(*chooser, F.inline("picks")), sizes)
+    # No list of picks is empty. The outer form keeps Spark from drawing them once more to check that.
+    sized = with_sizes(chosen.select(*chooser, F.inline_outer("picks")), sizes)
     return sized.select("product_id", "color_id", "size_id", "product_name", "color_name", "size_name")
 
 

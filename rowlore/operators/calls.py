@@ -30,7 +30,7 @@ def _vector_fault(dims: Mapping[str, int]) -> Column:
     )
 
 
-def _with_faults(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str]) -> DataFrame:
+def check_writes(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = OPS) -> DataFrame:
     """The write calls of these kinds, each with the first ``reason`` to refuse it, or null."""
     faults = [_collection_fault(dims), F.when(F.coalesce("record_id", F.lit("")) == "", "no_id")]
     if set(ops) != {DELETE}:
@@ -38,30 +38,30 @@ def _with_faults(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str])
     return calls.where(F.col("call_type").isin(list(ops))).withColumn("reason", F.coalesce(*faults))
 
 
-def refused(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = OPS) -> DataFrame:
-    """Each write call of these kinds that no collection can take, once and with its reason."""
-    invalid = _with_faults(calls, dims, ops).where(F.isnotnull("reason"))
+def refused(checked: DataFrame) -> DataFrame:
+    """Each checked call that no collection can take, once and with its reason."""
+    invalid = checked.where(F.isnotnull("reason"))
     return invalid.select("call_id", "collection_name", "call_type", "record_id", "reason").distinct()
 
 
-def valid_writes(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = OPS) -> DataFrame:
-    """The other write calls of these kinds, as record versions whose position is the call's id."""
-    addressed = calls.where(F.col("collection_name").isin(list(dims)))
-    return (
-        _with_faults(addressed, dims, ops)
-        .where(F.isnull("reason"))
-        .selectExpr(
-            *RECORD_KEY,
-            "entity",
-            "sentence",
-            "IF(call_type = 'delete', NULL, embedding) AS embedding",
-            "call_type AS op",
-            "call_id AS position",
-            "0 AS tiebreak",
-        )
+def taken(checked: DataFrame) -> DataFrame:
+    """The other checked calls, as record versions whose position is the call's id."""
+    return checked.where(F.isnull("reason")).selectExpr(
+        *RECORD_KEY,
+        "entity",
+        "sentence",
+        "IF(call_type = 'delete', NULL, embedding) AS embedding",
+        "call_type AS op",
+        "call_id AS position",
+        "0 AS tiebreak",
     )
 
 
+def valid_writes(calls: DataFrame, dims: Mapping[str, int], ops: Sequence[str] = OPS) -> DataFrame:
+    """The valid write calls of these kinds as record versions. The scan skips those of other collections."""
+    return taken(check_writes(calls.where(F.col("collection_name").isin(list(dims))), dims, ops))
+
+
 def addressed_to(writes: DataFrame, collection_name: str) -> DataFrame:
     return writes.where(F.col("collection_name") == collection_name).drop("collection_name")
 

@@ -115,7 +115,8 @@ class Centres:
             return in_row_order(parts, len(batch), pa.list_(pa.int32()))
 
         point = F.expr("struct(collection_name, vector, _probes, _covering, norm > 0 AS has_direction)")
-        return rows.withColumn("_cells", F.arrow_udf(nearest_cells, "array<int>")(point))
+        # Otherwise Spark would copy the call into any filter on its result, and so run it twice.
+        return rows.withColumn("_cells", F.arrow_udf(nearest_cells, "array<int>").asNondeterministic()(point))
 
     def _searched(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         address = ["_collection", *key, "_probes", "_covering"]

@@ -32,8 +32,8 @@ _GROWTH_PER_STRETCH = 16
 
 
 def bare(messages: DataFrame) -> DataFrame:
-    """Only what decoding needs of each message, dealt out to all cores."""
-    return spread(messages.select(*MESSAGE_KEY, "msg_value"), *MESSAGE_KEY, bytes_per_task=256 * 2**10)
+    """Only what decoding needs of each message, dealt out to all cores in turn, so that copies spread too."""
+    return spread(messages.select(*MESSAGE_KEY, "msg_value"), bytes_per_task=256 * 2**10)
 
 
 def decode(

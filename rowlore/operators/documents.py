@@ -1,7 +1,8 @@
 """Rows become documents: one sentence each, under an id that is unique across tables.
 
-Besides ``doc_id, entity, sentence`` a caller may ask for ``source_table``, ``row_id`` and ``links``,
-the row's foreign keys. Templates become ``concat`` calls, so rendering never leaves the JVM.
+Besides ``doc_id, entity, sentence`` a caller may ask for ``source_table``, for ``row_id`` and
+``table_no``, which are the id as two numbers, and for ``links``, the row's foreign keys. Templates
+become ``concat`` calls, so rendering never leaves the JVM.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,8 +19,9 @@ from rowlore.operators.ranking import last_per_key
 from rowlore.shop import ShopTable
 
 DOCUMENT_COLUMNS = ("doc_id", "entity", "sentence")
+ROW_KEY = ("row_id", "table_no")
 
-_LINK_TYPE = "struct<ref_column: string, linked_id: bigint, linked_doc_id: string>"
+_LINK_TYPE = "struct<ref_column: string, linked_id: bigint, linked_table_no: int>"
 
 
 def doc_id(table: ShopTable, row_id: str | Column = "id") -> Column:
@@ -27,6 +29,12 @@ def doc_id(table: ShopTable, row_id: str | Column = "id") -> Column:
     return F.concat(F.lit(f"{table.id_prefix}: "), row_id)
 
 
+def any_doc_id(row_id: str, table_no: str) -> Column:
+    """The document id of a row of any table."""
+    prefixes = {table.number: f"{table.id_prefix}: " for table in shop.TABLES}
+    return F.concat(lookup(table_no, prefixes), row_id)
+
+
 def _document_column(
     name: str, table: ShopTable, null_text: str = NULL_TEXT, stored_as: Mapping[str, str] | None = None
 ) -> Column:
@@ -41,9 +49,11 @@ def _document_column(
             return F.lit(table.source)
         case "row_id":
             return F.col("id")
+        case "table_no":
+            return F.lit(table.number)
         case "links":
             links = [
-                F.struct(F.lit(key), key, doc_id(shop.BY_NAME[target], key)).cast(_LINK_TYPE)
+                F.expr(f"CAST(('{key}', `{key}`, {shop.BY_NAME[target].number}) AS {_LINK_TYPE})")
                 for key, target in table.foreign_keys.items()
             ]
             return F.array(*links).cast(f"array<{_LINK_TYPE}>")
@@ -89,8 +99,9 @@ def corpus(
     parts = [render(rows, table, columns) for table, rows in exports.items()]
     if log is not None:
         logged = [table for table in shop.TABLES if not table.exported]
-        reads = changes.logged_images(log, logged, "r").select(*from_image(logged, columns), "lsn")
-        parts.append(last_per_key(reads, ["doc_id"], "lsn").select(*columns))
+        document = from_image(logged, list(dict.fromkeys([*ROW_KEY, *columns])))
+        reads = changes.logged_images(log, logged, "r").select(*document, "lsn")
+        parts.append(last_per_key(reads, ROW_KEY, "lsn").select(*columns))
     return reduce(DataFrame.union, parts)
 
 

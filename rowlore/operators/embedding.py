@@ -24,8 +24,9 @@ def embed(rows: DataFrame, embedder: Embedder, text: str = "sentence") -> DataFr
         batches = (places[start : start + embedder.batch_size] for start in range(0, len(places), embedder.batch_size))
         return vectors.packed(((batch, embedder.embed(as_objects[batch].tolist())) for batch in batches), len(texts))
 
-    embedded = rows.withColumn("_packed", F.arrow_udf(embed_texts, vectors.PACKED_TYPE)(text))
-    return embedded.select("*", "_packed.*").drop("_packed")
+    # Otherwise Spark would copy the call into any filter on its result, and so run the model twice.
+    model_call = F.arrow_udf(embed_texts, vectors.PACKED_TYPE).asNondeterministic()
+    return rows.withColumn("_packed", model_call(text)).select("*", "_packed.*").drop("_packed")
 
 
 def dealt_out(documents: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -1,4 +1,7 @@
-"""Foreign keys as links between documents. A sentence only names a number; a link names the document."""
+"""Foreign keys as links between documents. A sentence only names a number; a link names the document.
+
+Links are joined on row ids and table numbers, which shuffle and sort far faster than document ids.
+"""
 
 from functools import cache, reduce
 
@@ -6,29 +9,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowlore import shop
+from rowlore.operators.documents import ROW_KEY, any_doc_id
 from rowlore.operators.ranking import first_per_key
 from rowlore.operators.skew import look_up, salted_join
 from rowlore.shop import ShopTable
 from rowlore.sources.files import materialized
 
+_TARGET, _VIA = ("linked_id", "linked_table_no"), ("via_id", "via_table_no")
+
 
-def outgoing(documents: DataFrame) -> DataFrame:
+def _outgoing(documents: DataFrame) -> DataFrame:
     """One row per filled foreign key in the documents' ``links``."""
     return documents.select("*", F.inline("links")).drop("links").where(F.isnotnull("linked_id"))
 
 
+def with_doc_ids(links: DataFrame) -> DataFrame:
+    """Name both ends of each link by their ``doc_id`` and ``linked_doc_id``."""
+    ends = [any_doc_id(*ROW_KEY).alias("doc_id"), any_doc_id(*_TARGET).alias("linked_doc_id")]
+    return links.select(*ends, "*").drop(*ROW_KEY, *_TARGET)
+
+
 def resolve(documents: DataFrame) -> DataFrame:
     """Every link of the documents, with whether its target is among them."""
-    linkable = {shop.BY_NAME[name].entity for table in shop.TABLES for name in table.foreign_keys.values()}
-    targets = documents.where(F.col("entity").isin(linkable)).selectExpr("doc_id AS linked_doc_id", "true AS resolved")
-    checked = salted_join(outgoing(documents), targets, ["linked_doc_id"], "left", spread_by=["doc_id"])
-    return checked.fillna({"resolved": False})
+    linkable = {target.number for table in shop.TABLES for target in _targets(table)}
+    targets = documents.where(F.col("table_no").isin(linkable)).select(*ROW_KEY, F.lit(True)).toDF(*_TARGET, "resolved")
+    return salted_join(_outgoing(documents), targets, _TARGET, "left", spread_by=ROW_KEY).fillna({"resolved": False})
 
 
 def follow(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per link of a hit, with the ``linked_entity`` and ``linked_sentence``, or nulls if it leads nowhere."""
     linked = documents.selectExpr("doc_id AS linked_doc_id", "entity AS linked_entity", "sentence AS linked_sentence")
-    return look_up(outgoing(hits), linked, ["linked_doc_id"], spread_by=["question_id", "hit_rank"])
+    links = _outgoing(hits).withColumn("linked_doc_id", any_doc_id(*_TARGET)).drop(*_TARGET)
+    return look_up(links, linked, ["linked_doc_id"], spread_by=["question_id", "hit_rank"])
 
 
 def interleave(hits: DataFrame, documents: DataFrame) -> DataFrame:
@@ -38,7 +50,7 @@ def interleave(hits: DataFrame, documents: DataFrame) -> DataFrame:
     linked = linked.withColumnsRenamed({f"linked_{name}": name for name in ("doc_id", "entity", "sentence")})
     # A hit has no ``ref_column``, and so sorts before its links.
     order = ["hit_rank", "ref_column"]
-    both = hits.drop("links").unionByName(linked.drop("linked_id"), allowMissingColumns=True)
+    both = hits.drop("links").unionByName(linked, allowMissingColumns=True)
     place = F.row_number().over(Window.partitionBy("question_id").orderBy(order))
     return first_per_key(both, ["question_id", "doc_id"], *order).withColumn("hit_rank", place)
 
@@ -46,17 +58,16 @@ def interleave(hits: DataFrame, documents: DataFrame) -> DataFrame:
 def closure(links: DataFrame) -> DataFrame:
     """Every other document that a chain of links reaches, with the ``hops`` of the shortest chain.
 
-    ``links`` has ``entity, doc_id, linked_doc_id``. Only the tables that refer to each other in a
-    circle, here customers and addresses, need a loop. Every other table takes a single join: its
-    documents reach their targets and whatever those are already known to reach.
+    Only the tables that refer to each other in a circle, here customers and addresses, need a loop.
+    Every other table takes a single join: its documents reach their targets and whatever those are
+    already known to reach.
     """
-    links = materialized(links.where("doc_id <> linked_doc_id").select("entity", "doc_id", "linked_doc_id"))
+    links = materialized(_without_loops(links).select(*ROW_KEY, *_TARGET))
     circular = {reached for table in shop.TABLES if table in _reachable(table) for reached in _reachable(table)}
     linked_to = {target for table in shop.TABLES for target in _targets(table)}
 
     def first_hops(*tables: ShopTable) -> DataFrame:
-        of_tables = links.where(F.col("entity").isin([table.entity for table in tables]))
-        return of_tables.selectExpr("doc_id", "linked_doc_id", "1 AS hops")
+        return links.where(F.col("table_no").isin([table.number for table in tables])).withColumn("hops", F.lit(1))
 
     around_circles = _by_doubling(first_hops(*circular))
 
@@ -104,11 +115,14 @@ def _by_doubling(first_hops: DataFrame) -> DataFrame:
 
 
 def _continued(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    heads = heads.selectExpr("doc_id", "linked_doc_id AS via", "hops AS head_hops")
-    tails = tails.selectExpr("doc_id AS via", "linked_doc_id", "hops")
-    joined = salted_join(heads, tails, ["via"], spread_by=["doc_id"])
-    return joined.where("doc_id <> linked_doc_id").selectExpr("doc_id", "linked_doc_id", "head_hops + hops AS hops")
+    heads, tails = heads.toDF(*ROW_KEY, *_VIA, "head_hops"), tails.toDF(*_VIA, *_TARGET, "hops")
+    joined = salted_join(heads, tails, _VIA, spread_by=ROW_KEY)
+    return _without_loops(joined).selectExpr(*ROW_KEY, *_TARGET, "head_hops + hops AS hops")
+
+
+def _without_loops(paths: DataFrame) -> DataFrame:
+    return paths.where("row_id <> linked_id OR table_no <> linked_table_no")
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("doc_id", "linked_doc_id").agg(F.min("hops").alias("hops"))
+    return paths.groupBy(*ROW_KEY, *_TARGET).agg(F.min("hops").alias("hops"))

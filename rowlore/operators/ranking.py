@@ -60,19 +60,15 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], nu
     blocks. A row's number is its place in its leaf plus the sizes of all earlier leaves, so every
     window is bounded, and nothing depends on sampling or on how the input happens to be split.
     """
-
-    def earlier_size(partition: Sequence[str], part: str) -> Column:
-        return F.sum("size").over(Window.partitionBy(*partition).orderBy(part)) - F.col("size")
-
-    leaf_key, block_key = [*groups, "_leaf"], [*groups, "_block"]
+    leaf_key, block_key, is_block = [*groups, "_leaf"], [*groups, "_block"], F.isnull("_leaf")
     rows = rows.withColumn("_leaf", F.shiftright(F.col(order[0]).cast("bigint"), _LEAF_BITS))
-    leaves = rows.groupBy(leaf_key).agg(F.count("*").alias("size"))
-    leaves = leaves.withColumn("_block", F.shiftright("_leaf", _BLOCK_BITS))
-    blocks = leaves.groupBy(block_key).agg(F.sum("size").alias("size"))
-    blocks = blocks.select(*block_key, earlier_size(groups, "_block").alias("_before_block"))
-    starts = leaves.join(blocks.hint("merge"), block_key, "left").select(
-        *leaf_key, (F.col("_before_block") + earlier_size(block_key, "_leaf")).alias("_before_leaf")
-    )
+    parts = rows.select(*leaf_key, F.shiftright("_leaf", _BLOCK_BITS).alias("_block"))
+    sizes = parts.groupingSets([parts.columns, block_key], *parts.columns).agg(F.count("*").alias("_size"))
+    # A block comes after the earlier blocks of its group, and a leaf after the earlier leaves of its block.
+    siblings = Window.partitionBy(*groups, F.when(~is_block, F.col("_block"))).orderBy("_block", "_leaf")
+    sizes = sizes.withColumn("_before", F.sum("_size").over(siblings) - F.col("_size"))
+    before_block = F.max(F.when(is_block, F.col("_before"))).over(Window.partitionBy(block_key))
+    starts = sizes.select(*leaf_key, (before_block + F.col("_before")).alias("_before_leaf")).where(~is_block)
     # The window leaves the rows partitioned and sorted by leaf, so the join needs no shuffle of its own.
     placed = rows.withColumn(number, F.row_number().over(Window.partitionBy(leaf_key).orderBy(*order)))
     numbered = placed.join(starts.hint("merge"), leaf_key, "left")

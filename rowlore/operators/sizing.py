@@ -4,11 +4,15 @@ Estimates cost no job and only ever pick between equally safe plans. Whatever is
 fetched is measured first.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore import settings
+from rowlore.sources.files import materialized, scratch_scope
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -46,3 +50,21 @@ def spread(rows: DataFrame, *keys: str, bytes_per_task: int, unless_per_core: in
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // bytes_per_task)
     return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * unless_per_core else rows
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the actions in the block.
+
+    They are cached with their lineage, so a lost executor costs only time. If that would take too
+    much of the executors' memory and disks, they go to a scratch table instead.
+    """
+    if input_bytes(rows) > settings.CACHE_BYTES.of(rows.sparkSession):
+        with scratch_scope():
+            yield materialized(rows)
+        return
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -17,6 +17,7 @@ from rowlore.sources.literals import literal_rows
 
 # Any key beyond this many heaviest ones holds under a ten-thousandth of the rows, and joins as usual.
 _MOST_SALTED_KEYS = 10_000
+_SIGHTINGS_PER_SHARE = 256
 
 
 def salted_join(
@@ -44,11 +45,17 @@ def salted_join(
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> list:
-    """The hash of each hot key, with the number of shares that it needs."""
+    """The hash of each hot key, with the number of shares that it needs.
+
+    A hot key stands out in a small draw of the keys, so the others needn't be shuffled to be counted.
+    The draw only decides how the work is split: every row is joined.
+    """
     limit = settings.HOT_KEY_ROWS.of(facts.sparkSession)
-    counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().where(F.col("count") > limit)
+    per_share = min(limit, _SIGHTINGS_PER_SHARE)
+    drawn = facts.select(F.xxhash64(*keys).alias("_key_hash")).sample(per_share / limit, seed=0)
+    counts = drawn.groupBy("_key_hash").count().where(F.col("count") > per_share)
     heaviest = counts.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS)
-    return heaviest.select("_key_hash", F.ceil(F.col("count") / limit)).collect()
+    return heaviest.select("_key_hash", F.ceil(F.col("count") / per_share)).collect()
 
 
 def measured_join(

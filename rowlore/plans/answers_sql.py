@@ -43,7 +43,8 @@ CONTEXTS = f"SELECT question_id, hits, context FROM ({_FROM_STORE})"
 PROMPTS = f"SELECT question_id, prompt FROM ({_FROM_STORE})"
 
 ANSWERS_OR_ERRORS = f"""
-SELECT question_id, answer, CASE WHEN prompt IS NULL THEN 'no_prompt' WHEN answer IS NULL THEN 'model_failed' END AS error
+SELECT question_id, answer,
+    CASE WHEN prompt IS NULL THEN 'no_prompt' WHEN answer IS NULL THEN 'model_failed' END AS error
 FROM ({_FROM_STORE})
 """
 

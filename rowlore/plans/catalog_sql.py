@@ -30,7 +30,8 @@ FROM shop_customer AS c LEFT JOIN ({ARTICLES_WITH_PRODUCTS}) USING (gender) GROU
 """
 
 SIZES_PER_PRODUCT = f"""
-SELECT p.id AS product_id, s.id AS size_id, gender, size_name FROM shop_products AS p JOIN ({_SIZES}) AS s USING (gender)
+SELECT p.id AS product_id, s.id AS size_id, gender, size_name
+FROM shop_products AS p JOIN ({_SIZES}) AS s USING (gender)
 """
 
 PRICED_POSITIONS = f"""
@@ -167,7 +168,8 @@ _MARKS = " UNION ALL ".join(
 NEW_KEYS = f"""
 SELECT lsn, source_table, source_id, mark + row_number() OVER (PARTITION BY source_table ORDER BY lsn) AS new_id
 FROM (
-    SELECT DISTINCT lsn, source_table, after_row.id AS source_id FROM change_log WHERE op = 'c' AND after_row IS NOT NULL
+    SELECT DISTINCT lsn, source_table, after_row.id AS source_id
+    FROM change_log WHERE op = 'c' AND after_row IS NOT NULL
 ) JOIN ({_MARKS}) USING (source_table)
 """
 

@@ -148,19 +148,19 @@ def document_payload(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _resolved_links(spark: SparkSession, data: Data) -> DataFrame:
-    return links.resolve(shop_documents(spark, data, ["doc_id", "entity", "links"]))
+    return links.resolve(shop_documents(spark, data, [*documents.ROW_KEY, "links"]))
 
 
 @job
 def document_refs(spark: SparkSession, data: Data) -> DataFrame:
     """List the foreign keys as links between documents, and flag those that lead nowhere."""
-    return _resolved_links(spark, data).select("doc_id", "ref_column", "linked_doc_id", "resolved")
+    return links.with_doc_ids(_resolved_links(spark, data)).select("doc_id", "ref_column", "linked_doc_id", "resolved")
 
 
 @job
 def reference_closure(spark: SparkSession, data: Data) -> DataFrame:
     """Find all documents that each one reaches through foreign keys, and in how few hops."""
-    return links.closure(_resolved_links(spark, data).where("resolved"))
+    return links.with_doc_ids(links.closure(_resolved_links(spark, data).where("resolved")))
 
 
 def _document_vectors(collection: Collection) -> DataFrame:
@@ -220,5 +220,8 @@ def embed_questions(
     embedders = [embedder] if embedder else [hashing_embedder(384), hashing_embedder(768)]
     collections = store_in(Folder.for_job(spark, out)).for_texts({f"webshop_{model.dim}": model for model in embedders})
     questions = read_table(spark, data, "shop_questions").select("question_id", "question")
-    embedded = [target.embed_questions(questions).withColumn("dim", F.lit(target.settings.dim)) for target in collections]
+    embedded = [
+        collection.embed_questions(questions).withColumn("dim", F.lit(collection.settings.dim))
+        for collection in collections
+    ]
     return vectors.unpack(reduce(DataFrame.union, embedded)).select("question_id", "dim", "embedding", "norm")

@@ -75,10 +75,11 @@ def _apply_calls(folder: Folder, data: Data, collections: Sequence[Collection],
     log = read_table(folder.spark, data, "store_calls")
     write = {ADD: Collection.insert, UPSERT: Collection.merge, DELETE: Collection.delete}[op]
     valid = [calls.valid_writes(batch, SHOP_COLLECTIONS, [op]) for batch in slices(log, "call_id", batches)]
+    refused = calls.refused(calls.check_writes(log, SHOP_COLLECTIONS, [op]))
     concurrently(
         folder.spark,
         lambda: _write_batches(collections, write, valid),
-        lambda: OutputTable(folder / f"refused_{op}s").replace(calls.refused(log, SHOP_COLLECTIONS, [op])),
+        lambda: OutputTable(folder / f"refused_{op}s").replace(refused),
     )
 
 
@@ -92,7 +93,7 @@ def collection_create(spark: SparkSession, data: Data, out: str | None = None) -
     """Create the shop's two empty cosine collections, and list the write calls that they must refuse."""
     folder = Folder.for_job(spark, out)
     dims = {created.settings.name: created.settings.dim for created in store_in(folder).create(*_SHOP_SETTINGS)}
-    refused = calls.refused(read_table(spark, data, "store_calls"), dims)
+    refused = calls.refused(calls.check_writes(read_table(spark, data, "store_calls"), dims))
     return OutputTable(folder / "refused_calls").replace(refused).read()
 
 
@@ -196,7 +197,7 @@ def vector_export(
     target = Folder.for_job(spark, out).fresh("export-")
     records = replayed_records(spark, data, *PAYLOAD, "embedding")
     export.export(records, writer or export.JsonLinesWriter(target.uri), batch_size=batch_size)
-    return export.read_exported(target)
+    return export.read_exported(target).drop("version")
 
 
 @job

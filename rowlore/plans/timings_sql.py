@@ -16,7 +16,8 @@ WHERE regexp_full_match(name, '[a-z]+(-query-time)?-(384|768)\.csv') AND len(fie
 """
 
 LOGGED_LINES = f"""
-SELECT kind, store, dim, quantity || ',' || time_in_sec AS line_text, count(*) AS copies FROM ({MEASUREMENTS}) GROUP BY ALL
+SELECT kind, store, dim, quantity || ',' || time_in_sec AS line_text, count(*) AS copies
+FROM ({MEASUREMENTS}) GROUP BY ALL
 """
 
 _MEANS = f"""
@@ -25,7 +26,9 @@ SELECT kind, store, dim, quantity, count(*) AS measurements,
 FROM ({MEASUREMENTS}) GROUP BY ALL
 """
 
-MEAN_LOAD_TIMES = f"SELECT store, dim, quantity AS records, measurements, mean_sec FROM ({_MEANS}) WHERE kind = 'ingest'"
+MEAN_LOAD_TIMES = f"""
+SELECT store, dim, quantity AS records, measurements, mean_sec FROM ({_MEANS}) WHERE kind = 'ingest'
+"""
 
 MEAN_SEARCH_TIMES = f"""
 SELECT store, dim, quantity AS neighbors, measurements, mean_sec FROM ({_MEANS}) WHERE kind = 'query'

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rowlore import shop
 from rowlore.operators import changes, decoding, keys
 from rowlore.operators.decoding import MESSAGE_KEY
+from rowlore.operators.sizing import computed_once
 from rowlore.plans.registry import job
-from rowlore.session import cached, concurrently
+from rowlore.session import concurrently
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
 from rowlore.sources.inputs import Data, read_table, stream_table
@@ -49,8 +50,8 @@ def topic_decode(
     folder = Folder.for_job(spark, out)
     typed = {source: OutputTable(folder / "decoded" / source.name) for source in shop.TABLES}
     messages, registry = _messages_and_registry(spark, data)
-    # Decoded rows come in runs of one table, so each write skips the cached batches of the others.
-    with cached(decoding.decode(messages.select(*MESSAGE_KEY, "msg_value").distinct(), registry)) as decoded:
+    # Decoded rows come in runs of one table, so each write skips those of the others.
+    with computed_once(decoding.decode(messages.select(*MESSAGE_KEY, "msg_value").distinct(), registry)) as decoded:
 
         def write_typed(source: ShopTable) -> None:
             rows = changes.of_tables(decoding.accepted(decoded), [source])
@@ -75,7 +76,7 @@ def dead_letter(spark: SparkSession, data: Data, out: str | None = None) -> Data
     folder = Folder.for_job(spark, out)
     messages, registry = _messages_and_registry(spark, data)
     decoded = decoding.decode(messages.distinct(), registry, fields=[])
-    with cached(decoded.select(*messages.columns, "reason")) as judged:
+    with computed_once(decoded.select(*messages.columns, "reason")) as judged:
         quarantine, _ = concurrently(
             spark,
             lambda: OutputTable(folder / "rejected_messages").replace(decoding.rejected(judged)),

@@ -7,13 +7,12 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from rowlore.sources.files import Folder
 
@@ -43,6 +42,9 @@ _START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # One micro-batch needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
 _shipped = weakref.WeakSet()
@@ -93,13 +95,3 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
         return [action.result() for action in running]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for the actions in the block. Their lineage stays, so a lost executor costs only time."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -38,6 +38,9 @@ HOT_KEY_ROWS = Limit("spark.rowlore.hotKeyRows", 250_000)
 # The most input whose top-k candidates meet in one task. A larger input is ranked in heats first.
 RANK_BYTES = Limit("spark.rowlore.rankBytes", 4 * 2**30)
 
+# The most input whose rows are cached for several writes to share. More goes to a scratch table.
+CACHE_BYTES = Limit("spark.rowlore.cacheBytes", 256 * 2**30)
+
 # How much a stream of files takes per micro-batch, which is also the most that a restart repeats.
 BATCH_BYTES = Limit("spark.rowlore.batchBytes", 256 * 2**30)
 

@@ -59,6 +59,11 @@ class ShopTable:
         """The name by which the change log knows the table."""
         return f"{DATABASE_SCHEMA}.{self.name}"
 
+    @property
+    def number(self) -> int:
+        """The table's place in ``TABLES``."""
+        return TABLES.index(self)
+
     @property
     def export_name(self) -> str:
         """The name of the input table that holds its export."""

@@ -39,7 +39,8 @@ class Capture:
 
     def awaiting_snapshot(self) -> list[ShopTable]:
         """The exported tables whose topics haven't begun, such as one that was added to the list later."""
-        return [route.table for route in self._routes if route.table.exported and not self.topics.has_begun(route.topic)]
+        not_begun = [route.table for route in self._routes if not self.topics.has_begun(route.topic)]
+        return [table for table in not_begun if table.exported]
 
     def publish_snapshot(self, exports: Mapping[ShopTable, DataFrame]) -> None:
         messages = {}

@@ -11,8 +11,9 @@ from rowlore import shop
 from rowlore.operators import calls, changes, decoding, documents
 from rowlore.operators.collection import Collection
 from rowlore.operators.decoding import MESSAGE_KEY, PARTITION_KEY
+from rowlore.operators.sizing import computed_once
 from rowlore.operators.versions import KeyedTable
-from rowlore.session import cached, concurrently
+from rowlore.session import concurrently
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
 from rowlore.sources.output import OutputTable, Step
@@ -52,7 +53,7 @@ class TopicLoad:
 
     def _handle(self, store: Handler, batch: DataFrame, step: Step) -> None:
         batch = self.start.onward(batch) if self.start else batch
-        with cached(rendered_messages(batch, self.registry(), self.tables, self.topic_prefix)) as rendered:
+        with computed_once(rendered_messages(batch, self.registry(), self.tables, self.topic_prefix)) as rendered:
             concurrently(
                 batch.sparkSession,
                 lambda: store(decoding.accepted(rendered).drop("msg_value"), step),
@@ -111,12 +112,10 @@ def apply_writes(table: KeyedTable, writes: DataFrame, step: Step) -> None:
 def replay_calls(collections: Sequence[Collection], refusals: OutputTable, batch: DataFrame, step: Step) -> None:
     """Apply a store's add, upsert and delete calls to its collections, and set the invalid ones aside."""
     dims = {collection.settings.name: collection.settings.dim for collection in collections}
-
-    def apply_to(collection: Collection) -> None:
-        apply_writes(collection, calls.addressed_to(calls.valid_writes(batch, dims), collection.settings.name), step)
-
-    concurrently(
-        batch.sparkSession,
-        *(partial(apply_to, collection) for collection in collections),
-        lambda: append_unseen(refusals, calls.refused(batch, dims), [], "call_id", step),
-    )
+    with computed_once(calls.check_writes(batch, dims)) as checked:
+        writes = [calls.addressed_to(calls.taken(checked), name) for name in dims]
+        concurrently(
+            batch.sparkSession,
+            *(partial(apply_writes, collection, own, step) for collection, own in zip(collections, writes)),
+            lambda: append_unseen(refusals, calls.refused(checked), [], "call_id", step),
+        )

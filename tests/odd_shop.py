@@ -112,7 +112,8 @@ def write_odd_shop(data: DataFolder) -> None:
         "writer_schemas": [*REGISTRY.values(), *OTHER_VERSIONS.values()],
         "store_calls": _with_copies(random, _calls(random)),
         "shop_questions": [
-            dict(question_id=number, question=text, **_vector_request(random)) for number, text in enumerate(2 * QUESTIONS)
+            dict(question_id=number, question=text, **_vector_request(random))
+            for number, text in enumerate(2 * QUESTIONS)
         ],
         "timing_lines": [
             dict(file_path=path, line_no=number, line_text=text)
@@ -146,9 +147,15 @@ def _changed_row(random: Random) -> tuple[ShopTable, dict]:
 def _changes(random: Random) -> list[dict]:
     reads = [(table, "r", _row(random, table, i)) for table in shop.TABLES if not table.exported for i in [*IDS, 2]]
     edits = [(table, random.choice("ccuud"), row) for table, row in (_changed_row(random) for _ in range(180))]
-    broken = [(shop.ORDER, "t", None), (shop.ORDER, "c", None), (shop.ORDER, "c", {"id": None}), (shop.STOCK, "d", None)]
+    broken = [
+        (shop.ORDER, "t", None),
+        (shop.ORDER, "c", None),
+        (shop.ORDER, "c", {"id": None}),
+        (shop.STOCK, "d", None),
+    ]
     log = [change(1 + number**5, *entry) for number, entry in enumerate([*reads, *edits, *broken])]
-    strays = [log[0] | {"lsn": 3 + n, "source_table": name} for n, name in enumerate(["Webshop.colors", "webshop.color"])]
+    similar_names = ["Webshop.colors", "webshop.color"]
+    strays = [log[0] | {"lsn": 3 + number, "source_table": name} for number, name in enumerate(similar_names)]
     return log + strays
 
 

@@ -21,6 +21,7 @@ AS_IF_HUGE = {
     settings.BLOCK_VECTORS.key: 8,
     settings.HOT_KEY_ROWS.key: 4,
     settings.RANK_BYTES.key: 200,
+    settings.CACHE_BYTES.key: 1,
     settings.BATCH_BYTES.key: 1,
     settings.OPEN_WRITES.key: 2,
 }

@@ -40,7 +40,11 @@ def test_a_prompt_has_the_payloads_in_rank_order_and_the_question_unchanged(spar
         "You are an assistant who answers simple questions. Use the following context to answer the question concisely."
     )
     assert tuples(answers.with_prompts(answers.with_contexts(questions, hits)), "question_id", "hits", "prompt") == [
-        (1, 2, instruction + '\n\nContext: [{"order":"{question}"},{"None":null}]\nQuestion:  {context} 100%\n?\nAnswer: '),
+        (
+            1,
+            2,
+            instruction + '\n\nContext: [{"order":"{question}"},{"None":null}]\nQuestion:  {context} 100%\n?\nAnswer: ',
+        ),
         (2, 0, instruction + "\n\nContext: []\nQuestion: \nAnswer: "),
         (3, 0, None),
     ]
@@ -71,7 +75,8 @@ def test_failures_are_retried_kept_as_rows_and_alone_sent_again(spark, folder, t
 
 
 def test_a_reply_that_is_no_text_counts_as_a_failure(spark):
-    reply = answers.generate(prompts(spark, "hello"), LanguageModel(name="mute", load=lambda: print, retry=NO_PAUSE)).first()
+    mute = LanguageModel(name="mute", load=lambda: print, retry=NO_PAUSE)
+    reply = answers.generate(prompts(spark, "hello"), mute).first()
     assert (reply.answer, reply.error) == (None, "model_failed") and "NoneType" in reply.error_detail
 
 
@@ -120,6 +125,10 @@ def test_where_a_customer_lives_is_found_in_two_searches_or_through_links(spark,
 
 def test_names_are_found_between_a_lead_in_and_any_later_question_mark(spark):
     names = literal_rows(spark, [("ann lee",), ("a? b",), ("bo x",)], "name string")
-    texts = ["Email OF CUSTOMER Ann Lee? And of customer a? b?", "of customer ann lee", "of customer of customer bo x??"]
+    texts = [
+        "Email OF CUSTOMER Ann Lee? And of customer a? b?",
+        "of customer ann lee",
+        "of customer of customer bo x??",
+    ]
     asked = evaluation.names_asked_for(literal_rows(spark, enumerate(texts), QUESTIONS), names)
     assert tuples(asked, "question_id", "name") == [(0, "a? b"), (0, "ann lee"), (2, "bo x")]

@@ -70,7 +70,8 @@ def test_a_capture_holds_the_snapshot_and_then_the_log(spark, odd_shop, either_s
 
 
 def test_decoding_a_capture_gives_the_images_back(spark, sample_shop):
-    captured = capture.cdc_capture(spark, sample_shop).where("lsn > 0").select("lsn", *decoding.MESSAGE_KEY, "msg_value")
+    captured = capture.cdc_capture(spark, sample_shop).where("lsn > 0")
+    captured = captured.select("lsn", *decoding.MESSAGE_KEY, "msg_value")
     decoded = decoding.accepted(decoding.decode(captured, read_table(spark, sample_shop, "writer_schemas")))
     images = decoded.select("lsn", "source_table", "id", "deleted", changes.image_json(shop.TABLES))
     assert_same_rows(images, capture.cdc_unwrap(spark, sample_shop))

@@ -31,7 +31,8 @@ def first_32_bits(text: str) -> int:
 
 def test_a_scaled_draw_is_exact_even_for_the_largest_counts(spark):
     drawn = spark.range(-2, 3).select(Draws(7).scaled(2**63 - 1, "big", "id"))
-    assert [row[0] for row in drawn.collect()] == [(2**63 - 1) * first_32_bits(f"7:big:{i}") >> 32 for i in range(-2, 3)]
+    expected = [(2**63 - 1) * first_32_bits(f"7:big:{number}") >> 32 for number in range(-2, 3)]
+    assert [row[0] for row in drawn.collect()] == expected
 
 
 @pytest.mark.parametrize("which", ["sample_shop", "odd_shop", "empty_shop"])
@@ -60,7 +61,8 @@ def test_every_sequence_of_picks_is_equally_likely(spark):
     choosers = spark.range(24_000).selectExpr("id AS chooser", "'all' AS pool")
     candidates = spark.range(4).selectExpr("id * id * 100000 AS candidate", "'all' AS pool")
     picks = sampling.pick_distinct(choosers, "chooser", F.lit(3), candidates, "candidate", "pool", Draws())
-    sequences = picks.groupBy("chooser").agg(F.sort_array(F.collect_list(F.struct("pick_no", "candidate"))).alias("picks"))
+    in_order = F.sort_array(F.collect_list(F.struct("pick_no", "candidate")))
+    sequences = picks.groupBy("chooser").agg(in_order.alias("picks"))
     counts = [count for _, count in sequences.groupBy("picks").count().collect()]
     assert len(counts) == 4 * 3 * 2 and all(abs(count - 1000) < 4 * math.sqrt(1000) for count in counts)
 
@@ -102,7 +104,7 @@ def test_a_later_run_keeps_the_keys_given_and_goes_on_from_the_written_mark(spar
     assert marks == {table.source: 0 for table in shop.EXPORTED} | {"webshop.order": 42, "webshop.customer": 1}
 
 
-def test_positions_follow_their_orders_after_a_stop_and_nothing_is_inserted_twice(spark, data, out, folder, monkeypatch):
+def test_positions_follow_their_orders_after_a_stop_and_none_is_inserted_twice(spark, data, out, folder, monkeypatch):
     log = [
         change(1, shop.ORDER, "c", {"id": 900}),
         change(2, shop.ORDER, "c", {"id": 800}),

@@ -129,7 +129,9 @@ def test_a_collection_of_outside_vectors_embeds_no_text(spark, vector_store):
 def test_only_the_last_change_of_a_batch_is_embedded(spark, vector_store, tmp_path):
     embedded = Notebook(tmp_path)
     (collection,) = vector_store.for_texts({"notes": noting_embedder(embedded)})
-    versions = spark.range(1000).selectExpr("'a' AS record_id", "'note' AS entity", "string(id) AS sentence", "id AS position")
+    versions = spark.range(1000).selectExpr(
+        "'a' AS record_id", "'note' AS entity", "string(id) AS sentence", "id AS position"
+    )
     collection.merge(versions)
     assert embedded.take() == ["999"]
 

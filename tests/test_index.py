@@ -40,7 +40,8 @@ def directions(data_dir: str) -> dict[str, dict[str, np.ndarray]]:
 
 def cosines_to_centres(vectors: dict[str, np.ndarray], cells: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Each record's cosine to the mean of its own cell, and to the nearest mean of any."""
-    matrix, (_, slots) = np.array(list(vectors.values())), np.unique([cells[key] for key in vectors], return_inverse=True)
+    matrix = np.array(list(vectors.values()))
+    _, slots = np.unique([cells[key] for key in vectors], return_inverse=True)
     cosines = matrix @ unit([matrix[slots == slot].mean(axis=0) for slot in range(slots.max() + 1)]).T
     return cosines[np.arange(len(matrix)), slots], cosines.max(axis=1)
 
@@ -97,7 +98,8 @@ def test_approximate_search_finds_nearly_all_true_hits(spark, indexed):
 
 def test_a_narrow_search_widens_until_it_has_enough_hits(spark, indexed):
     source = "SELECT question_id AS key, collection_name, embedding, 200 AS k FROM shop_questions"
-    assert recall_per_query(search.ann_search(spark, *indexed, probes=1), usable_queries(source, indexed[0]), indexed[0])
+    hits = search.ann_search(spark, *indexed, probes=1)
+    assert recall_per_query(hits, usable_queries(source, indexed[0]), indexed[0])
 
 
 def test_logged_requests_are_served_with_their_own_k_or_quarantined(spark, indexed):
@@ -140,14 +142,16 @@ def test_cells_and_hits_do_not_depend_on_the_strategy(spark, odd_shop, configure
 
 
 def test_an_index_of_nothing_serves_every_job(spark, empty_shop, out):
-    for job in (search.ann_index, search.ann_search, search.ann_search_bulk, search.ann_recall, search.stream_ann_index):
+    jobs = [search.ann_index, search.ann_search, search.ann_search_bulk, search.ann_recall, search.stream_ann_index]
+    for job in jobs:
         assert job(spark, empty_shop, out).isEmpty()
 
 
 def test_records_are_added_moved_and_removed_without_learning_again(spark, folder):
     east, north = [1.0, 0.0], [0.0, 1.0]
     index = VectorIndex(folder)
-    index.learn(literal_rows(spark, [("c", "a", east), ("c", "b", east), ("c", "m", north), ("c", "n", north)], RECORDS))
+    records = [("c", "a", east), ("c", "b", east), ("c", "m", north), ("c", "n", north)]
+    index.learn(literal_rows(spark, records, RECORDS))
     before = dict(tuples(index.members(), "record_id", "cell"))
     index.merge(literal_rows(spark, [("c", "a", north), ("c", "n", [0.0, 0.0]), ("new", "x", east)], RECORDS))
     index.delete(literal_rows(spark, [("c", "b", None)], RECORDS))

@@ -114,7 +114,8 @@ def test_an_endpoint_gets_the_prompt_the_sampling_settings_and_the_token(monkeyp
     monkeypatch.setenv(endpoint.TOKEN_VARIABLE, "not-a-real-token")
     assert endpoint.endpoint_model("https://models.example.com").load()("Well?", temperature=0.8) == "Fine."
     (request,) = requests
-    assert json.loads(request.data) == {"inputs": "Well?", "parameters": {"return_full_text": False, "temperature": 0.8}}
+    parameters = {"return_full_text": False, "temperature": 0.8}
+    assert json.loads(request.data) == {"inputs": "Well?", "parameters": parameters}
     assert request.get_header("Authorization") == "Bearer not-a-real-token"
 
 
@@ -148,7 +149,8 @@ def one_hot_model(tmp_path) -> str:
     floats, longs, size = 1, 7, len(WORDS)
     table = proto((1, size), (1, size), (2, floats), (8, "table"), (9, np.eye(size, dtype="<f4").tobytes()))
     lookup = proto((1, "table"), (1, "input_ids"), (2, "tokens"), (4, "Gather"))
-    given, returned = (proto((1, name), (2, proto((1, proto((1, kind)))))) for name, kind in [("input_ids", longs), ("tokens", floats)])
+    tensors = [("input_ids", longs), ("tokens", floats)]
+    given, returned = (proto((1, name), (2, proto((1, proto((1, kind)))))) for name, kind in tensors)
     graph = proto((1, lookup), (2, "one_hot"), (5, table), (11, given), (12, returned))
     (tmp_path / "model.onnx").write_bytes(proto((1, 8), (7, graph), (8, proto((2, 13)))))
     return str(tmp_path)

@@ -42,7 +42,8 @@ def test_heats_give_the_same_leaders_as_one_window(facts, configure):
     configure({settings.RANK_BYTES.key: 100})
     order = [F.xxhash64("id").desc()]
     leaders = ranking.top_k(facts, ["key"], order, 5, rank="rank", spread_by="id")
-    expected = facts.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(order))).where("rank <= 5")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(order))
+    expected = facts.withColumn("rank", place).where("rank <= 5")
     assert plan_of(leaders).count("Exchange hashpartitioning") > 1
     assert_same_rows(leaders, expected)
 
@@ -61,7 +62,8 @@ def test_a_split_join_gives_the_rows_of_a_plain_one(facts, lookup, as_if_huge, j
 
 def test_a_hot_key_is_joined_by_many_tasks(facts, lookup, as_if_huge, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    joined = skew.salted_join(facts, lookup, ["key"], "left", spread_by=["id"]).withColumn("task", F.spark_partition_id())
+    joined = skew.salted_join(facts, lookup, ["key"], "left", spread_by=["id"])
+    joined = joined.withColumn("task", F.spark_partition_id())
     tasks_per_key = dict(tuples(joined.groupBy("key").agg(F.countDistinct("task"))))
     assert tasks_per_key[0] == tasks_per_key[None] == 8 and tasks_per_key[1] == 1
 

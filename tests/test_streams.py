@@ -51,7 +51,9 @@ def quarantine_of(folder, collection: str, purpose: str) -> OutputTable:
     ],
     ids=lambda job: job.__name__,
 )
-def test_a_stop_between_a_write_and_its_acknowledgement_changes_nothing(spark, odd_shop, out, configure, monkeypatch, job):
+def test_a_stop_between_a_write_and_its_acknowledgement_changes_nothing(
+    spark, odd_shop, out, configure, monkeypatch, job
+):
     @contextmanager
     def stopping_after_the_batch():
         yield
@@ -76,8 +78,9 @@ def test_a_late_older_message_does_not_revive_a_deleted_row(spark, topic_data, o
 def test_a_failing_model_fails_the_batch_and_quarantines_only_bad_data(spark, topic_data, out, folder, tmp_path):
     tombstone = customer(2, 2) | {"msg_value": None}
     topic_data.add("topic_messages", [customer(1, 1), tombstone])
+    failing = noting_embedder(Notebook(tmp_path), fails_on="Ann")
     with pytest.raises(StreamingQueryException, match="model is down"):
-        loads.stream_backfill_upsert(spark, topic_data.path, out, embedder=noting_embedder(Notebook(tmp_path), 8, "Ann"))
+        loads.stream_backfill_upsert(spark, topic_data.path, out, embedder=failing)
     topic_data.add("topic_messages", [tombstone])
     stored = loads.stream_backfill_upsert(spark, topic_data.path, out, embedder=noting_embedder(Notebook(tmp_path)))
     assert tuples(stored, "doc_id") == [("customer_id: 1",)]
@@ -100,7 +103,8 @@ def test_tables_can_be_loaded_into_one_collection_one_by_one(spark, topic_data,
 def test_start_positions_stay_and_nothing_sent_meanwhile_is_skipped(spark, topic_data, out):
     early = [customer(1, 1, sent=BEFORE_START), customer(7, 1, partition=1, sent=BEFORE_START)]
     topics.topic_tail(spark, topic_data.add("topic_messages", [*early, customer(5, 1)]).path, out)
-    later = [customer(3, 1), customer(6, 1, sent=BEFORE_START), customer(8, 1, partition=1), customer(0, 1, partition=2)]
+    later = [customer(3, 1), customer(6, 1, sent=BEFORE_START)]
+    later += [customer(8, 1, partition=1), customer(0, 1, partition=2)]
     followed = topics.topic_tail(spark, topic_data.add("topic_messages", later).path, out)
     assert tuples(followed, "partition_id", "msg_offset") == [(0, 5), (0, 6), (1, 8), (2, 0)]
 
@@ -160,8 +164,9 @@ def test_the_whole_chain_handles_only_what_changed_since_its_last_run(spark, top
     embedded = Notebook(tmp_path)
     topic_data.add("shop_customer", [{"id": 1, "firstname": "Ann"}, {"id": 2, "firstname": "Bo"}])
     topic_data.add("shop_questions", [{"question_id": 1, "question": "Ann"}]).with_other_tables_empty()
-    answers.capture_to_answer(spark, topic_data.path, out, embedder=noting_embedder(embedded, 768))
+    embedder = noting_embedder(embedded, 768)
+    answers.capture_to_answer(spark, topic_data.path, out, embedder=embedder)
     embedded.take()
     topic_data.add("change_log", [change(9, shop.CUSTOMER, "u", {"id": 1, "firstname": "Ann", "lastname": "Lee"})])
-    (answered,) = answers.capture_to_answer(spark, topic_data.path, out, embedder=noting_embedder(embedded, 768)).collect()
+    (answered,) = answers.capture_to_answer(spark, topic_data.path, out, embedder=embedder).collect()
     assert "Ann Lee" in answered.answer and embedded.take() == ["Ann", answered.answer]

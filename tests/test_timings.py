@@ -22,7 +22,8 @@ def lines_below(folder: str, pattern: str = "**/*.csv") -> list[str]:
 
 def test_a_folder_of_files_is_read_with_line_numbers_and_malformed_lines_are_quarantined(spark, tmp_path, out, folder):
     files = tmp_path / "runs"
-    write_file(files / "1" / "alder-384.csv", 'records,time_in_sec\r\n\r\n15, "4.5"\r\n15;4\r\nrecords,time_in_sec\r\n7,1')
+    untidy = 'records,time_in_sec\r\n\r\n15, "4.5"\r\n15;4\r\nrecords,time_in_sec\r\n7,1'
+    write_file(files / "1" / "alder-384.csv", untidy)
     write_file(files / "2" / "birch-query-time-768.csv", "10,0.02\n")
     write_file(files / "2" / "birch-768.csv.bak", "10,9\n")
     scanned = timings.csv_scan(spark, "", out, str(files))
@@ -31,7 +32,8 @@ def test_a_folder_of_files_is_read_with_line_numbers_and_malformed_lines_are_qua
         (3, "ingest", "alder", 384, 15, Decimal("4.50")),
         (6, "ingest", "alder", 384, 7, Decimal("1.00")),
     ]
-    ((path, number, text),) = tuples(OutputTable(folder / "malformed_lines").read(), "file_path", "line_no", "line_text")
+    malformed = OutputTable(folder / "malformed_lines").read()
+    ((path, number, text),) = tuples(malformed, "file_path", "line_no", "line_text")
     assert path.endswith("1/alder-384.csv") and (number, text) == (4, "15;4\r")
 
 
@@ -52,7 +54,8 @@ def test_a_mean_is_rounded_once_with_halves_to_even(spark):
         "quantity",
         "explode(CAST(array_repeat(low, lows) || array_repeat(high, highs) AS array<decimal(12,2)>)) AS time_in_sec",
     )
-    assert [str(mean) for _, mean in tuples(operators.means(measured), "quantity", "mean_sec")] == ["0.24", "0.26", "0.25"]
+    means = tuples(operators.means(measured), "quantity", "mean_sec")
+    assert [str(mean) for _, mean in means] == ["0.24", "0.26", "0.25"]
 
 
 def test_a_report_is_a_csv_file_with_a_header_sorted_by_its_key(spark, sample_shop, out):
@@ -81,7 +84,8 @@ def test_seconds_are_logged_as_plain_numbers_with_two_decimals(folder):
 def test_every_sweep_appends_one_line_per_count(spark, odd_shop, out):
     for _ in range(2):
         search.knn_sweep(spark, odd_shop, out, "Which stock?", [3, 1])
-    assert sorted(line[:4] for line in lines_below(f"{out}/sweep_log") if line[0].isdigit()) == ["1,1,"] * 2 + ["3,3,"] * 2
+    logged = [line[:4] for line in lines_below(f"{out}/sweep_log") if line[0].isdigit()]
+    assert sorted(logged) == ["1,1,"] * 2 + ["3,3,"] * 2
 
 
 def test_timed_searches_feed_the_report(spark, odd_shop, out):

@@ -51,7 +51,9 @@ def test_the_deciding_version_is_what_applying_all_in_order_leaves(spark, either
     assert tuples(deciding(versions, ["key"], ops).where("op <> 'delete'"), "key", "value") == one_by_one(writes)
 
 
-@pytest.mark.parametrize("upkeep", [lambda table: None, KeyedTable.tidy, KeyedTable.compact], ids=["", "tidy", "compact"])
+@pytest.mark.parametrize(
+    "upkeep", [lambda table: None, KeyedTable.tidy, KeyedTable.compact], ids=["", "tidy", "compact"]
+)
 def test_late_and_repeated_batches_change_nothing_even_across_upkeep(spark, table, configure, upkeep):
     configure({settings.OPEN_WRITES.key: 2})
     writes = random_writes(2)
@@ -108,7 +110,8 @@ def test_tidying_keeps_writes_few_and_leaves_the_loaded_table_alone(spark, table
 def test_a_large_table_is_not_shuffled_for_the_sake_of_a_few_later_changes(spark, table, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     table.load(spark.range(50_000).selectExpr("int(id) AS key", "xxhash64(id) AS value"))
-    table.merge(literal_rows(spark, [(1, 7, False), (2, 0, True), (-1, 9, False)], "key int, value long, deleted boolean"))
+    later = [(1, 7, False), (2, 0, True), (-1, 9, False)]
+    table.merge(literal_rows(spark, later, "key int, value long, deleted boolean"))
     rows = table.rows("value")
     assert "Exchange hashpartitioning" not in plan_of(rows)
     assert rows.count() == 50_000 and tuples(rows.where("key IN (-1, 1, 2)")) == [(-1, 9), (1, 7)]
