@@ -38,6 +38,8 @@ from rowlore.sources.database import Database
 from rowlore.sources.files import Folder, scratch_scope
 from rowlore.sources.inputs import Inputs
 
+_SAMPLING_HELP = "a sampling setting for --model, with a JSON value, such as temperature=0.2"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -57,6 +59,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     broker_options, topic_prefix = dict(arguments.broker_option), given.get("topic_prefix", shop.TOPIC_PREFIX)
     if "send_to" in given:
         given["send_to"] = replace(given["send_to"], options=broker_options)
+    if "model" in given:
+        given["model"] = _sampling(given["model"], arguments)
     inputs = Inputs(
         arguments.data,
         database=arguments.jdbc_url and Database(arguments.jdbc_url, options=dict(arguments.jdbc_option)),
@@ -70,6 +74,12 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=100)
 
 
+def _sampling(model: LanguageModel, arguments: argparse.Namespace) -> LanguageModel:
+    """The model with the usual sampling settings, its own on top, and those of the command line above both."""
+    given = {name: json.loads(value) for name, value in arguments.sampling}
+    return replace(model, sampling={**SAMPLING, **model.sampling, **given})
+
+
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> VectorStore:
     return store_in(Folder(spark, arguments.out))
 
@@ -105,7 +115,7 @@ def _ask(spark: SparkSession, arguments: argparse.Namespace) -> int:
     name = arguments.collection or f"webshop_{arguments.embedder.dim}"
     collection = _store(spark, arguments).open(name).with_embedder(arguments.embedder)
     prompts = prompts_for(one_question(spark, arguments.question), collection, arguments.k)
-    reply = generate(prompts, replace(arguments.model, sampling={**SAMPLING, **arguments.model.sampling})).first()
+    reply = generate(prompts, _sampling(arguments.model, arguments)).first()
     if reply.error:
         print(f"{reply.error}: {reply.error_detail}", file=sys.stderr)
         return 1
@@ -149,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--k", type=int, default=DEFAULT_K)
     ask.add_argument("--embedder", type=model_from_spec, default="hashing:768")
     ask.add_argument("--model", type=model_from_spec, default="extractive")
+    _add_pairs(ask, "--sampling", _SAMPLING_HELP)
     return parser
 
 
@@ -159,6 +170,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
         is_plain = isinstance(parameter.default, int | float | str | tuple | datetime)
         note = f"default: {parameter.default}" if is_plain else None
         parser.add_argument(f"--{name.replace('_', '-')}", help=note, **_reading_of(parameter.annotation))
+    if "model" in _options_of(job):
+        _add_pairs(parser, "--sampling", _SAMPLING_HELP)
 
     result = parser.add_argument_group("the job's result")
     result.add_argument("--result", metavar="PATH", help="write it as a new Parquet table instead of showing it")

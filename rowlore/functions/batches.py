@@ -54,3 +54,19 @@ def bytes_and_offsets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     return np.frombuffer(data or b"\0", np.uint8), bounds
+
+
+def cast_where_possible(column: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+    """A column in another type, and which of its values fit that type. The others become null.
+
+    Arrow only says whether a whole array can be cast, so the few misfits are found by halving.
+    """
+    try:
+        return column.cast(kind), np.ones(len(column), bool)
+    except pa.ArrowInvalid:
+        if half := len(column) // 2:
+            parts, fits = zip(cast_where_possible(column[:half], kind), cast_where_possible(column[half:], kind))
+            return pa.concat_arrays(parts), np.concatenate(fits)
+    except pa.ArrowNotImplementedError:
+        pass
+    return pa.nulls(len(column), kind), column.is_null().to_numpy(zero_copy_only=False)

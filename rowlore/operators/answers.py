@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rowlore.functions.text import fill, payload_json, placeholders
 from rowlore.models.base import LanguageModel
+from rowlore.operators.embedding import dealt_out
+from rowlore.operators.ranking import slices
 from rowlore.operators.versions import VERSION_COLUMNS, KeyedTable
 from rowlore.session import ship_package
-from rowlore.sources.files import Folder
+from rowlore.sources.files import Folder, materialized
 
 # The wording of the prompt that the shop's assistant has always used.
 PROMPT_TEMPLATE = (
@@ -78,17 +80,21 @@ def _replies(model: LanguageModel, prompts: pa.Array) -> pa.Array:
     return pa.array(replies, pa.struct({name: pa.string() for name in _REPLY_FIELDS}))
 
 
-def answer_into(folder: Folder, prompts: DataFrame, model: LanguageModel) -> DataFrame:
+def answer_into(folder: Folder, prompts: DataFrame, model: LanguageModel, batches: int = 1) -> DataFrame:
     """Answer prompts into a table and return its rows for these questions.
 
     A prompt that this model has already answered for the question isn't sent again. A failed or
-    changed one is.
+    changed one is. Each of the ``batches`` is committed on its own, so a stop loses at most one.
     """
     answers = KeyedTable(folder, ["question_id"])
     prompts = prompts.withColumns({"model": F.lit(model.name), "prompt_digest": F.sha2("prompt", 256)})
-    if not answers.table.exists:
+    if not answers.table.exists and batches == 1:
         answers.load(generate(prompts, model))
         return answers.rows().drop(*VERSION_COLUMNS)
-    answered = answers.rows("model", "prompt_digest", "error").where(F.isnull("error"))
-    answers.put(generate(prompts.join(answered, ["question_id", "model", "prompt_digest"], "left_anti"), model))
+    unanswered = prompts = materialized(prompts)
+    if answers.table.exists:
+        answered = answers.rows("model", "prompt_digest", "error").where(F.isnull("error"))
+        unanswered = prompts.join(answered, ["question_id", "model", "prompt_digest"], "left_anti")
+    for batch in slices(unanswered, "question_id", batches):
+        answers.put(generate(dealt_out(batch, "question_id"), model))
     return answers.rows().drop(*VERSION_COLUMNS).join(prompts.select("question_id"), "question_id", "left_semi")

@@ -69,15 +69,16 @@ class Collection(KeyedTable):
         """The current records with their vectors as ``embedding``."""
         return vectors.unpack(self.rows())
 
-    def refresh(self, documents: DataFrame) -> DataFrame:
+    def refresh(self, documents: DataFrame, keep_others: bool = False) -> DataFrame:
         """Make the collection hold exactly these documents, embedding only new and altered sentences.
 
+        With ``keep_others`` the records that aren't named stay, and a null sentence asks for a delete.
         Each correction ranks just above the version that it replaces, so later changes from a stream
         still win. Returns what was applied: ``record_id``, ``change_type`` (insert, update or
         delete), and the new ``sentence`` and ``norm``.
         """
         stored = self.latest("sentence").select("record_id", F.col("sentence").alias("stored"), "position", "tiebreak")
-        changed = documents.select("record_id", *PAYLOAD).join(stored, "record_id", "full")
+        changed = documents.select("record_id", *PAYLOAD).join(stored, "record_id", "left" if keep_others else "full")
         change_type = F.when(F.isnull("sentence"), "delete").when(F.isnull("stored"), "insert").otherwise("update")
         self.put(
             changed.where("sentence IS DISTINCT FROM stored").select(

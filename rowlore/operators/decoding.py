@@ -10,11 +10,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rowlore import settings, shop
 from rowlore.functions import avro, frames
-from rowlore.functions.batches import groups
+from rowlore.functions.batches import cast_where_possible, groups
 from rowlore.functions.columns import any_of, lookup
 from rowlore.operators.ranking import top_k
 from rowlore.operators.sizing import fetch_if_at_most, spread
@@ -48,14 +48,15 @@ def decode(
     An accepted message gains ``source_table, schema_id``, a null ``reason``, its ``deleted`` flag
     and its row image, cut down to ``fields`` if those are given. A rejected one has the first
     ``reason`` that applies: unknown_topic, no_value, short_frame, bad_magic, unknown_schema,
-    bad_body, or missing_field when its schema lacks something that the table's sentence prints.
+    bad_body, or missing_field when its schema lacks something that the table's sentence prints. A
+    value that doesn't fit its column's type counts as a bad body.
     """
     ship_package(messages.sparkSession)
     framed = _with_frames(messages, tables, topic_prefix)
-    types = shop.image_fields(tables)
-    image = [f"{field} {types[field]}" for field in (types if fields is None else fields)]
-    schema = StructType([*framed.schema, *StructType.fromDDL(", ".join(["deleted boolean", *image]))])
-    layout = to_arrow_schema(schema)
+    image = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in shop.image_fields(tables).items()))
+    wanted = image if fields is None else [image[name] for name in fields]
+    schema = StructType([*framed.schema, StructField("deleted", BooleanType()), *wanted])
+    layout, image_layout = to_arrow_schema(schema), to_arrow_schema(image)
     by_source = {table.source: table for table in tables}
     resolved, known = _with_schemas(framed, registry)
 
@@ -65,7 +66,7 @@ def decode(
                 columns = dict(zip(alike.column_names, alike.columns))
                 if schema_id is not None:
                     schema_json = known.value[schema_id] if known else alike["schema_json"][0].as_py()
-                    columns |= _read_bodies(alike["msg_value"], schema_json, by_source[source])
+                    columns |= _read_bodies(alike["msg_value"], schema_json, by_source[source], image_layout)
                 yield _laid_out(columns, layout, len(alike))
 
     # Sorted like this, nearly every batch has a single schema and is read in one go.
@@ -101,7 +102,7 @@ def _with_schemas(framed: DataFrame, registry: DataFrame) -> tuple[DataFrame, Br
     return judged.withColumn("schema_id", F.expr("IF(reason IS NULL, schema_id, NULL)")), known
 
 
-def _read_bodies(values: pa.Array, schema_json: str, table: ShopTable) -> dict[str, pa.Array]:
+def _read_bodies(values: pa.Array, schema_json: str, table: ShopTable, layout: pa.Schema) -> dict[str, pa.Array]:
     try:
         fields, intact = avro.decode(values, schema_json, {*table.columns, DELETED_FIELD}, frames.HEADER_BYTES)
     except avro.UnsupportedSchema:
@@ -109,7 +110,10 @@ def _read_bodies(values: pa.Array, schema_json: str, table: ShopTable) -> dict[s
     if not fields.keys() >= set(table.printed):
         return {"reason": pc.if_else(intact, "missing_field", "bad_body")}
     flags = fields.pop(DELETED_FIELD, pa.nulls(len(values))).cast(pa.string())
-    image = {table.image_field(name): column for name, column in fields.items()}
+    image = {}
+    for name, column in fields.items():
+        image[table.image_field(name)], fits = cast_where_possible(column, layout.field(table.image_field(name)).type)
+        intact &= fits
     return image | {"reason": pc.if_else(intact, None, "bad_body"), "deleted": pc.equal(flags, "true").fill_null(False)}
 
 

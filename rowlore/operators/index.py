@@ -95,7 +95,8 @@ class VectorIndex(KeyedTable):
         if isinstance(probes, Mapping):
             probes = F.coalesce(lookup("collection_name", probes), F.lit(1))
         centres = self._with_current_sizes() if fill_up else self.centres
-        routes = centres.route(vectors.pack(queries), query_key, probes, k if fill_up else 0)
+        queries = vectors.pack(queries)
+        routes = centres.route(queries, query_key, probes, k if fill_up else 0)
         records = self.members("vector", *columns)
         return nearest(queries, records, k, query_key=query_key, within=CELL_KEY, routes=routes)
 

@@ -184,16 +184,20 @@ def prompt_format(spark: SparkSession, data: Data, k: int = DEFAULT_K, template:
 
 @job
 def generate_answers(
-    spark: SparkSession, data: Data, out: str | None = None, model: LanguageModel | None = None
+    spark: SparkSession, data: Data, out: str | None = None, model: LanguageModel | None = None, batches: int = 1
 ) -> DataFrame:
-    """Send the prompts to a language model and keep failures as rows. A rerun sends only what is open."""
+    """Send the prompts to a language model and keep failures as rows.
+
+    A rerun sends only what is open. With several ``batches`` the finished ones outlast a stop.
+    """
     table, prompts = Folder.for_job(spark, out) / "generated_answers", prompt_format(spark, data)
-    return answers.answer_into(table, prompts, model or extractive_model()).select("question_id", "answer", "error")
+    answered = answers.answer_into(table, prompts, model or extractive_model(), batches)
+    return answered.select("question_id", "answer", "error")
 
 
 @job
 def generate_with_model(
-    spark: SparkSession, data: Data, out: str | None = None, model: LanguageModel | None = None
+    spark: SparkSession, data: Data, out: str | None = None, model: LanguageModel | None = None, batches: int = 1
 ) -> DataFrame:
     """Answer every question in free text, sampling at temperature 0.8 unless the model says otherwise.
 
@@ -202,7 +206,7 @@ def generate_with_model(
     model = model or configured_language_model(spark)
     table = Folder.for_job(spark, out) / "sampled_answers"
     prompts = answers.with_prompts(_replayed_contexts(spark, data))
-    answered = answers.answer_into(table, prompts, replace(model, sampling={**SAMPLING, **model.sampling}))
+    answered = answers.answer_into(table, prompts, replace(model, sampling={**SAMPLING, **model.sampling}), batches)
     return answered.select("question_id", "question", "model", "answer", "error")
 
 

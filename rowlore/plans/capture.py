@@ -142,7 +142,7 @@ def cdc_merge(
     merged = KeyedTable(Folder.for_job(spark, out) / "merged" / source.name, ["id"])
     if source.exported:
         merged.load(read_table(spark, data, source.export_name), Step("snapshot"))
-    logged = changes.unwrap(read_table(spark, data, "change_log"), [source])
+    logged = changes.unwrap(read_table(spark, data, "change_log"), [source], old_rows=False)
     for batch in slices(logged, "lsn", batches):
         merged.merge(batch.select(*changes.own_columns(source), F.col("lsn").alias("position"), "deleted"))
     return merged.rows(*source.columns, "position").withColumnRenamed("position", "lsn")

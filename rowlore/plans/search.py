@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlore.functions.text import payload_json
+from rowlore.functions.vectors import pack
 from rowlore.models.base import Embedder
 from rowlore.models.offline import hashing_embedder
 from rowlore.operators import calls
@@ -189,11 +190,11 @@ def ann_search(
 
     ``probes`` cells are searched. Without it the width is tuned to reach ``recall``.
     """
-    folder = Folder.for_job(spark, out)
+    folder, asked = Folder.for_job(spark, out), read_table(spark, data, "shop_questions")
     index, questions = concurrently(
         spark,
         lambda: _learned_index(folder, data),
-        lambda: usable(read_table(spark, data, "shop_questions"), folder / "unusable_questions"),
+        lambda: materialized(pack(usable(asked, folder / "unusable_questions"))),
     )
     return index.search(questions, k, probes or index.tune(questions, k, recall))
 
@@ -210,7 +211,7 @@ def ann_search_bulk(
         index, requests = concurrently(
             spark,
             lambda: _learned_index(folder, data),
-            lambda: materialized(usable(logged, folder / "unusable_requests").dropDuplicates(["call_id"])),
+            lambda: materialized(pack(usable(logged, folder / "unusable_requests").dropDuplicates(["call_id"]))),
         )
         widths = probes or index.tune(requests, k, recall, "call_id")
         return OutputTable(folder / "hits").replace(index.search(requests, k, widths, ["call_id"])).read()

@@ -62,7 +62,7 @@ class ShopTable:
     @property
     def number(self) -> int:
         """The table's place in ``TABLES``."""
-        return TABLES.index(self)
+        return list(BY_NAME).index(self.name)
 
     @property
     def export_name(self) -> str:

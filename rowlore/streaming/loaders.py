@@ -11,6 +11,7 @@ from rowlore import shop
 from rowlore.operators import calls, changes, decoding, documents
 from rowlore.operators.collection import Collection
 from rowlore.operators.decoding import MESSAGE_KEY, PARTITION_KEY
+from rowlore.operators.ranking import first_per_key, last_per_key
 from rowlore.operators.sizing import computed_once
 from rowlore.operators.versions import KeyedTable
 from rowlore.session import concurrently
@@ -82,6 +83,16 @@ def message_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_records(messages: DataFrame) -> DataFrame:
+    """What an insert-only load of all these messages leaves: each document's first one that isn't a delete."""
+    return first_per_key(message_records(messages).where("NOT deleted"), ["record_id"], "position", "tiebreak")
+
+
+def current_records(messages: DataFrame) -> DataFrame:
+    """What an upsert load of all these messages leaves: each document's last one, unless that is a delete."""
+    return last_per_key(message_records(messages), ["record_id"], "position", "tiebreak").where("NOT deleted")
+
+
 def logged_records(log: DataFrame, tables: Sequence[ShopTable] = shop.TABLES) -> DataFrame:
     """A change log, batch or stream, as record versions whose position is the ``lsn``."""
     logged = changes.unwrap(log, tables, old_rows=False).select(*documents.from_image(tables), "lsn", "deleted")

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from rowlore.models.base import Embedder
+from rowlore.models.base import Embedder, LanguageModel
 from rowlore.models.offline import hashed_words
 from rowlore.retry import Retry
 
@@ -51,3 +51,8 @@ def noting_embedder(notebook: Notebook, dim: int = 8, fails_on: str | None = Non
         return hashed_words(texts, dim)
 
     return Embedder(name="noting", dim=dim, load=lambda: embed, retry=NO_PAUSE)
+
+
+def settings_echo() -> LanguageModel:
+    """A language model that answers with the sampling settings that it was given."""
+    return LanguageModel(name="echo", load=lambda: lambda prompt, **sampling: json.dumps(sampling))

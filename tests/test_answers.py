@@ -74,6 +74,17 @@ def test_failures_are_retried_kept_as_rows_and_alone_sent_again(spark, folder, t
     assert sent.take() == ["down", "new"]
 
 
+def test_the_batches_that_were_finished_before_a_stop_are_not_sent_again(spark, folder, tmp_path, monkeypatch):
+    sent, asked = Notebook(tmp_path), prompts(spark, "a", "b", "c", "d")
+    model, outcomes = shouting_model(sent, {}), [answers.generate, lambda *_: 1 / 0]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(answers, "generate", lambda *arguments: outcomes.pop(0)(*arguments))
+        answers.answer_into(folder, asked, model, batches=2)
+    assert sent.take() == ["a", "b"]
+    assert tuples(answers.answer_into(folder, asked, model, batches=2), "answer") == [("A",), ("B",), ("C",), ("D",)]
+    assert sent.take() == ["c", "d"]
+
+
 def test_a_reply_that_is_no_text_counts_as_a_failure(spark):
     mute = LanguageModel(name="mute", load=lambda: print, retry=NO_PAUSE)
     reply = answers.generate(prompts(spark, "hello"), mute).first()

@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -177,6 +178,17 @@ def test_a_message_under_a_nested_schema_is_rejected_without_stopping_the_others
     assert tuples(topics.dead_letter(spark, data.path), "msg_offset", "reason") == [(1, "bad_body")]
 
 
+def test_wider_wire_types_are_read_and_only_a_value_that_does_not_fit_is_rejected(spark, data):
+    wide_money = REGISTRY[shop.ORDER]["schema_json"].replace('"precision":19', '"precision":64')
+    schema = registered(shop.ORDER, 99, 2, wide_money.replace('"type":"long"}', '"type":"int"}'))
+    totals = [Decimal("3.90"), Decimal(10**20), Decimal("-0.01")]
+    messages = [message(shop.ORDER, n, {"id": n, "total": total}, schema=schema) for n, total in enumerate(totals)]
+    data.add("writer_schemas", [schema]).add("topic_messages", messages)
+    assert tuples(topics.dead_letter(spark, data.path), "msg_offset", "reason") == [(1, "bad_body")]
+    decoded = topics.topic_decode(spark, data.path, table="webshop.order")
+    assert tuples(decoded, "id", "total") == [(0, totals[0]), (2, totals[2])]
+
+
 def test_a_bounded_load_reads_past_rejects_and_gaps_and_then_stops(spark, data):
     offsets = [*range(40), *range(10**6, 10**6 + 20)]
     messages = [message(shop.SIZES, offset, {"id": offset}) for offset in offsets]

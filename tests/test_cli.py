@@ -52,3 +52,11 @@ def test_a_single_question_is_answered_from_a_filled_collection(data, out, capsy
     assert main(["ask", out, "Who makes the red shoe?"]) == 0
     assert capsys.readouterr().out.startswith("Product #2 is named 'Red Shoe'.")
     assert main(["ask", out, "?"]) == 1
+
+
+def test_a_named_model_samples_with_the_usual_settings_and_those_given(data, out, capsys):
+    data.add("shop_products", [{"id": 1}]).with_other_tables_empty()
+    main(["run", "embed_768", data.path, "--out", out, "--show", "0"])
+    capsys.readouterr()
+    assert main(["ask", out, "Which?", "--model", "tests.spies.settings_echo", "--sampling", "top_k=300"]) == 0
+    assert json.loads(capsys.readouterr().out) == {"temperature": 0.8, "top_k": 300}

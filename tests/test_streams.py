@@ -150,7 +150,7 @@ def test_embedding_with_a_slow_model_resumes_where_it_stopped(spark, data, out,
 def test_the_load_matrix_resumes_and_logs_each_load_once(spark, topic_data, out, folder, monkeypatch):
     topic_data.add("topic_messages", [customer(1, 1), customer(2, 1), customer(3, 2), customer(4, 2, deleted=True)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(loaders, "upsert_messages", lambda *_: 1 / 0)
+        patch.setattr(loaders, "current_records", lambda *_: 1 / 0)
         loads.backfill_all_collections(spark, topic_data.path, out)
     assert TimingLogs(folder / "timings").lines().count() == 2
     loads.backfill_all_collections(spark, topic_data.path, out)
@@ -170,3 +170,17 @@ def test_the_whole_chain_handles_only_what_changed_since_its_last_run(spark, top
     topic_data.add("change_log", [change(9, shop.CUSTOMER, "u", {"id": 1, "firstname": "Ann", "lastname": "Lee"})])
     (answered,) = answers.capture_to_answer(spark, topic_data.path, out, embedder=embedder).collect()
     assert "Ann Lee" in answered.answer and embedded.take() == ["Ann", answered.answer]
+
+
+def test_a_refresh_from_the_log_embeds_only_altered_sentences_and_a_second_one_nothing(spark, data, out, tmp_path):
+    embedded = Notebook(tmp_path)
+    embedder = noting_embedder(embedded)
+    data.add("shop_products", [{"id": number, "name": "Cap"} for number in (1, 2, 3, 4)]).with_other_tables_empty()
+    assert loads.reembed_changed(spark, data.path, out, embedder).isEmpty() and len(embedded.take()) == 4
+    renamed, activated = {"id": 1, "name": "Hat"}, {"id": 2, "name": "Cap", "currentlyactive": True}
+    edits = [("u", renamed), ("u", activated), ("d", {"id": 3})]
+    data.add("change_log", [change(lsn, shop.PRODUCTS, *edit) for lsn, edit in enumerate(edits, 1)])
+    applied = loads.reembed_changed(spark, data.path, out, embedder)
+    assert tuples(applied, "doc_id", "change_type") == [("product_id: 1", "update"), ("product_id: 3", "delete")]
+    assert len(embedded.take()) == 1
+    assert loads.reembed_changed(spark, data.path, out, embedder).isEmpty() and embedded.take() == []
