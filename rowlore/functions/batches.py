@@ -1,6 +1,7 @@
 """Cutting Arrow batches into the pieces that NumPy works on, and putting the results back together."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import TypeVar
 
 import numpy as np
@@ -32,6 +33,17 @@ def groups(rows: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, p
         yield key, rows if len(places) == len(rows) else rows.take(places)
 
 
+def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The rows of each key in turn, from batches that are sorted by it. No run has to fit in memory."""
+    pieces = (
+        (key, batch.slice(places.min(), len(places)))
+        for batch in batches
+        for key, places in sorted(group_places(batch, keys), key=lambda group: group[1].min())
+    )
+    for _, run in groupby(pieces, key=lambda piece: piece[0]):
+        yield (rows for _, rows in run)
+
+
 def in_row_order(parts: Iterable[tuple[np.ndarray, pa.Array]], count: int, kind: pa.DataType) -> pa.Array:
     """One column of ``count`` rows from values that were computed for sets of places. The rest is null."""
     sources, values, taken = np.full(count, -1), [pa.array([], kind)], 0

@@ -71,8 +71,8 @@ def product_texts(products: DataFrame) -> DataFrame:
 
 def parsed_size_ranges(sizes: DataFrame) -> DataFrame:
     """Each size's US, UK and EU range as half-open bounds, with a ``status`` for what the text held."""
-    by_system = sizes.selectExpr("id AS size_id", "size_us AS us", "size_uk AS uk", "size_eu AS eu")
-    texts = by_system.unpivot("size_id", ["us", "uk", "eu"], "size_system", "text")
+    per_system = "stack(3, 'us', size_us, 'uk', size_uk, 'eu', size_eu) AS (size_system, text)"
+    texts = sizes.selectExpr("id AS size_id", per_system)
     lower, upper = (F.regexp_extract("text", _RANGE, group).try_cast("int") for group in (1, 2))
     is_range = F.col("text").rlike(_RANGE) & F.coalesce(lower < upper, F.lit(True))
     status = F.when(F.isnull("text"), "missing").when(F.col("text") == "empty", "empty").when(is_range, "range")

@@ -12,12 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowlore import settings
-from rowlore.functions.batches import group_places, groups
+from rowlore.functions.batches import group_places, groups, runs
 from rowlore.functions.columns import hash_bucket
 from rowlore.functions.scoring import METRICS, Metric, Shortlist
 from rowlore.operators.ranking import top_k
@@ -29,6 +29,9 @@ from rowlore.sources.files import materialized
 # Up to this many hits in all, payloads ride along in the shortlists instead of being looked up afterwards.
 _MOST_HITS_WITH_PAYLOADS = 150_000
 
+# How many times longer than a block of queries a block of records may be.
+_LONGEST_TILE = 16
+
 
 class _Search(NamedTuple):
     metric: Metric
@@ -157,35 +160,62 @@ def _without_surplus_copies(records: DataFrame, queries: DataFrame, search: _Sea
 
 
 def _score_tiles(queries: DataFrame, records: DataFrame, search: _Search, schema: StructType) -> DataFrame:
-    """Cut each group's queries and records into blocks by hash, and bring every two blocks together."""
-    spark, group = records.sparkSession, ["_all", *search.within]
+    """Cut each group's queries and records into blocks by hash, and bring every two blocks together.
+
+    A task holds a tile's queries while its records stream past. Record blocks can therefore be long,
+    which means fewer copies of the queries and fewer shortlists.
+    """
+    group = ["_all", *search.within]
     queries, records = queries.withColumn("_all", F.lit(0)), records.withColumn("_all", F.lit(0))
-    block_count = F.ceil(F.count("*") / settings.BLOCK_VECTORS.of(spark))
-    query_blocks = queries.groupBy(group).agg(block_count.alias("_query_blocks"))
-    grid = materialized(query_blocks.join(records.groupBy(group).agg(block_count.alias("_record_blocks")), group))
-    # A tile's cost lies in its arithmetic, not in its bytes, so the number of tasks is set by hand.
-    (tiles,) = grid.selectExpr("coalesce(sum(_query_blocks * _record_blocks), 1)").first()
-    tasks = min(tiles, max(4 * spark.sparkContext.defaultParallelism, tiles // 64))
-
-    def tiled(side: DataFrame, key: list[str], own: str, other: str) -> GroupedData:
+    grid, tasks = _tile_grid(queries, records, group)
+
+    def tiled(side: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
         blocks = {
             f"{own}_block": hash_bucket(F.col(f"{own}_blocks"), *key),
             f"{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)),
+            "_is_record": F.lit(own == "_record"),
         }
-        side = measured_join(side, grid, group, spread_by=key).withColumns(blocks)
-        tile = [*search.within, "_query_block", "_record_block"]
-        # Naming the columns anew tells the sides apart even where they stem from one DataFrame.
-        return side.toDF(*side.columns).repartition(tasks, *tile).groupBy(tile)
-
-    def score_tile(tile_queries: pa.Table, tile_records: pa.Table) -> pa.Table:
-        asking = tile_queries.select([*search.query_key, "_k", "vector"])
-        shortlist = Shortlist(asking, search.metric, search.record_columns)
-        for batch in tile_records.to_batches():
-            shortlist.offer(np.arange(len(asking)), batch)
-        fields = [*asking.drop_columns("vector").schema, *tile_records.select(search.record_columns).schema]
-        layout = pa.schema([*((field.name, field.type) for field in fields), ("score", pa.float64())])
-        return pa.Table.from_batches(shortlist.hits(), layout)
-
-    query_tiles = tiled(queries, search.query_key, "_query", "_record")
+        placed = measured_join(side, grid, group, spread_by=key).withColumns(blocks)
+        return placed.drop(f"{own}_blocks", f"{other}_blocks")
+
+    query_tiles = tiled(queries.withColumnRenamed("vector", "_asked"), search.query_key, "_query", "_record")
     record_tiles = tiled(records, search.record_columns[:1], "_record", "_query")
-    return query_tiles.cogroup(record_tiles).applyInArrow(score_tile, schema)
+    tile = [*search.within, "_query_block", "_record_block"]
+
+    def score_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, tile):
+            yield from _tile_hits(run, search)
+
+    both = query_tiles.unionByName(record_tiles, allowMissingColumns=True).repartition(tasks, *tile)
+    return both.sortWithinPartitions(*tile, "_is_record").mapInArrow(score_tiles, schema)
+
+
+def _tile_grid(queries: DataFrame, records: DataFrame, group: list[str]) -> tuple[DataFrame, int]:
+    """Each group's number of ``_query_blocks`` and ``_record_blocks``, and how many tasks they are worth.
+
+    A tile's cost lies in its arithmetic, not in its bytes, so Spark can't size these tasks itself.
+    """
+    spark = records.sparkSession
+    block = settings.BLOCK_VECTORS.of(spark)
+    asking = queries.groupBy(group).agg(F.count("*").alias("_queries"))
+    sizes = materialized(asking.join(records.groupBy(group).agg(F.count("*").alias("_records")), group))
+    sizes = sizes.withColumn("_query_blocks", F.ceil(F.col("_queries") / block))
+    (rows,) = sizes.selectExpr("coalesce(sum(_queries + _query_blocks * _records), 0)").first()
+    length = min(max(rows // (4 * spark.sparkContext.defaultParallelism), block), _LONGEST_TILE * block)
+    grid = sizes.select(*group, "_query_blocks", F.ceil(F.col("_records") / length).alias("_record_blocks"))
+    return grid, 1 + rows // length
+
+
+def _tile_hits(tile: Iterator[pa.RecordBatch], search: _Search) -> list[pa.RecordBatch]:
+    """The shortlist of a tile whose queries come before its records. Either side may be empty."""
+    asking, shortlist = [], None
+    for rows in tile:
+        first_record = rows["_is_record"].false_count
+        if first_record:
+            asking.append(rows[:first_record].select([*search.query_key, "_k", "_asked"]))
+        if asking and first_record < len(rows):
+            if shortlist is None:
+                queries = pa.Table.from_batches(asking).rename_columns({"_asked": "vector"})
+                shortlist = Shortlist(queries, search.metric, search.record_columns)
+            shortlist.offer(np.arange(len(queries)), rows[first_record:])
+    return shortlist.hits() if shortlist else []

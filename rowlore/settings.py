@@ -29,11 +29,11 @@ BROADCAST_CENTRES = Limit("spark.rowlore.broadcastCentres", 65_536)
 # The most pairs of a query and a cell to search that are broadcast.
 BROADCAST_ROUTES = Limit("spark.rowlore.broadcastRoutes", 2_000_000)
 
-# The most query vectors that are broadcast, and the size of each side of a search tile: 50 MB at 768 values.
+# The most query vectors that are broadcast, or that one tile of a larger search holds: 50 MB at 768 values.
 BLOCK_VECTORS = Limit("spark.rowlore.blockVectors", 16_384)
 
-# A join key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = Limit("spark.rowlore.hotKeyRows", 250_000)
+# A join key with more rows than this is split over several tasks: 150 MB each if the rows hold vectors.
+HOT_KEY_ROWS = Limit("spark.rowlore.hotKeyRows", 50_000)
 
 # The most input whose top-k candidates meet in one task. A larger input is ranked in heats first.
 RANK_BYTES = Limit("spark.rowlore.rankBytes", 4 * 2**30)

@@ -1,14 +1,18 @@
 """Streams under stops, failures and late input. The shop rows are made up for the tests."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from rowlore import settings, shop
+from rowlore.models.base import Embedder
+from rowlore.models.offline import hashed_words
 from rowlore.plans import answers, capture, corpus, loads, search, store, timings, topics
 from rowlore.sources.output import OutputTable
 from rowlore.sources.timing_files import TimingLogs
@@ -184,3 +188,14 @@ def test_a_refresh_from_the_log_embeds_only_altered_sentences_and_a_second_one_n
     assert tuples(applied, "doc_id", "change_type") == [("product_id: 1", "update"), ("product_id: 3", "delete")]
     assert len(embedded.take()) == 1
     assert loads.reembed_changed(spark, data.path, out, embedder).isEmpty() and embedded.take() == []
+
+
+def test_a_load_survives_workers_that_die_in_the_middle_of_their_tasks(spark, odd_shop):
+    def die_at_the_first_attempt(texts: list[str]):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return hashed_words(texts, 768)
+
+    dying = Embedder(name="dying", dim=768, load=lambda: die_at_the_first_attempt)
+    survived = loads.stream_backfill_upsert(spark, odd_shop, embedder=dying)
+    assert_same_rows(survived, loads.stream_backfill_upsert(spark, odd_shop))
