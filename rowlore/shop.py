@@ -1,6 +1,6 @@
 """The webshop's ten tables: their columns, the sentence that each row becomes, and their links.
 
-Everything that differs between tables is stated here, so one pipeline serves all of them.
+Everything that differs between tables is stated here, so the same jobs serve all of them.
 """
 
 from collections.abc import Iterable
