@@ -1,4 +1,4 @@
-"""The command line: run any job, manage collections, or ask a single question.
+"""The command line: run any job, manage collections, look at a table, or ask a single question.
 
 A job's options are read off its signature, so the two can't drift apart. ``@file`` stands for the
 arguments in that file, one per line, which keeps logins out of the process list.
@@ -37,6 +37,7 @@ from rowlore.sources.brokers import Brokers
 from rowlore.sources.database import Database
 from rowlore.sources.files import Folder, scratch_scope
 from rowlore.sources.inputs import Inputs
+from rowlore.sources.output import OutputTable
 
 _SAMPLING_HELP = "a sampling setting for --model, with a JSON value, such as temperature=0.2"
 
@@ -111,6 +112,15 @@ def _report(outcome: str, unused_folders: Sequence[str]) -> None:
     print(outcome, *(f"No longer in use: {path}" for path in unused_folders), sep="\n")
 
 
+def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    table = OutputTable(Folder(spark, arguments.path))
+    if not table.exists:
+        print(f"There is no table at {arguments.path}.", file=sys.stderr)
+        return 1
+    table.read().where(arguments.where).show(arguments.rows, truncate=100)
+    return 0
+
+
 def _ask(spark: SparkSession, arguments: argparse.Namespace) -> int:
     name = arguments.collection or f"webshop_{arguments.embedder.dim}"
     collection = _store(spark, arguments).open(name).with_embedder(arguments.embedder)
@@ -151,6 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--metric", choices=METRICS, default="cosine")
     create.add_argument("--model-name", help="the embedder that will fill it, if callers don't bring vectors")
 
+    show = commands.add_parser("show", help="show rows of an output table, such as a quarantine")
+    show.set_defaults(command=_show_table)
+    show.add_argument("path")
+    show.add_argument("--where", default="true", metavar="CONDITION", help="a condition in Spark SQL")
+    show.add_argument("--rows", type=int, default=20)
+
     ask = commands.add_parser("ask", help="answer one question from a filled collection")
     ask.set_defaults(command=_ask)
     ask.add_argument("out")

@@ -37,10 +37,14 @@ class _Manifest:
     schema: dict | None = None
     writes: dict[str, dict] = field(default_factory=dict)
     last_steps: dict[str, int] = field(default_factory=dict)
+    file_format: str = "parquet"
 
 
 class OutputTable:
-    """A folder of Parquet or CSV writes, of which the committed ones make up the table."""
+    """A folder of Parquet or CSV writes, of which the committed ones make up the table.
+
+    A reader needs only the folder; ``partition_by`` and ``file_format`` are for writing.
+    """
 
     def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.folder = folder
@@ -105,6 +109,7 @@ class OutputTable:
             schema=schema.toNullable().jsonValue() if schema else self._known.schema,
             writes=writes,
             last_steps=self._known.last_steps | ({step.writer: step.number} if step else {}),
+            file_format=self._format,
         )
         self._manifests.publish(_file_name(manifest.version), json.dumps(asdict(manifest)).encode())
         self._known = manifest
@@ -119,10 +124,11 @@ class OutputTable:
         """The rows of some writes, each with its write's name in ``write_id``."""
         if not (paths := self.paths(names)):
             raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
-        schema = self._schema().add(WRITE_COLUMN, "string")
-        reader = self.folder.spark.read.format(self._format).schema(schema)
-        rows = reader.options(basePath=self.folder.path, **_FORMAT_OPTIONS[self._format]).load(paths)
-        return rows.select(schema.names) if self._partition_by else rows
+        schema, file_format = self._schema().add(WRITE_COLUMN, "string"), self._known.file_format
+        reader = self.folder.spark.read.format(file_format).schema(schema)
+        rows = reader.options(basePath=self.folder.path, **_FORMAT_OPTIONS[file_format]).load(paths)
+        # Spark puts partition columns last.
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
     def paths(self, names: Iterable[str]) -> list[str]:
         return [(self.folder / f"{WRITE_COLUMN}={name}").path for name in names]

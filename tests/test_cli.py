@@ -60,3 +60,11 @@ def test_a_named_model_samples_with_the_usual_settings_and_those_given(data, out
     capsys.readouterr()
     assert main(["ask", out, "Which?", "--model", "tests.spies.settings_echo", "--sampling", "top_k=300"]) == 0
     assert json.loads(capsys.readouterr().out) == {"temperature": 0.8, "top_k": 300}
+
+
+def test_a_quarantine_can_be_looked_at(odd_shop, out, capsys):
+    assert main(["show", f"{out}/rejected_messages"]) == 1
+    main(["run", "dead_letter", odd_shop, "--out", out, "--show", "0"])
+    assert main(["show", f"{out}/rejected_messages", "--where", "reason = 'bad_magic'"]) == 0
+    printed = capsys.readouterr().out
+    assert "bad_magic" in printed and "no_value" not in printed

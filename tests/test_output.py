@@ -59,6 +59,12 @@ def test_a_column_that_an_earlier_write_lacks_reads_as_null(spark, folder):
     assert sorted(table.read().collect()) == [(0, None), (1, "x")]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_reader_needs_only_the_folder(spark, folder, file_format):
+    OutputTable(folder, ["shelf"], file_format).append(spark.range(2).selectExpr("'007' AS shelf", "id"))
+    assert sorted(OutputTable(folder).read().collect()) == [("007", 0), ("007", 1)]
+
+
 def test_tidying_folds_piled_up_writes_and_keeps_their_rows_and_steps(spark, folder, configure):
     configure({settings.OPEN_WRITES.key: 2})
     table = OutputTable(folder, ["half"])
