@@ -29,9 +29,10 @@ def looks_small(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether flat rows, measured by a job, weigh no more than the broadcast limit."""
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(lengths, F.lit(8 + 8 * len(rows.columns)))
+    """Whether rows of scalars and arrays of numbers, measured by a job, weigh no more than the broadcast limit."""
+    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths += [16 + 8 * F.array_size(name).cast("bigint") for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(8 + 8 * len(rows.columns)))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
 
 

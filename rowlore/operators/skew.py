@@ -30,21 +30,22 @@ def salted_join(
     out in shares, and only that key's lookup rows are repeated for each share.
     """
     keys = list(keys)
-    hot = [] if looks_small(lookup) or looks_small(facts) else _hot_keys(facts, keys)
+    hot = [] if looks_small(lookup) or looks_small(facts) else hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    hot_keys = F.broadcast(literal_rows(facts.sparkSession, hot, "_key_hash bigint, _shares bigint"))
+    shares_of_key = F.broadcast(literal_rows(facts.sparkSession, hot, "_key_hash bigint, _shares bigint"))
     shares = F.coalesce("_shares", F.lit(1))
 
     def with_shares(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left").drop("_key_hash")
+        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(shares_of_key, "_key_hash", "left").drop("_key_hash")
 
     dealt = with_shares(facts).withColumn("_salt", hash_bucket(shares, *spread_by)).drop("_shares")
     repeated = with_shares(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop("_shares")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> list:
+def hot_keys(facts: DataFrame, keys: list[str]) -> list:
     """The hash of each hot key, with the number of shares that it needs.
 
     A hot key stands out in a small draw of the keys, so the others needn't be shuffled to be counted.
