@@ -17,6 +17,7 @@ PARQUET_OPTIONS = {
     "parquet.enable.dictionary#vector": "false",
     "parquet.column.statistics.enabled#vector": "false",
 }
+FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": {"header": "true"}}
 
 _made_in_this_run: set[str] = set()
 _scratch_of_scope: ContextVar[list["Folder"] | None] = ContextVar("scratch_of_scope", default=None)
@@ -85,6 +86,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._hadoop_path(self.path).getParent().toString() or ".")
+
     @property
     def uri(self) -> str:
         """The full address with its scheme, for clients that don't share Spark's default file system."""
@@ -104,6 +109,13 @@ class Folder:
         self._file_system.delete(self._hadoop_path(self.path), True)
         return True
 
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder a path that is still free."""
+        source, destination = self._hadoop_path(self.path), self._hadoop_path(target.path)
+        self._file_system.mkdirs(destination.getParent())
+        if self._file_system.exists(destination) or not self._file_system.rename(source, destination):
+            raise OSError(f"{self} couldn't become {target}.")
+
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))
 

@@ -1,9 +1,9 @@
-"""Output tables whose writes are all-or-nothing and safe to repeat.
+"""Tables that grow write by write, where each write is all-or-nothing and safe to repeat.
 
 Spark's plain ``append`` doubles rows when a write is retried, and ``overwrite`` destroys the old
 rows before the new ones exist. Here Spark writes each time to a folder of its own, and then a small
 numbered manifest lists the folders that count. Readers follow the newest manifest, so they never
-see half a write. A table has one writer at a time.
+see half a write. A table has one writer at a time. For one-shot outputs, see ``reports``.
 """
 
 import bisect
@@ -17,12 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rowlore import settings
-from rowlore.sources.files import PARQUET_OPTIONS, Folder
+from rowlore.sources.files import FORMAT_OPTIONS, Folder
 
 WRITE_COLUMN = "write_id"
 
-_FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "csv": {"header": "true"}}
-
 
 class Step(NamedTuple):
     """A writer's numbered unit of work, such as a stream's micro-batch. A table takes it once."""
@@ -98,7 +96,7 @@ class OutputTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows where no reader looks yet, and return the write's name for ``commit``."""
         target = self.folder.fresh(f"{WRITE_COLUMN}=w")
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        writer = rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
         writer.save(target.path, partitionBy=self._partition_by or None)
         return target.name.partition("=")[2]
 
@@ -126,7 +124,7 @@ class OutputTable:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
         schema, file_format = self._schema().add(WRITE_COLUMN, "string"), self._known.file_format
         reader = self.folder.spark.read.format(file_format).schema(schema)
-        rows = reader.options(basePath=self.folder.path, **_FORMAT_OPTIONS[file_format]).load(paths)
+        rows = reader.options(basePath=self.folder.path, **FORMAT_OPTIONS[file_format]).load(paths)
         # Spark puts partition columns last.
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
