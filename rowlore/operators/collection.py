@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from rowlore.functions import vectors
 from rowlore.models.base import Embedder
-from rowlore.operators.embedding import embed
+from rowlore.operators.embedding import dealt_out, embed
 from rowlore.operators.nearest import nearest
 from rowlore.operators.versions import DELETE, KeyedTable
-from rowlore.sources.files import Folder
+from rowlore.sources.files import Folder, materialized, scratch_scope
 from rowlore.sources.literals import literal_rows
 
 PAYLOAD = ("entity", "sentence")
 
+# What the versions of a feed are ordered by. Positions of different kinds can't be compared.
+TOPIC_OFFSETS, LOG_POSITIONS, CALL_NUMBERS = "topic_offsets", "log_positions", "call_numbers"
+
 _RECORD_SCHEMA = (
     "record_id string, entity string, sentence string, op string, position bigint, tiebreak int, "
     "vector binary, norm double"
 )
+_APPLIED_SCHEMA = "record_id string, change_type string, sentence string, norm double"
 
 
 class CollectionError(Exception):
@@ -59,6 +63,15 @@ class Collection(KeyedTable):
     def with_embedder(self, embedder: Embedder) -> "Collection":
         return Collection(self.table.folder, self.settings, embedder)
 
+    def take_feed(self, positions: str) -> "Collection":
+        """Note the kind of position that a feed will write, and refuse it if another kind came first."""
+        notes = self.table.folder / "_positions"
+        if not (noted := notes.names("[a-z]*")):
+            notes.publish(positions, b"")
+        elif noted != [positions]:
+            raise CollectionError(f"{self.settings.name} is ordered by {noted[0]}, so it can't follow {positions}.")
+        return self
+
     def latest(self, *columns: str) -> DataFrame:
         if self.table.exists:
             return super().latest(*columns)
@@ -72,25 +85,35 @@ class Collection(KeyedTable):
     def refresh(self, documents: DataFrame, keep_others: bool = False) -> DataFrame:
         """Make the collection hold exactly these documents, embedding only new and altered sentences.
 
-        With ``keep_others`` the records that aren't named stay, and a null sentence asks for a delete.
-        Each correction ranks just above the version that it replaces, so later changes from a stream
-        still win. Returns what was applied: ``record_id``, ``change_type`` (insert, update or
-        delete), and the new ``sentence`` and ``norm``.
+        Returns what was applied: ``record_id``, ``change_type``, and the new ``sentence`` and ``norm``.
+        If nothing differs, nothing is written.
+        """
+        with scratch_scope():
+            corrections = materialized(self.corrections(documents, keep_others))
+            if corrections.isEmpty():
+                return literal_rows(self.spark, [], _APPLIED_SCHEMA)
+            self.tidy()
+            self.put(dealt_out(corrections, "record_id"))
+        return self.table.read_last_write().select("record_id", "change_type", "sentence", "norm")
+
+    def corrections(self, documents: DataFrame, keep_others: bool = False) -> DataFrame:
+        """The rows to ``put`` so that the collection holds exactly these documents.
+
+        Each has its ``change_type``: insert, update or delete. It ranks just above the version that it
+        replaces, so later changes from a stream still win. With ``keep_others`` the records that aren't
+        named stay, and a null sentence asks for a delete.
         """
         stored = self.latest("sentence").select("record_id", F.col("sentence").alias("stored"), "position", "tiebreak")
         changed = documents.select("record_id", *PAYLOAD).join(stored, "record_id", "left" if keep_others else "full")
         change_type = F.when(F.isnull("sentence"), "delete").when(F.isnull("stored"), "insert").otherwise("update")
-        self.put(
-            changed.where("sentence IS DISTINCT FROM stored").select(
-                "record_id",
-                *PAYLOAD,
-                change_type.alias("change_type"),
-                F.isnull("sentence").alias("deleted"),
-                F.coalesce("position", F.lit(0)).alias("position"),
-                F.coalesce(F.col("tiebreak") + 1, F.lit(-1)).alias("tiebreak"),
-            )
+        return changed.where("sentence IS DISTINCT FROM stored").select(
+            "record_id",
+            *PAYLOAD,
+            change_type.alias("change_type"),
+            F.isnull("sentence").alias("deleted"),
+            F.coalesce("position", F.lit(0)).alias("position"),
+            F.coalesce(F.col("tiebreak") + 1, F.lit(-(2**30))).alias("tiebreak"),
         )
-        return self.table.read_last_write().select("record_id", "change_type", "sentence", "norm")
 
     def embed_questions(self, questions: DataFrame) -> DataFrame:
         """Embed the ``question`` texts exactly as this collection's documents were."""

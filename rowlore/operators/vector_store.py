@@ -56,9 +56,14 @@ class VectorStore:
         return self._create(wanted)
 
     def open(self, name: str) -> Collection:
-        if collection := self.existing([name]).get(name):
-            return collection
-        raise CollectionError(f"There is no collection {name!r}.")
+        return self.open_all([name])[0]
+
+    def open_all(self, names: Sequence[str]) -> list[Collection]:
+        """Open collections, each once. An absent one is an error."""
+        found = self.existing(names)
+        if absent := [name for name in names if name not in found]:
+            raise CollectionError(f"There is no collection {absent[0]!r}.")
+        return [found[name] for name in dict.fromkeys(names)]
 
     def open_or_create(self, *wanted: Settings) -> list[Collection]:
         """Open collections, creating the absent ones. Settings that differ from the stored ones are refused."""

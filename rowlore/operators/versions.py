@@ -7,8 +7,8 @@ number) and ``tiebreak``. A table reads as if its versions had been applied in t
 * ``upsert`` stores or wholly replaces it,
 * ``delete`` removes it, and stays behind as a marker.
 
-The order of arrival plays no part. So a write never has to read what is stored, it costs only its
-own size, and late or repeated batches are harmless.
+The order of arrival plays no part. So a source's write never has to read what is stored, it costs
+only its own size, and late or repeated batches are harmless.
 """
 
 from collections.abc import Collection, Sequence
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowlore.operators.ranking import first_per_key, last_per_key
 from rowlore.operators.sizing import input_bytes, looks_small
-from rowlore.operators.skew import measured_join
+from rowlore.operators.skew import look_up, measured_join
 from rowlore.sources.files import Folder, materialized
 from rowlore.sources.output import WRITE_COLUMN, OutputTable, Step
 
@@ -64,8 +64,8 @@ def not_before(versions: DataFrame, barriers: DataFrame, keys: Sequence[str]) ->
 class KeyedTable:
     """An output table of versions.
 
-    Rows may leave out ``position`` and ``tiebreak``. Those without a position take effect in the
-    order of their writes, and before all rows that have one.
+    Rows may leave out ``position`` and ``tiebreak``. A row without a position takes effect at once: it
+    ranks just above all versions that its key has, so only a source's later change outranks it.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str]):
@@ -77,21 +77,22 @@ class KeyedTable:
         """Replace the content by rows whose keys are known to be distinct, without a shuffle."""
         if not self.table.has_done(step):
             versions = self._arranged(self._completed(self._as_versions(rows, F.lit(UPSERT))))
-            self.table.replace(versions, step, _facts([UPSERT], distinct=True, level=None))
+            self.table.replace(versions, step, _facts([UPSERT], _has_positions(rows), level=None))
 
     def insert(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows. A key that exists keeps its first value."""
-        self._append(deciding(self._as_versions(rows, F.lit(ADD)), self.keys, [ADD]), step, [ADD])
+        versions = deciding(self._as_versions(rows, F.lit(ADD)), self.keys, [ADD])
+        self._append(versions, step, _facts([ADD], _has_positions(rows)))
 
     def merge(self, rows: DataFrame, step: Step | None = None) -> None:
         """Insert or overwrite rows, and remove those flagged ``deleted``. The last change wins."""
         versions, ops = self._as_changes(rows)
-        self._append(deciding(versions, self.keys, ops), step, ops)
+        self._append(deciding(versions, self.keys, ops), step, _facts(ops, _has_positions(rows)))
 
     def put(self, rows: DataFrame, step: Step | None = None) -> None:
         """Like ``merge`` for rows whose keys are known to be distinct, without a shuffle."""
         versions, ops = self._as_changes(rows)
-        self._append(versions, step, ops)
+        self._append(versions, step, _facts(ops, _has_positions(rows)))
 
     def apply(self, calls: DataFrame, step: Step | None = None, ops: Sequence[str] = OPS) -> None:
         """Apply a mix of the kinds of write in ``ops``, told apart by the column ``op``.
@@ -100,7 +101,8 @@ class KeyedTable:
         delete that arrives late may fall between any two of them.
         """
         versions = self._as_versions(calls, F.col("op")).withColumn("_add", F.when(_is(ADD), _order()))
-        self._append(last_per_key(versions, [*self.keys, "_add"], _order()).drop("_add"), step, ops, distinct=False)
+        needed = last_per_key(versions, [*self.keys, "_add"], _order()).drop("_add")
+        self._append(needed, step, _facts(ops, _has_positions(calls), distinct=False))
 
     def delete(self, doomed: DataFrame) -> None:
         """Remove the rows with these keys, whatever their positions. Absent keys are no error."""
@@ -110,7 +112,8 @@ class KeyedTable:
         versions = stored.select(*self.keys, *VERSION_COLUMNS)
         listed = measured_join(versions, doomed, self.keys, "left_semi", spread_by=["position"])
         markers = last_per_key(listed, self.keys, _order()).where(~_is(DELETE)).withColumn("op", F.lit(DELETE))
-        self.table.append(stored.limit(0).unionByName(markers, allowMissingColumns=True), facts=_facts([DELETE]))
+        facts = _facts([DELETE], self._holds_positions())
+        self.table.append(stored.limit(0).unionByName(markers, allowMissingColumns=True), facts=facts)
 
     def rows(self, *columns: str) -> DataFrame:
         """The current rows: their keys and the named columns, or all columns if none is named."""
@@ -155,7 +158,7 @@ class KeyedTable:
         return versions
 
     def _as_versions(self, rows: DataFrame, op: Column) -> DataFrame:
-        if "position" in rows.columns:
+        if _has_positions(rows):
             position, tiebreak = F.col("position"), F.col("tiebreak") if "tiebreak" in rows.columns else F.lit(0)
         else:
             position, tiebreak = F.lit(0), F.lit(self.table.version - 2**31)
@@ -167,9 +170,23 @@ class KeyedTable:
             return self._as_versions(rows, F.when(F.col("deleted"), DELETE).otherwise(UPSERT)), [UPSERT, DELETE]
         return self._as_versions(rows, F.lit(UPSERT)), [UPSERT]
 
-    def _append(self, versions: DataFrame, step: Step | None, ops: Sequence[str], distinct: bool = True) -> None:
+    def _append(self, versions: DataFrame, step: Step | None, facts: dict) -> None:
         if not self.table.has_done(step):
-            self.table.append(self._arranged(self._completed(versions)), step, _facts(ops, distinct))
+            if not facts["positions"] and self._holds_positions():
+                versions, facts = self._on_top(versions), facts | {"positions": True}
+            self.table.append(self._arranged(self._completed(versions)), step, facts)
+
+    def _on_top(self, versions: DataFrame) -> DataFrame:
+        """Rank each version just above those stored for its key. Where no source has written, write order does."""
+        tops = self.table.read().groupBy(self.keys).agg(F.max(F.struct("position", "tiebreak")).alias("_top"))
+        above = {
+            "position": F.coalesce("_top.position", "position"),
+            "tiebreak": F.coalesce(F.col("_top.tiebreak") + 1, "tiebreak"),
+        }
+        return look_up(versions, tops, self.keys, spread_by=self.keys).withColumns(above).drop("_top")
+
+    def _holds_positions(self) -> bool:
+        return any(facts.get("positions", True) for facts in self.table.writes.values())
 
     def _ops(self) -> list[str]:
         return [op for op in OPS if any(op in facts["ops"] for facts in self.table.writes.values())]
@@ -197,10 +214,10 @@ class KeyedTable:
         return measured_join(versions, losers, identity, "left_anti", spread_by=["position"])
 
     def _fold(self, names: list[str], level: int | None) -> None:
-        ops, standing = self._ops(), self._resolved(names)
+        ops, positions, standing = self._ops(), self._holds_positions(), self._resolved(names)
         writes = {name: facts for name, facts in self.table.writes.items() if name not in names}
         main = self.table.stage(self._arranged(standing))
-        writes[main] = _facts(ops, distinct=True, level=level)
+        writes[main] = _facts(ops, positions, level=level)
         if ADD in ops and DELETE in ops:
             # A late delete can still bring out an add that was ignored, so those wait in a side write.
             identity = [*self.keys, *VERSION_COLUMNS]
@@ -209,13 +226,21 @@ class KeyedTable:
             waiting = open_ended.join(self.table.read_writes([main]), identity, "left_anti").dropDuplicates(identity)
             side = self.table.stage(waiting)
             if not self.table.read_writes([side]).isEmpty():
-                writes[side] = _facts(ops, distinct=False, level=0)
+                writes[side] = _facts(ops, positions, distinct=False)
         self.table.commit(writes)
 
 
-def _facts(ops: Sequence[str], distinct: bool = True, level: int | None = 0) -> dict:
-    """What is noted about a write: its kinds of version, whether it has one per key, and how often it was folded.
+def _has_positions(rows: DataFrame) -> bool:
+    return "position" in rows.columns
 
-    A whole table has no level, so that ``tidy`` never rewrites it.
+
+def _facts(ops: Sequence[str], positions: bool, distinct: bool = True, level: int | None = 0) -> dict:
+    """What is noted about a write.
+
+    Args:
+        ops: its kinds of version.
+        positions: whether they have the positions of a source.
+        distinct: whether it has one per key.
+        level: how often it was folded. A whole table has no level, so that ``tidy`` never rewrites it.
     """
-    return {"ops": list(ops), "distinct": distinct, "level": level}
+    return {"ops": list(ops), "positions": positions, "distinct": distinct, "level": level}
