@@ -1,5 +1,6 @@
 """Pretrained sentence models in ONNX form. They need the ``onnx`` extra on the executors."""
 
+import hashlib
 from functools import partial
 from pathlib import Path
 
@@ -15,10 +16,16 @@ def onnx_embedder(folder: str, max_tokens: int = 256) -> Embedder:
     """The model whose ``model.onnx`` and ``tokenizer.json`` lie in a folder that every machine can read.
 
     A text's vector is the mean of its token vectors, scaled to length 1. A text longer than
-    ``max_tokens`` isn't cut off: it is read in windows, and all of their tokens count.
+    ``max_tokens`` isn't cut off: it is read in windows, and all of their tokens count. The model's
+    name is a digest of its files and window, so a collection knows it wherever it lies and refuses any other.
     """
     load = partial(_SentenceModel, folder, max_tokens)
-    return Embedder(name=Path(folder).name, dim=load()(["size"]).shape[1], load=load)
+    digest = hashlib.sha256(str(max_tokens).encode())
+    # Large models keep their weights in further files that are named after the first.
+    for path in [*sorted(Path(folder).glob("model.onnx*")), Path(folder, "tokenizer.json")]:
+        with path.open("rb") as file:
+            digest.update(hashlib.file_digest(file, "sha256").digest())
+    return Embedder(name=f"onnx-{digest.hexdigest()[:16]}", dim=load()(["size"]).shape[1], load=load)
 
 
 class _SentenceModel:

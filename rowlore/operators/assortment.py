@@ -11,7 +11,7 @@ from rowlore.functions.draws import Draws
 from rowlore.functions.text import fill
 from rowlore.operators.keys import after_mark, highest_id
 from rowlore.operators.pricing import paid_price, priced
-from rowlore.operators.sizing import spread
+from rowlore.operators.sizing import fits_broadcast, spread
 from rowlore.operators.skew import measured_join, salted_join
 from rowlore.sources.files import materialized
 from rowlore.sources.literals import literal_rows
@@ -127,7 +127,7 @@ def variants(
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint"))).alias("block"),
     )
     shortlist = lowest(F.transform("palette", with_draw))
-    if blocks == 1:
+    if blocks == 1 and fits_broadcast(colors):
         chosen = choosers.join(F.broadcast(palettes), "block").select(*chooser, shortlist)
     else:
         shortlists = salted_join(choosers, palettes, ["block"], spread_by=["product_id"]).select(*chooser, shortlist)

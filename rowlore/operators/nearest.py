@@ -21,7 +21,7 @@ from rowlore.functions.batches import group_places, groups, runs
 from rowlore.functions.columns import hash_bucket
 from rowlore.functions.scoring import METRICS, Metric, Shortlist
 from rowlore.operators.ranking import top_k
-from rowlore.operators.sizing import fetch_if_at_most, input_bytes
+from rowlore.operators.sizing import fetch_if_at_most
 from rowlore.operators.skew import look_up, measured_join
 from rowlore.session import ship_package
 from rowlore.sources.files import materialized
@@ -110,10 +110,8 @@ class _FetchedQueries(NamedTuple):
 def _fetch(queries: DataFrame, routes: DataFrame | None, key: list[str], within: list[str]) -> _FetchedQueries | None:
     spark = queries.sparkSession
     most = settings.BLOCK_VECTORS.of(spark)
-    # Counting needs no vectors, so a huge table is turned away before any are read or computed.
-    if input_bytes(queries) > settings.BROADCAST_BYTES.of(spark) and queries.limit(most + 1).count() > most:
-        return None
-    if (table := fetch_if_at_most(queries, most)) is None:
+    # Counting needs no vectors, so a large table is turned away before any are read or computed.
+    if queries.select("_k").limit(most + 1).count() > most or (table := fetch_if_at_most(queries, most)) is None:
         return None
     table = table.filter(table["vector"].is_valid())
     addresses = table.drop_columns("vector").append_column("_slot", pa.array(np.arange(len(table))))

@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import pickle
+import shutil
 import struct
 import sys
 import unicodedata
@@ -168,3 +169,11 @@ def test_the_corpus_is_embedded_with_the_model_that_the_session_names(spark, dat
     (document,) = corpus.embed_with_model(spark, data.path).collect()
     red, shoe, product = document.embedding[3:]
     assert document.norm == pytest.approx(1) and product == 2 * red == 2 * shoe > 0
+
+
+def test_a_model_is_named_by_its_files_and_not_by_its_folder(one_hot_model, tmp_path_factory):
+    elsewhere = shutil.copytree(one_hot_model, tmp_path_factory.mktemp("models") / "copy")
+    assert onnx_embedder(elsewhere).name == onnx_embedder(one_hot_model).name
+    tokenizer = elsewhere / "tokenizer.json"
+    tokenizer.write_text(tokenizer.read_text().replace("shoe", "boot"))
+    assert onnx_embedder(elsewhere).name != onnx_embedder(one_hot_model).name
