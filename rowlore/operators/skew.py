@@ -21,18 +21,25 @@ _SIGHTINGS_PER_SHARE = 256
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    hint: str | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` with hot keys split. The keys must have the same types on both sides.
 
     Adaptive execution splits a skewed partition only if neither side ends in an aggregate and no
     later step relies on the join's partitioning, so it is done here. A hot key's facts are dealt
-    out in shares, and only that key's lookup rows are repeated for each share.
+    out in shares, and only that key's lookup rows are repeated for each share. A join ``hint``
+    applies to the lookup.
     """
     keys = list(keys)
     hot = [] if looks_small(lookup) or looks_small(facts) else hot_keys(facts, keys)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return facts.join(lookup.hint(hint) if hint else lookup, keys, how)
     shares_of_key = F.broadcast(literal_rows(facts.sparkSession, hot, "_key_hash bigint, _shares bigint"))
     shares = F.coalesce("_shares", F.lit(1))
 
@@ -42,7 +49,7 @@ def salted_join(
 
     dealt = with_shares(facts).withColumn("_salt", hash_bucket(shares, *spread_by)).drop("_shares")
     repeated = with_shares(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop("_shares")
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(repeated.hint(hint) if hint else repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_keys(facts: DataFrame, keys: list[str]) -> list:
