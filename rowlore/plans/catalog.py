@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowlore import shop
 from rowlore.functions.draws import DEFAULT_SEED, Draws
-from rowlore.operators import assortment, changes, constraints, keys, pricing, sampling
+from rowlore.operators import assortment, changes, constraints, keys, orders, pricing
 from rowlore.operators.constraints import Rules
 from rowlore.operators.skew import salted_join
 from rowlore.plans.corpus import shop_rows
@@ -19,6 +19,7 @@ from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder, materialized, scratch_scope
 from rowlore.sources.inputs import Data, read_exports, read_table
 from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import read_report, replacing, write_report, write_table
 
 SNAPSHOT_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -36,8 +37,6 @@ SHOP_RULES = {
     "shop_articles": Rules(not_null=["originalprice"]),
 }
 
-_TWO_YEARS_IN_SECONDS = 730 * 24 * 60 * 60
-
 
 def _tables(spark: SparkSession, data: Data, *tables: ShopTable) -> list[DataFrame]:
     return [shop_rows(spark, data, table) for table in tables]
@@ -86,7 +85,7 @@ def enum_expand(spark: SparkSession, data: Data) -> DataFrame:
 def variant_expand(spark: SparkSession, data: Data, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write every product's variants: one to six drawn colours times all sizes of its gender."""
     variants = assortment.variants(*_tables(spark, data, shop.PRODUCTS, shop.COLORS, shop.SIZES), Draws(seed))
-    return OutputTable(Folder.for_job(spark, out) / "variants").replace(variants).read()
+    return write_report(Folder.for_job(spark, out) / "variants", variants)
 
 
 @job
@@ -119,7 +118,7 @@ def price_terms(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> Da
 def stock_levels(spark: SparkSession, data: Data, out: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write a stock table with one keyed row per article and a drawn opening count from 0 to 9."""
     stock = assortment.opening_stock(shop_rows(spark, data, shop.ARTICLES), Draws(seed))
-    return OutputTable(Folder.for_job(spark, out) / "stock").replace(stock).read()
+    return write_report(Folder.for_job(spark, out) / "stock", stock)
 
 
 @job
@@ -131,12 +130,12 @@ def article_fill(spark: SparkSession, data: Data, out: str | None = None, seed:
     """
     folder, draws = Folder.for_job(spark, out) / "filled", Draws(seed)
     products, articles, stock = _tables(spark, data, shop.PRODUCTS, shop.ARTICLES, shop.STOCK)
-    with scratch_scope():
+    with scratch_scope(), replacing(folder) as draft:
         variants = assortment.variants(products, *_tables(spark, data, shop.COLORS, shop.SIZES), draws)
-        lacking = assortment.lacking_articles(variants, articles, products, draws)
-        new_articles = OutputTable(folder / shop.ARTICLES.name).replace(lacking).read()
-    entries = assortment.opening_stock(new_articles, draws, after=keys.highest_id(stock))
-    new_stock = OutputTable(folder / shop.STOCK.name).replace(entries).read()
+        write_table(draft / shop.ARTICLES.name, assortment.lacking_articles(variants, articles, products, draws))
+        entries = assortment.opening_stock(read_report(draft / shop.ARTICLES.name), draws, keys.highest_id(stock))
+        write_table(draft / shop.STOCK.name, entries)
+    new_articles, new_stock = (read_report(folder / table.name) for table in (shop.ARTICLES, shop.STOCK))
     return new_articles.join(new_stock.withColumnRenamed("articleid", "id").hint("merge"), "id")
 
 
@@ -145,39 +144,62 @@ def order_timestamps(
     spark: SparkSession, data: Data, as_of: datetime = SNAPSHOT_TIME, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Date orders against ``as_of``: fill in missing timestamps, and draw one from the two years before."""
-    age_in_seconds = Draws(seed).scaled(_TWO_YEARS_IN_SECONDS, "ordertime", "id")
     return shop_rows(spark, data, shop.ORDER).select(
         F.col("id").alias("order_id"),
         F.coalesce("ordertimestamp", F.lit(as_of)).alias("filled_ts"),
-        F.timestamp_micros(F.unix_micros(F.lit(as_of)) - age_in_seconds * 1_000_000).alias("drawn_ts"),
+        orders.drawn_time(as_of, "id", Draws(seed)).alias("drawn_ts"),
     )
 
 
 @job
 def sample_one(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
     """Pick a uniformly random customer, with their current address, for every order."""
-    orders = shop_rows(spark, data, shop.ORDER).selectExpr("id AS order_id")
-    customers = shop_rows(spark, data, shop.CUSTOMER).selectExpr(
-        "id AS customer_id", "currentaddressid AS shippingaddressid"
-    )
-    return sampling.pick_one(orders, "order_id", customers, "customer_id", Draws(seed), "customer")
+    placed = shop_rows(spark, data, shop.ORDER).selectExpr("id AS order_id")
+    return orders.with_drawn_customers(placed, shop_rows(spark, data, shop.CUSTOMER), Draws(seed)).drop("gender")
 
 
 @job
 def sample_many(spark: SparkSession, data: Data, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a basket of one to five different articles of their own gender for every customer."""
     customers, articles, products = _tables(spark, data, shop.CUSTOMER, shop.ARTICLES, shop.PRODUCTS)
-    draws = Draws(seed)
-    picks = sampling.pick_distinct(
-        choosers=customers.selectExpr("id AS customer_id", "gender"),
-        chooser_id="customer_id",
-        wanted=1 + draws.scaled(5, "basket", "customer_id"),
-        candidates=assortment.articles_by_gender(articles, products),
-        candidate_id="article_id",
-        pool="gender",
-        draws=draws,
+    buyers = customers.selectExpr("id AS customer_id", "gender")
+    return orders.drawn_baskets(buyers, "customer_id", assortment.articles_by_gender(articles, products), Draws(seed))
+
+
+@job
+def order_fill(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    count: int | None = None,
+    as_of: datetime = SNAPSHOT_TIME,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Make ``count`` new orders, by default two per customer, each with a drawn customer, time and basket.
+
+    Orders and positions are written as two tables of rows ready to insert, keyed after each table's highest
+    id. Both appear together, and a rerun replaces them. Returns each position with its order; an order whose
+    customer is offered nothing has one row, with ``pick_no`` 0.
+    """
+    folder, draws = Folder.for_job(spark, out) / "filled_orders", Draws(seed)
+    customers, articles, products = _tables(spark, data, shop.CUSTOMER, shop.ARTICLES, shop.PRODUCTS)
+    last_order, last_position = map(keys.highest_id, _tables(spark, data, shop.ORDER, shop.ORDER_POSITIONS))
+    count = 2 * customers.count() if count is None else count
+    with scratch_scope(), replacing(folder) as draft:
+        numbers = spark.range(last_order + 1, last_order + 1 + count).toDF("order_id")
+        placed = materialized(orders.with_drawn_customers(numbers, customers, draws))
+        baskets = orders.drawn_baskets(placed, "order_id", assortment.articles_by_gender(articles, products), draws)
+        baskets = materialized(baskets)
+        write_table(draft / shop.ORDER.name, orders.order_rows(placed, baskets, as_of, draws))
+        write_table(draft / shop.ORDER_POSITIONS.name, orders.position_rows(baskets, last_position))
+
+    heads = read_report(folder / shop.ORDER.name).withColumnsRenamed({"id": "orderid", "customer": "customer_id"})
+    return heads.join(read_report(folder / shop.ORDER_POSITIONS.name), "orderid", "left").selectExpr(
+        "orderid AS order_id",
+        "coalesce(pick_no, 0) AS pick_no",
+        *("customer_id", "shippingaddressid", "ordertimestamp", "total", "shippingcost"),
+        *("id AS position_id", "articleid AS article_id", "amount", "price"),
     )
-    return picks.selectExpr("customer_id", "pick_no", "article_id", "1 AS amount", "price")
 
 
 @job
@@ -192,8 +214,8 @@ def constraint_check(
 
     def sort_out(name: str) -> DataFrame:
         checked = constraints.check(read_table(spark, data, name), rules[name])
-        OutputTable(folder / "clean" / name).replace(checked.where("size(violations) = 0").drop("violations"))
-        violating = OutputTable(folder / "violating" / name).replace(checked.where("size(violations) > 0")).read()
+        write_report(folder / "clean" / name, checked.where("size(violations) = 0").drop("violations"))
+        violating = write_report(folder / "violating" / name, checked.where("size(violations) > 0"))
         row_id = F.col(rules[name].key).alias("row_id")
         return violating.select(F.lit(name).alias("table_name"), row_id, F.inline("violations"))
 
@@ -242,8 +264,8 @@ def parent_child_keys(spark: SparkSession, data: Data, out: str | None = None) -
     def insert(table: ShopTable, rows: DataFrame) -> DataFrame:
         return keys.insert_with_keys(OutputTable(folder / table.name), rows, shop_rows(spark, data, table))
 
-    orders = insert(shop.ORDER, keys.first_inserts(log, shop.ORDER))
-    parents = orders.selectExpr("source_id AS source_order_id", "id AS orderid")
+    new_orders = insert(shop.ORDER, keys.first_inserts(log, shop.ORDER))
+    parents = new_orders.selectExpr("source_id AS source_order_id", "id AS orderid")
     children = keys.first_inserts(log, shop.ORDER_POSITIONS).withColumnRenamed("orderid", "source_order_id")
     positions = insert(shop.ORDER_POSITIONS, salted_join(children, parents, ["source_order_id"], spread_by=["lsn"]))
     return positions.selectExpr(

@@ -3,6 +3,8 @@
 import hashlib
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from rowlore.plans.corpus import shop_rows
 from rowlore.sources.inputs import read_table
 from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import read_report
 from tests.builders import change
 from tests.support import assert_same_rows, sql_result, tuples
 
@@ -51,6 +54,49 @@ def test_a_basket_has_its_drawn_number_of_different_articles_from_its_own_pool(s
     assert not baskets
 
 
+@pytest.mark.parametrize("which", ["sample_shop", "odd_shop", "empty_shop"])
+def test_filled_orders_have_their_drawn_customer_time_basket_and_total(spark, request, which):
+    data_dir, pools, orders = request.getfixturevalue(which), defaultdict(dict), defaultdict(list)
+    for article in sql_result(OFFERED, data_dir).to_pylist():
+        pools[article["gender"]][article["id"]] = article["price"]
+    customers = sql_result("FROM shop_customer ORDER BY id", data_dir).to_pylist()
+    last_order, last_position = (
+        sql_result(f"SELECT coalesce(max(id), 0) FROM {name}", data_dir)[0][0].as_py()
+        for name in ("shop_order", "shop_order_positions")
+    )
+    rows = catalog.order_fill(spark, data_dir).orderBy("order_id", "pick_no").toArrow().to_pylist()
+    for row in rows:
+        orders[row["order_id"]].append(row)
+    assert list(orders) == list(range(last_order + 1, last_order + 1 + 2 * len(customers)))
+    position_ids = [row["position_id"] for row in rows if row["pick_no"]]
+    assert position_ids == list(range(last_position + 1, last_position + 1 + len(position_ids)))
+
+    for key, lines in orders.items():
+        customer = customers[len(customers) * first_32_bits(f"42:customer:{key}") >> 32]
+        pool = pools[customer["gender"]]
+        size = min(1 + (5 * first_32_bits(f"42:basket:{key}") >> 32), len(pool))
+        prices = {line["article_id"]: line["price"] for line in lines if line["amount"] == 1}
+        assert [line["pick_no"] for line in lines] == (list(range(1, size + 1)) or [0])
+        assert len(prices) == size and prices.items() <= pool.items()
+        known = [price for price in prices.values() if price is not None]
+        age = timedelta(seconds=63_072_000 * first_32_bits(f"42:ordertime:{key}") >> 32)
+        head = {
+            "customer_id": customer["id"],
+            "shippingaddressid": customer["currentaddressid"],
+            "ordertimestamp": catalog.SNAPSHOT_TIME - age,
+            "total": sum(known) if known else None,
+            "shippingcost": Decimal("3.90"),
+        }
+        assert all(head.items() <= line.items() for line in lines)
+
+
+def test_filling_orders_again_inserts_nothing_twice(spark, odd_shop, out):
+    for count in (9, 4):
+        catalog.order_fill(spark, odd_shop, out, count)
+    orders, positions = (spark.read.parquet(f"{out}/filled_orders/{name}") for name in ("order", "order_positions"))
+    assert orders.count() == 4 and positions.join(orders, positions.orderid == orders.id, "left_anti").isEmpty()
+
+
 def test_baskets_do_not_depend_on_the_strategy(spark, odd_shop, request):
     baskets = catalog.sample_many(spark, odd_shop).toArrow()
     request.getfixturevalue("as_if_huge")
@@ -91,7 +137,7 @@ def test_rules_serve_any_table_even_one_with_null_and_repeated_keys(spark, eithe
 def test_every_checked_row_is_written_as_either_clean_or_violating(spark, sample_shop, out, folder):
     catalog.constraint_check(spark, sample_shop, out)
     for name in catalog.SHOP_RULES:
-        clean, violating = (OutputTable(folder / outcome / name).read() for outcome in ("clean", "violating"))
+        clean, violating = (read_report(folder / outcome / name) for outcome in ("clean", "violating"))
         assert_same_rows(clean.union(violating.drop("violations")), read_table(spark, sample_shop, name))
 
 
@@ -121,5 +167,5 @@ def test_positions_follow_their_orders_after_a_stop_and_none_is_inserted_twice(s
 
 
 def test_a_second_stock_fill_leaves_one_row_per_article(spark, odd_shop, out):
-    first = catalog.stock_levels(spark, odd_shop, out)
+    first = catalog.stock_levels(spark, odd_shop, out).toArrow()
     assert_same_rows(catalog.stock_levels(spark, odd_shop, out), first)
