@@ -1,7 +1,7 @@
 """Reports on the timing files that load and search trials leave.
 
 Each job reads the table ``timing_lines``, or with ``files`` a folder of the CSV files themselves,
-such as the ``timings`` folder that ``backfill_all_collections`` and ``search_timing`` write.
+such as the ``timings`` folder that ``backfill_all_collections`` writes.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from rowlore.plans.registry import job
 from rowlore.session import concurrently
 from rowlore.sources.files import Folder
 from rowlore.sources.inputs import Data, read_table
-from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import write_report
 from rowlore.sources.timing_files import TimingLogs, read_lines
 
 COMPARED_STORES = ("alder", "birch", "cedar")
@@ -26,15 +26,18 @@ def _lines(spark: SparkSession, data: Data, files: str | None) -> DataFrame:
 
 
 def _quarantine(folder: Folder, lines: DataFrame) -> None:
-    OutputTable(folder / "malformed_lines").replace(timings.malformed(lines))
+    write_report(folder / "malformed_lines", timings.malformed(lines))
 
 
 def _mean_report(folder: Folder, lines: DataFrame, kind: str, quantity: str) -> DataFrame:
     means = timings.means(timings.measurements(lines).where(F.col("kind") == kind))
     means = means.drop("kind").withColumnRenamed("quantity", quantity).orderBy("store", "dim", quantity)
-    report = OutputTable(folder / f"{kind}_means", file_format="csv")
-    concurrently(folder.spark, lambda: report.replace(means), lambda: _quarantine(folder, lines))
-    return report.read()
+    report, _ = concurrently(
+        folder.spark,
+        lambda: write_report(folder / f"{kind}_means", means, file_format="csv"),
+        lambda: _quarantine(folder, lines),
+    )
+    return report
 
 
 @job
@@ -81,5 +84,5 @@ def timing_compare(
 ) -> DataFrame:
     """Line up the stores' mean times side by side, and write one table per kind and dimension."""
     compared = timings.compared(timings.measurements(_lines(spark, data, files)), stores)
-    tables = OutputTable(Folder.for_job(spark, out) / "comparison", ["kind", "dim"], "csv")
-    return tables.replace(compared.sortWithinPartitions("kind", "dim", "quantity")).read()
+    in_order = compared.sortWithinPartitions("kind", "dim", "quantity")
+    return write_report(Folder.for_job(spark, out) / "comparison", in_order, ["kind", "dim"], "csv")

@@ -6,7 +6,7 @@ from pathlib import Path
 from rowlore.operators import timings as operators
 from rowlore.plans import search, timings
 from rowlore.sources.literals import literal_rows
-from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import read_report
 from rowlore.sources.timing_files import TimingLogs
 from tests.support import assert_same_rows, tuples
 
@@ -32,7 +32,7 @@ def test_a_folder_of_files_is_read_with_line_numbers_and_malformed_lines_are_qua
         (3, "ingest", "alder", 384, 15, Decimal("4.50")),
         (6, "ingest", "alder", 384, 7, Decimal("1.00")),
     ]
-    malformed = OutputTable(folder / "malformed_lines").read()
+    malformed = read_report(folder / "malformed_lines")
     ((path, number, text),) = tuples(malformed, "file_path", "line_no", "line_text")
     assert path.endswith("1/alder-384.csv") and (number, text) == (4, "15;4\r")
 
@@ -66,7 +66,7 @@ def test_a_report_is_a_csv_file_with_a_header_sorted_by_its_key(spark, sample_sh
 
 def test_a_comparison_is_written_per_kind_and_dimension(spark, sample_shop, out):
     timings.timing_compare(spark, sample_shop, out)
-    assert len(list(Path(out).glob("comparison/*/kind=*/dim=*"))) == 4
+    assert len(list(Path(out).glob("comparison/kind=*/dim=*"))) == 4
 
 
 def test_appending_keeps_earlier_lines_and_the_logs_can_be_reported_on(spark, odd_shop, out):
@@ -86,9 +86,3 @@ def test_every_sweep_appends_one_line_per_count(spark, odd_shop, out):
         search.knn_sweep(spark, odd_shop, out, "Which stock?", [3, 1])
     logged = [line[:4] for line in lines_below(f"{out}/sweep_log") if line[0].isdigit()]
     assert sorted(logged) == ["1,1,"] * 2 + ["3,3,"] * 2
-
-
-def test_timed_searches_feed_the_report(spark, odd_shop, out):
-    search.search_timing(spark, odd_shop, out, counts=[1, 1, 10])
-    report = timings.query_time_mean(spark, "", files=f"{out}/timings")
-    assert tuples(report.drop("mean_sec")) == [("spark", 384, 1, 2), ("spark", 384, 10, 1)]
