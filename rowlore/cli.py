@@ -29,15 +29,16 @@ from rowlore.operators.export import Writer
 from rowlore.operators.vector_store import VectorStore
 from rowlore.plans import JOBS
 from rowlore.plans.answers import SAMPLING, prompts_for
-from rowlore.plans.corpus import store_in
+from rowlore.plans.corpus import corpus_name, store_in
 from rowlore.plans.registry import Job
 from rowlore.plans.search import DEFAULT_K, one_question
 from rowlore.session import start_session, tune
-from rowlore.sources.brokers import Brokers
+from rowlore.sources.brokers import Brokers, Offsets
 from rowlore.sources.database import Database
 from rowlore.sources.files import Folder, scratch_scope
 from rowlore.sources.inputs import Inputs
 from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import is_report, read_report
 
 _SAMPLING_HELP = "a sampling setting for --model, with a JSON value, such as temperature=0.2"
 
@@ -62,10 +63,11 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         given["send_to"] = replace(given["send_to"], options=broker_options)
     if "model" in given:
         given["model"] = _sampling(given["model"], arguments)
+    brokers = Brokers(arguments.brokers, topic_prefix, arguments.broker_partitions, options=broker_options)
     inputs = Inputs(
         arguments.data,
         database=arguments.jdbc_url and Database(arguments.jdbc_url, options=dict(arguments.jdbc_option)),
-        brokers=arguments.brokers and Brokers(arguments.brokers, topic_prefix, options=broker_options),
+        brokers=arguments.brokers and brokers,
         registry_url=arguments.registry_url,
     )
     result = arguments.job(spark, inputs, **given)
@@ -113,16 +115,17 @@ def _report(outcome: str, unused_folders: Sequence[str]) -> None:
 
 
 def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    table = OutputTable(Folder(spark, arguments.path))
-    if not table.exists:
+    folder = Folder(spark, arguments.path)
+    if not is_report(folder) and not OutputTable(folder).exists:
         print(f"There is no table at {arguments.path}.", file=sys.stderr)
         return 1
-    table.read().where(arguments.where).show(arguments.rows, truncate=100)
+    rows = read_report(folder) if is_report(folder) else OutputTable(folder).read()
+    rows.where(arguments.where).show(arguments.rows, truncate=100)
     return 0
 
 
 def _ask(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    name = arguments.collection or f"webshop_{arguments.embedder.dim}"
+    name = arguments.collection or corpus_name(arguments.embedder)
     collection = _store(spark, arguments).open(name).with_embedder(arguments.embedder)
     prompts = prompts_for(one_question(spark, arguments.question), collection, arguments.k)
     reply = generate(prompts, _sampling(arguments.model, arguments)).first()
@@ -171,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     ask.set_defaults(command=_ask)
     ask.add_argument("out")
     ask.add_argument("question")
-    ask.add_argument("--collection")
+    ask.add_argument("--collection", help="by default the one that rag_answer and the embed jobs fill")
     ask.add_argument("--k", type=int, default=DEFAULT_K)
     ask.add_argument("--embedder", type=model_from_spec, default="hashing:768")
     ask.add_argument("--model", type=model_from_spec, default="extractive")
@@ -197,6 +200,7 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Job) -> None:
     live.add_argument("--jdbc-url", help="the database that holds the shop tables")
     _add_pairs(live, "--jdbc-option", "a JDBC option, such as the login")
     live.add_argument("--brokers", metavar="HOST:PORT", help="the brokers that hold the topics")
+    live.add_argument("--broker-partitions", type=int, default=shop.TOPIC_PARTITIONS, help="partitions per topic")
     _add_pairs(live, "--broker-option", "an option for the Kafka connector")
     live.add_argument("--registry-url", help="the registry that holds the writer schemas")
 
@@ -219,13 +223,14 @@ def _reading_of(annotation) -> dict:
     if isinstance(annotation, UnionType):
         (annotation,) = set(typing.get_args(annotation)) - {NoneType}
     if typing.get_origin(annotation) is Sequence:
-        return {"type": typing.get_args(annotation)[0], "nargs": "+"}
+        return _reading_of(typing.get_args(annotation)[0]) | {"nargs": "+"}
     special = {
         datetime: {"type": _instant, "metavar": "ISO_TIME"},
         Embedder: {"type": model_from_spec, "metavar": "SPEC"},
         LanguageModel: {"type": model_from_spec, "metavar": "SPEC"},
         Writer: {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
         Brokers: {"type": Brokers, "metavar": "HOST:PORT"},
+        Offsets: {"type": json.loads, "metavar": "JSON"},
         Mapping[str, Rules]: {"type": _rules, "metavar": "JSON_FILE"},
     }
     return special.get(annotation, {"type": annotation})

@@ -34,8 +34,8 @@ def payload_json(entity: str = "entity", sentence: str = "sentence") -> Column:
     return F.to_json(F.create_map(F.coalesce(entity, F.lit(NULL_TEXT)), sentence))
 
 
-def json_string(column: str) -> Column:
-    """Text as a JSON string, in quotes and with its escapes."""
+def json_value(column: str) -> Column:
+    """Text as a JSON string, in quotes and with its escapes, or a number in plain digits."""
     return F.btrim(F.to_json(F.array(column)), F.lit("[]"))
 
 

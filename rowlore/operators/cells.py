@@ -1,14 +1,17 @@
 """Grouping each collection's vectors into cells of similar direction: spherical k-means on Spark.
 
-All collections are learned in the same passes. Seeds are chosen by hash and sums are kept in whole
-numbers, so the cells depend on the vectors alone, not on row order, partitioning or retries.
-MLlib's k-means can't promise that, and it compares a vector with one centre at a time.
+Every pass reads all vectors and shuffles only sums. Collections share the passes, but each stops on its
+own. Seeds are chosen by hash and sums are kept in whole numbers, so a collection's cells depend on its
+vectors alone, not on its neighbours, row order, partitioning or retries. MLlib's k-means can't promise
+that, and it compares a vector with one centre at a time.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowlore.functions import scoring, vectors
+from rowlore.functions.batches import groups
 from rowlore.functions.columns import lookup
-from rowlore.functions.draws import Draws
 from rowlore.operators.calls import RECORD_KEY
 from rowlore.operators.centres import CELL_KEY, CENTRE_SCHEMA, Centres
 from rowlore.operators.ranking import top_k
@@ -25,48 +28,57 @@ from rowlore.operators.skew import measured_join
 from rowlore.sources.files import materialized
 
 _FIXED_POINT = 2**24
-_EXAMPLES_PER_CELL = 256
 _WARM_UP_PASSES = 3
 _SETTLED_SHARE = 0.87
-_MOST_PASSES = 50
 _CELLS_PER_BATCH = 128
 _MOST_OPEN_SUMS = 16_384
 
 _ID = ["record_id"]
 
 
-def learn_cells(points: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialized) -> Centres:
-    """Learn ``ceil(sqrt(n))`` cells for each collection of ``n`` non-zero vectors, and return their centres.
+class UnsettledCells(Exception):
+    """Learning ran out of passes. Nothing has been stored."""
 
-    A few passes over examples bring the centres close. Passes over all points follow until nearly
-    every point lies nearest to its own cell's centre, which usually takes just one. Each of those
-    hands the points with their ``cell`` to ``keep``, which writes them and reads them back.
+
+class Cells(NamedTuple):
+    """The points with their ``cell``, and the mean of each cell's unit vectors."""
+
+    members: DataFrame
+    centres: Centres
+
+
+def learn_cells(points: DataFrame, most_passes: int = 50) -> Cells:
+    """Learn ``ceil(sqrt(n))`` cells for each collection of ``n`` non-zero vectors.
+
+    After a few passes to warm up, a collection is done as soon as nearly all its points lie nearest to the
+    centre of their own cell. That usually takes one more pass, and may take ``most_passes``.
     """
     points = materialized(points)
     # This is one row per collection.
     sizes = dict(points.groupBy("collection_name").count().collect())
-    cell_counts = {name: math.isqrt(size - 1) + 1 for name, size in sizes.items()}
-    shares = {name: _EXAMPLES_PER_CELL * cell_counts[name] / size for name, size in sizes.items()}
-    examples = _drawn(points, shares, "examples")
-    if examples is not points:
-        examples = materialized(examples)
-
-    centres = _seeds(points, cell_counts)
+    guides = _seeds(points, {name: math.isqrt(size - 1) + 1 for name, size in sizes.items()})
     for _ in range(_WARM_UP_PASSES):
-        centres = _centres_of(centres.assign(examples, _ID))
-    for _ in range(_MOST_PASSES):
-        members = keep(centres.assign(points, _ID))
-        centres = _centres_of(members)
-        if _have_settled(_drawn(members, shares, "witnesses"), centres):
-            break
-    return centres
+        guides = _centres_of(guides.assign(points, _ID))
+
+    # Points are dealt out by the guides, and the means of the cells that result are the next guides.
+    unsettled, final_guides, final_means = set(sizes), [], []
+    for _ in range(most_passes):
+        members = guides.assign(_of_collections(points, unsettled), _ID)
+        means = _centres_of(members)
+        settled = _settled_collections(members, means)
+        if settled == set(sizes):
+            return Cells(members, means)
+        final_guides.append(_of_collections(guides.frame, settled))
+        final_means.append(_of_collections(means.frame, settled))
+        unsettled, guides = unsettled - settled, means
+        if not unsettled:
+            guides, means = (Centres(reduce(DataFrame.union, parts)) for parts in (final_guides, final_means))
+            return Cells(guides.assign(points, _ID), means)
+    raise UnsettledCells(f"The cells of {', '.join(sorted(unsettled))} were still moving after {most_passes} passes.")
 
 
-def _drawn(points: DataFrame, shares: Mapping[str, float], purpose: str) -> DataFrame:
-    """A repeatable share of each collection's points, or all of them if that would save little."""
-    if min(shares.values(), default=1) > 0.5:
-        return points
-    return points.where(Draws().uniform(purpose, "record_id") < lookup("collection_name", shares))
+def _of_collections(rows: DataFrame, names: set[str]) -> DataFrame:
+    return rows.where(F.col("collection_name").isin(names))
 
 
 def _seeds(points: DataFrame, cell_counts: Mapping[str, int]) -> Centres:
@@ -83,11 +95,11 @@ def _seeds(points: DataFrame, cell_counts: Mapping[str, int]) -> Centres:
     return Centres(seeds.selectExpr("collection_name", "rank - 1 AS cell", "1L AS members", "vector"))
 
 
-def _have_settled(members: DataFrame, centres: Centres) -> bool:
-    """Whether, in every collection, nearly all members lie nearest to the centre of their own cell."""
+def _settled_collections(members: DataFrame, centres: Centres) -> set[str]:
+    """The collections in which nearly all members lie nearest to the centre of their own cell."""
     compared = centres.assign(members, _ID, "nearest")
-    staying = compared.groupBy("collection_name").agg(F.avg(F.expr("int(cell = nearest)")).alias("share"))
-    return staying.where(F.col("share") < _SETTLED_SHARE).isEmpty()
+    staying = compared.groupBy("collection_name").agg(F.avg(F.expr("int(cell = nearest)")))
+    return {name for name, share in staying.collect() if share >= _SETTLED_SHARE}
 
 
 def _centres_of(members: DataFrame) -> Centres:
@@ -105,11 +117,13 @@ def _sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts.clear()
 
     for batch in batches:
-        cell_of_row = list(zip(*batch.select(CELL_KEY).to_pydict().values()))
-        counts.update(cell_of_row)
-        for places, matrix in vectors.matrices(batch["vector"]):
-            for place, unit in zip(places.tolist(), _fixed_point_units(matrix)):
-                sums[cell_of_row[place]] += unit
+        for (name,), members in groups(batch, ["collection_name"]):
+            members = members.sort_by("cell")
+            cells, starts, sizes = np.unique(members["cell"].to_numpy(), return_index=True, return_counts=True)
+            totals = np.add.reduceat(_fixed_point_units(vectors.as_matrix(members["vector"])), starts)
+            for cell, size, total in zip(cells.tolist(), sizes.tolist(), totals):
+                counts[name, cell] += size
+                sums[name, cell] += total
         if len(sums) > _MOST_OPEN_SUMS:
             yield from passed_on()
     yield from passed_on()

@@ -1,5 +1,6 @@
 """The centres of an index's cells, and finding the cells that are nearest to a vector."""
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -75,6 +76,12 @@ class Centres:
             return self._frame
         return self._frame.sparkSession.createDataFrame(self._fetched, self._frame.schema)
 
+    def cell_counts(self) -> dict[str, int]:
+        """How many cells each collection has."""
+        if self._fetched is None:
+            return dict(self._frame.groupBy("collection_name").count().collect())
+        return Counter(self._fetched["collection_name"].to_pylist())
+
     def assign(self, rows: DataFrame, key: Sequence[str], cell: str = "cell") -> DataFrame:
         """Add the cell whose centre is nearest to each row's ``vector``; null for a null or zero vector."""
         return self._with_cells(rows, key, F.lit(1), F.lit(0)).withColumn(cell, F.get("_cells", 0)).drop("_cells")

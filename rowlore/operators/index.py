@@ -4,8 +4,10 @@ Records are stored sorted by cell. A search scores a query exactly, but only aga
 centres are nearest to it. The number of those cells, ``probes``, trades recall against work.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,26 +19,39 @@ from rowlore.operators.cells import learn_cells
 from rowlore.operators.centres import CELL_KEY, Centres
 from rowlore.operators.collection import PAYLOAD, Collection
 from rowlore.operators.nearest import nearest
-from rowlore.operators.ranking import top_k
 from rowlore.operators.skew import salted_join
 from rowlore.operators.versions import KeyedTable
 from rowlore.sources.files import Folder, materialized, scratch_scope
 from rowlore.sources.output import OutputTable, Step
+from rowlore.sources.reports import is_report, read_report, write_report
 
 _ALL_CELLS = 2**31 - 1
-_TRIAL_QUERIES = 48
-_LEAST_TRIAL_DEPTH = 20
+
+
+class Width(NamedTuple):
+    """How wide to search when the caller names no number of cells.
+
+    Where ``VectorIndex.calibrate`` has measured a collection to at least the query's depth, it is the fewest
+    cells that reached ``recall``. Otherwise it is ``share`` of the cells, at least ``least_cells``, and more
+    until they hold ``records_per_hit`` records for every hit wanted.
+    """
+
+    recall: float = 0.97
+    share: float = 0.25
+    least_cells: int = 8
+    records_per_hit: int = 10
 
 
 class VectorIndex(KeyedTable):
     """The centres and the cell-tagged records of a few collections, in one folder.
 
-    Records and queries come with ``collection_name`` and a vector in either form. Once centres are
-    stored they stay fixed, and the writes of a keyed table add, move and remove records.
+    Records and queries come with ``collection_name`` and a vector in either form. The writes of a keyed
+    table add, move and remove records, and leave the centres as they are.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder / "records", RECORD_KEY)
+        self._folder = folder
         self._centre_table = OutputTable(folder / "centres")
 
     @property
@@ -50,18 +65,30 @@ class VectorIndex(KeyedTable):
     def learn(self, records: DataFrame, keep_records: bool = True, step: Step | None = None) -> None:
         """Learn and store the centres, and index the records unless they only serve as examples."""
         if self.is_learned:
-            raise FileExistsError(f"{self._centre_table.folder} already holds centres, and those stay fixed.")
+            raise FileExistsError(f"{self._centre_table.folder} already holds centres.")
+        self._learn(records, keep_records, step)
 
-        def indexed(members: DataFrame) -> DataFrame:
-            self.load(members)
-            return self.rows("cell", "vector", "norm")
+    def mirror(self, records: DataFrame, keep_centres: bool = True) -> None:
+        """Make the index hold exactly these records, each with an ``embedding``. The first call learns it.
 
-        has_direction = F.col("norm") > 0 if "vector" in records.columns else ~vectors.all_zero()
+        A later call writes only the records that are new, changed or gone. If there are any and
+        ``keep_centres`` is off, it learns anew, so that every centre is again the mean of its cell.
+        """
+        records = _with_direction(records).withColumn("fingerprint", F.xxhash64("embedding"))
+        if not self.is_learned or not (keep_centres or self._is_as_learned):
+            self._learn(records)
+            return
+        stored = self.rows("fingerprint").withColumnRenamed("fingerprint", "stored")
+        differing = records.join(stored, RECORD_KEY, "full").where("fingerprint IS DISTINCT FROM stored")
         with scratch_scope():
-            centres = learn_cells(vectors.pack(records.where(has_direction)), indexed if keep_records else materialized)
-            counted_at = self.table.version if keep_records else None
-            self._centre_table.replace(centres.frame, step, {"counted_at": counted_at})
-        self.table.purge()
+            changes = materialized(differing.withColumn("deleted", F.isnull("fingerprint")).drop("stored"))
+            if changes.isEmpty():
+                return
+            if keep_centres:
+                self.put(changes)
+                self.tidy()
+            else:
+                self._learn(records)
 
     def follow(self, collection: Collection) -> None:
         """Index a collection with its payloads: all records at first, and later only those that have changed."""
@@ -82,21 +109,22 @@ class VectorIndex(KeyedTable):
         self,
         queries: DataFrame,
         k: int | Column,
-        probes: int | Column | Mapping[str, int],
+        probes: int | Column | Width = Width(),
         query_key: Sequence[str] = ("question_id",),
         fill_up: bool = True,
         columns: Sequence[str] = (),
     ) -> DataFrame:
         """The best ``k`` records in each query's nearest cells with their ``columns``, ranked as by exact search.
 
-        ``probes`` is a number, a column of the queries, or a number per collection. With ``fill_up``
-        further cells are searched where those hold fewer than ``k`` records.
+        Only those cells are read. ``probes`` is their number, a column of the queries, or a rule. With
+        ``fill_up`` further cells are searched where they hold fewer than ``k`` records.
         """
-        if isinstance(probes, Mapping):
-            probes = F.coalesce(lookup("collection_name", probes), F.lit(1))
+        covering = k
+        if isinstance(probes, Width):
+            probes, covering = self._probes_and_covering(probes, F.lit(k))
         centres = self._with_current_sizes() if fill_up else self.centres
         queries = vectors.pack(queries)
-        routes = centres.route(queries, query_key, probes, k if fill_up else 0)
+        routes = centres.route(queries, query_key, probes, covering if fill_up else 0)
         records = self.members("vector", *columns)
         return nearest(queries, records, k, query_key=query_key, within=CELL_KEY, routes=routes)
 
@@ -106,69 +134,101 @@ class VectorIndex(KeyedTable):
         """The true best ``k`` records of each query's collection, with their cells."""
         return nearest(queries, self.members("vector"), k, query_key=query_key, within=["collection_name"])
 
-    def tune(self, queries: DataFrame, k: int | Column, recall: float, query_id: str = "question_id") -> dict[str, int]:
-        """Per collection, the fewest probes that reach ``recall`` on a few dozen of these queries.
+    def calibrate(self, questions: DataFrame, k: int) -> DataFrame:
+        """Measure recall against width on all these questions, and keep the curve for searches with these centres.
 
-        How wide a search must be depends on how well the vectors cluster, so it is measured: the
-        trial queries are searched exactly, and each true hit tells how far out its cell lay. The best
-        hits must reach ``recall`` on their own too, since a match on a rare word can lie far from the rest.
+        The questions are searched exactly, and each true hit tells how far out its cell lay. Returns, per
+        collection and number of ``probes`` that adds a hit, the ``recall`` at ``k`` and that of the best hit alone.
+        A search must reach both, since a match on a rare word can lie far from the rest.
         """
-        by_lot = [F.xxhash64(query_id), query_id]
-        trial = top_k(queries, ["collection_name"], by_lot, _TRIAL_QUERIES, rank="_lot", spread_by=query_id)
-        trial = materialized(vectors.pack(trial))
-        true_hits = self.exact_search(trial, F.greatest(F.lit(k), F.lit(_LEAST_TRIAL_DEPTH)), [query_id])
-        # Every query counts the same, however many hits it has.
-        weight = F.ceil(1_000_000 / F.count("*").over(Window.partitionBy(query_id)))
-        ranks = true_hits.withColumn("weight", weight).join(
-            self.centres.route(trial, [query_id], _ALL_CELLS), [query_id, "cell"]
-        )
-        for_all = F.percentile("cell_rank", recall, F.col("weight"))
-        for_best = F.percentile(F.expr("IF(hit_rank = 1, cell_rank, NULL)"), recall)
-        return dict(ranks.groupBy("collection_name").agg(F.ceil(F.greatest(for_all, for_best))).collect())
+        with scratch_scope():
+            questions = materialized(vectors.pack(questions))
+            # Every question counts the same, however many hits it has. Whole weights add up in any order.
+            weight = F.ceil(1_000_000 / F.count("*").over(Window.partitionBy("question_id")))
+            true_hits = self.exact_search(questions, k).withColumn("weight", weight)
+            ranks = true_hits.join(self.centres.route(questions, ["question_id"], _ALL_CELLS), ["question_id", "cell"])
+            gains = ranks.groupBy("collection_name", F.col("cell_rank").alias("probes")).agg(
+                F.sum("weight").alias("recall"), F.count_if(F.col("hit_rank") == 1).alias("best_hit_recall")
+            )
+            whole = Window.partitionBy("collection_name")
+            shares = [
+                (F.sum(gain).over(whole.orderBy("probes")) / F.sum(gain).over(whole)).alias(gain)
+                for gain in ("recall", "best_hit_recall")
+            ]
+            return write_report(self._curve, gains.select("collection_name", F.lit(k).alias("k"), "probes", *shares))
 
     def recall_curve(self, questions: DataFrame, widths: Sequence[int], k: int) -> DataFrame:
         """Per collection and width: mean recall at ``k`` and mean share of the records scanned.
 
-        Width 0 stands for all cells. A hit is correct if it scores at least as well as the last
-        hit of exact search.
+        Every width is really searched, also width 0, which stands for all cells. A hit is correct if it
+        scores at least as well as the last hit of exact search.
         """
-        key = ["question_id", "probes"]
-        questions = questions.select("question_id", "collection_name", "embedding")
+        key, cells = ["question_id", "probes"], F.when(F.col("probes") > 0, F.col("probes")).otherwise(_ALL_CELLS)
+        questions = materialized(vectors.pack(questions.select("question_id", "collection_name", "embedding")))
         trials = questions.withColumn("probes", F.explode(F.lit(sorted(set(widths)))))
-        narrow_trials = trials.where("probes > 0")
 
         exact = self.exact_search(questions, k).groupBy("question_id")
         exact = exact.agg(F.min("score").alias("bar"), F.count("*").alias("exact_hits"))
-        found = self.search(narrow_trials, k, F.col("probes"), key, fill_up=False).groupBy(key)
+        found = self.search(trials, k, cells, key, fill_up=False).groupBy(key)
         found = found.agg(F.collect_list("score").alias("scores"))
 
         sizes = self.members().groupBy(CELL_KEY).agg(F.count("*").alias("size"))
         sizes = sizes.withColumn("total", F.sum("size").over(Window.partitionBy("collection_name")))
-        probed = self.centres.route(vectors.pack(narrow_trials), key, F.col("probes"))
-        scanned = salted_join(probed, sizes, CELL_KEY, spread_by=key).groupBy(key)
+        scanned = salted_join(self.centres.route(trials, key, cells), sizes, CELL_KEY, spread_by=key).groupBy(key)
         scanned = scanned.agg(F.sum("size").alias("scanned"), F.max("total").alias("total"))
 
-        def unless_all_cells(share: Column) -> Column:
-            return F.when(F.col("probes") == 0, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
-
         correct = F.array_size(F.filter("scores", lambda score: score >= F.col("bar")))
         return (
-            trials.drop("embedding")
+            trials.select(*key, "collection_name")
             .join(exact, "question_id")
             .join(found, key, "left")
             .join(scanned, key, "left")
             .groupBy("collection_name", "probes")
             .agg(
                 F.count("*").alias("questions"),
-                unless_all_cells(F.sum(correct) / F.sum("exact_hits")).alias("recall"),
-                unless_all_cells(F.sum("scanned") / (F.count("*") * F.max("total"))).alias("scanned_share"),
+                (F.sum(correct) / F.sum("exact_hits")).alias("recall"),
+                (F.sum("scanned") / (F.count("*") * F.max("total"))).alias("scanned_share"),
             )
+            .fillna(0.0, ["recall", "scanned_share"])
         )
 
+    @property
+    def _curve(self) -> Folder:
+        return self._folder / f"recall-of-centres-{self._centre_table.version}"
+
+    @property
+    def _is_as_learned(self) -> bool:
+        (facts,) = self._centre_table.writes.values()
+        return facts["counted_at"] == self.table.version
+
+    def _learn(self, records: DataFrame, keep_records: bool = True, step: Step | None = None) -> None:
+        with scratch_scope():
+            members, centres = learn_cells(vectors.pack(_with_direction(records)))
+            if self.is_learned:
+                # After a stop the index must be learned again, rather than pair old centres with new cells.
+                self._centre_table.commit({})
+            if keep_records:
+                self.load(members)
+            counted_at = self.table.version if keep_records else None
+            self._centre_table.replace(centres.frame, step, {"counted_at": counted_at})
+        vars(self).pop("centres", None)
+
+    def _probes_and_covering(self, width: Width, k: Column) -> tuple[Column, Column]:
+        measured = {}
+        if is_report(self._curve):
+            enough = read_report(self._curve).where(F.least("recall", "best_hit_recall") >= width.recall)
+            # This is one row per collection.
+            fewest = enough.groupBy("collection_name", "k").agg(F.min("probes")).collect()
+            measured = {name: F.when(k <= depth, probes) for name, depth, probes in fewest}
+        shares = {name: math.ceil(width.share * cells) for name, cells in self.centres.cell_counts().items()}
+        by_rule = F.greatest(lookup("collection_name", shares), F.lit(width.least_cells))
+        by_curve = lookup("collection_name", measured)
+        plenty = F.least(k.cast("bigint") * width.records_per_hit, F.lit(_ALL_CELLS))
+        return F.coalesce(by_curve, by_rule), F.when(by_curve.isNull(), plenty).otherwise(k)
+
     def _with_current_sizes(self) -> Centres:
         """The centres with their member counts brought up to date, if records have changed since learning."""
-        (facts,) = self._centre_table.writes.values()
-        if facts["counted_at"] == self.table.version:
+        if self._is_as_learned:
             return self.centres
         sizes = self.members().groupBy(CELL_KEY).agg(F.count("*").alias("members"))
         return Centres(self._centre_table.read().drop("members").join(sizes, CELL_KEY))
@@ -182,3 +242,7 @@ class VectorIndex(KeyedTable):
         # Rebalancing keeps a cell in one file but splits an oversized one. File statistics then let
         # a search skip the cells that it doesn't probe.
         return versions.hint("rebalance", *CELL_KEY).sortWithinPartitions(CELL_KEY)
+
+
+def _with_direction(records: DataFrame) -> DataFrame:
+    return records.where(F.col("norm") > 0 if "vector" in records.columns else ~vectors.all_zero())

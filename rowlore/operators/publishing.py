@@ -21,9 +21,7 @@ from rowlore.operators.skew import measured_join
 from rowlore.session import ship_package
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
-from rowlore.sources.output import OutputTable, Step
-
-DEFAULT_PARTITIONS = 3
+from rowlore.sources.output import WRITE_COLUMN, OutputTable, Step
 
 # The text of a message's key.
 _KEY_TEMPLATE = "Struct{{id={id}}}"
@@ -88,14 +86,26 @@ class Topics:
     """A folder of topics. A key always goes to the same partition, whose offsets have no gaps.
 
     The newest write notes at which offsets it starts, so publishing never has to count older ones.
+    Those are folded as they pile up. Every message has the number of its ``publication``, by which
+    consumers keep their place whatever is folded.
     """
 
-    def __init__(self, folder: Folder, partitions: int = DEFAULT_PARTITIONS):
+    def __init__(self, folder: Folder, partitions: int = shop.TOPIC_PARTITIONS):
         self.table = OutputTable(folder, ["topic"])
         self._partitions = partitions
         if any(len(offsets) != partitions for offsets in self._progress()["starts"].values()):
             raise ValueError(f"The topics in {folder} weren't begun with {partitions} partitions.")
 
+    @property
+    def publication(self) -> int:
+        """The number of the newest publication, or 0 before the first."""
+        return self._progress()["publication"]
+
+    def read(self, after: int = 0) -> DataFrame:
+        """The messages that were published after a publication, by default all."""
+        recent = [name for name, facts in self.table.writes.items() if facts["publication"] > after]
+        return self.table.read_writes(recent).where(F.col("publication") > after).drop("publication", WRITE_COLUMN)
+
     def has_begun(self, topic: str) -> bool:
         return topic in self._progress()["starts"]
 
@@ -124,7 +134,7 @@ class Topics:
         return compared.where("published_lsn IS NULL OR lsn > published_lsn"), overtaken
 
     def _progress(self) -> dict:
-        return next(reversed(self.table.writes.values()), {"starts": {}, "has_changes": False})
+        return next(reversed(self.table.writes.values()), {"publication": 0, "starts": {}, "has_changes": False})
 
     def _end_offsets(self) -> dict[str, list[int]]:
         ends = deepcopy(self._progress()["starts"])
@@ -142,7 +152,21 @@ class Topics:
         placed = messages.withColumn("partition_id", hash_bucket(self._partitions, "msg_key").cast("int"))
         placed = number_rows(placed, PARTITION_KEY, [order], "place")
         columns = ["topic", "msg_key", "lsn", "deleted", "schema_id", "msg_value", "partition_id"]
-        rows = placed.select(*columns, (start + F.col("place") - 1).alias("msg_offset"))
-        writes = {name: {} for name in self.table.writes}
-        writes[self.table.stage(rows)] = {"starts": starts, "has_changes": has_changes}
-        self.table.commit(writes, rows.schema, step)
+        facts = {"publication": self.publication + 1, "starts": starts, "has_changes": has_changes}
+        rows = placed.select(
+            *columns, (start + F.col("place") - 1).alias("msg_offset"), F.lit(facts["publication"]).alias("publication")
+        )
+        writes = {name: _without_progress(earlier) for name, earlier in self.table.writes.items()}
+        # Without a level, the newest write is never folded and stays the last.
+        self.table.commit(writes | {self.table.stage(rows): facts | {"level": None}}, rows.schema, step)
+        self.table.tidy(self._fold)
+
+    def _fold(self, names: list[str], level: int) -> None:
+        writes = self.table.writes
+        facts = {"publication": max(writes[name]["publication"] for name in names), "level": level}
+        folded = self.table.stage(self.table.read_writes(names).drop(WRITE_COLUMN))
+        self.table.commit({folded: facts} | {name: kept for name, kept in writes.items() if name not in names})
+
+
+def _without_progress(facts: dict) -> dict:
+    return {"publication": facts["publication"], "level": facts["level"] or 0}

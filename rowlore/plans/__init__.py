@@ -8,7 +8,7 @@ interval such as ``"10 seconds"``.
 ``JOBS`` has them all by name. The ``*_sql`` modules restate their results in DuckDB SQL.
 """
 
-from rowlore.plans import answers, capture, catalog, corpus, loads, search, store, timings, topics
+from rowlore.plans import answers, capture, catalog, corpus, loads, search, store, stored, timings, topics
 from rowlore.plans.registry import JOBS
 
-__all__ = ["JOBS", "answers", "capture", "catalog", "corpus", "loads", "search", "store", "timings", "topics"]
+__all__ = ["JOBS", "answers", "capture", "catalog", "corpus", "loads", "search", "store", "stored", "timings", "topics"]

@@ -16,15 +16,23 @@ from rowlore.operators import answers, documents, evaluation, links
 from rowlore.operators.answers import PROMPT_TEMPLATE
 from rowlore.operators.collection import PAYLOAD, Collection
 from rowlore.operators.documents import DOCUMENT_COLUMNS
-from rowlore.operators.index import VectorIndex
+from rowlore.operators.index import Width
 from rowlore.operators.nearest import nearest
 from rowlore.operators.ranking import first_per_key
 from rowlore.operators.skew import look_up
 from rowlore.plans.capture import captured_topics
-from rowlore.plans.corpus import shop_documents, shop_rows, stored_corpus, text_collection
-from rowlore.plans.loads import feed_folder, topic_load
+from rowlore.plans.corpus import shop_documents, shop_rows, stored_corpus
+from rowlore.plans.loads import feed_folder, topic_collection, topic_load
 from rowlore.plans.registry import job
-from rowlore.plans.search import DEFAULT_K, DEFAULT_RECALL, WIDE_K, replayed_hits, search_documents, usable
+from rowlore.plans.search import (
+    DEFAULT_K,
+    DEFAULT_RECALL,
+    WIDE_K,
+    VectorSearch,
+    indexed_questions,
+    search_documents,
+    usable,
+)
 from rowlore.plans.store import across, filled_collections
 from rowlore.sources.files import Folder, materialized
 from rowlore.sources.inputs import Data, read_table, stream_files, stream_table
@@ -51,7 +59,8 @@ def _questions(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _replayed_contexts(spark: SparkSession, data: Data, k: int = DEFAULT_K) -> DataFrame:
-    return answers.with_contexts(_questions(spark, data), replayed_hits(spark, data, k))
+    search = VectorSearch(spark, data)
+    return answers.with_contexts(_questions(spark, data), search.hits(search.questions(), k, PAYLOAD))
 
 
 @job
@@ -68,8 +77,9 @@ def rag_answer(
 ) -> DataFrame:
     """Answer questions from the shop's rows: render, embed, store, retrieve ``k``, prompt, generate.
 
-    ``questions`` is a Parquet table of ``question_id, question``, by default the data folder's. A
-    collection that is already filled, such as one that a stream keeps current, is searched as it is.
+    ``questions`` is a Parquet table of ``question_id, question``, by default the data folder's. The stored
+    documents are brought up to date first. A named ``collection`` that is already filled, such as one that a
+    stream keeps current, is searched as it is.
     """
     folder = Folder.for_job(spark, out)
     corpus = stored_corpus(folder, data, embedder or hashing_embedder(768), collection)
@@ -93,15 +103,13 @@ def indexed_answer(
     """Answer like ``rag_answer``, but through an index, so that a question meets only its nearest cells.
 
     The first run learns the index; a later one adds what the collection has gained. ``probes`` cells
-    are searched. Without it the width is tuned to reach ``recall``, which costs one exact search.
+    are searched. Without it the width is the one that ``ann_calibrate`` found for ``recall``, and else half
+    of the cells: a question's words often match a sentence that lies far from its nearest centres.
     """
     folder, questions = Folder.for_job(spark, out), _questions(spark, data)
     corpus = stored_corpus(folder, data, embedder or hashing_embedder(768), collection)
-    index = VectorIndex(corpus.index_folder)
-    index.follow(corpus)
-    asked = materialized(corpus.embed_questions(questions.select("question_id", "question")))
-    asked = asked.where("norm > 0").withColumn("collection_name", F.lit(corpus.settings.name))
-    hits = index.search(asked, k, probes or index.tune(asked, k, recall), columns=PAYLOAD)
+    index, asked = indexed_questions(corpus, questions)
+    hits = index.search(asked, k, probes or Width(recall, share=0.5), columns=PAYLOAD)
     prompts = answers.with_prompts(answers.with_contexts(questions, hits))
     answered = answers.answer_into(folder / "indexed_answers", prompts, model or extractive_model())
     return answered.selectExpr(*_FULL_ANSWER)
@@ -136,10 +144,14 @@ def capture_to_answer(
     """
     folder, embedder = Folder.for_job(spark, out), embedder or hashing_embedder(768)
     topics = captured_topics(folder, data)
-    collection = text_collection(folder, embedder, f"captured_{embedder.dim}")
-    schema = topics.read_writes(topics.writes).schema
-    messages = stream_files(spark, topics.paths(topics.writes), schema, basePath=topics.folder.path)
-    topic_load(feed_folder(collection, "capture"), data).run(messages, partial(loaders.upsert_messages, collection))
+    collection = topic_collection(folder, embedder, f"captured_{embedder.dim}")
+    state, table = feed_folder(collection, "capture"), topics.table
+    receipts, schema = OutputTable(state / "consumed"), table.read_writes(table.writes).schema
+    messages = stream_files(spark, table.paths(table.writes), schema, basePath=table.folder.path)
+    # Folding puts old messages into new files. Their statistics let the scan skip them.
+    unread = messages.where(F.col("publication") > receipts.last_step("topics"))
+    topic_load(state, data).run(unread, partial(loaders.upsert_messages, collection))
+    receipts.commit({}, step=Step("topics", topics.publication))
     prompts = prompts_for(_questions(spark, data), collection, k)
     return answers.answer_into(folder / "answers", prompts, model or extractive_model()).selectExpr(*_BRIEF_ANSWER)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowlore import shop
 from rowlore.operators import changes, documents, publishing
-from rowlore.operators.publishing import DEFAULT_PARTITIONS
+from rowlore.operators.publishing import Topics
 from rowlore.operators.ranking import slices
 from rowlore.operators.versions import KeyedTable
 from rowlore.plans.registry import job
@@ -17,7 +17,8 @@ from rowlore.shop import ShopTable
 from rowlore.sources.brokers import Brokers
 from rowlore.sources.files import Folder, scratch_scope
 from rowlore.sources.inputs import Data, read_exports, read_table, stream_table
-from rowlore.sources.output import OutputTable, Step
+from rowlore.sources.output import Step
+from rowlore.sources.reports import write_report
 from rowlore.streaming.capture import Capture
 
 
@@ -33,8 +34,7 @@ def cdc_snapshot(spark: SparkSession, data: Data, out: str | None = None) -> Dat
         )
         for table, rows in read_exports(spark, data).items()
     ]
-    snapshot = OutputTable(Folder.for_job(spark, out) / "snapshot", ["source_table"])
-    return snapshot.replace(reduce(DataFrame.union, parts)).read()
+    return write_report(Folder.for_job(spark, out) / "snapshot", reduce(DataFrame.union, parts), ["source_table"])
 
 
 @job
@@ -51,7 +51,7 @@ def cdc_unwrap(spark: SparkSession, data: Data, out: str | None = None, tables:
     Envelopes without a usable row image go to a quarantine table.
     """
     log, listed = read_table(spark, data, "change_log"), shop.listed_tables(tables)
-    OutputTable(Folder.for_job(spark, out) / "unusable_changes").replace(changes.unusable(log, listed))
+    write_report(Folder.for_job(spark, out) / "unusable_changes", changes.unusable(log, listed))
     row_json = changes.image_json(listed).alias("row_json")
     flat = changes.unwrap(log, listed).select("lsn", "source_table", F.col("id").alias("row_id"), "deleted", row_json)
     return flat.distinct()
@@ -84,10 +84,10 @@ def topic_publish(
     messages = publishing.encode(logged, routes).select("lsn", "topic", "msg_key", "schema_id", "msg_value")
     published, _ = concurrently(
         spark,
-        lambda: OutputTable(folder / "published", ["topic"]).replace(messages.distinct()),
-        lambda: OutputTable(folder / "unroutable_changes").replace(publishing.unroutable(logged, routes)),
+        lambda: write_report(folder / "published", messages.distinct(), ["topic"]),
+        lambda: write_report(folder / "unroutable_changes", publishing.unroutable(logged, routes)),
     )
-    return published.read()
+    return published
 
 
 @job
@@ -97,7 +97,7 @@ def cdc_capture(
     out: str | None = None,
     tables: str = shop.ALL_TABLES,
     topic_prefix: str = shop.TOPIC_PREFIX,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int = shop.TOPIC_PARTITIONS,
     send_to: Brokers | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -115,10 +115,10 @@ def captured_topics(
     data: Data,
     tables: Sequence[ShopTable] = shop.TABLES,
     topic_prefix: str = shop.TOPIC_PREFIX,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int = shop.TOPIC_PARTITIONS,
     send_to: Brokers | None = None,
     every: str | None = None,
-) -> OutputTable:
+) -> Topics:
     """Bring the folder's topics up to date. What can't be published is listed in ``unpublished``."""
     spark = folder.spark
     routes = publishing.find_routes(read_table(spark, data, "writer_schemas"), tables, topic_prefix)
@@ -127,7 +127,7 @@ def captured_topics(
         capture.publish_snapshot(read_exports(spark, data, capture.awaiting_snapshot(), repeatable=True))
     # The log's files aren't in log order, so all that are there must be put in order together.
     capture.follow(stream_table(spark, data, "change_log", bounded_batches=False), every)
-    return capture.topics.table
+    return capture.topics
 
 
 @job

@@ -21,7 +21,8 @@ from rowlore.plans.registry import job
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
 from rowlore.sources.inputs import Data, read_exports, read_table, stream_files
-from rowlore.sources.output import OutputTable, Step
+from rowlore.sources.output import Step
+from rowlore.sources.reports import write_report, write_table
 from rowlore.streaming.runner import consume
 
 
@@ -47,19 +48,27 @@ def store_in(folder: Folder) -> VectorStore:
     return VectorStore(folder / "store")
 
 
-def text_collection(folder: Folder, embedder: Embedder, name: str | None = None) -> Collection:
+def text_collection(folder: Folder, embedder: Embedder, name: str) -> Collection:
     """An output folder's collection for this model, created if it is absent."""
-    (collection,) = store_in(folder).for_texts({name or f"webshop_{embedder.dim}": embedder})
+    (collection,) = store_in(folder).for_texts({name: embedder})
     return collection
 
 
-def stored_corpus(
-    folder: Folder, data: Data, embedder: Embedder, name: str | None = None, columns: Sequence[str] = DOCUMENT_COLUMNS
-) -> Collection:
-    """A collection that holds the corpus. One that has been filled before is used as it is."""
-    collection = text_collection(folder, embedder, name)
+def corpus_name(embedder: Embedder) -> str:
+    """The collection that holds the snapshot's documents and nothing else. No stream writes to it by default."""
+    return f"corpus_{embedder.dim}"
+
+
+def stored_corpus(folder: Folder, data: Data, embedder: Embedder, name: str | None = None) -> Collection:
+    """The collection of the tables' documents, brought up to date by embedding only what differs.
+
+    A collection that the caller names is used as it stands, unless it has never been filled.
+    """
+    collection = text_collection(folder, embedder, name or corpus_name(embedder))
     if not collection.table.exists:
-        collection.load(as_records(shop_documents(folder.spark, data, columns)))
+        collection.load(as_records(shop_documents(folder.spark, data)))
+    elif name is None:
+        collection.refresh(shop_documents(folder.spark, data).withColumnRenamed("doc_id", "record_id"))
     return collection
 
 
@@ -131,7 +140,7 @@ def render_stock(spark: SparkSession, data: Data) -> DataFrame:
 def corpus_union(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Write all ten tables as one corpus, separated by entity, each document with its JSON payload."""
     corpus = shop_documents(spark, data).withColumn("payload", payload_json())
-    return OutputTable(Folder.for_job(spark, out) / "corpus", ["entity"]).replace(corpus).read()
+    return write_report(Folder.for_job(spark, out) / "corpus", corpus, ["entity"])
 
 
 @job
@@ -175,13 +184,13 @@ def _of_size(dim: int, embedder: Embedder | None) -> Embedder:
 
 @job
 def embed_384(spark: SparkSession, data: Data, out: str | None = None, embedder: Embedder | None = None) -> DataFrame:
-    """Embed the corpus in 384 dimensions and store it with the model's name."""
+    """Embed the corpus in 384 dimensions and store it with the model's name. A rerun embeds only what changed."""
     return _document_vectors(stored_corpus(Folder.for_job(spark, out), data, _of_size(384, embedder)))
 
 
 @job
 def embed_768(spark: SparkSession, data: Data, out: str | None = None, embedder: Embedder | None = None) -> DataFrame:
-    """Embed the corpus in 768 dimensions and store it with the model's name."""
+    """Embed the corpus in 768 dimensions and store it with the model's name. A rerun embeds only what changed."""
     return _document_vectors(stored_corpus(Folder.for_job(spark, out), data, _of_size(768, embedder)))
 
 
@@ -196,15 +205,26 @@ def embed_with_model(
 ) -> DataFrame:
     """Embed the corpus with a slow, pretrained model, in batches that are kept if the run stops.
 
-    The corpus is written once and then streamed through the model, ``batch_bytes`` of its files at
-    a time. The model is ``embedder``, else the one named in the session, else the offline one.
+    The documents that the collection lacks, or holds in another form, are written down and then streamed
+    through the model, ``batch_bytes`` of their files at a time. So a run after a stop, or after the tables
+    changed, does only what is left. The model is ``embedder``, else the one named in the session, else the
+    offline one.
     """
-    folder = Folder.for_job(spark, out)
-    target = text_collection(folder, embedder or configured_embedder(spark), collection)
-    state, corpus = target.feeds / "corpus", shop_documents(spark, data)
-    written = OutputTable(state / "documents").replace(corpus, Step("corpus"))
-    files = stream_files(spark, written.paths(written.writes), corpus.schema, maxBytesPerTrigger=str(batch_bytes))
-    consume(files, state / "checkpoint", lambda batch, step: target.put(as_records(batch), step))
+    embedder = embedder or configured_embedder(spark)
+    target = text_collection(Folder.for_job(spark, out), embedder, collection or corpus_name(embedder))
+    pending = target.corrections(shop_documents(spark, data).withColumnRenamed("doc_id", "record_id"))
+
+    def embed_batch(batch: DataFrame, _: Step) -> None:
+        target.put(dealt_out(batch, "record_id"))
+        target.tidy()
+
+    state = Folder.scratch(spark, "embedding")
+    try:
+        write_table(state / "pending", pending)
+        files = stream_files(spark, [(state / "pending").path], pending.schema, maxBytesPerTrigger=str(batch_bytes))
+        consume(files, state / "checkpoint", embed_batch)
+    finally:
+        state.discard()
     return _document_vectors(target)
 
 
@@ -218,7 +238,7 @@ def embed_questions(
     the one that an existing collection was filled with is refused.
     """
     embedders = [embedder] if embedder else [hashing_embedder(384), hashing_embedder(768)]
-    collections = store_in(Folder.for_job(spark, out)).for_texts({f"webshop_{model.dim}": model for model in embedders})
+    collections = store_in(Folder.for_job(spark, out)).for_texts({corpus_name(model): model for model in embedders})
     questions = read_table(spark, data, "shop_questions").select("question_id", "question")
     embedded = [
         collection.embed_questions(questions).withColumn("dim", F.lit(collection.settings.dim))

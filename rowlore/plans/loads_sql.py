@@ -20,9 +20,11 @@ def _last_versions(messages: str) -> str:
     """
 
 
-INSERTED_RECORDS = with_norms(_first_versions(ACCEPTED_MESSAGES), 384)
+FIRST_DOCUMENTS, LAST_DOCUMENTS = _first_versions(ACCEPTED_MESSAGES), _last_versions(ACCEPTED_MESSAGES)
 
-UPSERTED_RECORDS = with_norms(_last_versions(ACCEPTED_MESSAGES), 768)
+INSERTED_RECORDS = with_norms(FIRST_DOCUMENTS, 384)
+
+UPSERTED_RECORDS = with_norms(LAST_DOCUMENTS, 768)
 
 _FOLLOWED_CUSTOMERS = f"""
 SELECT * FROM ({ACCEPTED_MESSAGES}) SEMI JOIN ({MESSAGES_SINCE_START}) USING (topic, partition_id, msg_offset)
@@ -30,6 +32,16 @@ WHERE source_table = 'webshop.customer'
 """
 SYNCED_CUSTOMERS = f"SELECT * EXCLUDE (entity) FROM ({with_norms(_last_versions(_FOLLOWED_CUSTOMERS), 768)})"
 
+_HISTORY = f"FROM ({ACCEPTED_MESSAGES}) ANTI JOIN ({MESSAGES_SINCE_START}) USING (topic, partition_id, msg_offset)"
+LOADED_THEN_SYNCED_RECORDS = with_norms(
+    f"""
+    WITH followed AS MATERIALIZED ({_FOLLOWED_CUSTOMERS})
+    SELECT *, 'load' AS phase FROM ({_first_versions(f"{_HISTORY} ANTI JOIN followed USING (source_table, id)")})
+    UNION ALL SELECT *, 'sync' FROM ({_last_versions("FROM followed")})
+    """,
+    768,
+)
+
 PUSHED_REQUESTS = f"""
 SELECT doc_id, IF(deleted, 'delete', 'lists') AS shape, IF(deleted, NULL, {PAYLOAD}) AS payload FROM (
     SELECT {DOCUMENT}, deleted FROM ({_FOLLOWED_CUSTOMERS})

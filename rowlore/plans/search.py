@@ -1,7 +1,10 @@
-"""Exact and approximate nearest-neighbour search."""
+"""Exact and approximate nearest-neighbour search.
 
-import time
-from collections.abc import Sequence
+The exact searches take ``collection``, the name of one that is stored in ``out``, and then read only its vectors.
+Without it, texts are searched in the shop's tables and vectors in what the request log leaves.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -14,25 +17,25 @@ from rowlore.models.base import Embedder
 from rowlore.models.offline import hashing_embedder
 from rowlore.operators import calls
 from rowlore.operators.calls import RECORD_KEY, SHOP_COLLECTIONS
-from rowlore.operators.collection import PAYLOAD
+from rowlore.operators.collection import PAYLOAD, Collection
 from rowlore.operators.embedding import dealt_out, embed
-from rowlore.operators.index import VectorIndex
+from rowlore.operators.index import VectorIndex, Width
 from rowlore.operators.nearest import nearest
-from rowlore.plans.corpus import shop_documents, stored_corpus
+from rowlore.plans.corpus import shop_documents
 from rowlore.plans.registry import job
-from rowlore.plans.store import replayed_records
+from rowlore.plans.store import open_collection, replayed_records
 from rowlore.session import concurrently
 from rowlore.sources.files import Folder, materialized, scratch_scope
 from rowlore.sources.inputs import Data, read_table, stream_table
 from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable
-from rowlore.sources.timing_files import TimingLogs
+from rowlore.sources.reports import write_report
 from rowlore.streaming import loaders
 from rowlore.streaming.runner import consume
 
 DEFAULT_K = 200
 WIDE_K = 800
-DEFAULT_RECALL = 0.97
+DEFAULT_RECALL = Width().recall
 
 # The question and the depths of the standing search trial.
 TRIAL_QUESTION = "What is the email of customer John Doe?"
@@ -46,69 +49,132 @@ def one_question(spark: SparkSession, question: str) -> DataFrame:
     return literal_rows(spark, [(0, question)], "question_id bigint, question string")
 
 
-def search_documents(questions: DataFrame, documents: DataFrame, k: int, embedder: Embedder) -> DataFrame:
-    """The ``k`` documents nearest to each question's text. Vectors are scored as they are made, never stored."""
+def search_documents(
+    questions: DataFrame, documents: DataFrame, k: int, embedder: Embedder, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``k`` documents nearest to each question's text, with some ``columns`` or all.
+
+    Vectors are scored as they are made, and never stored.
+    """
     asked = embed(questions.select("question_id", "question"), embedder, "question")
-    return nearest(asked, embed(dealt_out(documents), embedder), k, record_key="doc_id")
+    records = embed(dealt_out(documents), embedder)
+    if columns is not None:
+        records = records.select("doc_id", *columns, "vector")
+    return nearest(asked, records, k, record_key="doc_id")
 
 
-def usable(queries: DataFrame, report: Folder | None = None, metric: str = "cosine") -> DataFrame:
-    """The queries whose vectors fit a shop collection. The others go to ``report`` with their reason."""
-    checked = calls.check_queries(queries, SHOP_COLLECTIONS, metric)
+def usable(
+    queries: DataFrame, report: Folder | None = None, metric: str = "cosine", dims: Mapping[str, int] = SHOP_COLLECTIONS
+) -> DataFrame:
+    """The queries whose vectors fit their collection. The others go to ``report`` with their reason."""
+    checked = calls.check_queries(queries, dims, metric)
     if report:
-        OutputTable(report).replace(checked.where(F.isnotnull("reason")).drop("embedding").distinct())
+        write_report(report, checked.where(F.isnotnull("reason")).drop("embedding").distinct())
     return checked.where(F.isnull("reason")).drop("reason")
 
 
-def replayed_hits(spark: SparkSession, data: Data, k: int) -> DataFrame:
-    """The ``k`` records nearest to each question's own vector, with their payloads."""
-    questions = usable(read_table(spark, data, "shop_questions"))
-    return nearest(questions, replayed_records(spark, data, *PAYLOAD, "embedding"), k, within=["collection_name"])
+class VectorSearch:
+    """The questions that bring their own vectors, against a stored collection or else the request log's records.
+
+    All questions are put to a stored collection. Otherwise each searches the collection that it names.
+    """
+
+    def __init__(self, spark: SparkSession, data: Data, out: str | None = None, collection: str | None = None):
+        self._data, self._asked = data, read_table(spark, data, "shop_questions")
+        self._stored = open_collection(spark, out, collection) if collection else None
+
+    def questions(self, report: Folder | None = None, metric: str = "cosine") -> DataFrame:
+        if self._stored is None:
+            return usable(self._asked, report, metric)
+        name, dim, *_ = self._stored.settings
+        return usable(self._asked.withColumn("collection_name", F.lit(name)), report, metric, {name: dim})
+
+    def hits(self, questions: DataFrame, k: int, columns: Sequence[str] = (), metric: str = "cosine") -> DataFrame:
+        if self._stored is None:
+            records = replayed_records(questions.sparkSession, self._data, *columns, "embedding")
+            return nearest(questions, records, k, metric=metric, within=["collection_name"])
+        return nearest(questions, self._stored.rows(*columns, "vector"), k, metric=metric)
+
+
+def _text_hits(
+    questions: DataFrame,
+    data: Data,
+    out: str | None,
+    collection: str | None,
+    k: int,
+    embedder: Embedder,
+    columns: Sequence[str] = PAYLOAD,
+) -> DataFrame:
+    spark = questions.sparkSession
+    if not collection:
+        return search_documents(questions, shop_documents(spark, data), k, embedder, columns)
+    stored = open_collection(spark, out, collection).with_embedder(embedder)
+    return stored.search_text(questions, k, columns).withColumnRenamed("record_id", "doc_id")
 
 
 @job
-def text_search(spark: SparkSession, data: Data, k: int = DEFAULT_K, embedder: Embedder | None = None) -> DataFrame:
+def text_search(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    k: int = DEFAULT_K,
+    embedder: Embedder | None = None,
+    collection: str | None = None,
+) -> DataFrame:
     """Find the ``k`` sentences nearest to each question's text, exactly, across all ten tables."""
     questions = read_table(spark, data, "shop_questions")
-    return search_documents(questions, shop_documents(spark, data), k, embedder or hashing_embedder(768))
+    return _text_hits(questions, data, out, collection, k, embedder or hashing_embedder(768))
 
 
 @job
-def knn_join(spark: SparkSession, data: Data, out: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+def knn_join(
+    spark: SparkSession, data: Data, out: str | None = None, k: int = DEFAULT_K, collection: str | None = None
+) -> DataFrame:
     """Find the ``k`` records nearest by cosine to each question's vector, exactly, in its own collection.
 
     Questions whose vector can't be searched with are listed in a table, with the reason.
     """
-    questions = usable(read_table(spark, data, "shop_questions"), Folder.for_job(spark, out) / "unusable_questions")
-    return nearest(questions, replayed_records(spark, data, "embedding"), k, within=["collection_name"])
+    search = VectorSearch(spark, data, out, collection)
+    return search.hits(search.questions(Folder.for_job(spark, out) / "unusable_questions"), k)
 
 
 @job
-def knn_l2(spark: SparkSession, data: Data, k: int = DEFAULT_K) -> DataFrame:
+def knn_l2(
+    spark: SparkSession, data: Data, out: str | None = None, k: int = DEFAULT_K, collection: str | None = None
+) -> DataFrame:
     """Find the ``k`` records nearest by squared Euclidean distance to each question's vector, exactly."""
-    questions = usable(read_table(spark, data, "shop_questions"), metric="l2")
-    hits = nearest(questions, replayed_records(spark, data, "embedding"), k, metric="l2", within=["collection_name"])
-    return hits.withColumnRenamed("score", "distance")
+    search = VectorSearch(spark, data, out, collection)
+    return search.hits(search.questions(metric="l2"), k, metric="l2").withColumnRenamed("score", "distance")
 
 
 @job
-def knn_cosine(spark: SparkSession, data: Data, k: int = WIDE_K, question_id: int | None = None) -> DataFrame:
+def knn_cosine(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    k: int = WIDE_K,
+    question_id: int | None = None,
+    collection: str | None = None,
+) -> DataFrame:
     """Find the ``k`` records nearest to one question's vector, with their payloads.
 
     The question is ``question_id``, or else the first one with a usable vector.
     """
-    questions = usable(read_table(spark, data, "shop_questions"))
+    search = VectorSearch(spark, data, out, collection)
+    questions = search.questions()
     if question_id is not None:
         questions = questions.where(F.col("question_id") == question_id)
-    records = replayed_records(spark, data, *PAYLOAD, "embedding")
-    hits = nearest(questions.orderBy("question_id").limit(1), records, k, within=["collection_name"])
-    return hits.drop("question_id")
+    return search.hits(questions.orderBy("question_id").limit(1), k, PAYLOAD).drop("question_id")
 
 
 @job
-def hit_payloads(spark: SparkSession, data: Data, k: int = DEFAULT_K) -> DataFrame:
+def hit_payloads(
+    spark: SparkSession, data: Data, out: str | None = None, k: int = DEFAULT_K, collection: str | None = None
+) -> DataFrame:
     """Give just the payload of each question's hits, in rank order: all that a prompt needs of a search."""
-    return replayed_hits(spark, data, k).select("question_id", "hit_rank", payload_json().alias("payload"))
+    search = VectorSearch(spark, data, out, collection)
+    hits = search.hits(search.questions(), k, PAYLOAD)
+    return hits.select("question_id", "hit_rank", payload_json().alias("payload"))
 
 
 @job
@@ -119,13 +185,14 @@ def knn_sweep(
     question: str = TRIAL_QUESTION,
     counts: Sequence[int] = TRIAL_DEPTHS,
     embedder: Embedder | None = None,
+    collection: str | None = None,
 ) -> DataFrame:
     """Show what one question returns at each neighbour count: how many hits, and the last and weakest.
 
     The corpus is ranked once, to the greatest depth. One line per count is appended to a CSV log.
     """
-    counts, documents = sorted(set(counts)), shop_documents(spark, data, ["doc_id", "sentence"])
-    hits = search_documents(one_question(spark, question), documents, counts[-1], embedder or hashing_embedder(384))
+    counts, embedder = sorted(set(counts)), embedder or hashing_embedder(384)
+    hits = _text_hits(one_question(spark, question), data, out, collection, counts[-1], embedder, columns=())
     depths = ", ".join(
         f"struct({count} AS neighbors, max(struct(hit_rank, doc_id, score)) FILTER (WHERE hit_rank <= {count}) AS last)"
         for count in map(int, counts)
@@ -136,45 +203,50 @@ def knn_sweep(
     return OutputTable(Folder.for_job(spark, out) / "sweep_log", file_format="csv").append(report).read_last_write()
 
 
+def _current_index(folder: Folder, data: Data, keep_centres: bool = True) -> VectorIndex:
+    """The folder's index of the records that the request log leaves now."""
+    index = VectorIndex(folder / "index")
+    index.mirror(replayed_records(folder.spark, data, "embedding"), keep_centres)
+    return index
+
+
+def indexed_questions(collection: Collection, questions: DataFrame) -> tuple[VectorIndex, DataFrame]:
+    """A text collection's own index, brought up to date, and those of the questions that it can be searched for."""
+    index = VectorIndex(collection.index_folder)
+    index.follow(collection)
+    asked = materialized(collection.embed_questions(questions.select("question_id", "question")))
+    return index, asked.where("norm > 0").withColumn("collection_name", F.lit(collection.settings.name))
+
+
 @job
-def search_timing(
+def ann_index(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Learn and write the search index, and return each record's cell and its cosine to that cell's centre.
+
+    If the records have changed since an earlier run, the cells are learned anew.
+    """
+    index = _current_index(Folder.for_job(spark, out), data, keep_centres=False)
+    return index.centres.similarity(index.members("vector")).select(*RECORD_KEY, "cell", "similarity")
+
+
+@job
+def ann_calibrate(
     spark: SparkSession,
     data: Data,
     out: str | None = None,
-    question: str = TRIAL_QUESTION,
-    counts: Sequence[int] = TRIAL_DEPTHS,
-    embedder: Embedder | None = None,
+    k: int = DEFAULT_K,
     collection: str | None = None,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Time one whole search of the stored corpus per neighbour count, and append the seconds to a log.
+    """Measure on all questions how many cells each recall takes, and keep that with the index for later searches.
 
-    ``query_time_mean`` reads that log. Returns how many hits and payload bytes each search fetched.
+    It costs one exact search. The index is that of the stored text ``collection``, else that of the request log.
     """
-    folder = Folder.for_job(spark, out)
-    corpus = stored_corpus(folder, data, embedder or hashing_embedder(384), collection)
-    fetched, seconds = [], []
-    for count in counts:
-        started = time.monotonic()
-        hits = corpus.search_text(one_question(spark, question), count)
-        fetched.append((count, *hits.agg(F.count("*"), F.sum(F.octet_length(payload_json()))).first()))
-        seconds.append((count, time.monotonic() - started))
-    TimingLogs(folder / "timings").record("query", "spark", corpus.settings.dim, seconds)
-    return literal_rows(spark, fetched, "neighbors int, hits int, payload_bytes bigint").fillna(0)
-
-
-def _learned_index(folder: Folder, data: Data) -> VectorIndex:
-    """The index in the folder, which is learned from the request log's records unless it is there."""
-    index = VectorIndex(folder / "index")
-    if not index.is_learned:
-        index.learn(replayed_records(folder.spark, data, "embedding", "position"))
-    return index
-
-
-@job
-def ann_index(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Learn and write the search index, and return each record's cell and its cosine to that cell's centre."""
-    index = _learned_index(Folder.for_job(spark, out), data)
-    return index.centres.similarity(index.members("vector")).select(*RECORD_KEY, "cell", "similarity")
+    questions = read_table(spark, data, "shop_questions")
+    if not collection:
+        return _current_index(Folder.for_job(spark, out), data).calibrate(usable(questions), k)
+    stored = open_collection(spark, out, collection).with_embedder(embedder or hashing_embedder(768))
+    index, asked = indexed_questions(stored, questions)
+    return index.calibrate(asked, k)
 
 
 @job
@@ -188,33 +260,36 @@ def ann_search(
 ) -> DataFrame:
     """Find about the ``k`` nearest records per question through the index.
 
-    ``probes`` cells are searched. Without it the width is tuned to reach ``recall``.
+    The index first takes in what the log has gained. ``probes`` cells are searched. Without it the width is the
+    one that ``ann_calibrate`` found for ``recall``, and else a quarter of the cells with ten records per hit.
     """
     folder, asked = Folder.for_job(spark, out), read_table(spark, data, "shop_questions")
     index, questions = concurrently(
         spark,
-        lambda: _learned_index(folder, data),
+        lambda: _current_index(folder, data),
         lambda: materialized(pack(usable(asked, folder / "unusable_questions"))),
     )
-    return index.search(questions, k, probes or index.tune(questions, k, recall))
+    return index.search(questions, k, probes or Width(recall))
 
 
 @job
 def ann_search_bulk(
     spark: SparkSession, data: Data, out: str | None = None, recall: float = DEFAULT_RECALL, probes: int | None = None
 ) -> DataFrame:
-    """Serve all logged search requests through the index, each with its own k, and write their hits."""
+    """Serve all logged search requests through the index, each with its own k, and write their hits.
+
+    The index is kept current, and the width chosen, as in ``ann_search``.
+    """
     folder, k = Folder.for_job(spark, out), F.col("top_k")
     logged = read_table(spark, data, "store_calls").where("call_type = 'query'")
     logged = logged.select("call_id", "collection_name", "top_k", "embedding")
     with scratch_scope():
         index, requests = concurrently(
             spark,
-            lambda: _learned_index(folder, data),
+            lambda: _current_index(folder, data),
             lambda: materialized(pack(usable(logged, folder / "unusable_requests").dropDuplicates(["call_id"]))),
         )
-        widths = probes or index.tune(requests, k, recall, "call_id")
-        return OutputTable(folder / "hits").replace(index.search(requests, k, widths, ["call_id"])).read()
+        return write_report(folder / "hits", index.search(requests, k, probes or Width(recall), ["call_id"]))
 
 
 @job
@@ -222,7 +297,7 @@ def ann_recall(
     spark: SparkSession, data: Data, out: str | None = None, widths: Sequence[int] = (1, 4, 8, 0), k: int = 10
 ) -> DataFrame:
     """Measure recall against the share of records scanned for several search widths; 0 means all cells."""
-    index = _learned_index(Folder.for_job(spark, out), data)
+    index = _current_index(Folder.for_job(spark, out), data, keep_centres=False)
     return index.recall_curve(usable(read_table(spark, data, "shop_questions")), widths, k)
 
 
@@ -235,7 +310,7 @@ def stream_ann_index(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the index current under a stream of write calls, with centres that are learned only once."""
-    folder = Folder.for_job(spark, out) / "index"
+    folder = Folder.for_job(spark, out) / "streamed_index"
     index = VectorIndex(folder)
     if not index.is_learned:
         early = read_table(spark, data, "store_calls").where(F.col("called_at") < learn_before)

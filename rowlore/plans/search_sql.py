@@ -81,9 +81,3 @@ WITH found AS MATERIALIZED ({_TRIAL_HITS}), depths AS (
 )
 SELECT neighbors, hits, doc_id AS last_doc_id, score AS lowest_score FROM depths LEFT JOIN found ON hit_rank = hits
 """
-
-FETCHED_PER_DEPTH = f"""
-SELECT neighbors, count(hit_rank)::INTEGER AS hits, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes
-FROM ({_TRIAL_DEPTHS}) LEFT JOIN (SELECT hit_rank, {PAYLOAD} AS payload FROM ({_TRIAL_HITS})) ON hit_rank <= neighbors
-GROUP BY neighbors
-"""

@@ -10,7 +10,7 @@ from rowlore.functions import vectors
 from rowlore.functions.text import NULL_TEXT
 from rowlore.operators import calls, export
 from rowlore.operators.calls import RECORD_KEY, SHOP_COLLECTIONS
-from rowlore.operators.collection import PAYLOAD, Collection, Settings
+from rowlore.operators.collection import CALL_NUMBERS, PAYLOAD, Collection, Settings
 from rowlore.operators.ranking import slices
 from rowlore.operators.versions import ADD, DELETE, UPSERT
 from rowlore.plans.corpus import store_in
@@ -19,6 +19,7 @@ from rowlore.session import concurrently
 from rowlore.sources.files import Folder, materialized
 from rowlore.sources.inputs import Data, read_table, stream_table
 from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import write_report
 from rowlore.streaming import loaders
 from rowlore.streaming.runner import consume
 
@@ -30,8 +31,13 @@ def replayed_records(spark: SparkSession, data: Data, *columns: str) -> DataFram
     return calls.replayed(read_table(spark, data, "store_calls"), SHOP_COLLECTIONS, *columns)
 
 
+def open_collection(spark: SparkSession, out: str | None, name: str) -> Collection:
+    """A collection that an earlier job has stored in ``out``."""
+    return store_in(Folder.for_job(spark, out)).open(name)
+
+
 def shop_collections(folder: Folder) -> list[Collection]:
-    return store_in(folder).open_or_create(*_SHOP_SETTINGS)
+    return [collection.take_feed(CALL_NUMBERS) for collection in store_in(folder).open_or_create(*_SHOP_SETTINGS)]
 
 
 def filled_collections(folder: Folder, data: Data) -> list[Collection]:
@@ -79,7 +85,7 @@ def _apply_calls(folder: Folder, data: Data, collections: Sequence[Collection],
     concurrently(
         folder.spark,
         lambda: _write_batches(collections, write, valid),
-        lambda: OutputTable(folder / f"refused_{op}s").replace(refused),
+        lambda: write_report(folder / f"refused_{op}s", refused),
     )
 
 
@@ -94,7 +100,7 @@ def collection_create(spark: SparkSession, data: Data, out: str | None = None) -
     folder = Folder.for_job(spark, out)
     dims = {created.settings.name: created.settings.dim for created in store_in(folder).create(*_SHOP_SETTINGS)}
     refused = calls.refused(calls.check_writes(read_table(spark, data, "store_calls"), dims))
-    return OutputTable(folder / "refused_calls").replace(refused).read()
+    return write_report(folder / "refused_calls", refused)
 
 
 @job
@@ -188,20 +194,37 @@ def collection_compact(spark: SparkSession, data: Data, out: str | None = None,
 
 @job
 def vector_export(
-    spark: SparkSession, data: Data, out: str | None = None, batch_size: int = 500, writer: export.Writer | None = None
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    batch_size: int = 500,
+    writer: export.Writer | None = None,
+    collection: str | None = None,
 ) -> DataFrame:
     """Push the records to an outside vector store, in batches and in each of three request shapes.
 
-    Without a ``writer`` the requests are saved as JSON lines, in a folder per shape, and returned.
+    The records are those of the stored ``collection``, else those that the request log leaves. Without a
+    ``writer`` the requests are saved as JSON lines, in a folder per shape, and returned.
     """
+    if collection:
+        records = across([open_collection(spark, out, collection)], Collection.records)
+    else:
+        records = replayed_records(spark, data, *PAYLOAD, "embedding")
     target = Folder.for_job(spark, out).fresh("export-")
-    records = replayed_records(spark, data, *PAYLOAD, "embedding")
     export.export(records, writer or export.JsonLinesWriter(target.uri), batch_size=batch_size)
     return export.read_exported(target).drop("version")
 
 
+def records_per_entity(records: DataFrame) -> DataFrame:
+    return records.fillna({"entity": NULL_TEXT}).groupBy("collection_name", "entity").agg(F.count("*").alias("records"))
+
+
 @job
-def entity_count(spark: SparkSession, data: Data) -> DataFrame:
-    """Count each collection's records per entity: the exact answer to "how many", which hits can't give."""
-    records = replayed_records(spark, data, "entity").fillna({"entity": NULL_TEXT})
-    return records.groupBy("collection_name", "entity").agg(F.count("*").alias("records"))
+def entity_count(spark: SparkSession, data: Data, out: str | None = None, collection: str | None = None) -> DataFrame:
+    """Count each collection's records per entity: the exact answer to "how many", which hits can't give.
+
+    The records are those of the stored ``collection``, else those that the request log leaves.
+    """
+    if collection:
+        return records_per_entity(across([open_collection(spark, out, collection)], lambda one: one.rows("entity")))
+    return records_per_entity(replayed_records(spark, data, "entity"))

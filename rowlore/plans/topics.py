@@ -13,8 +13,8 @@ from rowlore.plans.registry import job
 from rowlore.session import concurrently
 from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
-from rowlore.sources.inputs import Data, read_table, stream_table
-from rowlore.sources.output import OutputTable
+from rowlore.sources.inputs import Data, read_table, schemas_for, stream_table
+from rowlore.sources.reports import write_report
 from rowlore.streaming.runner import consume
 from rowlore.streaming.topics import Archive, RunningCounts, StartPositions
 
@@ -48,23 +48,21 @@ def topic_decode(
     """
     (returned,) = shop.listed_tables(table)
     folder = Folder.for_job(spark, out)
-    typed = {source: OutputTable(folder / "decoded" / source.name) for source in shop.TABLES}
     messages, registry = _messages_and_registry(spark, data)
     # Decoded rows come in runs of one table, so each write skips those of the others.
     with computed_once(decoding.decode(messages.select(*MESSAGE_KEY, "msg_value").distinct(), registry)) as decoded:
 
-        def write_typed(source: ShopTable) -> None:
+        def write_typed(source: ShopTable) -> DataFrame:
             rows = changes.of_tables(decoding.accepted(decoded), [source])
-            typed[source].replace(
-                rows.select("partition_id", "msg_offset", "schema_id", *changes.own_columns(source), "deleted")
-            )
+            columns = ["partition_id", "msg_offset", "schema_id", *changes.own_columns(source), "deleted"]
+            return write_report(folder / "decoded" / source.name, rows.select(columns))
 
-        concurrently(
+        typed = concurrently(
             spark,
             *(partial(write_typed, source) for source in shop.TABLES),
-            lambda: OutputTable(folder / "rejected_messages").replace(decoding.rejected(decoded)),
+            lambda: write_report(folder / "rejected_messages", decoding.rejected(decoded)),
         )
-    return typed[returned].read()
+    return typed[shop.TABLES.index(returned)]
 
 
 @job
@@ -79,10 +77,10 @@ def dead_letter(spark: SparkSession, data: Data, out: str | None = None) -> Data
     with computed_once(decoded.select(*messages.columns, "reason")) as judged:
         quarantine, _ = concurrently(
             spark,
-            lambda: OutputTable(folder / "rejected_messages").replace(decoding.rejected(judged)),
-            lambda: OutputTable(folder / "accepted_messages").replace(decoding.accepted(judged)),
+            lambda: write_report(folder / "rejected_messages", decoding.rejected(judged)),
+            lambda: write_report(folder / "accepted_messages", decoding.accepted(judged)),
         )
-    return quarantine.read()
+    return quarantine
 
 
 @job
@@ -117,13 +115,7 @@ def topic_tail(
     """Archive the topics from the instant ``start`` on, skipping what was there before."""
     folder = Folder.for_job(spark, out) / "tail"
     archive = Archive(folder / "messages")
-    positions = StartPositions(folder / "start_positions", read_table(spark, data, "topic_messages"), start)
-    consume(
-        stream_table(spark, data, "topic_messages"),
-        folder / "checkpoint",
-        lambda batch, step: archive.add(positions.onward(batch), step),
-        every,
-    )
+    consume(StartPositions(folder / "start_positions", data, start).stream(), folder / "checkpoint", archive.add, every)
     return archive.read()
 
 
@@ -135,7 +127,7 @@ def ingest_counts(spark: SparkSession, data: Data, out: str | None = None, every
     consume(
         stream_table(spark, data, "topic_messages").select(*MESSAGE_KEY, "msg_value"),
         folder / "checkpoint",
-        lambda batch, step: running.add(batch, step, read_table(spark, data, "writer_schemas")),
+        lambda batch, step: running.add(batch, step, schemas_for(data, batch)),
         every,
     )
     return running.counts.read()

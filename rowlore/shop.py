@@ -10,6 +10,7 @@ from rowlore.functions.text import placeholders
 
 DATABASE_SCHEMA = "webshop"
 TOPIC_PREFIX = "kafka_postgres_"
+TOPIC_PARTITIONS = 3
 MONEY = "decimal(19,2)"
 
 # The values of the database's two enum types, in their declared order.

@@ -1,8 +1,11 @@
 """Topics on Kafka brokers. The session needs Spark's ``spark-sql-kafka-0-10`` package."""
 
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,25 +22,46 @@ _AS_MESSAGE = (
     "value AS msg_value",
 )
 
+# An offset per topic and partition.
+Offsets = Mapping[str, Mapping[int, int]]
+
+
+class Subscription(NamedTuple):
+    """Which messages a reader needs. A source gives only these ``topics``, and may skip what lies before the start.
+
+    Attributes:
+        topics: by default all.
+        since: in each partition, the start is the first message that was sent at or after this instant.
+        offsets: the start per topic and partition, as far as it has been recorded.
+    """
+
+    topics: Sequence[str] | None = None
+    since: datetime | None = None
+    offsets: Offsets | None = None
+
 
 @dataclass(frozen=True)
 class Brokers:
-    """The topics below ``topic_prefix`` on some brokers. ``options`` go to the connector as they are."""
+    """The topics below ``topic_prefix`` on some brokers. ``options`` go to the connector as they are.
+
+    The connector takes start offsets only for all partitions of a topic, so it must be told how many those are.
+    """
 
     servers: str
     topic_prefix: str = shop.TOPIC_PREFIX
+    partitions: int = shop.TOPIC_PARTITIONS
     messages_per_task: int = 2_000_000
     messages_per_batch: int = 2_000_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, wanted: Subscription = Subscription()) -> DataFrame:
         """The messages that the topics hold now."""
-        return spark.read.format(CONNECTOR).options(**self._read_options()).load().selectExpr(*_AS_MESSAGE)
+        return spark.read.format(CONNECTOR).options(**self._read_options(wanted)).load().selectExpr(*_AS_MESSAGE)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The topics from their start, or from where the stream's checkpoint left off."""
+    def stream(self, spark: SparkSession, wanted: Subscription = Subscription()) -> DataFrame:
+        """The topics from the subscription's start, or from where the stream's checkpoint left off."""
         reader = spark.readStream.format(CONNECTOR).option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return reader.options(**self._read_options()).load().selectExpr(*_AS_MESSAGE)
+        return reader.options(**self._read_options(wanted)).load().selectExpr(*_AS_MESSAGE)
 
     def send(self, messages: DataFrame) -> None:
         """Send captured messages at least once each, keeping the order of every partition.
@@ -57,11 +81,21 @@ class Brokers:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _read_options(self) -> dict[str, str]:
-        return {
-            "subscribePattern": rf"{re.escape(self.topic_prefix)}\..*",
-            "startingOffsets": "earliest",
-            # A busy partition is read by many tasks.
-            "maxRecordsPerPartition": str(self.messages_per_task),
-            **self._connection(),
-        }
+    def _read_options(self, wanted: Subscription) -> dict[str, str]:
+        if wanted.topics:
+            topics = {"subscribe": ",".join(wanted.topics)}
+        else:
+            topics = {"subscribePattern": rf"{re.escape(self.topic_prefix)}\..*"}
+        # A busy partition is read by many tasks.
+        splitting = {"maxRecordsPerPartition": str(self.messages_per_task)}
+        return topics | self._start(wanted) | splitting | self._connection()
+
+    def _start(self, wanted: Subscription) -> dict[str, str]:
+        """The recorded offsets if none is missing. Else the brokers find the same places by their time index."""
+        offsets = {topic: dict((wanted.offsets or {}).get(topic, {})) for topic in wanted.topics or ()}
+        if offsets and all(known.keys() >= set(range(self.partitions)) for known in offsets.values()):
+            return {"startingOffsets": json.dumps(offsets)}
+        if wanted.since:
+            milliseconds = round(wanted.since.timestamp() * 1000)
+            return {"startingTimestamp": str(milliseconds), "startingOffsetsByTimestampStrategy": "latest"}
+        return {"startingOffsets": "earliest"}

@@ -9,15 +9,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowlore import settings, shop
+from rowlore.functions import frames
 from rowlore.shop import ShopTable
 from rowlore.sources import schema_registry
-from rowlore.sources.brokers import Brokers
+from rowlore.sources.brokers import Brokers, Subscription
 from rowlore.sources.database import Database
 from rowlore.sources.files import materialized
 
+# For a batch that names more schema ids than this, listing the whole registry takes fewer requests.
+_MOST_SCHEMA_REQUESTS = 1000
+
 _IMAGE = "struct<{}>".format(", ".join(f"{name}: {kind}" for name, kind in shop.image_fields().items()))
 
 SCHEMAS = {table.export_name: table.ddl for table in shop.EXPORTED} | {
@@ -96,6 +101,26 @@ def stream_table(spark: SparkSession, data: Data, name: str, bounded_batches: bo
     return stream_files(spark, [f"{inputs.folder}/{name}.parquet"], SCHEMAS[name], **options)
 
 
+def read_messages(spark: SparkSession, data: Data, wanted: Subscription, streaming: bool = False) -> DataFrame:
+    """The messages of some topics. Brokers are asked for no others, and skip those before the start."""
+    if brokers := _as_inputs(data).brokers:
+        messages = (brokers.stream if streaming else brokers.read)(spark, wanted)
+    else:
+        messages = (stream_table if streaming else read_table)(spark, data, "topic_messages")
+    return messages if wanted.topics is None else messages.where(F.col("topic").isin(list(wanted.topics)))
+
+
+def schemas_for(data: Data, messages: DataFrame) -> DataFrame:
+    """At least the writer schemas that these messages name. A live registry is asked only for new ones."""
+    spark = messages.sparkSession
+    if url := _as_inputs(data).registry_url:
+        framed = messages.where(frames.has_header() & frames.has_magic())
+        named = framed.select(frames.schema_id()).distinct().take(_MOST_SCHEMA_REQUESTS + 1)
+        if len(named) <= _MOST_SCHEMA_REQUESTS:
+            return schema_registry.read_ids(spark, url, [schema_id for (schema_id,) in named])
+    return read_table(spark, data, "writer_schemas")
+
+
 def stream_files(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
     """Parquet files or folders that lie side by side, as one stream of bounded micro-batches."""
     # A file stream takes a single folder or a glob, so the names are given as a glob's alternatives.

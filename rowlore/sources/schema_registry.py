@@ -1,6 +1,10 @@
 """Writer schemas from a schema registry's REST interface."""
 
 import json
+from collections.abc import Iterable
+from functools import lru_cache
+from http import HTTPStatus
+from urllib.error import HTTPError
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +15,59 @@ from rowlore.sources.literals import literal_rows
 SCHEMA = "schema_id bigint, subject string, version_no int, schema_json string"
 
 _PAGE_SIZE = 1000
+_REMEMBERED_SCHEMAS = 10_000
 _TIMEOUT_SECONDS = 30
 
 
 def read(spark: SparkSession, url: str) -> DataFrame:
-    """The registered Avro schemas, one row per id. They are fetched once per batch, not once per message."""
+    """All registered Avro schemas, one row per id."""
     entries: list[dict] = []
-    while page := Retry().call(_page, url, len(entries)):
+    while page := Retry().call(_get, url, f"schemas?offset={len(entries)}&limit={_PAGE_SIZE}"):
         entries += page
     rows = {
         entry["id"]: (entry["id"], entry["subject"], entry["version"], entry["schema"])
         for entry in entries
-        if entry.get("schemaType", "AVRO") == "AVRO"
+        if _is_avro(entry)
     }
     return literal_rows(spark, rows.values(), SCHEMA)
 
 
-def _page(url: str, offset: int) -> list[dict]:
-    with urlopen(f"{url.rstrip('/')}/schemas?offset={offset}&limit={_PAGE_SIZE}", timeout=_TIMEOUT_SECONDS) as reply:
+def read_ids(spark: SparkSession, url: str, schema_ids: Iterable[int]) -> DataFrame:
+    """``schema_id, schema_json`` for those of the ids that name an Avro schema.
+
+    An id's schema never changes, so it is fetched only once. An unknown id is asked for again each time.
+    """
+    rows = []
+    for schema_id in schema_ids:
+        try:
+            entry = _remembered(url, schema_id)
+        except KeyError:
+            continue
+        if _is_avro(entry):
+            rows.append((schema_id, entry["schema"]))
+    return literal_rows(spark, rows, "schema_id bigint, schema_json string")
+
+
+@lru_cache(_REMEMBERED_SCHEMAS)
+def _remembered(url: str, schema_id: int) -> dict:
+    if (entry := Retry().call(_get_unless_absent, url, f"schemas/ids/{schema_id}")) is None:
+        raise KeyError(schema_id)
+    return entry
+
+
+def _is_avro(entry: dict) -> bool:
+    return entry.get("schemaType", "AVRO") == "AVRO"
+
+
+def _get_unless_absent(url: str, resource: str) -> dict | None:
+    try:
+        return _get(url, resource)
+    except HTTPError as refusal:
+        if refusal.code != HTTPStatus.NOT_FOUND:
+            raise
+        return None
+
+
+def _get(url: str, resource: str) -> dict | list[dict]:
+    with urlopen(f"{url.rstrip('/')}/{resource}", timeout=_TIMEOUT_SECONDS) as reply:
         return json.load(reply)

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowlore import shop
 from rowlore.operators import changes, publishing
-from rowlore.operators.publishing import DEFAULT_PARTITIONS, Route, Topics
+from rowlore.operators.publishing import Route, Topics
 from rowlore.session import concurrently
 from rowlore.shop import ShopTable
 from rowlore.sources.brokers import Brokers
@@ -26,7 +27,7 @@ class Capture:
         self,
         folder: Folder,
         routes: Sequence[Route],
-        partitions: int = DEFAULT_PARTITIONS,
+        partitions: int = shop.TOPIC_PARTITIONS,
         send_to: Brokers | None = None,
     ):
         self.topics = Topics(folder / "topics", partitions)
@@ -76,8 +77,7 @@ class Capture:
     def _send(self) -> None:
         if self._send_to is None:
             return
-        receipts, published = OutputTable(self._folder / "sent"), self.topics.table
-        unsent = list(enumerate(published.writes))[receipts.last_step(self._send_to.servers) + 1 :]
-        for number, write in unsent:
-            self._send_to.send(published.read_writes([write]))
-            receipts.commit({}, step=Step(self._send_to.servers, number))
+        receipts, step = OutputTable(self._folder / "sent"), Step(self._send_to.servers, self.topics.publication)
+        if step.number and not receipts.has_done(step):
+            self._send_to.send(self.topics.read(after=receipts.last_step(step.writer)))
+            receipts.commit({}, step=step)

@@ -19,7 +19,9 @@ from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
 from rowlore.sources.output import OutputTable, Step
 from rowlore.streaming.runner import Handler, append_unseen, consume
-from rowlore.streaming.topics import StartPositions
+
+# What is added to the offsets of a history, so that it ranks below every later message of any partition.
+HISTORY_SHIFT = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -27,16 +29,14 @@ class TopicLoad:
     """A stream that turns topic messages into documents, with its checkpoint and quarantine in ``state``.
 
     Attributes:
-        registry: gives the writer schemas. It is asked for every batch, so one added mid-stream is picked up.
+        registry: gives the writer schemas for a batch, so that one added mid-stream is picked up.
         tables: a load of some tables leaves the other topics alone. A load of all rejects any other topic.
-        start: where to begin; by default at the topics' start.
     """
 
     state: Folder
-    registry: Callable[[], DataFrame]
+    registry: Callable[[DataFrame], DataFrame]
     tables: Sequence[ShopTable] = shop.TABLES
     topic_prefix: str = shop.TOPIC_PREFIX
-    start: StartPositions | None = None
 
     @property
     def quarantine(self) -> OutputTable:
@@ -53,8 +53,7 @@ class TopicLoad:
         consume(needed, self.state / "checkpoint", partial(self._handle, store), every)
 
     def _handle(self, store: Handler, batch: DataFrame, step: Step) -> None:
-        batch = self.start.onward(batch) if self.start else batch
-        with computed_once(rendered_messages(batch, self.registry(), self.tables, self.topic_prefix)) as rendered:
+        with computed_once(rendered_messages(batch, self.registry(batch), self.tables, self.topic_prefix)) as rendered:
             concurrently(
                 batch.sparkSession,
                 lambda: store(decoding.accepted(rendered).drop("msg_value"), step),
@@ -105,6 +104,11 @@ def insert_messages(collection: Collection, messages: DataFrame, step: Step) ->
     collection.tidy()
 
 
+def insert_history(collection: Collection, messages: DataFrame, step: Step) -> None:
+    """Like ``insert_messages``, for what precedes a sync. Each of the sync's messages outranks these."""
+    insert_messages(collection, messages.withColumn("msg_offset", F.col("msg_offset") + HISTORY_SHIFT), step)
+
+
 def upsert_messages(collection: Collection, messages: DataFrame, step: Step) -> None:
     """Each document follows its last message. Only a batch's last change of a row is embedded."""
     merge_records(collection, message_records(messages), step)

@@ -1,17 +1,26 @@
 """Consumers of raw topics: archive them, follow them from start-up, count them."""
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import cached_property
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowlore.functions.columns import any_of
 from rowlore.operators import decoding
 from rowlore.operators.decoding import MESSAGE_KEY, PARTITION_KEY
-from rowlore.operators.skew import measured_join
+from rowlore.operators.sizing import fetch_if_at_most, fits_broadcast
+from rowlore.sources.brokers import Offsets, Subscription
 from rowlore.sources.files import Folder
+from rowlore.sources.inputs import Data, read_messages
+from rowlore.sources.literals import literal_rows
 from rowlore.sources.output import OutputTable, Step
 from rowlore.streaming.runner import append_unseen, seen_before
 
+_MOST_LITERAL_POSITIONS = 256
+
 
 class Archive:
     """A table, separated by topic, that holds each message exactly once."""
@@ -30,22 +39,87 @@ class Archive:
 
 
 class StartPositions:
-    """Where a consumer that started at some instant begins in each partition.
+    """Where a consumer begins in each partition of some topics, by default of all.
+
+    That is the offset given for it, else the lowest one sent at or after the instant ``start``, else
+    its end. Positions are recorded at the first start and never move, so a restart skips nothing. A
+    partition that appears later is followed from its beginning.
 
-    That is the lowest offset sent at or after the instant, or the end of a partition that has none.
-    Positions are recorded at the first start and never move, so a restart skips nothing. A partition
-    that appears later is followed from its beginning.
+    Args:
+        offsets: positions that the caller knows, per topic and partition.
+        for_history: whether ``below`` will be used. Otherwise brokers needn't hand over any older message.
     """
 
-    def __init__(self, folder: Folder, existing: DataFrame, start: datetime):
-        sent_since = F.col("msg_ts") >= (start if start.tzinfo else start.replace(tzinfo=UTC))
-        position = F.coalesce(F.min(F.when(sent_since, F.col("msg_offset"))), F.max("msg_offset") + 1)
-        positions = existing.groupBy(PARTITION_KEY).agg(position.alias("start_offset"))
-        self.positions = OutputTable(folder).append(positions, Step("first start")).read()
+    def __init__(
+        self,
+        folder: Folder,
+        data: Data,
+        start: datetime,
+        topics: Sequence[str] | None = None,
+        offsets: Offsets | None = None,
+        for_history: bool = False,
+    ):
+        self._data, self._topics = data, topics
+        start, table = start if start.tzinfo else start.replace(tzinfo=UTC), OutputTable(folder)
+        if not table.exists:
+            since = None if offsets else start
+            existing = read_messages(folder.spark, data, Subscription(topics, None if for_history else since))
+            table.append(_positions(existing, start, offsets or {}), facts={"since": since and since.isoformat()})
+        (facts,) = table.writes.values()
+        self._since = facts.get("since") and datetime.fromisoformat(facts["since"])
+        self._positions = table.read()
+
+    def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
+        """The messages from the positions on, of all the topics or of some. The source is told of both."""
+        wanted = Subscription(self._topics if topics is None else topics, self._since, self._offsets)
+        return self.onward(read_messages(self._positions.sparkSession, self._data, wanted, streaming=True))
 
     def onward(self, messages: DataFrame) -> DataFrame:
-        placed = measured_join(messages, self.positions, PARTITION_KEY, "left", spread_by=["msg_offset"])
-        return placed.where("start_offset IS NULL OR msg_offset >= start_offset").drop("start_offset")
+        """The messages at or above their partition's position. The scan skips files that lie wholly below."""
+        if self._offsets is None:
+            return self._placed(messages).where("(msg_offset < start_offset) IS NOT TRUE").drop("start_offset")
+        return messages.where(self._is_onward())
+
+    def below(self, messages: DataFrame) -> DataFrame:
+        """All other messages."""
+        if self._offsets is None:
+            return self._placed(messages).where("msg_offset < start_offset").drop("start_offset")
+        return messages.where(~self._is_onward())
+
+    @cached_property
+    def _offsets(self) -> Offsets | None:
+        """The positions, unless they are too many for a filter."""
+        if (fetched := fetch_if_at_most(self._positions, _MOST_LITERAL_POSITIONS)) is None:
+            return None
+        offsets = {}
+        for topic, partition, offset in sorted(zip(*fetched.to_pydict().values())):
+            offsets.setdefault(topic, {})[partition] = offset
+        return offsets
+
+    def _is_onward(self) -> Column:
+        topic, partition, offset = map(F.col, MESSAGE_KEY)
+
+        def in_topic(starts: Mapping[int, int]) -> Column:
+            # File statistics can rule out ranges, but not "any other value".
+            numbers = sorted(starts)
+            between = [(partition > low) & (partition < high) for low, high in pairwise(numbers) if high > low + 1]
+            unknown = [partition < numbers[0], partition > numbers[-1], *between]
+            return any_of([*((partition == number) & (offset >= start) for number, start in starts.items()), *unknown])
+
+        known = [(topic == name) & in_topic(starts) for name, starts in self._offsets.items()]
+        return any_of([*known, ~topic.isin(list(self._offsets))])
+
+    def _placed(self, messages: DataFrame) -> DataFrame:
+        positions = F.broadcast(self._positions) if fits_broadcast(self._positions) else self._positions
+        return messages.join(positions, PARTITION_KEY, "left")
+
+
+def _positions(messages: DataFrame, start: datetime, offsets: Offsets) -> DataFrame:
+    position = F.coalesce(F.min(F.when(F.col("msg_ts") >= start, F.col("msg_offset"))), F.max("msg_offset") + 1)
+    found = messages.groupBy(PARTITION_KEY).agg(position.alias("start_offset"))
+    rows = [(topic, int(number), offset) for topic, starts in offsets.items() for number, offset in starts.items()]
+    given = literal_rows(messages.sparkSession, rows, "topic string, partition_id int, start_offset bigint")
+    return found.join(given, PARTITION_KEY, "left_anti").union(given)
 
 
 class RunningCounts:

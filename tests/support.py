@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowlore import settings
-from rowlore.sources.inputs import SCHEMAS
 
 # Limits so low that even a test's few rows take the paths meant for huge, skewed tables.
 AS_IF_HUGE = {
@@ -31,11 +30,9 @@ def sql_result(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB with the input tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql).arrow())
 
 

@@ -15,6 +15,7 @@ from rowlore.plans import capture, topics
 from rowlore.plans.capture_sql import EXPORTED_ROWS, FLAT_CHANGES
 from rowlore.sources.inputs import read_table
 from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import read_report
 from tests.builders import REGISTRY, avro_record, change, message, registered
 from tests.support import assert_same_rows, sql_result, tuples
 
@@ -133,9 +134,9 @@ def test_changes_without_a_schema_or_an_image_are_quarantined(spark, data, out,
     log = [stock_change(1, 1), change(2, shop.COLORS, "c", {"id": 1}), change(3, shop.STOCK, "u", None)]
     data.add("writer_schemas", [REGISTRY[shop.STOCK]]).add("change_log", 2 * log)
     assert tuples(capture.topic_publish(spark, data.path, out), "lsn") == [(1,)]
-    assert tuples(OutputTable(folder / "unroutable_changes").read(), "lsn", "reason") == [(2, "no_schema")]
+    assert tuples(read_report(folder / "unroutable_changes"), "lsn", "reason") == [(2, "no_schema")]
     capture.cdc_unwrap(spark, data.path, out)
-    assert tuples(OutputTable(folder / "unusable_changes").read(), "lsn", "reason") == [(3, "no_image")]
+    assert tuples(read_report(folder / "unusable_changes"), "lsn", "reason") == [(3, "no_image")]
 
 
 def test_nothing_is_captured_from_an_empty_shop(spark, empty_shop):
@@ -156,7 +157,7 @@ def test_merging_serves_any_table_and_can_be_repeated(spark, small_shop, out):
 
 def test_every_message_is_either_accepted_or_rejected(spark, odd_shop, out, folder):
     rejected = topics.dead_letter(spark, odd_shop, out)
-    accepted = OutputTable(folder / "accepted_messages").read()
+    accepted = read_report(folder / "accepted_messages")
     whole = [*decoding.MESSAGE_KEY, "msg_value"]
     messages = read_table(spark, odd_shop, "topic_messages").select(whole).distinct()
     assert_same_rows(rejected.select(whole).union(accepted.select(whole)), messages)
@@ -166,7 +167,7 @@ def test_every_message_is_either_accepted_or_rejected(spark, odd_shop, out, fold
 def test_decoding_writes_a_typed_table_for_every_topic(spark, odd_shop, out, folder):
     topics.topic_decode(spark, odd_shop, out)
     for table in shop.TABLES:
-        typed = OutputTable(folder / "decoded" / table.name).read()
+        typed = read_report(folder / "decoded" / table.name)
         assert typed.dtypes[3:-1] == list(table.columns.items()) and not typed.isEmpty()
 
 

@@ -13,7 +13,7 @@ from rowlore.operators.collection import CollectionError, Settings
 from rowlore.operators.vector_store import VectorStore
 from rowlore.plans import corpus, store
 from rowlore.sources.literals import literal_rows
-from rowlore.sources.output import OutputTable
+from rowlore.sources.reports import read_report
 from tests.spies import Notebook, noting_embedder
 from tests.support import assert_same_rows, tuples
 
@@ -170,5 +170,14 @@ def test_running_a_store_job_again_changes_nothing(spark, odd_shop, out, job):
 
 def test_invalid_writes_are_quarantined_with_their_reason(spark, odd_shop, out, folder):
     store.vector_upsert(spark, odd_shop, out)
-    quarantined = OutputTable(folder / "refused_adds").read().union(OutputTable(folder / "refused_upserts").read())
+    quarantined = read_report(folder / "refused_adds").union(read_report(folder / "refused_upserts"))
     assert_same_rows(quarantined, store.collection_create(spark, odd_shop).where("call_type <> 'delete'"))
+
+
+def test_compaction_leaves_one_stored_version_per_record(spark, odd_shop, out, folder):
+    kept = store.collection_compact(spark, odd_shop, out, batches=4)
+    assert not kept.where("versions_dropped > 0").isEmpty()
+    collections = store.shop_collections(folder)
+    assert [len(collection.table.writes) for collection in collections] == [1, 1]
+    versions = store.across(collections, lambda collection: collection.table.read().select("record_id", "position"))
+    assert_same_rows(versions, kept.select("collection_name", "record_id", "call_id"))

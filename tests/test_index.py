@@ -10,14 +10,15 @@ import pytest
 
 from rowlore import shop
 from rowlore.functions.vectors import pack
+from rowlore.operators.cells import UnsettledCells, learn_cells
 from rowlore.operators.centres import Centres
 from rowlore.operators.index import VectorIndex
 from rowlore.plans import answers, loads, search
 from rowlore.plans.store_sql import REPLAYED_RECORDS, VECTOR_FAULT
 from rowlore.sources.files import Folder
 from rowlore.sources.literals import literal_rows
-from rowlore.sources.output import OutputTable
-from tests.builders import change
+from rowlore.sources.reports import read_report
+from tests.builders import call, change
 from tests.support import AS_IF_HUGE, assert_same_rows, sql_result, tuples
 
 RECORDS = "collection_name string, record_id string, embedding array<float>"
@@ -76,7 +77,7 @@ def indexed(request, tmp_path_factory) -> tuple[str, str]:
     return request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("index"))
 
 
-def test_cells_are_few_used_and_settled(spark, indexed):
+def assert_few_used_and_settled_cells(spark, indexed: tuple[str, str]) -> None:
     rows = search.ann_index(spark, *indexed).collect()
     for name, vectors in directions(indexed[0]).items():
         members = {row.record_id: row for row in rows if row.collection_name == name}
@@ -90,12 +91,28 @@ def test_cells_are_few_used_and_settled(spark, indexed):
         assert all(cell_of_vector.setdefault(vectors[key].tobytes(), cell) == cell for key, cell in cells.items())
 
 
-def test_approximate_search_finds_nearly_all_true_hits(spark, indexed):
-    source = "SELECT question_id AS key, collection_name, embedding, 10 AS k FROM shop_questions"
-    hits = search.ann_search(spark, *indexed, k=10)
+def test_cells_are_few_used_and_settled(spark, indexed):
+    assert_few_used_and_settled_cells(spark, indexed)
+
+
+@pytest.mark.parametrize("k", [10, 200])
+def test_approximate_search_finds_nearly_all_true_hits(spark, indexed, k):
+    source = f"SELECT question_id AS key, collection_name, embedding, {k} AS k FROM shop_questions"
+    hits = search.ann_search(spark, *indexed, k=k)
     assert np.mean(recall_per_query(hits, usable_queries(source, indexed[0]), indexed[0])) >= 0.9
 
 
+def test_a_calibrated_search_takes_the_fewest_cells_that_reach_its_recall(spark, sample_shop, out):
+    source = "SELECT question_id AS key, collection_name, embedding, 10 AS k FROM shop_questions"
+    questions = usable_queries(source, sample_shop)
+    curve = search.ann_calibrate(spark, sample_shop, out, k=10).collect()
+    recalls = recall_per_query(search.ann_search(spark, sample_shop, out, k=10, recall=0.8), questions, sample_shop)
+    for name in ("shop_384", "shop_768"):
+        enough = [row for row in curve if row.collection_name == name and min(row.recall, row.best_hit_recall) >= 0.8]
+        reached = np.mean([recall for recall, asked in zip(recalls, questions) if asked["collection_name"] == name])
+        assert min(row.recall for row in enough) - 1e-6 <= reached < 0.97 and max(row.recall for row in enough) == 1
+
+
 def test_a_narrow_search_widens_until_it_has_enough_hits(spark, indexed):
     source = "SELECT question_id AS key, collection_name, embedding, 200 AS k FROM shop_questions"
     hits = search.ann_search(spark, *indexed, probes=1)
@@ -106,7 +123,7 @@ def test_logged_requests_are_served_with_their_own_k_or_quarantined(spark, index
     source = "SELECT call_id AS key, collection_name, embedding, top_k AS k FROM store_calls WHERE call_type = 'query'"
     usable = usable_queries(source, indexed[0])
     assert np.mean(recall_per_query(search.ann_search_bulk(spark, *indexed), usable, indexed[0])) >= 0.9
-    quarantined = OutputTable(Folder(spark, indexed[1]) / "unusable_requests").read()
+    quarantined = read_report(Folder(spark, indexed[1]) / "unusable_requests")
     assert len(usable) + quarantined.count() == len(sql_result(f"SELECT DISTINCT key FROM ({source})", indexed[0]))
 
 
@@ -121,7 +138,7 @@ def test_recall_and_work_grow_with_the_width(spark, indexed):
 
 def test_a_streamed_index_holds_each_record_in_the_cell_of_its_nearest_fixed_centre(spark, sample_shop, out, folder):
     rows = search.stream_ann_index(spark, sample_shop, out).collect()
-    centres = VectorIndex(folder / "index").centres.frame.orderBy("cell").collect()
+    centres = VectorIndex(folder / "streamed_index").centres.frame.orderBy("cell").collect()
     for name, vectors in directions(sample_shop).items():
         cells = {row.record_id: row.cell for row in rows if row.collection_name == name}
         own_centres = [centre for centre in centres if centre.collection_name == name]
@@ -162,6 +179,49 @@ def test_records_are_added_moved_and_removed_without_learning_again(spark, folde
         index.learn(literal_rows(spark, [], RECORDS))
 
 
+def scattered(spark, name: str, count: int):
+    vectors = np.random.default_rng(count).standard_normal((count, 6)).tolist()
+    return pack(literal_rows(spark, [(name, str(key), vector) for key, vector in enumerate(vectors)], RECORDS))
+
+
+def test_a_collection_gets_the_same_cells_beside_a_larger_one_that_needs_more_passes(spark, monkeypatch):
+    monkeypatch.setattr("rowlore.operators.cells._SETTLED_SHARE", 0.965)
+    small, large = scattered(spark, "small", 40), scattered(spark, "large", 20_000)
+    with pytest.raises(UnsettledCells, match="cells of large were"):
+        learn_cells(small.union(large), most_passes=2)
+    alone, together = learn_cells(small), learn_cells(small.union(large))
+    assert_same_rows(together.members.where("collection_name = 'small'"), alone.members)
+    assert_same_rows(together.centres.frame.where("collection_name = 'small'"), alone.centres.frame)
+    sizes = together.members.groupBy("collection_name", "cell").count()
+    assert_same_rows(together.centres.frame.drop("vector"), sizes)
+
+
+def test_all_index_jobs_take_in_what_the_log_has_gained(spark, data, out, folder):
+    random = np.random.default_rng(0)
+    topics = random.standard_normal((6, 384))
+
+    def calls(kind: str, call_ids: range, keys: range) -> list[dict]:
+        vectors = topics[random.integers(6, size=len(keys))] + 0.3 * random.standard_normal((len(keys), 384))
+        return [call(n, kind, str(key), vector, top_k=20) for n, key, vector in zip(call_ids, keys, vectors.tolist())]
+
+    asked = calls("query", range(5), range(5))
+    data.add("shop_questions", [row | {"question_id": row["call_id"]} for row in asked])
+    data.add("store_calls", asked + calls("add", range(100, 160), range(60)))
+    search.ann_search(spark, data.path, out)
+    centres = VectorIndex(folder / "index").centres.frame.toArrow()
+    later = calls("add", range(200, 290), range(50, 140)) + calls("upsert", range(300, 310), range(10))
+    later += calls("delete", range(400, 410), range(10, 20))
+    late = calls("add", range(10, 15), range(20, 25)) + calls("delete", range(20, 25), range(30, 35))
+    data.add("store_calls", later + late)
+
+    queries = [row | {"key": row["call_id"], "k": 20, "embedding": np.float32(row["embedding"])} for row in asked]
+    for hits in (search.ann_search_bulk(spark, data.path, out), search.ann_search(spark, data.path, out, k=20)):
+        assert np.mean(recall_per_query(hits, queries, data.path)) >= 0.9
+    assert_same_rows(VectorIndex(folder / "index").centres.frame, centres)
+    assert_same_rows(search.ann_recall(spark, data.path, out), search.ann_recall(spark, data.path))
+    assert_few_used_and_settled_cells(spark, (data.path, out))
+
+
 def test_rare_directions_get_cells_beside_a_mass_of_copies(spark, folder):
     copies = [("c", f"copy {number}", [2.0 ** (number % 9), 0.0, 0.0]) for number in range(90)]
     rare = [("c", f"rare {number}", [0.0, math.cos(number), math.sin(number)]) for number in range(10)]
@@ -179,19 +239,19 @@ def test_a_close_call_between_centres_goes_by_the_exact_cosine_and_then_to_the_l
     assert [cell for _, cell in tuples(centres.assign(points, ["record_id"]), "record_id", "cell")] == [0, 1, 1, 3, 4]
 
 
-def test_answers_through_all_cells_equal_exact_ones_and_a_tuned_search_comes_close(spark, sample_shop, out):
+def test_answers_through_all_cells_equal_exact_ones_and_the_usual_width_comes_close(spark, sample_shop, out):
     exact = answers.rag_answer(spark, sample_shop, out).toArrow()
     assert_same_rows(answers.indexed_answer(spark, sample_shop, out, probes=10**6), exact)
     best = dict(zip(*exact.select(["question_id", "top_score"]).to_pydict().values()))
-    tuned = answers.indexed_answer(spark, sample_shop, out)
-    assert_same_rows(tuned.select("question_id", "hits"), exact.select(["question_id", "hits"]))
-    assert np.mean([score == best[number] for number, score in tuples(tuned, "question_id", "top_score")]) >= 0.9
+    usual = answers.indexed_answer(spark, sample_shop, out)
+    assert_same_rows(usual.select("question_id", "hits"), exact.select(["question_id", "hits"]))
+    assert np.mean([score == best[number] for number, score in tuples(usual, "question_id", "top_score")]) >= 0.9
 
 
 def test_the_index_of_a_collection_follows_its_changes(spark, data, out):
     def context() -> str:
         loads.stream_sync_all(spark, data.path, out)
-        return answers.indexed_answer(spark, data.path, out, k=5, probes=1).first().prompt
+        return answers.indexed_answer(spark, data.path, out, "logged_768", k=5, probes=1).first().prompt
 
     data.add("shop_products", [{"id": 1, "name": "Teal Cap"}, {"id": 2, "name": "Red Shoe"}])
     data.add("shop_questions", [{"question_id": 1, "question": "Which product?"}]).with_other_tables_empty()

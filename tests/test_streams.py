@@ -47,6 +47,7 @@ def quarantine_of(folder, collection: str, purpose: str) -> OutputTable:
         loads.stream_backfill,
         loads.stream_backfill_upsert,
         loads.stream_sync,
+        loads.backfill_then_sync,
         loads.stream_sync_all,
         loads.backfill_numbered,
         store.collection_replay,
@@ -104,7 +105,23 @@ def test_tables_can_be_loaded_into_one_collection_one_by_one(spark, topic_data,
     assert loads.stream_backfill(spark, topic_data.path, out, "webshop.customer").count() == 2
 
 
-def test_start_positions_stay_and_nothing_sent_meanwhile_is_skipped(spark, topic_data, out):
+@pytest.fixture(params=["filtered", "joined"])
+def few_or_many_partitions(request, monkeypatch) -> None:
+    if request.param == "joined":
+        monkeypatch.setattr("rowlore.streaming.topics._MOST_LITERAL_POSITIONS", 1)
+
+
+def test_a_sync_outranks_the_load_before_it_at_any_offset(spark, topic_data, out, few_or_many_partitions):
+    history = [customer(900 + key, key, sent=BEFORE_START) for key in (1, 2, 3)]
+    loads.backfill_then_sync(spark, topic_data.add("topic_messages", history).path, out)
+    later = [customer(1, 1, partition=1), customer(2, 2, partition=1, deleted=True), customer(5, 3)]
+    later.append(message(shop.STOCK, 1, {"id": 1}))
+    stored = loads.backfill_then_sync(spark, topic_data.add("topic_messages", later).path, out)
+    expected = [("customer_id: 1", 1, "sync"), ("customer_id: 3", 5, "load")]
+    assert tuples(stored, "doc_id", "msg_offset", "phase") == expected
+
+
+def test_start_positions_stay_and_nothing_sent_meanwhile_is_skipped(spark, topic_data, out, few_or_many_partitions):
     early = [customer(1, 1, sent=BEFORE_START), customer(7, 1, partition=1, sent=BEFORE_START)]
     topics.topic_tail(spark, topic_data.add("topic_messages", [*early, customer(5, 1)]).path, out)
     later = [customer(3, 1), customer(6, 1, sent=BEFORE_START)]
