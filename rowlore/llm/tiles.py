@@ -85,6 +85,8 @@ def search_tiles(
         ).groupBy("length", "query_block", "vector_block")
 
     def scan_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(asking) or not len(stored):
+            return pa.table({})
         stored = stored.sort_by("id")
         tile, query_ids, ids = open_tile(asking, stored), asking["id"].to_numpy(), stored["id"].to_numpy()
         own_rows = np.where(np.isin(query_ids, ids) & skip_own, np.searchsorted(ids, query_ids), -1)
