@@ -90,8 +90,8 @@ def judge_urls(
     one is never listed. Every row gets a verdict, also a repeated one.
     """
     probed = blocklist.probe(boxed(pages, key=F.col(key), canonical=canonical_url(F.col(url))))
-    entries = blocklist.urls.withColumn("listed", F.lit(True)).hint("shuffle_hash")
-    checked = salted_join(probed.where("possible"), entries, ["canonical"], "left", spread_by=["key"])
+    suspects, entries = probed.where("possible"), blocklist.urls.withColumn("listed", F.lit(True))
+    checked = salted_join(suspects, entries, ["canonical"], "left", spread_by=["key"], hint="shuffle_hash")
     judged = checked.unionByName(probed.where(~F.col("possible")), allowMissingColumns=True)
 
     address = F.coalesce(F.col("row")[url], F.lit(""))
