@@ -41,7 +41,7 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles at which a set may first meet a similar one, and the ``reach``: the most shingles that one has."""
-    postings = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    postings = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     spread = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), (F.min("component") != F.max("component")).alias("crosses")
     )
