@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlore.llm import boilerplate, jobs, language, near_duplicates, quality
-from rowlore.llm.frames import boxed, unboxed
-from rowlore.sources.files import materialized
+from rowlore.llm.frames import boxed, keeping_only_result, unboxed
 from rowlore.sources.inputs import read_table
 
 
@@ -59,8 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet in the shared folder and read again. It is removed once the next is written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return jobs.read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return keeping_only_result(lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
