@@ -2,8 +2,8 @@
 
 1. Every text is sketched once. Documents with the same set become one node.
 2. Sketches are cut into bands, and nodes that agree in a band share a bucket.
-3. Each node is checked against its bucket's smallest node on their full sets. That takes one check per
-   member, and joins a family of near copies of any size.
+3. Each node is checked against its bucket's most typical node on their full sets. That takes one check
+   per member, and joins a family of near copies of any size.
 4. Buckets whose members still lie in several components may hide more links. Their nodes go through an
    exact prefix filter, and the pairs that it finds are checked too. No bucket is capped or skipped.
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowlore.llm.arrays import as_lists
@@ -26,6 +26,8 @@ from rowlore.operators.skew import measured_join, salted_join
 from rowlore.sources.files import materialized
 
 _DOCUMENT = ["key_hash", "text_hash"]
+# Equally typical nodes draw one of this many lots.
+_LOTS = 2**20
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def _groups(documents: DataFrame, similarity: Similarity, key: str, text: str) -
     names = linked.groupBy("component").agg(F.min("least_key").alias("component_id"))
     named = salted_join(components, names, ["component"], spread_by=["node"])
     sets = nodes.join(named, "node", "left").select("digest", F.coalesce("component_id", "least_key").alias("group"))
-    grouped = salted_join(worded, materialized(sets), ["digest"], spread_by=["row_no"])
+    grouped = salted_join(worded, sets, ["digest"], spread_by=["row_no"])
     return grouped.unionByName(sketches.where("size = 0").withColumn("group", F.col("key"))).select(
         "key",
         *_DOCUMENT,
@@ -123,26 +125,29 @@ def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` of several ``members``, and the bucket's ``hub``.
+    """Each ``node`` of each ``bucket`` of several ``members``, and how ``typical`` the node is.
 
-    The hub is the smallest set, since that has the least beyond what the bucket's members share.
+    The node with the most company in all its buckets is the one nearest to what a family has in common.
     """
-    smallness = F.shiftleft("size", 32) + F.crc32("digest")
-    entries = sketches.select("node", smallness.alias("smallness"), "buckets")
-    entries = entries.select("node", "smallness", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min_by("node", "smallness").alias("hub"))
-    return salted_join(entries.drop("smallness"), buckets.where("members > 1"), ["bucket"], spread_by=["node"])
+    entries = sketches.select("node", (F.crc32("digest") % _LOTS).alias("lot"), "buckets")
+    entries = entries.select("node", "lot", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    members = measured_join(entries, shared, ["bucket"], spread_by=["node"])
+    company = F.sum("members").over(Window.partitionBy("node"))
+    return members.select("bucket", "node", "members", (company * _LOTS + F.col("lot")).alias("typical"))
 
 
 def _linked_components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components that checking all pairs of every bucket would give."""
-    spokes = materialized(members.where("node != hub").select("node", "hub").distinct().toDF("one", "other"))
+    """Components that hold every link that checking all pairs of every bucket would find."""
+    hubs = members.groupBy("bucket").agg(F.max_by("node", "typical").alias("hub"))
+    spokes = salted_join(members, hubs, ["bucket"], spread_by=["node"]).where("node != hub")
+    spokes = materialized(spokes.select("node", "hub").distinct().toDF("one", "other"))
     components = connected_components(_confirmed(spokes, texts, similarity))
 
     placed = members.where("members > 2").join(components, "node", "left")
     placed = materialized(placed.select("bucket", "node", F.coalesce("component", "node").alias("component")))
     mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    unsettled = salted_join(placed, mixed, ["bucket"], "left_semi", spread_by=["node"]).drop("bucket").distinct()
+    unsettled = measured_join(placed, mixed, ["bucket"], "left_semi", spread_by=["node"]).drop("bucket").distinct()
 
     def shingle_texts(column: pa.Array) -> pa.Array:
         shingles, bounds = shingle_sets(column, similarity.words)
