@@ -15,9 +15,12 @@ from rowlore.sources.inputs import read_table
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that are null, have no letter or are ambiguous.
 
-    If no document names its language, none can be identified and all go.
+    If no document names its language, nothing can be learned, and every text with a letter stays.
     """
-    identified = language.identify(boxed(docs, text=F.col("text")), language.train(docs))
+    code = language.train(docs)
+    if not code.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify(boxed(docs, text=F.col("text")), code)
     return identified.where((F.col("lang_pred") != language.UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
 
 
