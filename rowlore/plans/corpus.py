@@ -22,9 +22,12 @@ from rowlore.shop import ShopTable
 from rowlore.sources.files import Folder
 from rowlore.sources.inputs import Data, read_exports, read_table, stream_files
 from rowlore.sources.output import Step
-from rowlore.sources.reports import write_report, write_table
+from rowlore.sources.reports import write_report
 from rowlore.streaming.runner import consume
 
+# More than a typical document takes in a compressed file.
+_DOCUMENT_BYTES = 256
+
 
 def shop_rows(spark: SparkSession, data: Data, table: ShopTable) -> DataFrame:
     """A table at the snapshot, from its export or else from the log."""
@@ -220,7 +223,9 @@ def embed_with_model(
 
     state = Folder.scratch(spark, "embedding")
     try:
-        write_table(state / "pending", pending)
+        # A batch takes whole files, so none may be much larger than a batch.
+        in_order = pending.hint("rebalance").sortWithinPartitions("record_id")
+        in_order.write.save((state / "pending").path, "parquet", maxRecordsPerFile=1 + batch_bytes // _DOCUMENT_BYTES)
         files = stream_files(spark, [(state / "pending").path], pending.schema, maxBytesPerTrigger=str(batch_bytes))
         consume(files, state / "checkpoint", embed_batch)
     finally:

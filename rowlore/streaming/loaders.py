@@ -16,6 +16,7 @@ from rowlore.operators.sizing import computed_once
 from rowlore.operators.versions import KeyedTable
 from rowlore.session import concurrently
 from rowlore.shop import ShopTable
+from rowlore.sources.brokers import Subscription
 from rowlore.sources.files import Folder
 from rowlore.sources.output import OutputTable, Step
 from rowlore.streaming.runner import Handler, append_unseen, consume
@@ -42,13 +43,19 @@ class TopicLoad:
     def quarantine(self) -> OutputTable:
         return OutputTable(self.state / "quarantine")
 
+    @property
+    def subscription(self) -> Subscription:
+        if len(self.tables) == len(shop.TABLES):
+            return Subscription()
+        return Subscription([table.topic(self.topic_prefix) for table in self.tables])
+
     def run(self, messages: DataFrame, store: Handler, every: str | None = None) -> None:
         """Decode and render each batch once, set its rejects aside and hand the documents to ``store``.
 
         Only bad data is quarantined. A failing model or write fails the batch, which is then repeated.
         """
-        if len(self.tables) < len(shop.TABLES):
-            messages = messages.where(F.col("topic").isin([table.topic(self.topic_prefix) for table in self.tables]))
+        if (topics := self.subscription.topics) is not None:
+            messages = messages.where(F.col("topic").isin(topics))
         needed = messages.select(*MESSAGE_KEY, "msg_value")
         consume(needed, self.state / "checkpoint", partial(self._handle, store), every)
 
