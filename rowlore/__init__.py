@@ -4,4 +4,4 @@
 ``operators`` (DataFrame in, DataFrame out), ``streaming``, ``functions`` and ``models``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
