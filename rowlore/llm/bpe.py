@@ -19,8 +19,8 @@ from rowlore.llm.pair_index import merge_words
 from rowlore.llm.vocabulary import Vocabulary
 from rowlore.settings import Limit
 
-# How much of a partition's text shares one pair index. A task needs about ten times as much memory.
-BLOCK_BYTES = Limit("spark.rowlore.llm.encoderBlockBytes", 16 * 2**20)
+# How much of a partition's text shares one pair index. A task needs about fifteen times as much memory.
+BLOCK_BYTES = Limit("spark.rowlore.llm.encoderBlockBytes", 8 * 2**20)
 
 PACKED_ID_BYTES = 4
 
@@ -49,6 +49,7 @@ def encode(
         for block in _blocks(fragments, block_bytes):
             for encoded in _encode_block(block, shared.value):
                 yield _packed(encoded) if packed else encoded
+            pa.default_memory_pool().release_unused()
 
     return documents.withColumn(ids, bpe_encode.asNondeterministic()(F.make_valid_utf8(text)))
 
