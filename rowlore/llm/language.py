@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowlore.functions.columns import hash_bucket, lookup
 from rowlore.llm.arrays import as_bytes, as_lists, sigmoid
 from rowlore.llm.frames import prepare, text_function, with_fields
-from rowlore.operators.ranking import top_k
 from rowlore.operators.sizing import fetch_if_at_most
 from rowlore.sources.files import materialized, scratch_scope
-from rowlore.sources.literals import literal_rows
 
 UNDETERMINED = "und"
 
@@ -67,7 +66,8 @@ def train(labelled: DataFrame, *, text: str = "text", language: str = "lang", ma
     """Learn from whole texts. Rows without a language or a letter are ignored, and copies count once.
 
     Args:
-        max_examples: the most texts to learn from per language. Those with the lowest hashes are taken.
+        max_examples: the most texts to learn from per language. Its texts are dealt into this many lots by
+            their hashes, and one is taken from each.
 
     Raises:
         ValueError: if there are more than 256 languages.
@@ -130,16 +130,14 @@ def _examples(labelled: DataFrame, text: str, language: str, max_examples: int)
     """The languages in order, and the sample as ``number`` of the language, ``draw`` and ``text``."""
     rows = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
     rows = rows.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    draws = rows.select("language", "draw").distinct()
-    lowest = top_k(draws, ["language"], ["draw"], max_examples, rank="rank", spread_by="draw")
-    cutoffs = fetch_if_at_most(lowest.groupBy("language").agg(F.max("draw").alias("cutoff")), _MOST_LANGUAGES)
-    if cutoffs is None:
+    lots = rows.groupBy("language", hash_bucket(max_examples, "draw")).agg(F.min("draw").alias("draw"))
+    drawn = materialized(lots.select("language", "draw"))
+    if (found := fetch_if_at_most(drawn.select("language").distinct(), _MOST_LANGUAGES)) is None:
         raise ValueError(f"Column {language} holds more than {_MOST_LANGUAGES} languages.")
-    found = sorted(zip(cutoffs["language"].to_pylist(), cutoffs["cutoff"].to_pylist()))
-    numbered = [(name, cutoff, number) for number, (name, cutoff) in enumerate(found)]
-    limits = literal_rows(labelled.sparkSession, numbered, "language string, cutoff bigint, number int")
-    sample = rows.join(F.broadcast(limits), "language").where(F.col("draw") <= F.col("cutoff"))
-    return [name for name, _ in found], materialized(sample.select("number", "draw", "text").distinct())
+    languages = sorted(found["language"].to_pylist())
+    number = lookup("language", {name: number for number, name in enumerate(languages)}).cast("int")
+    sample = rows.join(F.broadcast(drawn), ["language", "draw"], "left_semi")
+    return languages, materialized(sample.select(number.alias("number"), "draw", "text").distinct())
 
 
 def _gram_counts(examples: DataFrame, languages: int) -> np.ndarray:
