@@ -23,7 +23,7 @@ _BUCKETS = 2**_BUCKET_BITS
 _INDEX_SIGNS = (1, -1, 1, -1)
 _WORDS_AT_ONCE = 2**13
 # Every task sends a whole table of sums, so it should have read far more than that.
-_BYTES_PER_TASK = 256 * 2**20
+_BYTES_PER_TASK = 32 * 2**20
 
 # Runs of letters and digits are words. So are runs of punctuation and of line feeds, which tell much about quality.
 _KIND_OF_BYTE = np.ones(256, np.uint8)
