@@ -139,7 +139,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 def _linked_components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Components that hold every link that checking all pairs of every bucket would find."""
-    hubs = members.groupBy("bucket").agg(F.max_by("node", "typical").alias("hub"))
+    hubs = materialized(members.groupBy("bucket").agg(F.max_by("node", "typical").alias("hub")))
     spokes = salted_join(members, hubs, ["bucket"], spread_by=["node"]).where("node != hub")
     spokes = materialized(spokes.select("node", "hub").distinct().toDF("one", "other"))
     components = connected_components(_confirmed(spokes, texts, similarity))

@@ -27,7 +27,8 @@ def pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    met = salted_join(prefixes, meetings.where("families > 1"), ["shingle"], spread_by=["node"])
+    # Against a stored table, adaptive execution also splits the keys that are too small to be salted.
+    met = salted_join(prefixes, materialized(meetings.where("families > 1")), ["shingle"], spread_by=["node"])
     hopeful = materialized(met.where("reach >= least_size AND size <= most_reach"))
 
     # A shingle's largest component stands on one side only, so its members are never paired with each other.
