@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from rowlore import settings
 from rowlore.sources.files import materialized, scratch_scope
 
+# What a join's hash table spends on each row besides the row itself: a copy of the key, pointers and free slots.
+_HASH_ENTRY_BYTES = 80
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are computed from. A source of unknown size counts as huge."""
@@ -28,11 +31,16 @@ def looks_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def hashed_row_bytes(columns: int) -> int:
+    """The memory that a row takes in a broadcast hash table, without the content of its texts and arrays."""
+    return _HASH_ENTRY_BYTES + 8 + 8 * columns
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows of scalars and arrays of numbers, measured by a job, weigh no more than the broadcast limit."""
+    """Whether a hash table of these scalars and arrays of numbers, measured by a job, is within the broadcast limit."""
     lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     lengths += [16 + 8 * F.array_size(name).cast("bigint") for name, kind in rows.dtypes if kind.startswith("array")]
-    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(8 + 8 * len(rows.columns)))
+    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(hashed_row_bytes(len(rows.columns))))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
 
 

@@ -17,7 +17,7 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most that a measured set of keys may weigh, uncompressed, to be broadcast. More is shuffled.
+# The most memory that a measured lookup may take, as a hash table, to be broadcast. More is shuffled.
 BROADCAST_BYTES = Limit("spark.rowlore.broadcastBytes", 64 * 2**20)
 
 # The most writer schemas that are broadcast. A larger registry is joined to the messages.

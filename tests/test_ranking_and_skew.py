@@ -80,6 +80,23 @@ def test_long_texts_count_towards_the_broadcast_limit(spark, configure):
     assert not sizing.fits_broadcast(spark.range(2).selectExpr("repeat('é', 400) AS text"))
 
 
+def test_the_hash_table_around_narrow_rows_counts_towards_the_broadcast_limit(spark, configure):
+    keys = spark.range(200_000).select(F.xxhash64("id").alias("one"), F.xxhash64("id", "id").alias("other"))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    joined = keys.join(F.broadcast(keys), keys.columns, "left_anti")
+    joined.collect()
+    exchange = joined._jdf.queryExecution().executedPlan()
+    while exchange.nodeName() != "BroadcastExchange":
+        exchange = exchange.children().last()
+    built = exchange.metrics().apply("dataSize").value()
+    twice_the_rows = 2 * 24 * keys.count()
+    assert built > twice_the_rows
+    configure({settings.BROADCAST_BYTES.key: twice_the_rows})
+    assert not sizing.fits_broadcast(keys)
+    configure({settings.BROADCAST_BYTES.key: built})
+    assert sizing.fits_broadcast(keys)
+
+
 @pytest.mark.parametrize("limit", [10**6, 1])
 def test_looking_rows_up_equals_a_left_join(facts, lookup, configure, limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, settings.BROADCAST_BYTES.key: limit})
