@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowlore import settings
 from rowlore.functions.columns import hash_bucket
 from rowlore.llm.frames import boxed, unboxed
+from rowlore.operators.sizing import hashed_row_bytes
 from rowlore.operators.skew import salted_join
 from rowlore.sources.files import materialized
 
@@ -24,7 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _BLOCK_WORDS = [f"word_{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_BLOCK_WORDS)
-_BLOCK_ROW_BYTES = 80
+_BLOCK_ROW_BYTES = hashed_row_bytes(1 + len(_BLOCK_WORDS))
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Query parameters that say how a reader came to a page, and not which page it is.
 _TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|gclid|fbclid)(=|$)"
