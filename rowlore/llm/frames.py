@@ -65,8 +65,9 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 def unboxed(rows: DataFrame, results: dict[str, Column]) -> DataFrame:
     """Undo ``boxed``, and add results that are computed from the working columns."""
     name = spare_name(rows.select("row.*"), "results")
-    rows = rows.select("row.*", F.struct(*(value.alias(field) for field, value in results.items())).alias(name))
-    return with_fields(rows, F.col(name)).drop(name)
+    # The box stays shut meanwhile: inside a lambda, a name would mean an unpacked column of the same projection.
+    rows = rows.select("row", F.struct(*(value.alias(field) for field, value in results.items())).alias(name))
+    return with_fields(rows.select("row.*", name), F.col(name)).drop(name)
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -14,7 +14,10 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 VECTORS = "vec_id bigint, embedding array<float>"
 
 # Names that the operators use for their own working columns, and some that are hard to quote.
-_WORKING_NAMES = "row fields results key id vector item size part bin node position arc block canonical line label draw"
+_WORKING_NAMES = """
+    row fields results key key_hash text_hash id vector item size part bin node count position arc turn number first
+    block canonical possible line site removed label draw _salt
+"""
 CLASHING_NAMES = [*_WORKING_NAMES.split(), "a.b", "odd `name`"]
 
 
