@@ -21,6 +21,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def hash_bucket(count: int | Column, *keys: str) -> Column:
+def hash_bucket(count: int | Column, *keys: str | Column) -> Column:
     """A number from 0 to ``count - 1`` that depends on the keys alone, so that a retried task agrees."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 All of them are inner, left, semi or anti joins of ``facts``, the side that may have hot keys, to a
-``lookup`` with few rows per key. ``spread_by`` names columns that differ among a key's facts.
+``lookup`` with few rows per key. ``spread_by`` names columns that differ among a key's facts. Where the facts
+may be copies of one row, ``input_partition`` tells them apart.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlore import settings
@@ -26,7 +27,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str | Column],
     hint: str | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` with hot keys split. The keys must have the same types on both sides.
@@ -52,6 +53,14 @@ def salted_join(
     return dealt.join(repeated.hint(hint) if hint else repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def input_partition() -> Column:
+    """Something to spread by that even equal rows differ in.
+
+    Unlike a random number or a row counter, it stays the same when a lost task reads its rows in another order.
+    """
+    return F.spark_partition_id()
+
+
 def hot_keys(facts: DataFrame, keys: list[str]) -> list:
     """The hash of each hot key, with the number of shares that it needs.
 
@@ -67,7 +76,7 @@ def hot_keys(facts: DataFrame, keys: list[str]) -> list:
 
 
 def measured_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str | Column]
 ) -> DataFrame:
     """Like ``salted_join``, for a narrow lookup that is often far smaller than Spark can foresee.
 

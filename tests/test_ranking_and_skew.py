@@ -105,3 +105,14 @@ def test_looking_rows_up_equals_a_left_join(facts, lookup, configure, limit):
 
 def test_fetching_gives_all_rows_or_none(spark):
     assert len(sizing.fetch_if_at_most(spark.range(3), 3)) == 3 and sizing.fetch_if_at_most(spark.range(4), 3) is None
+
+
+def test_copies_of_one_row_are_spread_by_their_input_partition(spark, as_if_huge, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(0, 3200, 1, 32).selectExpr("id div 3200 AS key")
+    values = spark.range(3).selectExpr("id AS key", "id + 7 AS value")
+    joined = skew.salted_join(copies, values, ["key"], spread_by=[skew.input_partition()])
+    per_task = joined.select("value", F.spark_partition_id().alias("task")).groupBy("value", "task").count().collect()
+    assert {row["value"] for row in per_task} == {7}
+    assert sum(row["count"] for row in per_task) == 3200
+    assert max(row["count"] for row in per_task) <= 1200
