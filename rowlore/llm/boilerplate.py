@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowlore.llm.frames import boxed, evaluated_once, keeping_only_result, unboxed
-from rowlore.operators.skew import measured_join
+from rowlore.operators.skew import input_partition, measured_join
 from rowlore.sources.files import materialized
 
 _DOCUMENT = ["key_hash", "text_hash"]
@@ -48,13 +48,13 @@ def remove_boilerplate(
         named = [value.alias(name) for name, value in (identity | {"key": F.col(key), "site": F.col(site)}).items()]
         lines = materialized(line_hashes(documents.select(*named, F.col(text).alias("text"))))
         widespread = widespread_lines(lines, min_sites, sketch_bits).select("line_hash", "first_key")
-        found = measured_join(lines, widespread, ["line_hash"], spread_by=[*_DOCUMENT, "line_no"])
+        found = measured_join(lines, widespread, ["line_hash"], spread_by=[*_DOCUMENT, "line_no", input_partition()])
         if keep_first:
             found = found.where(~F.col("key").eqNullSafe(F.col("first_key")))
         return found.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed"))
 
     removals = keeping_only_result(find_removals)
-    marked = measured_join(boxed(documents, **identity), removals, _DOCUMENT, "left", spread_by=[f"row.`{site}`"])
+    marked = measured_join(boxed(documents, **identity), removals, _DOCUMENT, "left", spread_by=[input_partition()])
     original, removed = F.col("row")[text], F.col("removed")
     return unboxed(
         marked,
@@ -84,7 +84,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     is_certain = F.col("sites") >= min_sites + doubt
 
     doubtful = possible.where(~is_certain).drop("sites")
-    sightings = measured_join(lines, doubtful, ["line_hash"], spread_by=["key", "line_no"])
+    sightings = measured_join(lines, doubtful, ["line_hash"], spread_by=["key", "line_no", input_partition()])
     counted = sightings.groupBy("line_hash", "first_key").agg(F.count_distinct("site").alias("sites"))
     return possible.where(is_certain).unionByName(counted.where(F.col("sites") >= min_sites))
 

@@ -22,7 +22,7 @@ from rowlore.llm.components import connected_components
 from rowlore.llm.frames import boxed, keeping_only_result, text_function, with_fields
 from rowlore.llm.prefix_filter import pairs_across_components
 from rowlore.llm.shingles import are_similar, band_hashes, set_digests, shingle_sets, similarity_sketches
-from rowlore.operators.skew import measured_join, salted_join
+from rowlore.operators.skew import input_partition, measured_join, salted_join
 from rowlore.sources.files import materialized
 
 _DOCUMENT = ["key_hash", "text_hash"]
@@ -76,9 +76,9 @@ def drop_near_duplicates(
 
     exceptions = keeping_only_result(find_exceptions)
     rows = boxed(documents, key_hash=F.xxhash64(key), text_hash=F.xxhash64(text))
-    kept = measured_join(rows, exceptions.drop("kept"), _DOCUMENT, "left_anti", spread_by=_DOCUMENT)
+    kept = measured_join(rows, exceptions.drop("kept"), _DOCUMENT, "left_anti", spread_by=[input_partition()])
     if not (repeated := exceptions.where("kept").drop("kept")).isEmpty():
-        copies = measured_join(rows, repeated, _DOCUMENT, "left_semi", spread_by=_DOCUMENT)
+        copies = measured_join(rows, repeated, _DOCUMENT, "left_semi", spread_by=[input_partition()])
         kept = kept.unionByName(copies.dropDuplicates(_DOCUMENT))
     return kept.select("row.*")
 
@@ -93,7 +93,7 @@ def _groups(documents: DataFrame, similarity: Similarity, key: str, text: str) -
 
     members = materialized(_shared_buckets(distinct))
     wanted = sketches.select(F.col("row_no").alias("node"), *_DOCUMENT).join(members, "node", "left_semi")
-    texts = measured_join(rows, wanted, _DOCUMENT, spread_by=_DOCUMENT).select("node", "text")
+    texts = measured_join(rows, wanted, _DOCUMENT, spread_by=[input_partition()]).select("node", "text")
     components = _linked_components(members, materialized(texts.distinct()), similarity)
 
     linked = nodes.join(components, "node")

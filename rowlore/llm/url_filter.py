@@ -18,7 +18,7 @@ from rowlore import settings
 from rowlore.functions.columns import hash_bucket
 from rowlore.llm.frames import boxed, unboxed
 from rowlore.operators.sizing import hashed_row_bytes
-from rowlore.operators.skew import salted_join
+from rowlore.operators.skew import input_partition, salted_join
 from rowlore.sources.files import materialized
 
 ALLOW, BLOCK = "allow", "block"
@@ -92,7 +92,8 @@ def judge_urls(
     """
     probed = blocklist.probe(boxed(pages, key=F.col(key), canonical=canonical_url(F.col(url))))
     suspects, entries = probed.where("possible"), blocklist.urls.withColumn("listed", F.lit(True))
-    checked = salted_join(suspects, entries, ["canonical"], "left", spread_by=["key"], hint="shuffle_hash")
+    spread_by = ["key", input_partition()]
+    checked = salted_join(suspects, entries, ["canonical"], "left", spread_by=spread_by, hint="shuffle_hash")
     judged = checked.unionByName(probed.where(~F.col("possible")), allowMissingColumns=True)
 
     address = F.coalesce(F.col("row")[url], F.lit(""))
