@@ -167,3 +167,9 @@ def test_sketches_estimate_similarity_without_bias_and_as_closely_as_independent
 def test_a_single_shingle_fills_every_bin():
     (sketch,) = shingles.similarity_sketches(np.array([7], np.uint64), np.array([0, 1]), 128)
     assert len(set(sketch)) == 128 and sketch.max() < np.iinfo(np.uint64).max
+
+
+def test_a_mass_of_identical_rows_leaves_one_when_the_joins_are_salted(spark, as_if_huge):
+    rows = [(1, "the same row over and over")] * 40 + [(2, "the same row over and over"), (3, "another text")]
+    kept = near_duplicates.drop_near_duplicates(documents(spark, rows).repartition(4))
+    assert tuples(kept, "doc_id") == [(1,), (3,)]
