@@ -1,6 +1,6 @@
 """Grouping each collection's vectors into cells of similar direction: spherical k-means on Spark.
 
-Every pass reads all vectors and shuffles only sums. Collections share the passes, but each stops on its
+Every pass reads all examples and shuffles only sums. Collections share the passes, but each stops on its
 own. Seeds are chosen by hash and sums are kept in whole numbers, so a collection's cells depend on its
 vectors alone, not on its neighbours, row order, partitioning or retries. MLlib's k-means can't promise
 that, and it compares a vector with one centre at a time.
@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 
 from rowlore.functions import scoring, vectors
 from rowlore.functions.batches import groups
-from rowlore.functions.columns import lookup
+from rowlore.functions.columns import hash_bucket, lookup
 from rowlore.operators.calls import RECORD_KEY
 from rowlore.operators.centres import CELL_KEY, CENTRE_SCHEMA, Centres
 from rowlore.operators.ranking import top_k
 from rowlore.operators.skew import measured_join
 from rowlore.sources.files import materialized
 
+# About 360 cells, each learned from about 360 vectors.
+MOST_EXAMPLES = 2**17
+
+_MOST_PASSES = 50
 _FIXED_POINT = 2**24
 _WARM_UP_PASSES = 3
 _SETTLED_SHARE = 0.87
@@ -41,21 +45,44 @@ class UnsettledCells(Exception):
 
 
 class Cells(NamedTuple):
-    """The points with their ``cell``, and the mean of each cell's unit vectors."""
+    """The points with their ``cell``, and the mean of each cell's unit vectors, or only of its sampled ones."""
 
     members: DataFrame
     centres: Centres
+    is_sampled: bool = False
 
 
-def learn_cells(points: DataFrame, most_passes: int = 50) -> Cells:
+def learn_cells(points: DataFrame, most_passes: int = _MOST_PASSES) -> Cells:
     """Learn ``ceil(sqrt(n))`` cells for each collection of ``n`` non-zero vectors.
 
     After a few passes to warm up, a collection is done as soon as nearly all its points lie nearest to the
     centre of their own cell. That usually takes one more pass, and may take ``most_passes``.
     """
     points = materialized(points)
+    return _settled_cells(points, _sizes(points), most_passes)
+
+
+def learn_cells_from_sample(points: DataFrame, most_examples: int = MOST_EXAMPLES) -> Cells:
+    """Like ``learn_cells``, but a larger collection's cells are learned from about ``most_examples`` of its vectors.
+
+    Those are drawn by the hash of their ids. Every point then goes to its nearest centre in a single pass. The
+    sample also bounds the number of cells, so the work grows in proportion to the points. They are read
+    several times, so they should come from a stored table.
+    """
+    sizes = _sizes(points)
+    if max(sizes.values(), default=0) <= most_examples:
+        return _settled_cells(points, sizes, _MOST_PASSES)
+    examples = points.where(hash_bucket(lookup("collection_name", sizes), *_ID) < most_examples)
+    centres = learn_cells(examples.select(*RECORD_KEY, "vector", "norm")).centres
+    return Cells(centres.assign(points, _ID), centres, is_sampled=True)
+
+
+def _sizes(points: DataFrame) -> dict[str, int]:
     # This is one row per collection.
-    sizes = dict(points.groupBy("collection_name").count().collect())
+    return dict(points.groupBy("collection_name").count().collect())
+
+
+def _settled_cells(points: DataFrame, sizes: Mapping[str, int], most_passes: int) -> Cells:
     guides = _seeds(points, {name: math.isqrt(size - 1) + 1 for name, size in sizes.items()})
     for _ in range(_WARM_UP_PASSES):
         guides = _centres_of(guides.assign(points, _ID))

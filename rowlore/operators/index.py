@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowlore.functions import vectors
 from rowlore.functions.columns import lookup
 from rowlore.operators.calls import RECORD_KEY
-from rowlore.operators.cells import learn_cells
+from rowlore.operators.cells import MOST_EXAMPLES, learn_cells, learn_cells_from_sample
 from rowlore.operators.centres import CELL_KEY, Centres
 from rowlore.operators.collection import PAYLOAD, Collection
 from rowlore.operators.nearest import nearest
@@ -47,11 +47,15 @@ class VectorIndex(KeyedTable):
 
     Records and queries come with ``collection_name`` and a vector in either form. The writes of a keyed
     table add, move and remove records, and leave the centres as they are.
+
+    Centres that only guide searches are learned from about ``most_examples`` records of a larger collection.
+    Every record is indexed all the same.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, most_examples: int = MOST_EXAMPLES):
         super().__init__(folder / "records", RECORD_KEY)
         self._folder = folder
+        self._most_examples = most_examples
         self._centre_table = OutputTable(folder / "centres")
 
     @property
@@ -63,7 +67,7 @@ class VectorIndex(KeyedTable):
         return Centres(self._centre_table.read())
 
     def learn(self, records: DataFrame, keep_records: bool = True, step: Step | None = None) -> None:
-        """Learn and store the centres, and index the records unless they only serve as examples."""
+        """Learn the centres from all records and store them, and index the records unless they only serve as examples."""
         if self.is_learned:
             raise FileExistsError(f"{self._centre_table.folder} already holds centres.")
         self._learn(records, keep_records, step)
@@ -72,11 +76,11 @@ class VectorIndex(KeyedTable):
         """Make the index hold exactly these records, each with an ``embedding``. The first call learns it.
 
         A later call writes only the records that are new, changed or gone. If there are any and
-        ``keep_centres`` is off, it learns anew, so that every centre is again the mean of its cell.
+        ``keep_centres`` is off, it learns anew from all records, so that every centre is the mean of its cell.
         """
         records = _with_direction(records).withColumn("fingerprint", F.xxhash64("embedding"))
         if not self.is_learned or not (keep_centres or self._is_as_learned):
-            self._learn(records)
+            self._learn(records, from_sample=keep_centres)
             return
         stored = self.rows("fingerprint").withColumnRenamed("fingerprint", "stored")
         differing = records.join(stored, RECORD_KEY, "full").where("fingerprint IS DISTINCT FROM stored")
@@ -96,7 +100,7 @@ class VectorIndex(KeyedTable):
         columns = [*PAYLOAD, "vector", "norm"]
         followed = max(table.last_step(step.writer) for table in (self.table, self._centre_table))
         if not self.is_learned:
-            self.learn(collection.rows(*columns).withColumn("collection_name", name), step=step)
+            self._learn(collection.rows(*columns).withColumn("collection_name", name), step=step, from_sample=True)
         elif followed < step.number:
             self.put(collection.changed_since(followed, *columns).withColumn("collection_name", name), step)
             self.tidy()
@@ -201,15 +205,22 @@ class VectorIndex(KeyedTable):
         (facts,) = self._centre_table.writes.values()
         return facts["counted_at"] == self.table.version
 
-    def _learn(self, records: DataFrame, keep_records: bool = True, step: Step | None = None) -> None:
+    def _learn(
+        self, records: DataFrame, keep_records: bool = True, step: Step | None = None, from_sample: bool = False
+    ) -> None:
         with scratch_scope():
-            members, centres = learn_cells(vectors.pack(_with_direction(records)))
+            points = vectors.pack(_with_direction(records))
+            if from_sample:
+                stored = materialized(points) if "embedding" in records.columns else points
+                members, centres, is_sampled = learn_cells_from_sample(stored, self._most_examples)
+            else:
+                members, centres, is_sampled = learn_cells(points)
             if self.is_learned:
                 # After a stop the index must be learned again, rather than pair old centres with new cells.
                 self._centre_table.commit({})
             if keep_records:
                 self.load(members)
-            counted_at = self.table.version if keep_records else None
+            counted_at = self.table.version if keep_records and not is_sampled else None
             self._centre_table.replace(centres.frame, step, {"counted_at": counted_at})
         vars(self).pop("centres", None)
 

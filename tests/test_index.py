@@ -259,3 +259,27 @@ def test_the_index_of_a_collection_follows_its_changes(spark, data, out):
     renamed, removed = {"id": 1, "name": "Blue Cap"}, {"id": 2}
     data.add("change_log", [change(1, shop.PRODUCTS, "u", renamed), change(2, shop.PRODUCTS, "d", removed)])
     assert re.findall(r"named '(.*?)'", context()) == ["Blue Cap"]
+
+
+def test_a_large_collection_gets_no_more_cells_than_its_sample_and_every_record_is_indexed(spark, folder):
+    count, index = 150_000, VectorIndex(folder)
+    embedding = "array(float(sin(id)), float(cos(id)), float(sin(id / 7))) AS embedding"
+    records = spark.range(count).selectExpr("'c' AS collection_name", "string(id) AS record_id", embedding)
+    index.mirror(records)
+    assert index.centres.cell_counts()["c"] <= 365 < math.sqrt(count)
+    assert index.members().count() == count
+    questions = records.where("record_id LIKE '%0000'").withColumnRenamed("record_id", "question_id")
+    assert_same_rows(index.search(questions, 10), index.exact_search(questions, 10).drop("cell"))
+
+
+def test_sampled_centres_repeat_and_give_way_to_true_means_when_those_are_asked_for(spark, folder):
+    vectors = np.random.default_rng(0).standard_normal((400, 6)).tolist()
+    records = literal_rows(spark, [("c", str(key), vector) for key, vector in enumerate(vectors)], RECORDS)
+    first, second = (VectorIndex(folder / name, most_examples=50) for name in ("first", "second"))
+    first.mirror(records)
+    second.mirror(records.repartition(3))
+    assert_same_rows(first.members(), second.members())
+    assert first.centres.cell_counts()["c"] < 10
+    assert first.search(literal_rows(spark, [(1, "c", vectors[0])], QUESTIONS), 300, probes=1).count() == 300
+    first.mirror(records, keep_centres=False)
+    assert_same_rows(first.centres.frame, learn_cells(pack(records)).centres.frame)
