@@ -4,6 +4,7 @@ Estimates cost no job and only ever pick between equally safe plans. Whatever is
 fetched is measured first.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,10 @@ from rowlore.sources.files import materialized, scratch_scope
 # What a join's hash table spends on each row besides the row itself: a copy of the key, pointers and free slots.
 _HASH_ENTRY_BYTES = 80
 
+# Only a source of unknown size is estimated at more than this.
+_MOST_KNOWN_BYTES = 2**56
+_MOST_SHARES = 2**16
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are computed from. A source of unknown size counts as huge."""
@@ -61,6 +66,18 @@ def spread(rows: DataFrame, *keys: str, bytes_per_task: int, unless_per_core: in
     return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * unless_per_core else rows
 
 
+def in_shares(rows: DataFrame, *, least_bytes: int, most_bytes: int) -> DataFrame:
+    """Deal rows out in turn, so that all cores get some and no task gets more than ``most_bytes`` of the input.
+
+    This is for rows that are about to grow manyfold and then be sorted or cached. Smaller file splits won't do,
+    because a Parquet row group can't be split. A source of unknown size, such as a broker, cuts its own tasks.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(size / most_bytes)
+    tasks = max(needed, min(cores * math.ceil(needed / cores), size // least_bytes))
+    return rows.repartition(min(tasks, _MOST_SHARES)) if tasks > 1 and size <= _MOST_KNOWN_BYTES else rows
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the actions in the block.

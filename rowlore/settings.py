@@ -38,6 +38,9 @@ HOT_KEY_ROWS = Limit("spark.rowlore.hotKeyRows", 50_000)
 # The most input whose top-k candidates meet in one task. A larger input is ranked in heats first.
 RANK_BYTES = Limit("spark.rowlore.rankBytes", 4 * 2**30)
 
+# How much of the message files one task decodes. Its decoded rows take about ten times that.
+DECODE_BYTES = Limit("spark.rowlore.decodeBytes", 4 * 2**20)
+
 # The most input whose rows are cached for several writes to share. More goes to a scratch table.
 CACHE_BYTES = Limit("spark.rowlore.cacheBytes", 256 * 2**30)
 
