@@ -4,15 +4,16 @@ Each task multiplies its records by the query matrix and keeps a shortlist of th
 query, so pairs are never emitted and only shortlists are shuffled. Queries that fit one block are
 broadcast, and the records stay where they are. Beyond that, both sides are cut into bounded blocks
 and each pair of blocks is scored as one tile. Of many copies of a vector, only those that can be
-hits enter the tiles.
+hits enter the tiles. Where a query searches several groups, those share their blocks.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,9 @@ _MOST_HITS_WITH_PAYLOADS = 150_000
 # How many times longer than a block of queries a block of records may be.
 _LONGEST_TILE = 16
 
+# The same for a block of records that a task holds in memory.
+_LONGEST_HELD_TILE = 8
+
 
 class _Search(NamedTuple):
     metric: Metric
@@ -79,9 +83,12 @@ def nearest(
     if fetched is not None:
         shortlists = _score_in_place(fetched, scanned, search, schema)
     else:
-        routed = queries if routes is None else queries.join(routes.select(*query_key, *within), query_key)
-        routed = materialized(routed)
-        shortlists = _score_tiles(routed, _without_surplus_copies(scanned, routed, search), search, schema)
+        queries = materialized(queries)
+        scanned = _without_surplus_copies(scanned, queries, search)
+        if routes is None:
+            shortlists = _score_tiles(queries, scanned, search, schema)
+        else:
+            shortlists = _score_routed_tiles(queries, routes, scanned, search, schema)
 
     best_first = [F.desc("score") if search.metric.sign < 0 else F.asc("score"), record_key]
     depth = k if isinstance(k, int) else F.col("_k")
@@ -217,3 +224,78 @@ def _tile_hits(tile: Iterator[pa.RecordBatch], search: _Search) -> list[pa.Recor
                 shortlist = Shortlist(queries, search.metric, search.record_columns)
             shortlist.offer(np.arange(len(queries)), rows[first_record:])
     return shortlist.hits() if shortlist else []
+
+
+def _score_routed_tiles(
+    queries: DataFrame, routes: DataFrame, records: DataFrame, search: _Search, schema: StructType
+) -> DataFrame:
+    """Lay the wanted groups end to end, cut them into even blocks, and send each block the queries that search it.
+
+    A query travels once per block with the list of its groups, and leaves one shortlist there, however many
+    groups those are. A task holds a block's records while its queries stream past. Where queries are many or
+    blocks are few, a block is scored in several lanes, each with a share of the queries.
+    """
+    spark, key, within = records.sparkSession, search.query_key, search.within
+    routes = materialized(routes.select(*key, *within))
+    sizes = records.groupBy(within).agg(F.count("*").alias("_size")).join(routes.select(within).distinct(), within)
+    # This is one row per group. A group is known by the place of its first record.
+    start, size = F.col("_group"), F.col("_size")
+    layout = materialized(sizes.withColumn("_group", F.sum(size).over(Window.orderBy(*within)) - size))
+    (total,) = layout.selectExpr("coalesce(sum(_size), 1)").first()
+    query_blocks, record_blocks, lanes = _routed_grid(
+        queries.count(), total, settings.BLOCK_VECTORS.of(spark), spark.sparkContext.defaultParallelism
+    )
+
+    def block_at(place: Column) -> Column:
+        return F.floor(place / math.ceil(total / record_blocks))
+
+    visits = (
+        measured_join(routes, layout, within, spread_by=key)
+        .withColumn("_record_block", F.explode(F.sequence(block_at(start), block_at(start + size - 1))))
+        .groupBy(*key, "_record_block")
+        .agg(F.collect_list(start).alias("_groups"))
+    )
+    query_tiles = (
+        visits.join(queries.withColumnRenamed("vector", "_asked").hint("merge"), key)
+        .withColumn("_query_block", hash_bucket(query_blocks, *key))
+        .withColumn("_lane", F.col("_query_block") % lanes)
+    )
+    record_tiles = (
+        measured_join(records, layout, within, spread_by=search.record_columns[:1])
+        .withColumn("_record_block", block_at(start + hash_bucket(size, search.record_columns[0])))
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .drop("_size")
+    )
+
+    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for run in runs(batches, ["_query_block", "_group"]):
+            rows = pa.concat_batches(list(run))
+            if (group := rows["_group"][0].as_py()) is not None:
+                held[group] = rows.select([*search.record_columns, "vector"])
+            else:
+                yield from _routed_hits(rows, held, search)
+
+    tile = (F.col("_record_block") * lanes + F.col("_lane")).cast("int")
+    both = query_tiles.unionByName(record_tiles, allowMissingColumns=True).repartitionById(record_blocks * lanes, tile)
+    return both.sortWithinPartitions(F.asc_nulls_first("_query_block"), "_group").mapInArrow(score_tile, schema)
+
+
+def _routed_grid(queries: int, records: int, block: int, cores: int) -> tuple[int, int, int]:
+    """The numbers of query blocks, record blocks and lanes that fill the cores and keep every task bounded."""
+    rounds = math.ceil(records / (_LONGEST_HELD_TILE * block * cores))
+    record_blocks = min(rounds * cores, math.ceil(records / block))
+    query_blocks = math.ceil(max(queries, 1) / block)
+    lanes = max(math.ceil(query_blocks / _LONGEST_TILE), cores // record_blocks)
+    return lanes * math.ceil(query_blocks / lanes), record_blocks, lanes
+
+
+def _routed_hits(queries: pa.RecordBatch, held: dict[int, pa.RecordBatch], search: _Search) -> list[pa.RecordBatch]:
+    """The shortlist of a block of queries, each over those of the held groups that it names."""
+    asking = pa.table(queries.select([*search.query_key, "_k", "_asked"])).rename_columns({"_asked": "vector"})
+    shortlist = Shortlist(asking, search.metric, search.record_columns)
+    slots = queries["_groups"].value_parent_indices().to_numpy()
+    for (group,), places in group_places(pa.table({"_group": queries["_groups"].flatten()}), ["_group"]):
+        if group in held:
+            shortlist.offer(slots[places], held[group])
+    return shortlist.hits()
