@@ -5,13 +5,26 @@ from pyspark.sql import functions as F
 
 from rowlore import settings, shop
 from rowlore.operators import decoding
-from rowlore.plans import answers
+from rowlore.operators.collection import Collection
+from rowlore.plans import answers, loads, stored, topics
 from tests.builders import REGISTRY, message
 
 MESSAGES = 600
 
 JOBS = [
     answers.capture_to_answer,
+    loads.backfill_then_sync,
+    loads.backfill_all_collections,
+    loads.backfill_numbered,
+    stored.collection_count,
+    stored.collection_export,
+    stored.collection_search,
+    loads.drift_repair,
+    loads.stream_backfill,
+    loads.stream_backfill_upsert,
+    topics.topic_decode,
+    topics.dead_letter,
+    loads.index_drift,
 ]
 
 
@@ -43,3 +56,15 @@ def test_shares_outnumber_the_cores_but_a_source_of_unknown_size_keeps_its_tasks
     assert decoding.portioned(spark.range(0, 200 * cores, 1, 1)).rdd.getNumPartitions() >= 4 * cores
     unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)], 2), "id int")
     assert decoding.portioned(unknown).rdd.getNumPartitions() == 2
+
+
+def test_the_load_matrix_reads_its_records_from_files_and_not_from_cached_blocks(spark, one_file_shop, monkeypatch):
+    load, cached = Collection.load, []
+
+    def noting_load(collection, rows, step):
+        cached.append(rows.is_cached)
+        load(collection, rows, step)
+
+    monkeypatch.setattr(Collection, "load", noting_load)
+    totals = loads.backfill_all_collections(spark, one_file_shop)
+    assert cached == [False] * 6 and totals.agg(F.sum("records")).first()[0] == 6 * MESSAGES
