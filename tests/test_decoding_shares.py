@@ -1,5 +1,7 @@
 """However few files hold the messages, no task decodes more than a bounded share of them."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +34,9 @@ JOBS = [
 def one_file_shop(data) -> str:
     products = [{"id": number, "name": f"Cap {number}"} for number in range(MESSAGES)]
     data.add("shop_products", products).add("writer_schemas", REGISTRY.values())
-    data.add("topic_messages", [message(shop.PRODUCTS, row["id"], row) for row in products])
+    # A load that hands over to a sync takes only what was sent before start-up.
+    early = topics.START_UP - timedelta(days=1)
+    data.add("topic_messages", [message(shop.PRODUCTS, row["id"], row, sent=early) for row in products])
     return data.with_other_tables_empty().path
 
 
