@@ -5,11 +5,12 @@ fetched is measured first.
 """
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowlore import settings
@@ -22,6 +23,13 @@ _HASH_ENTRY_BYTES = 80
 _MOST_KNOWN_BYTES = 2**56
 _MOST_SHARES = 2**16
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# Per session, the settings that each open ``bounded_shuffles`` block found. The first are the owner's.
+_found_settings: dict[SparkSession, list[dict[str, str | None]]] = {}
+_adjusting = threading.Lock()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are computed from. A source of unknown size counts as huge."""
@@ -87,10 +95,39 @@ def sorting_tasks(*sides: DataFrame) -> int | None:
     spark = sides[0].sparkSession
     known = sum(size for size in map(input_bytes, sides) if size <= _MOST_KNOWN_BYTES)
     needed = min(math.ceil(known / settings.SORT_BYTES.of(spark)), _MOST_SHARES)
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
     return needed if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")) else None
 
 
+@contextmanager
+def bounded_shuffles(*sides: DataFrame) -> Iterator[None]:
+    """Give the shuffles of the block's actions enough partitions to take these rows in bounded shares.
+
+    Unlike a repartition, this adds no shuffle and lets every task reduce its own rows first, so a frequent key
+    stays spread out. The session has its own settings back once the last of its blocks has ended.
+    """
+    spark = sides[0].sparkSession
+    with _adjusting:
+        found = _found_settings.setdefault(spark, [])
+        found.append({key: spark.conf.get(key, None) for key in (_INITIAL_PARTITIONS, _MERGED_BYTES)})
+    try:
+        with _adjusting:
+            if tasks := sorting_tasks(*sides):
+                spark.conf.set(_INITIAL_PARTITIONS, tasks)
+                spark.conf.set(_MERGED_BYTES, found[0][_MERGED_BYTES] or settings.SORT_BYTES.of(spark))
+        yield
+    finally:
+        with _adjusting:
+            owners = found.pop()
+            if not found:
+                del _found_settings[spark]
+                for key, value in owners.items():
+                    if value is None:
+                        spark.conf.unset(key)
+                    else:
+                        spark.conf.set(key, value)
+
+
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the actions in the block.

@@ -41,7 +41,7 @@ RANK_BYTES = Limit("spark.rowlore.rankBytes", 4 * 2**30)
 # How much of the message files one task decodes. Its decoded rows take about ten times that.
 DECODE_BYTES = Limit("spark.rowlore.decodeBytes", 4 * 2**20)
 
-# How much of the input files one task sorts to compare documents. Their sentences take about ten times that.
+# How much of the input files one task sorts to load or compare documents. Their sentences take about ten times that.
 SORT_BYTES = Limit("spark.rowlore.sortBytes", 8 * 2**20)
 
 # The most input whose rows are cached for several writes to share. More goes to a scratch table.

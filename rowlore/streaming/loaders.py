@@ -12,7 +12,7 @@ from rowlore.operators import calls, changes, decoding, documents
 from rowlore.operators.collection import Collection
 from rowlore.operators.decoding import MESSAGE_KEY, PARTITION_KEY
 from rowlore.operators.ranking import first_per_key, last_per_key
-from rowlore.operators.sizing import computed_once
+from rowlore.operators.sizing import bounded_shuffles, computed_once
 from rowlore.operators.versions import KeyedTable
 from rowlore.session import concurrently
 from rowlore.shop import ShopTable
@@ -60,7 +60,8 @@ class TopicLoad:
         consume(needed, self.state / "checkpoint", partial(self._handle, store), every)
 
     def _handle(self, store: Handler, batch: DataFrame, step: Step) -> None:
-        with computed_once(rendered_messages(batch, self.registry(batch), self.tables, self.topic_prefix)) as rendered:
+        messages = rendered_messages(batch, self.registry(batch), self.tables, self.topic_prefix)
+        with bounded_shuffles(batch), computed_once(messages) as rendered:
             concurrently(
                 batch.sparkSession,
                 lambda: store(decoding.accepted(rendered).drop("msg_value"), step),

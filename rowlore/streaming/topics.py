@@ -77,13 +77,13 @@ class StartPositions:
     def onward(self, messages: DataFrame) -> DataFrame:
         """The messages at or above their partition's position. The scan skips files that lie wholly below."""
         if self._offsets is None:
-            return self._placed(messages).where("(msg_offset < start_offset) IS NOT TRUE").drop("start_offset")
+            return self._join_below(messages, "left_anti")
         return messages.where(self._is_onward())
 
     def below(self, messages: DataFrame) -> DataFrame:
         """All other messages."""
         if self._offsets is None:
-            return self._placed(messages).where("msg_offset < start_offset").drop("start_offset")
+            return self._join_below(messages, "left_semi")
         return messages.where(~self._is_onward())
 
     @cached_property
@@ -109,9 +109,11 @@ class StartPositions:
         known = [(topic == name) & in_topic(starts) for name, starts in self._offsets.items()]
         return any_of([*known, ~topic.isin(list(self._offsets))])
 
-    def _placed(self, messages: DataFrame) -> DataFrame:
+    def _join_below(self, messages: DataFrame, how: str) -> DataFrame:
+        """A join that only filters, since Spark would size any other, and so its batches, at both sides multiplied."""
         positions = F.broadcast(self._positions) if fits_broadcast(self._positions) else self._positions
-        return messages.join(positions, PARTITION_KEY, "left")
+        same_partition = [messages[column] == positions[column] for column in PARTITION_KEY]
+        return messages.join(positions, [*same_partition, F.col("msg_offset") < F.col("start_offset")], how)
 
 
 def _positions(messages: DataFrame, start: datetime, offsets: Offsets) -> DataFrame:
