@@ -92,3 +92,9 @@ def test_batches_divided_at_very_many_positions_keep_the_size_of_their_files(spa
 def test_a_history_is_reduced_in_bounded_shares(spark, cap_shop, widths):
     assert tuples(loads.backfill_then_sync(spark, cap_shop).groupBy("phase").count()) == [("load", PRODUCTS)]
     assert min(widths) > 4
+
+
+def test_messages_are_numbered_in_bounded_shares(spark, cap_shop, widths):
+    numbered = tuples(loads.backfill_numbered(spark, cap_shop), "point_id", "msg_offset")
+    assert numbered == [(shop.PRODUCTS.first_point_id + offset, offset) for offset in range(PRODUCTS)]
+    assert min(widths) > 4
