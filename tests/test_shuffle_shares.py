@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowlore import settings, shop
 from rowlore.operators import sizing
-from rowlore.plans import loads, topics
+from rowlore.plans import loads, stored, topics
 from rowlore.sources.inputs import stream_table
 from rowlore.streaming.runner import consume
 from rowlore.streaming.topics import StartPositions
@@ -98,3 +98,9 @@ def test_messages_are_numbered_in_bounded_shares(spark, cap_shop, widths):
     numbered = tuples(loads.backfill_numbered(spark, cap_shop), "point_id", "msg_offset")
     assert numbered == [(shop.PRODUCTS.first_point_id + offset, offset) for offset in range(PRODUCTS)]
     assert min(widths) > 4
+
+
+def test_counted_collections_are_filled_in_bounded_shares(spark, cap_shop, widths):
+    counts = tuples(stored.collection_count(spark, cap_shop), "collection_name", "records")
+    assert counts == [("shop_384", PRODUCTS), ("shop_768", PRODUCTS)]
+    assert min(widths) > 4
