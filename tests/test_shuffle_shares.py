@@ -104,3 +104,8 @@ def test_counted_collections_are_filled_in_bounded_shares(spark, cap_shop, width
     counts = tuples(stored.collection_count(spark, cap_shop), "collection_name", "records")
     assert counts == [("shop_384", PRODUCTS), ("shop_768", PRODUCTS)]
     assert min(widths) > 4
+
+
+def test_searched_collections_are_filled_in_bounded_shares(spark, cap_shop, widths):
+    assert stored.collection_search(spark, cap_shop).count() == 200
+    assert min(widths) > 4
