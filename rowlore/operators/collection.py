@@ -14,6 +14,7 @@ from rowlore.functions import vectors
 from rowlore.models.base import Embedder
 from rowlore.operators.embedding import dealt_out, embed
 from rowlore.operators.nearest import nearest
+from rowlore.operators.sizing import bounded_shuffles
 from rowlore.operators.versions import DELETE, KeyedTable
 from rowlore.sources.files import Folder, materialized, scratch_scope
 from rowlore.sources.literals import literal_rows
@@ -88,7 +89,8 @@ class Collection(KeyedTable):
         Returns what was applied: ``record_id``, ``change_type``, and the new ``sentence`` and ``norm``.
         If nothing differs, nothing is written.
         """
-        with scratch_scope():
+        stored = [self.table.read()] if self.table.exists else []
+        with scratch_scope(), bounded_shuffles(documents, *stored):
             corrections = materialized(self.corrections(documents, keep_others))
             if corrections.isEmpty():
                 return literal_rows(self.spark, [], _APPLIED_SCHEMA)

@@ -109,3 +109,8 @@ def test_counted_collections_are_filled_in_bounded_shares(spark, cap_shop, width
 def test_searched_collections_are_filled_in_bounded_shares(spark, cap_shop, widths):
     assert stored.collection_search(spark, cap_shop).count() == 200
     assert min(widths) > 4
+
+
+def test_a_repair_compares_its_records_in_bounded_shares(spark, cap_shop, widths):
+    assert tuples(loads.drift_repair(spark, cap_shop), "doc_id", "change_type") == [("product_id: 0", "delete")]
+    assert min(widths) > 4
