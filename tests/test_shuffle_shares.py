@@ -114,3 +114,8 @@ def test_searched_collections_are_filled_in_bounded_shares(spark, cap_shop, widt
 def test_a_repair_compares_its_records_in_bounded_shares(spark, cap_shop, widths):
     assert tuples(loads.drift_repair(spark, cap_shop), "doc_id", "change_type") == [("product_id: 0", "delete")]
     assert min(widths) > 4
+
+
+def test_first_messages_are_picked_in_bounded_shares(spark, cap_shop, widths):
+    assert loads.stream_backfill(spark, cap_shop).count() == PRODUCTS
+    assert min(widths) > 4
