@@ -119,3 +119,8 @@ def test_a_repair_compares_its_records_in_bounded_shares(spark, cap_shop, widths
 def test_first_messages_are_picked_in_bounded_shares(spark, cap_shop, widths):
     assert loads.stream_backfill(spark, cap_shop).count() == PRODUCTS
     assert min(widths) > 4
+
+
+def test_last_messages_are_picked_in_bounded_shares(spark, cap_shop, widths):
+    assert loads.stream_backfill_upsert(spark, cap_shop).count() == PRODUCTS
+    assert min(widths) > 4
