@@ -124,3 +124,9 @@ def test_first_messages_are_picked_in_bounded_shares(spark, cap_shop, widths):
 def test_last_messages_are_picked_in_bounded_shares(spark, cap_shop, widths):
     assert loads.stream_backfill_upsert(spark, cap_shop).count() == PRODUCTS
     assert min(widths) > 4
+
+
+def test_copies_of_messages_are_dropped_in_bounded_shares(spark, cap_shop, widths):
+    assert topics.topic_decode(spark, cap_shop, table=shop.PRODUCTS.source).count() == PRODUCTS
+    assert topics.dead_letter(spark, cap_shop).isEmpty()
+    assert min(widths) > 4
