@@ -94,6 +94,11 @@ def test_a_history_is_reduced_in_bounded_shares(spark, cap_shop, widths):
     assert min(widths) > 4
 
 
+def test_the_load_matrix_picks_its_records_in_bounded_shares(spark, cap_shop, widths):
+    assert loads.backfill_all_collections(spark, cap_shop).agg(F.sum("records")).first()[0] == 6 * PRODUCTS
+    assert min(widths) > 4
+
+
 def test_messages_are_numbered_in_bounded_shares(spark, cap_shop, widths):
     numbered = tuples(loads.backfill_numbered(spark, cap_shop), "point_id", "msg_offset")
     assert numbered == [(shop.PRODUCTS.first_point_id + offset, offset) for offset in range(PRODUCTS)]
