@@ -111,6 +111,11 @@ def test_counted_collections_are_filled_in_bounded_shares(spark, cap_shop, width
     assert min(widths) > 4
 
 
+def test_an_exported_collection_is_filled_in_bounded_shares(spark, cap_shop, widths):
+    assert stored.collection_export(spark, cap_shop).count() == PRODUCTS
+    assert min(widths) > 4
+
+
 def test_searched_collections_are_filled_in_bounded_shares(spark, cap_shop, widths):
     assert stored.collection_search(spark, cap_shop).count() == 200
     assert min(widths) > 4
