@@ -17,7 +17,7 @@ from rowlore.functions import avro, frames
 from rowlore.functions.batches import cast_where_possible, groups
 from rowlore.functions.columns import any_of, lookup
 from rowlore.operators.ranking import top_k
-from rowlore.operators.sizing import fetch_if_at_most, in_shares
+from rowlore.operators.sizing import fetch_if_at_most, in_shares, measured_bytes
 from rowlore.operators.skew import salted_join
 from rowlore.session import ship_package
 from rowlore.shop import ShopTable
@@ -31,9 +31,14 @@ DELETED_FIELD = "__deleted"
 _GROWTH_PER_STRETCH = 16
 
 
-def portioned(messages: DataFrame) -> DataFrame:
-    """Messages in even, bounded shares for decoding. They are dealt out in turn, so that copies spread too."""
-    return in_shares(messages, least_bytes=256 * 2**10, most_bytes=settings.DECODE_BYTES.of(messages.sparkSession))
+def portioned(messages: DataFrame, size: int | None = None) -> DataFrame:
+    """Messages in even, bounded shares for decoding. They are dealt out in turn, so that copies spread too.
+
+    They are measured first, unless the caller gives their ``measured_bytes``, or those of their source, as ``size``.
+    """
+    size = measured_bytes(messages) if size is None else size
+    most_bytes = settings.DECODE_BYTES.of(messages.sparkSession)
+    return in_shares(messages, size, least_bytes=256 * 2**10, most_bytes=most_bytes)
 
 
 def bare(messages: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from rowlore.sources.files import materialized, scratch_scope
 # What a join's hash table spends on each row besides the row itself: a copy of the key, pointers and free slots.
 _HASH_ENTRY_BYTES = 80
 
+# Rows usually take about this many times the size of their files.
+_USUAL_COMPRESSION = 4
+
 # Only a source of unknown size is estimated at more than this.
 _MOST_KNOWN_BYTES = 2**56
 _MOST_SHARES = 2**16
@@ -38,6 +41,16 @@ def input_bytes(rows: DataFrame) -> int:
     return int(estimate / float(rows.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor")))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """Like ``input_bytes``, but no less than the rows would take in files that compress as usual.
+
+    Repetitive rows take next to no room in a file, so a job measures them. A source of unknown size isn't read.
+    """
+    if (size := input_bytes(rows)) > _MOST_KNOWN_BYTES:
+        return size
+    return max(size, _total_bytes(rows, 8 * len(rows.columns)) // _USUAL_COMPRESSION)
+
+
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows of its own accord."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -51,10 +64,15 @@ def hashed_row_bytes(columns: int) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a hash table of these scalars and arrays of numbers, measured by a job, is within the broadcast limit."""
+    return _total_bytes(rows, hashed_row_bytes(len(rows.columns))) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def _total_bytes(rows: DataFrame, per_row: int) -> int:
+    """The content of all texts and arrays of numbers, and ``per_row`` more for each row."""
     lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     lengths += [16 + 8 * F.array_size(name).cast("bigint") for name, kind in rows.dtypes if kind.startswith("array")]
-    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(hashed_row_bytes(len(rows.columns))))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in lengths), F.lit(per_row).cast("bigint"))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def fetch_if_at_most(rows: DataFrame, limit: int) -> pa.Table | None:
@@ -74,13 +92,13 @@ def spread(rows: DataFrame, *keys: str, bytes_per_task: int, unless_per_core: in
     return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * unless_per_core else rows
 
 
-def in_shares(rows: DataFrame, *, least_bytes: int, most_bytes: int) -> DataFrame:
-    """Deal rows out in turn, so that all cores get some and no task gets more than ``most_bytes`` of the input.
+def in_shares(rows: DataFrame, size: int, *, least_bytes: int, most_bytes: int) -> DataFrame:
+    """Deal rows out in turn, so that all cores get some and no task gets more than ``most_bytes`` of their ``size``.
 
     This is for rows that are about to grow manyfold and then be sorted or cached. Smaller file splits won't do,
     because a Parquet row group can't be split. A source of unknown size, such as a broker, cuts its own tasks.
     """
-    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     needed = math.ceil(size / most_bytes)
     tasks = max(needed, min(cores * math.ceil(needed / cores), size // least_bytes))
     return rows.repartition(min(tasks, _MOST_SHARES)) if tasks > 1 and size <= _MOST_KNOWN_BYTES else rows

@@ -39,6 +39,7 @@ HOT_KEY_ROWS = Limit("spark.rowlore.hotKeyRows", 50_000)
 RANK_BYTES = Limit("spark.rowlore.rankBytes", 4 * 2**30)
 
 # How much of the message files one task decodes. Its decoded rows take about ten times that.
+# Files count as at least a quarter of their messages' measured size, however well they compress.
 DECODE_BYTES = Limit("spark.rowlore.decodeBytes", 4 * 2**20)
 
 # How much of the input files one task sorts to load or compare documents. Their sentences take about ten times that.

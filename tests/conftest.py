@@ -2,9 +2,10 @@ import os
 
 import pytest
 
+from rowlore import shop
 from rowlore.session import start_session, tune
 from rowlore.sources.files import Folder
-from tests.builders import DataFolder
+from tests.builders import REGISTRY, DataFolder, message
 from tests.odd_shop import write_odd_shop
 from tests.support import AS_IF_HUGE
 
@@ -41,6 +42,13 @@ def data(spark, tmp_path) -> DataFolder:
     return DataFolder(tmp_path / "data")
 
 
+@pytest.fixture
+def repetitive_shop(data) -> str:
+    """600 messages that send three long products again and again: over a megabyte, in a file of a few kilobytes."""
+    sent = [message(shop.PRODUCTS, offset, {"id": offset % 3, "name": "Cap " * 500}) for offset in range(600)]
+    return data.add("topic_messages", sent).add("writer_schemas", REGISTRY.values()).with_other_tables_empty().path
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -72,3 +72,19 @@ def test_the_load_matrix_reads_its_records_from_files_and_not_from_cached_blocks
     monkeypatch.setattr(Collection, "load", noting_load)
     totals = loads.backfill_all_collections(spark, one_file_shop)
     assert cached == [False] * 6 and totals.agg(F.sum("records")).first()[0] == 6 * MESSAGES
+
+
+@pytest.mark.parametrize(
+    "job", [loads.stream_backfill, topics.topic_decode, topics.dead_letter], ids=lambda job: job.__name__
+)
+def test_messages_that_compress_well_get_bounded_shares(spark, repetitive_shop, configure, monkeypatch, job):
+    decode, shares = decoding.decode, []
+
+    def noting_decode(messages, *args, **kwargs):
+        shares.extend(count for _, count in messages.groupBy(F.spark_partition_id()).count().collect())
+        return decode(messages, *args, **kwargs)
+
+    monkeypatch.setattr(decoding, "decode", noting_decode)
+    configure({settings.DECODE_BYTES.key: 50_000})
+    job(spark, repetitive_shop)
+    assert sum(shares) == 600 and max(shares) <= 100
