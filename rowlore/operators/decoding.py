@@ -41,9 +41,9 @@ def portioned(messages: DataFrame, size: int | None = None) -> DataFrame:
     return in_shares(messages, size, least_bytes=256 * 2**10, most_bytes=most_bytes)
 
 
-def bare(messages: DataFrame) -> DataFrame:
+def bare(messages: DataFrame, size: int | None = None) -> DataFrame:
     """Only what decoding needs of each message, in bounded shares."""
-    return portioned(messages.select(*MESSAGE_KEY, "msg_value"))
+    return portioned(messages.select(*MESSAGE_KEY, "msg_value"), size)
 
 
 def decode(

@@ -104,21 +104,22 @@ def in_shares(rows: DataFrame, size: int, *, least_bytes: int, most_bytes: int)
     return rows.repartition(min(tasks, _MOST_SHARES)) if tasks > 1 and size <= _MOST_KNOWN_BYTES else rows
 
 
-def sorting_tasks(*sides: DataFrame) -> int | None:
+def sorting_tasks(*sides: DataFrame, size: int | None = None) -> int | None:
     """How many tasks it takes to sort all these rows in bounded shares, or None if the session's shuffles have enough.
 
     Adaptive execution merges small partitions, but doesn't split those of an aggregation or a full join.
-    Sources of unknown size don't count.
+    Sources of unknown size don't count. ``size`` gives the rows' ``measured_bytes`` in place of their files' size.
     """
     spark = sides[0].sparkSession
-    known = sum(size for size in map(input_bytes, sides) if size <= _MOST_KNOWN_BYTES)
+    parts = map(input_bytes, sides) if size is None else [size]
+    known = sum(part for part in parts if part <= _MOST_KNOWN_BYTES)
     needed = min(math.ceil(known / settings.SORT_BYTES.of(spark)), _MOST_SHARES)
     initial = spark.conf.get(_INITIAL_PARTITIONS, None)
     return needed if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 @contextmanager
-def bounded_shuffles(*sides: DataFrame) -> Iterator[None]:
+def bounded_shuffles(*sides: DataFrame, size: int | None = None) -> Iterator[None]:
     """Give the shuffles of the block's actions enough partitions to take these rows in bounded shares.
 
     Unlike a repartition, this adds no shuffle and lets every task reduce its own rows first, so a frequent key
@@ -130,7 +131,7 @@ def bounded_shuffles(*sides: DataFrame) -> Iterator[None]:
         found.append({key: spark.conf.get(key, None) for key in (_INITIAL_PARTITIONS, _MERGED_BYTES)})
     try:
         with _adjusting:
-            if tasks := sorting_tasks(*sides):
+            if tasks := sorting_tasks(*sides, size=size):
                 spark.conf.set(_INITIAL_PARTITIONS, tasks)
                 spark.conf.set(_MERGED_BYTES, found[0][_MERGED_BYTES] or settings.SORT_BYTES.of(spark))
         yield

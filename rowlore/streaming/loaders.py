@@ -12,7 +12,7 @@ from rowlore.operators import calls, changes, decoding, documents
 from rowlore.operators.collection import Collection
 from rowlore.operators.decoding import MESSAGE_KEY, PARTITION_KEY
 from rowlore.operators.ranking import first_per_key, last_per_key
-from rowlore.operators.sizing import bounded_shuffles, computed_once
+from rowlore.operators.sizing import bounded_shuffles, computed_once, measured_bytes
 from rowlore.operators.versions import KeyedTable
 from rowlore.session import concurrently
 from rowlore.shop import ShopTable
@@ -60,8 +60,9 @@ class TopicLoad:
         consume(needed, self.state / "checkpoint", partial(self._handle, store), every)
 
     def _handle(self, store: Handler, batch: DataFrame, step: Step) -> None:
-        messages = rendered_messages(batch, self.registry(batch), self.tables, self.topic_prefix)
-        with bounded_shuffles(batch), computed_once(messages) as rendered:
+        size = measured_bytes(batch)
+        messages = rendered_messages(batch, self.registry(batch), self.tables, self.topic_prefix, size)
+        with bounded_shuffles(batch, size=size), computed_once(messages) as rendered:
             concurrently(
                 batch.sparkSession,
                 lambda: store(decoding.accepted(rendered).drop("msg_value"), step),
@@ -74,10 +75,11 @@ def rendered_messages(
     registry: DataFrame,
     tables: Sequence[ShopTable] = shop.TABLES,
     topic_prefix: str = shop.TOPIC_PREFIX,
+    size: int | None = None,
 ) -> DataFrame:
     """Each message with its document and ``deleted`` flag, or else with its ``reason`` and value."""
     fields = documents.printed_fields(tables)
-    decoded = decoding.decode(decoding.bare(messages), registry, tables, fields, topic_prefix)
+    decoded = decoding.decode(decoding.bare(messages, size), registry, tables, fields, topic_prefix)
     rejected_value = F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value")
     document = documents.from_image(tables)
     return decoded.select(*MESSAGE_KEY, "source_table", "reason", rejected_value, "deleted", *document)

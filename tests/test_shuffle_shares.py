@@ -18,6 +18,7 @@ from tests.support import plan_of, tuples
 PRODUCTS = 300
 EARLY = topics.START_UP - timedelta(days=1)
 NARROW_SESSION = {"spark.sql.shuffle.partitions": 2, settings.SORT_BYTES.key: 800}
+SHARES_LARGER_THAN_THE_FILES = {settings.SORT_BYTES.key: 50_000}
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SHUFFLE_WIDTH = r"Exchange hashpartitioning\(.*(?:record_id|msg_offset|_leaf)#.*, (\d+)\), ENSURE_REQUIREMENTS"
@@ -140,3 +141,16 @@ def test_copies_of_messages_are_dropped_in_bounded_shares(spark, cap_shop, width
     assert topics.topic_decode(spark, cap_shop, table=shop.PRODUCTS.source).count() == PRODUCTS
     assert topics.dead_letter(spark, cap_shop).isEmpty()
     assert min(widths) > 4
+
+
+def test_last_messages_that_compress_well_are_picked_in_bounded_shares(spark, repetitive_shop, widths, configure):
+    configure(SHARES_LARGER_THAN_THE_FILES)
+    assert tuples(loads.stream_backfill_upsert(spark, repetitive_shop), "msg_offset") == [(597,), (598,), (599,)]
+    assert min(widths) > 4
+
+
+def test_copies_that_compress_well_are_dropped_in_bounded_shares(spark, repetitive_shop, widths, configure):
+    configure(SHARES_LARGER_THAN_THE_FILES)
+    assert topics.topic_decode(spark, repetitive_shop, table=shop.PRODUCTS.source).count() == 600
+    assert topics.dead_letter(spark, repetitive_shop).isEmpty()
+    assert min(widths) > 4
