@@ -154,3 +154,19 @@ def test_copies_that_compress_well_are_dropped_in_bounded_shares(spark, repetiti
     assert topics.topic_decode(spark, repetitive_shop, table=shop.PRODUCTS.source).count() == 600
     assert topics.dead_letter(spark, repetitive_shop).isEmpty()
     assert min(widths) > 4
+
+
+@pytest.fixture
+def twice_written(spark, cap_shop, data, out) -> str:
+    """A store whose collection ``shop_384`` got the products in one write, and as many others in a second."""
+    loads.stream_backfill(spark, cap_shop, out, collection="shop_384")
+    others = [message(shop.PRODUCTS, number, {"id": number}) for number in range(PRODUCTS, 2 * PRODUCTS)]
+    loads.stream_backfill(spark, data.add("topic_messages", others).path, out, collection="shop_384")
+    return out
+
+
+def test_a_collection_of_several_writes_is_searched_in_bounded_shares(spark, cap_shop, twice_written, widths):
+    hits = stored.collection_search(spark, cap_shop, twice_written, ["shop_384"])
+    widths.extend(map(int, re.findall(SHUFFLE_WIDTH, plan_of(hits))))
+    assert tuples(hits, "hit_rank") == [(rank,) for rank in range(1, 201)]
+    assert min(widths) > 4
