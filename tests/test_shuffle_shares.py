@@ -170,3 +170,10 @@ def test_a_collection_of_several_writes_is_searched_in_bounded_shares(spark, cap
     widths.extend(map(int, re.findall(SHUFFLE_WIDTH, plan_of(hits))))
     assert tuples(hits, "hit_rank") == [(rank,) for rank in range(1, 201)]
     assert min(widths) > 4
+
+
+def test_a_collection_of_several_writes_is_counted_in_bounded_shares(spark, twice_written, widths):
+    counts = stored.collection_count(spark, "", twice_written, ["shop_384"])
+    widths.extend(map(int, re.findall(SHUFFLE_WIDTH, plan_of(counts))))
+    assert tuples(counts, "collection_name", "records") == [("shop_384", 2 * PRODUCTS)]
+    assert min(widths) > 4
