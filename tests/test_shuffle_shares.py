@@ -156,6 +156,13 @@ def test_copies_that_compress_well_are_dropped_in_bounded_shares(spark, repetiti
     assert min(widths) > 4
 
 
+def test_an_export_numbers_messages_that_compress_well_in_bounded_shares(spark, repetitive_shop, widths, configure):
+    configure(SHARES_LARGER_THAN_THE_FILES)
+    sent = tuples(stored.collection_export(spark, repetitive_shop), "point_id")
+    assert sent == [(shop.PRODUCTS.first_point_id + offset,) for offset in range(600)]
+    assert min(widths) > 4
+
+
 @pytest.fixture
 def twice_written(spark, cap_shop, data, out) -> str:
     """A store whose collection ``shop_384`` got the products in one write, and as many others in a second."""
